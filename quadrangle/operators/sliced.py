@@ -20,7 +20,7 @@ SLICE = "_slice"
 
 
 class Scan(NamedTuple):
-    """An aggregate over some of a group's rows, and the way to combine two parts of it."""
+    """An aggregate over some of a group's rows, and how a slice's own result combines with what is carried to it."""
 
     value: Column
     aggregate: Callable[[Column], Column]
@@ -52,7 +52,7 @@ def sum_before(value: Column) -> Scan:
 
 def sum_overall(value: Column) -> Scan:
     """The sum over the whole group."""
-    return Scan(value, F.sum, _add, _all_rows)
+    return Scan(value, F.sum, lambda own_slice, all_slices: F.coalesce(all_slices, own_slice), _all_rows)
 
 
 def max_before(value: Column) -> Scan:

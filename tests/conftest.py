@@ -3,13 +3,13 @@ from pathlib import Path
 
 import pytest
 
-pytest.register_assert_rewrite("tests.support")
+from quadrangle.session import build_session
+from tests.messy import messy_extracts
+from tests.support import SPREAD_OUT, write_extracts
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    from quadrangle.session import build_session
-
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         master="local[*]",
@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": f"{scratch}/shared",
             "spark.sql.warehouse.dir": f"{scratch}/warehouse",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.maxMetadataStringLength": "1000",
             # A zone with daylight saving in the study period exposes any result that depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -34,6 +35,12 @@ def test_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory) -> str:
+    """A folder with the messy extracts."""
+    return write_extracts(tmp_path_factory.mktemp("messy"), **messy_extracts())
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
@@ -51,5 +58,5 @@ def configure(spark):
 
 @pytest.fixture
 def spread_out(configure):
-    """Make small inputs behave like large ones: they stay in many partitions and are never broadcast unasked."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    """Make small inputs behave like large ones."""
+    configure(SPREAD_OUT)

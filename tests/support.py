@@ -1,15 +1,76 @@
 """Building small extracts, and comparing results."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from quadrangle.sources.schemas import EXTRACTS
+from quadrangle.sources.tables import Table
+
+# Settings under which small inputs behave like large ones: they stay in several partitions and are not broadcast.
+SPREAD_OUT = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+# Settings under which a few kilobytes count as skew. Splitting is not forced, as in a session with Spark's defaults.
+SPLIT_SMALL_SKEW = SPREAD_OUT | {
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+}
+
+REGISTRY_AFTER_SYNC = """-- uses: registry_load, graduation_sync
+    SELECT * EXCLUDE (is_new) REPLACE (
+        CASE WHEN ra IN (SELECT ra FROM graduation_sync WHERE change_type = 'release') THEN 1 ELSE ativo END AS ativo
+    )
+    FROM registry_load"""
+
+
+class Stop(Exception):
+    """Stands for a crash of the job."""
+
+
+@contextmanager
+def stopped_before_writing(table_name: str, kind: str | None = None) -> Iterator[None]:
+    """Make the job in this context crash when it comes to a write to the named table."""
+    write = Table._write
+
+    def write_or_stop(table, rows, write_kind, label):
+        if table_name in table.path.split("/") and kind in (None, write_kind):
+            raise Stop("stopped on purpose")
+        return write(table, rows, write_kind, label)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_write", write_or_stop)
+        with pytest.raises((Stop, StreamingQueryException), match="stopped on purpose"):
+            yield
+
+
+def table_of(spark: SparkSession, columns: str, rows: list[tuple]) -> DataFrame:
+    """A DataFrame of the given rows."""
+    schema = StructType.fromDDL(columns)
+    arrow = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(arrow, schema)
+
+
+def final_plan(df: DataFrame) -> str:
+    """Run a DataFrame and return the physical plan that adaptive execution settled on."""
+    df.toArrow()
+    return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
 def as_table(name: str, rows: list[dict]) -> pa.Table:
@@ -25,6 +86,12 @@ def write_extracts(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def drop_column(data_dir: str, name: str, column: str) -> None:
+    """Rewrite an extract without one of its columns."""
+    path = f"{data_dir}/{name}.parquet"
+    pq.write_table(pq.read_table(path).drop_columns(column), path)
+
+
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """The result of a statement in DuckDB, with the extracts as views."""
     with duckdb.connect() as connection:
@@ -61,9 +128,23 @@ def assert_rows(result: DataFrame | pa.Table, expected: list[tuple]) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_same_table(result: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_table(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Require the same column names, types and rows."""
-    actual = result.toArrow()
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (result, expected))
     assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_rows(actual, rows_of(expected))
+
+
+def assert_good_clusters(points: dict[str, list[float]], clustered: list[tuple], k: int) -> None:
+    """Require rows of (name, cluster, distance) to be settled, numbered by name and as tight as any sorted cut."""
+    names, clusters, distances = zip(*sorted(clustered))
+    assert list(names) == sorted(points)
+    matrix, k = np.array([points[name] for name in names]), min(k, len(set(map(tuple, points.values()))))
+    assert list(dict.fromkeys(clusters)) == list(range(1, k + 1))
+
+    own = np.array(clusters) - 1
+    to_means = np.linalg.norm(matrix[:, None] - [matrix[own == cluster].mean(axis=0) for cluster in range(k)], axis=2)
+    assert np.allclose(distances, to_means[np.arange(len(own)), own]) and np.allclose(distances, to_means.min(axis=1))
+    for feature in matrix.T:
+        runs = np.array_split(matrix[np.argsort(feature, kind="stable")], k)
+        assert np.square(distances).sum() <= sum(np.square(run - run.mean(axis=0)).sum() for run in runs) + 1e-12
