@@ -7,21 +7,33 @@ import inspect
 import json
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
+from types import UnionType
+from typing import get_args
 
 from quadrangle.catalog import all_jobs
 from quadrangle.session import build_session
+from quadrangle.sources.connections import Connections
 
 # How an option of each type is given. Options of other types, such as functions, can only be set from Python.
 _FLAGS = {
     str: {"type": str},
     int: {"type": int},
     float: {"type": float},
+    bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
     Sequence[str]: {"nargs": "+"},
     Mapping[str, str]: {"type": json.loads, "metavar": "JSON"},
+    Connections: {"type": Connections.from_file, "metavar": "TOML_FILE"},
 }
-_FLAGS |= {kind | None: flag for kind, flag in _FLAGS.items()}
+
+
+def _add_flag(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
+    kind = get_args(option.annotation)[0] if isinstance(option.annotation, UnionType) else option.annotation
+    if option.kind is option.KEYWORD_ONLY and kind in _FLAGS:
+        optional = {"default": option.default, "help": "default: %(default)s"}
+        presence = {"required": True} if option.default is option.empty else optional
+        command.add_argument("--" + option.name.replace("_", "-"), **presence, **_FLAGS[kind])
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -35,9 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder that holds the extracts")
         command.add_argument("--save-result", metavar="PATH", help="write the result to a new Parquet folder")
         for option in inspect.signature(job, eval_str=True).parameters.values():
-            if option.kind is option.KEYWORD_ONLY and option.annotation in _FLAGS:
-                flag = "--" + option.name.replace("_", "-")
-                command.add_argument(flag, default=option.default, help="default: %(default)s", **_FLAGS[option.annotation])
+            _add_flag(command, option)
     return parser
 
 

@@ -52,7 +52,10 @@ def interval(span: timedelta) -> Column:
 def epoch_micros(moment: Column) -> Column:
     """Microseconds on the local clock from the start of 1970 to a local time."""
     elapsed = moment - local_time(datetime(1970, 1, 1))
-    return (elapsed.cast("decimal(19,6)") * 1_000_000).cast("long")
+    # An interval is cast to whole seconds, so its fraction of a second is scaled up and cast separately.
+    seconds = elapsed.cast("long")
+    fraction = elapsed - seconds * interval(timedelta(seconds=1))
+    return seconds * 1_000_000 + (fraction * 1_000_000).cast("long")
 
 
 def period_of(moment: Column, length: timedelta) -> Column:

@@ -37,7 +37,7 @@ def is_finite(value: Column) -> Column:
 
 def comparable(value: Column) -> Column:
     """A computed amount rounded for comparison, so that the order of summation cannot decide a tie."""
-    return F.round(value, COMPARED_DECIMALS)
+    return F.rint(value * 10**COMPARED_DECIMALS) / 10**COMPARED_DECIMALS
 
 
 def flag(condition: Column) -> Column:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CPF_DIGITS = 11
+CPF_PUNCTUATION = ".- "
 
 
 def is_filled(text: Column) -> Column:
@@ -42,5 +44,5 @@ def recode_values(text: Column, mapping: Mapping[str, str]) -> Column:
 
 def clean_cpf(text: Column) -> Column:
     """A taxpayer id (CPF) as 11 digits, or null if the text is not one or is the all-zero placeholder."""
-    digits = F.translate(text, ".- ", "")
+    digits = reduce(F.replace, map(F.lit, CPF_PUNCTUATION), text)
     return F.when(digits.rlike(rf"\A(?!0+\z)[0-9]{{1,{CPF_DIGITS}}}\z"), F.lpad(digits, CPF_DIGITS, "0"))

@@ -84,11 +84,12 @@ def pair_join(
         .limit(_MAX_SALTED_KEYS)
     )
     shards = F.coalesce("_shards", F.lit(1))
+    salt = F.when(shards > 1, F.pmod(F.xxhash64(*left.columns), shards)).otherwise(0)
     right_key = F.xxhash64(*(F.col(theirs).cast(left.schema[ours].dataType) for ours, theirs in names.items()))
     salted = (
         left.withColumn("_key", F.xxhash64(*names))
         .join(frequent, "_key", "left")
-        .select(*left.columns, F.pmod(F.xxhash64(*left.columns), shards).alias("_shard"))
+        .select(*left.columns, salt.alias("_shard"))
     )
     copied = (
         right.withColumn("_key", right_key)

@@ -36,11 +36,6 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
-def union_distinct(tables: Iterable[DataFrame]) -> DataFrame:
-    """Stack tables by column name and keep one of each set of equal rows."""
-    return union_all(tables).distinct()
-
-
 def head_rows(df: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
     """The first ``n`` rows in ascending order, nulls last, numbered from 1 in ``row_no``.
 

@@ -6,7 +6,7 @@ slice is scanned on its own, and one summary row per slice carries the totals ac
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -27,6 +27,10 @@ class Scan(NamedTuple):
     combine: Callable[[Column, Column], Column]
     frame: Callable[[WindowSpec, Sequence[str]], WindowSpec]
 
+    def over(self, value: Column, group: WindowSpec, order: Sequence[str]) -> Column:
+        """The aggregate as a window function."""
+        return self.aggregate(value).over(self.frame(group, order))
+
 
 def _earlier_rows(group: WindowSpec, order: Sequence[str]) -> WindowSpec:
     return group.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -78,36 +82,34 @@ class SlicedWindow:
 
     def scan(self, sliced: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan to rows that came from :meth:`cut`."""
-        group = Window.partitionBy(*self.keys)
-        summaries = sliced.groupBy(SLICE, *self.keys).agg(
-            *(scan.aggregate(scan.value).alias(name) for name, scan in scans.items())
-        )
-        # Only a group that a cut runs through needs carrying, which leaves at most two rows per cut.
-        carried = summaries.select(
-            SLICE,
-            *self.keys,
-            F.count("*").over(_all_rows(group, [SLICE])).alias("_slices"),
-            *(
-                scan.aggregate(F.col(name)).over(scan.frame(group, [SLICE])).alias(f"_carried_{name}")
-                for name, scan in scans.items()
-            ),
-        ).where(F.col("_slices") > 1)
-
+        # Rows that fit in one file are one slice, and have nothing to carry.
+        rows, carried = sliced, dict.fromkeys(scans, F.lit(None))
+        if len(sliced.inputFiles()) > 1:
+            rows = lookup(sliced, F.broadcast(self._carried(sliced, scans)), [SLICE, *self.keys], null_safe=True)
+            carried = {name: F.col(f"_carried_{name}") for name in scans}
         own_slice = Window.partitionBy(SLICE, *self.keys)
-        return lookup(sliced, F.broadcast(carried), [SLICE, *self.keys], null_safe=True).select(
-            *sliced.columns,
-            *(
-                scan.combine(
-                    scan.aggregate(scan.value).over(scan.frame(own_slice, self.order)), F.col(f"_carried_{name}")
-                ).alias(name)
-                for name, scan in scans.items()
-            ),
+        results = (
+            scan.combine(scan.over(scan.value, own_slice, self.order), carried[name]).alias(name)
+            for name, scan in scans.items()
         )
+        return rows.select(*sliced.columns, *results)
 
     def apply(self, df: DataFrame, **scans: Scan) -> DataFrame:
         """Cut and scan in one step."""
         return self.scan(self.cut(df), **scans).drop(SLICE)
 
+    def _carried(self, sliced: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
+        """What a group's other slices contribute. Only groups that a cut runs through have any: two rows per cut."""
+        group = Window.partitionBy(*self.keys)
+        return (
+            sliced.groupBy(SLICE, *self.keys)
+            .agg(*(scan.aggregate(scan.value).alias(name) for name, scan in scans.items()))
+            .withColumns({f"_carried_{name}": scan.over(F.col(name), group, [SLICE]) for name, scan in scans.items()})
+            .withColumn("_slices", F.count("*").over(_all_rows(group, [SLICE])))
+            .where(F.col("_slices") > 1)
+            .drop("_slices", *scans)
+        )
+
 
 def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number the rows of each group from 0, in the column ``position``."""

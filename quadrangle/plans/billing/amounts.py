@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from quadrangle.catalog import job
 from quadrangle.functions.billing import valid_instalment
-from quadrangle.functions.numeric import nan_to_null, sum_or_zero
+from quadrangle.functions.numeric import comparable, nan_to_null, sum_or_zero
 from quadrangle.operators.grouping import Quantile, grouped_measures
+from quadrangle.operators.ranking import average_rank
+from quadrangle.plans.study.inputs import DUE_MONTH
+from quadrangle.plans.study.summaries import FUNDING, summarise_billing
+from quadrangle.session import materialize
 from quadrangle.sources.extracts import read_extract
 
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
@@ -55,3 +59,14 @@ def approx_billing_quantiles(spark: SparkSession, data_dir: str, *, rank_error:
     estimates = F.percentile_approx("valor_mens", list(QUANTILES.values()), round(1 / rank_error))
     groups = grouped_measures(amounts, ["bolsa_prioridade", "mes_venc"], n_lines=F.count("*"), estimates=estimates)
     return groups.withColumns({name: F.col("estimates")[i] for i, name in enumerate(QUANTILES)}).drop("estimates")
+
+
+@job
+def course_fee_ranking(spark: SparkSession, data_dir: str, *, due_month: int = DUE_MONTH) -> DataFrame:
+    """Rank every mean fee within its course, highest first, so that mistyped amounts show at either end.
+
+    Equal fees share their mean place, so a fee that half the course pays ranks in the middle of that half.
+    """
+    fees = summarise_billing(read_extract(spark, data_dir, "sit_financeira"), due_month)
+    fees = materialize(fees.select(*FUNDING, "ticket_medio"))
+    return average_rank(fees, ["espcod"], comparable(F.col("ticket_medio")), "fee_rank")

@@ -10,6 +10,7 @@ from quadrangle.functions.numeric import sum_or_zero
 from quadrangle.functions.text import clean_cpf
 from quadrangle.operators.grouping import grouped_measures
 from quadrangle.operators.ranking import top_per_key
+from quadrangle.operators.rows import evaluated_once
 from quadrangle.plans.study.summaries import count_calls
 from quadrangle.sources.extracts import read_extracts
 
@@ -25,16 +26,15 @@ def call_identifier_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     spellings = count_calls(calls).join(on_file, F.col("contact_identifier") == F.col("alucpf_weon"), "left")
     n_exact = sum_or_zero(F.when(F.col("alucpf_weon").isNotNull(), F.col("qtd_chamadas")))
     callers = grouped_measures(
-        spellings.withColumn("cpf", clean_cpf(F.col("contact_identifier"))),
+        spellings.withColumn("cpf", evaluated_once(clean_cpf(F.col("contact_identifier")))),
         ["cpf"],
         n_calls=F.sum("qtd_chamadas"),
         n_spellings=F.count("*"),
         n_exact=n_exact,
         n_recovered=F.sum("qtd_chamadas") - n_exact,
     )
-    students = grouped_measures(
-        enrolments.withColumn("cpf", clean_cpf(F.col("alucpf_weon"))), ["cpf"], n_students=F.count_distinct("alucod")
-    )
+    holders = enrolments.withColumn("cpf", evaluated_once(clean_cpf(F.col("alucpf_weon"))))
+    students = grouped_measures(holders, ["cpf"], n_students=F.count_distinct("alucod"))
     return callers.join(students, "cpf")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadrangle.catalog import job
-from quadrangle.functions.dates import epoch_micros, micros
+from quadrangle.functions.dates import epoch_micros, interval, micros
 from quadrangle.sources.extracts import read_extract
 
 QUEUE_DAY = ["queue_name", "call_day"]
@@ -24,15 +24,16 @@ def _changes(calls: DataFrame) -> DataFrame:
 
     A call that crosses midnight ends there and begins again, so every day starts from zero.
     """
-    start = F.pmod(epoch_micros(F.col("started_at")), F.lit(_DAY))
-    spans = calls.select("queue_name", F.col("started_at").cast("date").alias("first_day"), start.alias("start"), "duration_s")
-    end = F.col("start") + F.col("duration_s").cast("long") * _SECOND
+    started, start, end = F.col("started_at"), F.col("start"), F.col("end")
     midnight = F.col("days_on") * _DAY
-    begins = F.struct(F.greatest(F.col("start") - midnight, F.lit(0)).alias("instant"), F.lit(1).alias("change"))
+    begins = F.struct(F.greatest(start - midnight, F.lit(0)).alias("instant"), F.lit(1).alias("change"))
     ends = F.struct(F.least(end - midnight, F.lit(_DAY)).alias("instant"), F.lit(-1).alias("change"))
     return (
-        spans.withColumn("days_on", F.explode(F.sequence(F.lit(0), F.floor((end - 1) / _DAY).cast("int"))))
-        .select("queue_name", F.date_add("first_day", "days_on").alias("call_day"), F.inline(F.array(begins, ends)))
+        calls.withColumn("start", F.pmod(epoch_micros(started), F.lit(_DAY)))
+        .withColumn("end", start + F.col("duration_s").cast("long") * _SECOND)
+        .withColumn("days_on", F.explode(F.sequence(F.lit(0), F.floor((end - 1) / _DAY).cast("int"))))
+        .withColumn("call_day", F.date_add(started.cast("date"), "days_on"))
+        .select(*QUEUE_DAY, F.inline(F.array(begins, ends)))
         .groupBy(*QUEUE_DAY, "instant")
         .agg(F.sum("change").alias("change"))
     )
@@ -44,15 +45,17 @@ def _join_stretches(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
     A stretch is known by its net ``change``, its highest ``rise`` above its opening level, the first ``instant``
     of that rise, and the ``talk`` time that it accounts for.
     """
-    earlier = Window.partitionBy(*keys).orderBy("instant").rowsBetween(Window.unboundedPreceding, -1)
-    peak = F.min(F.struct((-F.col("rise")).alias("fall"), "instant"))
+    so_far = Window.partitionBy(*keys).orderBy("instant").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rise = F.sum("change").over(so_far) - F.col("change") + F.col("rise")
+    # One number that grows with the rise and falls with the instant aggregates far faster than a struct of both.
+    peak, base = F.max("peak"), F.lit(_DAY + 1)
     return (
-        stretches.withColumn("rise", F.col("rise") + F.coalesce(F.sum("change").over(earlier), F.lit(0)))
+        stretches.withColumn("peak", rise * base - F.col("instant"))
         .groupBy(*keys)
         .agg(
             F.sum("change").alias("change"),
-            F.max("rise").alias("rise"),
-            peak["instant"].alias("instant"),
+            F.call_function("div", peak + F.pmod(-peak, base), base).alias("rise"),
+            F.pmod(-peak, base).alias("instant"),
             F.sum("talk").alias("talk"),
         )
     )
@@ -65,19 +68,15 @@ def peak_concurrent_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     Instants are joined into minutes and minutes into days, so even the busiest day is spread over many tasks.
     """
     calls = read_extract(spark, data_dir, "chamadas").where(F.col("duration_s") > 0)
+    instant, change = F.col("instant"), F.col("change")
     instants = _changes(calls.select("call_id", "queue_name", "started_at", "duration_s").dropna().distinct())
-    stretches = instants.withColumns(
-        {
-            "minute": F.floor(F.col("instant") / _MINUTE),
-            "rise": F.col("change"),
-            # The sum of the ends less the sum of the starts is the time spent talking.
-            "talk": -F.col("change") * F.col("instant").cast("decimal(12, 0)"),
-        }
-    )
+    # The sum of the ends less the sum of the starts is the time spent talking.
+    talk = -change * instant.cast("double")
+    stretches = instants.withColumns({"minute": F.floor(instant / _MINUTE), "rise": change, "talk": talk})
     days = _join_stretches(_join_stretches(stretches, [*QUEUE_DAY, "minute"]), QUEUE_DAY)
     return days.select(
         *QUEUE_DAY,
         F.col("rise").alias("peak_calls"),
-        (F.col("call_day").cast("timestamp_ntz") + F.col("instant") * F.expr("INTERVAL 1 MICROSECOND")).alias("peak_at"),
-        (F.col("talk").cast("double") / _SECOND).alias("talk_seconds"),
+        (F.col("call_day").cast("timestamp_ntz") + instant * interval(timedelta(microseconds=1))).alias("peak_at"),
+        (F.col("talk") / _SECOND).alias("talk_seconds"),
     )

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quadrangle.catalog import job
@@ -18,47 +17,62 @@ from quadrangle.sources.reports import report_export
 
 BASELINE_WEEKS = 4
 LEVEL_HALF_LIFE_DAYS = 21
-# A factor is pulled towards 1 as if this many further calls had come exactly as expected.
+# In learning, a day counts as at most this many times a queue's ordinary busy day, so one outage sets no pattern.
+SPIKE_FACTOR = 3
+# A factor is pulled towards 1 as if this many further calls had come exactly as forecast.
 SHARED_FACTOR_PRIOR = 50
-QUEUE_FACTOR_PRIOR = 300
-LEVEL_PRIOR = 1
+QUEUE_FACTOR_PRIOR = 1000
 
 
-def _corrected(days: DataFrame, by: Sequence[str], prior: float, weight: Column) -> DataFrame:
-    """Scale the forecast within each group by the ratio of the calls seen to the calls forecast for the same days."""
-    group = Window.partitionBy(*by)
-    seen, expected = (F.sum(weight * F.col(name)).over(group) for name in ("actual_calls", "forecast_calls"))
-    return days.withColumn("forecast_calls", F.col("forecast_calls") * (seen + prior) / (expected + prior))
+def _correction(weight: Column, prior: float, over: WindowSpec | None = None) -> Column:
+    """The ratio of the calls seen to the calls forecast for the same past days, as an aggregate or over a window."""
+    sums = (F.sum(F.when(F.col("days_ago") > 0, weight * F.col(name))) for name in ("seen_calls", "forecast_calls"))
+    seen, forecast = (total.over(over) if over else total for total in sums)
+    return F.coalesce(F.try_divide(seen + prior, forecast + prior), F.lit(1.0))
 
 
-def forecast_days(daily: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
-    """The forecast and the same-weekday baseline for the days from ``cutoff``, learnt only from the days before.
-
-    The input has one row per queue and day, so its size follows the calendar and not the number of calls.
-    """
+def _calendar(daily: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
+    """Every day from each queue's first call to the horizon, with the queue's mean so far as a first forecast."""
     day, last_day = F.col("call_day"), cutoff + timedelta(days=horizon_days - 1)
-    days_ago = F.datediff(F.lit(cutoff), day)
-    past = (days_ago > 0).cast("double")
-    calendar = (
+    mean_so_far = F.avg(F.when(day < cutoff, F.col("seen_calls"))).over(Window.partitionBy("queue_name"))
+    return (
         daily.where(day < cutoff)
         .groupBy("queue_name")
-        .agg(F.min(day).alias("first_day"))
-        .select("queue_name", F.explode(F.sequence("first_day", F.lit(last_day))).alias("call_day"))
-    )
-    mean_so_far = F.avg(F.when(day < cutoff, F.col("actual_calls"))).over(Window.partitionBy("queue_name"))
-    days = (
-        calendar.join(daily, QUEUE_DAY, "left")
+        .agg(F.min(day).alias("first_day"), F.percentile("actual_calls", 0.9).alias("busy_day"))
+        .withColumn("call_day", F.explode(F.sequence("first_day", F.lit(last_day))))
+        .join(daily, QUEUE_DAY, "left")
         .fillna({"actual_calls": 0})
-        .withColumns({"weekday": F.weekday(day), "day_of_month": F.dayofmonth(day), "forecast_calls": mean_so_far})
+        .withColumn("seen_calls", F.least("actual_calls", F.col("busy_day") * SPIKE_FACTOR))
+        .withColumns({"weekday": F.weekday(day), "day_of_month": F.dayofmonth(day)})
+        .withColumns({"days_ago": F.datediff(F.lit(cutoff), day), "forecast_calls": mean_so_far})
     )
-    days = _corrected(days, ["weekday"], SHARED_FACTOR_PRIOR, past)
-    days = _corrected(days, ["day_of_month"], SHARED_FACTOR_PRIOR, past)
-    days = _corrected(days, ["queue_name"], LEVEL_PRIOR, past * F.pow(0.5, F.abs(days_ago) / LEVEL_HALF_LIFE_DAYS))
-    days = _corrected(days, ["queue_name", "weekday"], QUEUE_FACTOR_PRIOR, past * (days_ago <= 7 * BASELINE_WEEKS).cast("double"))
 
+
+def forecast_days(daily: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
+    """The forecast and the same-weekday baseline for the days from ``cutoff``, learnt only from the days before.
+
+    The first forecast is corrected four times: by weekday and by day of the month over all queues, then by each
+    queue's recent level and its own weekdays. The input has one row per queue and day, so a queue's rows are
+    bounded by the calendar, whatever the number of calls.
+    """
+    forecast, days_ago, evenly = F.col("forecast_calls"), F.col("days_ago"), F.lit(1.0)
+    days = _calendar(daily, cutoff, horizon_days)
+    for period in ("weekday", "day_of_month"):
+        # These are at most 31 rows.
+        factors = days.groupBy(period).agg(_correction(evenly, SHARED_FACTOR_PRIOR).alias("factor"))
+        days = days.join(F.broadcast(factors), period)
+        days = days.withColumn("forecast_calls", forecast * F.col("factor")).drop("factor")
+
+    queue, queue_weekday = Window.partitionBy("queue_name"), Window.partitionBy("queue_name", "weekday")
+    recency = F.pow(0.5, days_ago / LEVEL_HALF_LIFE_DAYS)
     lately = F.when(days_ago.between(1, 7 * BASELINE_WEEKS), F.col("actual_calls")).otherwise(0)
-    baseline = F.sum(lately).over(Window.partitionBy("queue_name", "weekday")) / BASELINE_WEEKS
-    return days.select(*QUEUE_DAY, "actual_calls", "forecast_calls", baseline.alias("baseline_calls")).where(day >= cutoff)
+    return (
+        days.withColumn("forecast_calls", forecast * _correction(recency, 0, queue))
+        .withColumn("forecast_calls", forecast * _correction(recency, QUEUE_FACTOR_PRIOR, queue_weekday))
+        .withColumn("baseline_calls", F.sum(lately).over(queue_weekday) / BASELINE_WEEKS)
+        .where(days_ago <= 0)
+        .select(*QUEUE_DAY, "actual_calls", "forecast_calls", "baseline_calls")
+    )
 
 
 @job

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,12 @@ def _loaded(rows: DataFrame, since: datetime | None, before: datetime) -> DataFr
     return rows.where(F.col("loaded_at") >= local_time(since)) if since else rows
 
 
+def _just_after_newest(feeds: Sequence[DataFrame], since: datetime) -> datetime:
+    unread = union_all(feed.select("loaded_at") for feed in feeds).where(F.col("loaded_at") >= local_time(since))
+    newest = unread.agg(F.max("loaded_at")).first()[0]
+    return newest + timedelta(microseconds=1) if newest else since
+
+
 def _read_up_to(table: Table) -> datetime:
     return max(datetime.strptime(label, _LABEL) for label in table.labels() if label.startswith("before-"))
 
@@ -49,22 +56,22 @@ class IncrementalMaster:
 
     def start(self, inputs: StudyInputs, before: datetime) -> None:
         """Save the first state, from the rows loaded before a given time, unless one is saved already."""
-        early = inputs._replace(calls=_loaded(inputs.calls, None, before), billing=_loaded(inputs.billing, None, before))
-        label = before.strftime(_LABEL)
+        calls, billing = (_loaded(feed, None, before) for feed in (inputs.calls, inputs.billing))
+        early, label = inputs._replace(calls=calls, billing=billing), before.strftime(_LABEL)
         side_by_side(
             self.spark,
             [
-                lambda: self.totals.create(lambda: funding_totals(early.billing, self.due_month), label),
+                lambda: self.totals.create(lambda: funding_totals(billing, self.due_month), label),
                 lambda: self.master.create(lambda: build_master(early, self.due_month, self.semester), label),
             ],
         )
 
-    def advance(self, calls: DataFrame, billing: DataFrame, before: datetime) -> DataFrame:
-        """Take in the unread rows loaded before a given time, and report the enrolments that they changed."""
+    def advance(self, calls: DataFrame, billing: DataFrame, before: datetime | None = None) -> DataFrame:
+        """Take in the unread rows, or those loaded before a given time, and report the enrolments they changed."""
         old = self.master.read()
         since = _read_up_to(self.master)
         # After a stop between the two writes the totals are ahead, and the master has to catch up with them.
-        before = max(before, _read_up_to(self.totals))
+        before = max(before or _just_after_newest([calls, billing], since), _read_up_to(self.totals))
         if before <= since:
             return _differences(old, old.limit(0))
 
@@ -128,8 +135,4 @@ def enrolment_master_refresh(
     inputs = StudyInputs.read(spark, data_dir)
     saved = IncrementalMaster(spark, output_folder(spark, output_dir), due_month, semester)
     saved.start(inputs, first_cutoff)
-    if cutoff is None:
-        load_times = union_all(feed.select("loaded_at") for feed in (inputs.calls, inputs.billing))
-        newest = load_times.agg(F.max("loaded_at")).first()[0]
-        cutoff = newest + timedelta(microseconds=1) if newest else first_cutoff
     return saved.advance(inputs.calls, inputs.billing, cutoff)

@@ -5,7 +5,7 @@ WITH RECURSIVE sightings(alucod, cpf) AS (
     UNION SELECT codigoaluno, cpf FROM cadastradas
 ), holdings AS (
     SELECT DISTINCT alucod,
-           CASE WHEN regexp_full_match(digits, '[0-9]{1,11}') THEN nullif(lpad(digits, 11, '0'), '00000000000') END AS cpf
+           CASE WHEN regexp_full_match(digits, '[0-9]{1,11}') THEN nullif(digits::BIGINT, 0) END AS cpf
     FROM (SELECT alucod, regexp_replace(cpf, '[. -]', '', 'g') AS digits FROM sightings WHERE alucod IS NOT NULL)
 ), reached(alucod, other) AS (
     SELECT alucod, alucod FROM holdings

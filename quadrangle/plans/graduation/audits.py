@@ -8,14 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrangle.catalog import job
-from quadrangle.functions.dates import parse_date
 from quadrangle.functions.numeric import sum_or_zero
 from quadrangle.functions.text import is_filled
 from quadrangle.operators.grouping import grouped_measures
 from quadrangle.operators.joins import flag_matched, indicator_join, lookup, unmatched
 from quadrangle.operators.rows import all_present
 from quadrangle.plans.graduation.candidates import candidate_rows
-from quadrangle.plans.graduation.changes import BY_CPF, BY_REMOTE_NUMBER, CEREMONY_DATE, held_ceremonies, unregistered
+from quadrangle.plans.graduation.changes import (
+    BY_CPF,
+    BY_REMOTE_NUMBER,
+    CEREMONY_DATE,
+    held_ceremonies,
+    is_sound_proof,
+    unregistered,
+)
 from quadrangle.plans.graduation.registry import RUN_DATE
 from quadrangle.session import materialize
 from quadrangle.sources.extracts import read_extract, read_extracts
@@ -53,14 +59,14 @@ def missing_secretary_report(spark: SparkSession, data_dir: str, *, output_dir:
 
 @job
 def unsafe_release_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the registrations that would be released without a real taxpayer id and date, or with a namesake number.
+    """Flag the registrations that would be released without a real taxpayer id and date, or that people share.
 
     Pairs of registry row and ceremony are counted by multiplication and never formed, since the missing ids that
     this audit looks for are the very ones that match in great numbers.
     """
     registry, remote = read_extracts(spark, data_dir, ["cadastradas", "colacao"])
-    is_sound = is_filled(F.trim("u_cpf")) & parse_date(F.col(CEREMONY_DATE)).isNotNull()
-    ceremonies = held_ceremonies(remote).groupBy("u_cpf").agg(F.count("*").alias("held"), F.count_if(is_sound).alias("sound"))
+    counts = [F.count("*").alias("held"), F.count_if(is_sound_proof()).alias("sound")]
+    ceremonies = held_ceremonies(remote).groupBy("u_cpf").agg(*counts)
     audited = grouped_measures(
         lookup(registry.groupBy("ra", "cpf").count(), ceremonies, BY_CPF, null_safe=True),
         ["ra"],

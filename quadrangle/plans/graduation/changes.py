@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrangle.functions.text import not_blank
+from quadrangle.functions.dates import parse_date
+from quadrangle.functions.text import is_filled, not_blank
 from quadrangle.operators.joins import matched, pair_join, unmatched
 from quadrangle.operators.rows import union_all
 
@@ -46,6 +47,11 @@ def held_ceremonies(remote: DataFrame) -> DataFrame:
     return remote.where(not_blank(F.col(CEREMONY_DATE)))
 
 
+def is_sound_proof() -> Column:
+    """A stricter test for a remote record: it names a taxpayer id, and its ceremony date is a real date."""
+    return is_filled(F.trim("u_cpf")) & parse_date(F.col(CEREMONY_DATE)).isNotNull()
+
+
 def released_records(registry: DataFrame, remote: DataFrame) -> DataFrame:
     """Each pair of a registry row and a held ceremony with its taxpayer id, marked as released (``ativo`` 1)."""
     return pair_join(registry, held_ceremonies(remote), BY_CPF, null_safe=True).withColumn("ativo", F.lit(1))

@@ -46,7 +46,8 @@ def _clean_number(text: Column) -> Column:
 
 def _slips(identifier: Column) -> Column:
     """An identifier and its forms with one character left out. Two that differ by one slip of the hand share one."""
-    return F.transform(F.sequence(F.lit(0), F.length(identifier)), lambda at: F.overlay(identifier, F.lit(""), at + 1, 1))
+    places = F.sequence(F.lit(1), F.length(identifier) + 1)
+    return F.transform(places, lambda place: F.overlay(identifier, F.lit(""), place, 1))
 
 
 def _agreement(ours: Column, theirs: Column) -> Column:
@@ -82,7 +83,11 @@ def compare_pairs(candidates: DataFrame, remote: DataFrame, crowd: int = 32) ->
     enough to find the best candidate exactly, and to tell whether it has an equal.
     """
     listed = candidates.select(
-        "ra", "mat_sn", _clean_number(F.col("mat_sn")).alias("number"), clean_cpf(F.col("cpf")).alias("cpf"), "dataimportacao"
+        "ra",
+        "mat_sn",
+        _clean_number(F.col("mat_sn")).alias("number"),
+        clean_cpf(F.col("cpf")).alias("cpf"),
+        "dataimportacao",
     ).distinct()
     created = remote.select(
         "sys_id",
@@ -124,19 +129,22 @@ def link_chances(patterns: Sequence[Row]) -> list[float]:
     shows = np.array([[[row[field] == level for level in LEVELS] for field in FIRST_GUESSES] for row in patterns])
     shows = shows.reshape(len(patterns), len(FIRST_GUESSES), len(LEVELS))
     prior = np.array(list(FIRST_GUESSES.values())).swapaxes(0, 1)
+    # Pairs that agree on both identifiers are taken as true links, which anchors what the two classes mean.
+    certain = np.array([row.number_agreement == row.cpf_agreement == "same" for row in patterns], dtype=bool)
 
     # Indexed by class (true link, chance pair), field and level.
     rates, class_sizes = prior, np.ones(2)
     for _ in range(ITERATIONS):
         likelihood = class_sizes * np.where(shows[:, None], rates, 1).prod(axis=(2, 3))
         chances = likelihood / likelihood.sum(axis=1, keepdims=True)
+        chances[certain] = 1, 0
         tallies = np.einsum("p,pc,pfl->cfl", counts, chances, shows) + PRIOR_PAIRS * prior
         rates, class_sizes = tallies / tallies.sum(axis=2, keepdims=True), counts @ chances + PRIOR_PAIRS
     return chances[:, 0].tolist()
 
 
 def link_records(candidates: DataFrame, remote: DataFrame, crowd: int = 32) -> DataFrame:
-    """Each remote record with its likeliest candidate, and whether they are ``linked``, to ``review`` or ``unlinked``."""
+    """Each remote record with its likeliest candidate and a decision: ``linked``, ``review`` or ``unlinked``."""
     pairs = materialize(compare_pairs(candidates, remote, crowd))
     # Three fields of at most four levels make at most 64 patterns, however many pairs there are.
     patterns = sorted(pairs.groupBy(*FIRST_GUESSES).count().collect())

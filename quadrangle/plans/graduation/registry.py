@@ -20,7 +20,7 @@ from quadrangle.plans.graduation.changes import (
     released_records,
     unregistered,
 )
-from quadrangle.session import materialize, output_folder
+from quadrangle.session import materialize, output_folder, side_by_side
 from quadrangle.sources.database import Database, jdbc_append, jdbc_scan, jdbc_update
 from quadrangle.sources.extracts import read_extract
 from quadrangle.sources.reports import dated_snapshot
@@ -29,6 +29,7 @@ from quadrangle.sources.schemas import CANDIDATE_EXTRACTS, CEREMONIES, REGISTRY
 from quadrangle.sources.tables import Table
 
 RUN_DATE = date(2020, 7, 31)
+REGISTRY_TABLE = "aluno"
 RELEASES_COPY = "ata_liberada_pda"
 CORRECTABLE = ("nome", "cpf", "datacolacao")
 
@@ -50,7 +51,7 @@ def release(registry: Table, numbers: DataFrame) -> DataFrame:
 
 
 def commit_to_database(
-    candidates: DataFrame, remote: DataFrame, database: Database, table: str = "aluno"
+    candidates: DataFrame, remote: DataFrame, database: Database, table: str = REGISTRY_TABLE
 ) -> tuple[int, int]:
     """Insert new candidates into a registry in a SQL database, then release by what it holds, with one commit each.
 
@@ -59,7 +60,8 @@ def commit_to_database(
     """
 
     def registry() -> DataFrame:
-        return jdbc_scan(candidates.sparkSession, database, f"SELECT ra, cpf, ativo, codigoaluno FROM {table}", "codigoaluno")
+        query = f"SELECT ra, cpf, ativo, codigoaluno FROM {table}"
+        return jdbc_scan(candidates.sparkSession, database, query, split_by="codigoaluno")
 
     n_inserted = jdbc_append(new_registrations(candidates, registry()).select(*REGISTRY.names), database, table)
     rows = materialize(registry())
@@ -100,8 +102,14 @@ def registry_release(
     folder = output_folder(spark, output_dir)
     remote = read_extract(spark, data_dir, "colacao", CEREMONIES)
     registry = working_registry(spark, data_dir, folder)
-    pairs = dated_snapshot(spark, folder, RELEASES_COPY, run_date).replace(released_records(registry.read(), remote))
-    changed = release(registry, pairs)
+    rows, audit_copy = registry.read(), dated_snapshot(spark, folder, RELEASES_COPY, run_date)
+    changed, _ = side_by_side(
+        spark,
+        [
+            lambda: release(registry, released_numbers(rows, remote)),
+            lambda: audit_copy.replace(released_records(rows, remote)),
+        ],
+    )
     unchanged = unmatched(registry.read(), changed, ["ra"]).withColumn("ativo_before", F.col("ativo"))
     return changed.unionByName(unchanged).select("ra", "codigoaluno", "cpf", "ativo_before", "ativo")
 

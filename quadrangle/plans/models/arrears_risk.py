@@ -20,7 +20,7 @@ TELLING_TIMINGS = {"waived_share": "Isento", "open_share": "Em aberto"}
 
 def payment_histories(billing: DataFrame, due_month: int) -> DataFrame:
     """One row per enrolment billed in ``due_month``: whether it fell behind then, and how it paid before."""
-    month = F.col("mes_venc")
+    month, timing = F.col("mes_venc"), F.col("tempo_pagamento")
 
     def earlier_share(line_flag: Column) -> Column:
         return fill_missing(F.avg(F.when(month < due_month, line_flag)))
@@ -32,8 +32,8 @@ def payment_histories(billing: DataFrame, due_month: int) -> DataFrame:
         .agg(
             F.max(F.when(month == due_month, F.col("unpaid"))).alias(LABEL),
             earlier_share(F.col("unpaid")).alias("baseline"),
-            *(earlier_share(flag(F.col("tempo_pagamento") == value)).alias(name) for name, value in TELLING_TIMINGS.items()),
-            *(F.avg(F.when(month == earlier, F.col("unpaid"))).alias(f"unpaid_{earlier}") for earlier in range(1, due_month)),
+            *(earlier_share(flag(timing == value)).alias(name) for name, value in TELLING_TIMINGS.items()),
+            *(F.avg(F.when(month == past, F.col("unpaid"))).alias(f"unpaid_{past}") for past in range(1, due_month)),
         )
         .where(F.col(LABEL).isNotNull())
     )

@@ -67,7 +67,7 @@ def match_controls(enrolments: DataFrame, is_pilot: Column) -> DataFrame:
     nearest = (
         SlicedWindow(STRATUM, ["fee"])
         .apply(fees, below=max_before(F.col("level")), above=min_after(F.col("level")))
-        .select(*STRATUM, "fee", F.least(*(with_gap(F.col(side)) for side in ("below", "level", "above"))).alias("best"))
+        .withColumn("best", F.least(*(with_gap(F.col(side)) for side in ("below", "level", "above"))))
     )
     return lookup(rows.where(F.col("is_pilot")), nearest, [*STRATUM, "fee"]).select(
         *ENROLMENT,

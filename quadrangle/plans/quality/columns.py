@@ -32,7 +32,8 @@ def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: its rows, nulls (with NaN), blanks, distinct values, and the rows of its most frequent value."""
     cells = df.select(F.inline(F.array(*(_cell(number, field) for number, field in enumerate(df.schema)))))
     # A row of weight zero for each column gives an empty table a profile too.
-    columns = literal_table(df.sparkSession, ((number, 0) for number in range(len(df.columns))), "column_no int, n long")
+    weightless = ((number, 0) for number in range(len(df.columns)))
+    columns = literal_table(df.sparkSession, weightless, "column_no int, n long")
     values = union_all([cells.groupBy("column_no", *_SLOTS).agg(F.count("*").alias("n")), columns])
     n, present = F.col("n"), F.greatest(*(F.col(slot).isNotNull() for slot in _SLOTS))
     return values.groupBy(F.get(F.lit(df.columns), "column_no").alias("column_name")).agg(

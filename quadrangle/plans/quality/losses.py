@@ -11,7 +11,14 @@ from quadrangle.functions.text import is_filled, key_from_string, not_blank
 from quadrangle.operators.joins import flag_matched, lookup
 from quadrangle.operators.rows import all_present, union_all
 from quadrangle.plans.study.inputs import DUE_MONTH, StudyInputs
-from quadrangle.plans.study.summaries import FUNDING, identified_calls, on_campus, summarise_billing, summarise_grants
+from quadrangle.plans.study.summaries import (
+    FUNDING,
+    SCHOLARSHIP,
+    identified_calls,
+    on_campus,
+    summarise_billing,
+    summarise_grants,
+)
 from quadrangle.sources.schemas import ENROLMENT
 
 
@@ -43,7 +50,7 @@ def consolidation_loss_audit(spark: SparkSession, data_dir: str, *, due_month: i
     losses = [
         _loss("call_without_contact", inputs.calls, is_filled(F.col("contact_identifier"))),
         _loss("enrolment_blank_cpf", inputs.enrolments, has_cpf),
-        _loss("grant_null_key", inputs.grants, all_present(["semestre_bolsa", *ENROLMENT])),
+        _loss("grant_null_key", inputs.grants, all_present(SCHOLARSHIP)),
         _loss("billing_null_key", inputs.billing.where(F.col("mes_venc") == due_month), all_present(FUNDING)),
         _loss("billing_tied_top", _funding_leads(inputs.billing, due_month), F.col("is_sole")),
         _loss("engagement_bad_key", measurements, all_present(ENROLMENT) & (n_measured == 1), n_measured),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrangle.catalog import job
@@ -38,7 +38,7 @@ def first_mirror(remote: DataFrame) -> DataFrame:
 def merge_polls(mirror: Table, records: DataFrame) -> None:
     """Merge polled records into the mirror, field by field. Only the polled records are rewritten."""
 
-    def sighting(name: str):
+    def sighting(name: str) -> Column:
         return F.when(F.col(name).isNotNull(), F.struct(*POLL_ORDER, F.col(name).alias("value")))
 
     polled = records.groupBy("sys_id").agg(
@@ -50,7 +50,8 @@ def merge_polls(mirror: Table, records: DataFrame) -> None:
         polled.join(saved, "sys_id", "left")
         .withColumns({f"{name}_seen": F.greatest(f"{name}_seen", f"{name}_polled") for name in MIRRORED})
         .withColumns({name: F.coalesce(f"{name}_seen.value", original[name]) for name in MIRRORED})
-        .withColumns({"change_type": change.otherwise("updated"), "last_seen_at": F.greatest("last_seen_at", "polled_at")})
+        .withColumn("change_type", change.otherwise("updated"))
+        .withColumn("last_seen_at", F.greatest("last_seen_at", "polled_at"))
     )
     mirror.upsert(merged.select(*saved.columns))
 

@@ -5,7 +5,8 @@ WITH sightings AS (
     SELECT sys_id,
            any_value(u_cpf ORDER BY fetched_at DESC NULLS LAST, page_id DESC) AS u_cpf,
            any_value(u_ra ORDER BY fetched_at DESC NULLS LAST, page_id DESC) AS u_ra,
-           any_value(u_data_colacao_digital ORDER BY fetched_at DESC NULLS LAST, page_id DESC) AS u_data_colacao_digital,
+           any_value(u_data_colacao_digital ORDER BY fetched_at DESC NULLS LAST, page_id DESC)
+               AS u_data_colacao_digital,
            max(fetched_at) AS last_seen_at
     FROM sightings
     GROUP BY sys_id

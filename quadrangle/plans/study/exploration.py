@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from types import EllipsisType
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrangle.catalog import job
+from quadrangle.functions.billing import instalment_columns
 from quadrangle.operators.grouping import describe_numeric, distinct_count
 from quadrangle.operators.rows import all_present, head_rows
 from quadrangle.plans.study.inputs import DUE_MONTH
-from quadrangle.plans.study.summaries import FUNDING, clean_engagement, summarise_billing
+from quadrangle.plans.study.summaries import FUNDING, SCHOLARSHIP, clean_engagement, summarise_billing
 from quadrangle.sources.extracts import read_extract
-from quadrangle.sources.schemas import ENROLMENT
 
 
 @job
@@ -23,7 +25,7 @@ def engagement_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def scholarship_student_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the students who hold a scholarship in any course or semester."""
-    grants = read_extract(spark, data_dir, "convenio").where(all_present(["semestre_bolsa", *ENROLMENT]))
+    grants = read_extract(spark, data_dir, "convenio").where(all_present(SCHOLARSHIP))
     return distinct_count(grants, "alucod", "n_students")
 
 
@@ -34,8 +36,23 @@ def billing_preview(spark: SparkSession, data_dir: str, *, n_rows: int = 50, due
 
 
 @job
-def engagement_student_lookup(spark: SparkSession, data_dir: str, *, student: int | None = None) -> DataFrame:
-    """Show one student's cleaned engagement; if no student is named, that of the one with the smallest id."""
+def engagement_preview(spark: SparkSession, data_dir: str, *, n_rows: int = 20) -> DataFrame:
+    """Show the first rows of the raw engagement file, ordered by all its columns so that every run shows the same."""
+    engagement = read_extract(spark, data_dir, "engajamento")
+    return head_rows(engagement, n_rows, engagement.columns)
+
+
+@job
+def billing_line_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the billing rules judge every line, so that an enrolment's status can be traced to its lines."""
+    return read_extract(spark, data_dir, "sit_financeira").withColumns(instalment_columns())
+
+
+@job
+def engagement_student_lookup(
+    spark: SparkSession, data_dir: str, *, student: int | None | EllipsisType = ...
+) -> DataFrame:
+    """Show one student's cleaned engagement, by default the one with the smallest id. A null id finds nobody."""
     cleaned = clean_engagement(read_extract(spark, data_dir, "engajamento"))
-    wanted = cleaned.agg(F.min("alucod")).scalar() if student is None else F.lit(student)
+    wanted = cleaned.agg(F.min("alucod")).scalar() if student is ... else F.lit(student)
     return cleaned.where(F.col("alucod") == wanted)

@@ -12,12 +12,14 @@ from quadrangle.functions.students import scholarship_class
 from quadrangle.functions.text import is_filled
 from quadrangle.operators.grouping import grouped_measures
 from quadrangle.operators.ranking import average_rank, keep_singleton_keys, keep_sole_top
+from quadrangle.operators.rows import all_present
 from quadrangle.plans.study.inputs import DUE_MONTH
 from quadrangle.sources.extracts import read_extract
 from quadrangle.sources.schemas import ENROLMENT
 
 ON_CAMPUS = "Presencial"
 ENGAGEMENT_SCORES = ("engajamento_ac", "engajamento_academico")
+SCHOLARSHIP = ["semestre_bolsa", *ENROLMENT]
 FUNDING = [*ENROLMENT, "bolsa_prioridade"]
 FUNDING_TOTALS = ("ticket_semestral", "mens_adimplente", "mens_inadimplente", "mens_total")
 
@@ -33,9 +35,22 @@ def count_calls(calls: DataFrame) -> DataFrame:
 
 
 def summarise_grants(grants: DataFrame) -> DataFrame:
-    """The mean monthly percentage of the fee that grants cover. Grants in the same month add up."""
-    percent = float_ratio(sum_or_zero(nan_to_null(F.col("cmepercentual"))), F.count_distinct("menmes"))
-    scholarships = grouped_measures(grants, ["semestre_bolsa", *ENROLMENT], percentual_bolsa=percent)
+    """The mean monthly percentage of the fee that grants cover. Grants in the same month add up.
+
+    A distinct count of the months would shuffle nearly every row. They are gathered as the bits of 64-bit words
+    instead, which tasks can merge before the shuffle; real month numbers all fall into the same word.
+    """
+    words = (
+        grants.where(all_present(SCHOLARSHIP))
+        .groupBy(*SCHOLARSHIP, F.shiftright("menmes", 6))
+        .agg(
+            F.sum(nan_to_null(F.col("cmepercentual"))).alias("percent"),
+            F.bit_or(F.expr("shiftleft(1L, menmes & 63)")).alias("months"),
+        )
+    )
+    percent = float_ratio(sum_or_zero("percent"), sum_or_zero(F.bit_count("months")))
+    # Partitioning by enrolment alone lets the joins that follow reuse this shuffle.
+    scholarships = words.repartition(*ENROLMENT).groupBy(*SCHOLARSHIP).agg(percent.alias("percentual_bolsa"))
     return scholarships.withColumn("sit_bolsa", scholarship_class(F.col("percentual_bolsa")))
 
 

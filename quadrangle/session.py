@@ -11,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from quadrangle.sources.folders import locate
+
 Result = TypeVar("Result")
 
 RECOMMENDED_SETTINGS = {
@@ -18,6 +20,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One run of the study compiles more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -59,10 +64,13 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and return a scan of that copy.
 
-    Unlike a cache, the copy survives the loss of executors, and Spark plans later joins from its real size.
+    Unlike a cache, the copy survives the loss of executors, and Spark plans later joins from its real size. It
+    goes into a new subfolder of its own, which is removed when the application ends.
     """
     path = new_folder(df.sparkSession, "stage")
     df.write.parquet(path)
+    file_system, own_folder = locate(df.sparkSession, path)
+    file_system.deleteOnExit(own_folder)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

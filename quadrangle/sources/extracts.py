@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from quadrangle.session import side_by_side
 from quadrangle.sources.schemas import EXTRACTS
+from quadrangle.sources.tables import Table
 
 
 class MissingColumnsError(ValueError):
@@ -26,16 +27,22 @@ def conform(df: DataFrame, schema: StructType, source: str) -> DataFrame:
 
 
 def parquet_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A Parquet file or folder in its declared schema.
+    """A Parquet file, a folder of them or a saved :class:`Table`, in its declared schema.
 
     The files' own schema is checked first, because Spark would silently fill a missing column with nulls.
     """
-    return conform(spark.read.parquet(path), schema, path)
+    saved = Table(spark, path)
+    return conform(saved.read() if saved.exists() else spark.read.parquet(path), schema, path)
+
+
+def extract_path(data_dir: str, name: str) -> str:
+    """Where an extract lies in a data folder."""
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_extract(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """The extract ``<data_dir>/<name>.parquet``, in its own declared schema unless another is given."""
-    return parquet_scan(spark, f"{data_dir}/{name}.parquet", schema or EXTRACTS[name])
+    """A named extract, in its own declared schema unless another is given."""
+    return parquet_scan(spark, extract_path(data_dir, name), schema or EXTRACTS[name])
 
 
 def read_extracts(

@@ -1,4 +1,4 @@
-"""The two file-system operations that Spark's readers and writers do not offer."""
+"""File-system operations that Spark's readers and writers do not offer."""
 
 from __future__ import annotations
 
@@ -6,18 +6,19 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path as that file system takes it."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order."""
-    file_system, hadoop_path = _locate(spark, pattern)
+    file_system, hadoop_path = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ())
 
 
 def leave_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless one is there."""
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     file_system.createNewFile(hadoop_path)

@@ -45,12 +45,13 @@ def stream_call_landing(
     """Land each call once in a table organised by day, and quarantine calls with no start or a negative length."""
     folder = f"{output_folder(spark, output_dir)}/call_landing"
     started = F.col("started_at")
+    fault = F.when(started.isNull(), "missing_start").when(F.col("duration_s") < 0, "negative_duration")
     calls = (
         stream_extract(spark, data_dir, "chamadas", files_per_batch)
         .drop("note")
         .withColumn("call_day", started.cast("date"))
         .withColumn("is_late", F.col("loaded_at") > started + interval(LATE_AFTER))
-        .withColumn("reason", F.when(started.isNull(), "missing_start").when(F.col("duration_s") < 0, "negative_duration"))
+        .withColumn("reason", fault)
     )
     landed = Table(spark, f"{folder}/calls", calls.drop("reason").schema, partition_by=["call_day"])
     quarantine = Table(spark, f"{folder}/quarantine", calls.drop("call_day", "is_late").schema)
@@ -128,8 +129,9 @@ def stream_campus_daily_calls(
         new = admit_calls(ledger, batch, label)
         earlier = ledger.read(before=label).where(F.col("call_day").between(*time_span(new, "call_day")))
         touched = matched(earlier, new, ["call_day"]).unionByName(new)
+        caller_days = touched.groupBy("contact_identifier", "call_day").count()
         counts = grouped_measures(
-            lookup(touched.groupBy("contact_identifier", "call_day").count(), campuses, ["contact_identifier"], "inner"),
+            lookup(caller_days, campuses, ["contact_identifier"], "inner"),
             days.key,
             n_calls=F.sum("count"),
             n_callers=F.count("*"),

@@ -73,7 +73,8 @@ def tally_evidence(holders: DataFrame, evidence: DataFrame) -> DataFrame:
     """
     per_cpf = evidence.groupBy("cpf").agg(F.min("seen_at").alias("seen_at"), F.count("*").alias("n"))
     totals = lookup(holders, per_cpf, ["cpf"], "inner", null_safe=True)
-    tangled = pair_join(_with_several_rows(holders, "ra"), _with_several_rows(evidence, "sys_id"), ["cpf"], null_safe=True)
+    shared_numbers, moved_records = _with_several_rows(holders, "ra"), _with_several_rows(evidence, "sys_id")
+    tangled = pair_join(shared_numbers, moved_records, ["cpf"], null_safe=True)
     recounts = tangled.groupBy("ra", "sys_id").agg((1 - F.count("*")).alias("n"))
     return grouped_measures(union_all([totals, recounts]), ["ra"], released_at=F.min("seen_at"), n_records=F.sum("n"))
 
@@ -103,8 +104,10 @@ def stream_registry_release(
         holders = registry.read().select("ra", "cpf")
         touched = matched(holders, sightings, ["cpf"], null_safe=True)
         holders = materialize(matched(holders, touched, ["ra"]).distinct())
-        release(registry, releases.upsert(tally_evidence(holders, evidence.read()), label))
+        their_evidence = materialize(matched(evidence.read(), holders, ["cpf"], null_safe=True))
+        release(registry, releases.upsert(tally_evidence(holders, their_evidence), label))
 
     records = parse_pages(stream_extract(spark, data_dir, "colacao_paginas", files_per_batch)).dropna(subset="sys_id")
-    run_stream(held_ceremonies(records).select("u_cpf", "sys_id", "fetched_at").toDF(*EVIDENCE.names), folder, save_batch, every)
+    ceremonies = held_ceremonies(records).select("u_cpf", "sys_id", "fetched_at").toDF(*EVIDENCE.names)
+    run_stream(ceremonies, folder, save_batch, every)
     return releases.read().join(grouped_measures(registry.read(), ["ra"], ativo=F.min("ativo")), "ra")

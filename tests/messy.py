@@ -14,7 +14,7 @@ CPFS = [None, "", " ", "00000000000", "000.000.000-07", "7", "00000000008 ", "1\
 NUMBERS = [None, "", "R1 ", *(f"R{n}" for n in range(1, 40))]
 REMOTE_NUMBERS = [None, "", "M1 ", *(f"M{n}" for n in range(1, 50))]
 NAMES = [None, " ", "A", "AB", "ANA CONCEIÇÃO", "ana conceição ", "ANA CONCEICAO", "ANNA CONCEIÇÃO", "RUI 😀", "RUI SÁ"]
-CEREMONY_DATES = [None, "", "", "", " ", "2020-07-01", "2020-03-09", "05/03/2020", "2020-02-30", "2020-7-1", "a definir"]
+CEREMONY_DATES = [None, "", "", "", " ", "2020-07-01", "2020-03-09", "05/03/2020", "2020-02-30", "2020-7-1", "em breve"]
 CREATION_TIMES = [
     "2019-12-31 23:59:59",
     "2020-01-01 00:00:00",
@@ -198,10 +198,16 @@ def messy_extracts(seed: int = 1) -> dict[str, list[dict]]:
         "pres_201": [row | {"turno": draw.choice([None, "NOTURNO"])} for row in candidates[:50]],
         "ead_192": [row | {"polo": "CENTRO"} for row in candidates[40:70]],
         "ead_201": [row | {"observacao": draw.choice([None, "", "long\n" * 500])} for row in candidates[60:]],
-        "cadastradas": [row | {"ra": draw.hot(NUMBERS[seed % 2 : 22]), "cpf": draw.hot(CPFS)} for row in candidates[:50]],
+        "cadastradas": [
+            row | {"ra": draw.hot(NUMBERS[seed % 2 : 22]), "cpf": draw.hot(CPFS)} for row in candidates[:50]
+        ],
     }
     records = draw.rows(
-        70, u_cpf=CPFS, u_ra=REMOTE_NUMBERS, u_data_colacao_digital=CEREMONY_DATES[::-1], sys_created_on=CREATION_TIMES[::-1]
+        70,
+        u_cpf=CPFS,
+        u_ra=REMOTE_NUMBERS,
+        u_data_colacao_digital=CEREMONY_DATES[::-1],
+        sys_created_on=CREATION_TIMES[::-1],
     )
     return {name: draw.with_copies(rows) for name, rows in tables.items()} | {
         "colacao": [record | {"sys_id": f"id{number}"} for number, record in enumerate(records)],

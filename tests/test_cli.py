@@ -11,19 +11,26 @@ from quadrangle.sources.tables import Table
 from tests.support import assert_same_table, rows_of
 
 
-def test_every_job_says_what_it_does_and_needs_only_a_data_folder():
+def test_every_job_says_what_it_does_and_takes_its_options_by_name():
     for job in all_jobs().values():
         assert inspect.getdoc(job)
-        required = [name for name, option in inspect.signature(job).parameters.items() if option.default is option.empty]
-        assert required == ["spark", "data_dir"]
+        assert inspect.getfullargspec(job).args == ["spark", "data_dir"]
 
 
 def test_flags_are_parsed_by_the_types_of_the_options():
-    options = build_parser().parse_args("graduation_sync in --run-date 2021-02-03 --max-deletions 5 --extracts a b".split())
+    flags = "--run-date 2021-02-03 --max-deletions 5 --extracts a b --sound-proof-only"
+    options = build_parser().parse_args(["graduation_sync", "in", *flags.split()])
     assert (options.run_date, options.max_deletions, options.extracts) == (date(2021, 2, 3), 5, ["a", "b"])
+    assert options.sound_proof_only
 
 
-@pytest.mark.parametrize("command", [[], *([name] for name in ("campus_study_run", "graduation_candidates"))])
+def test_options_without_a_default_are_required(capsys):
+    with pytest.raises(SystemExit):
+        main(["extract_from_service", "in"])
+    assert "required: --connections, --source" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("command", [[], ["campus_study_run"], ["graduation_candidates"]])
 def test_help_is_shown(command, capsys):
     with pytest.raises(SystemExit, match="0"):
         main([*command, "--help"])

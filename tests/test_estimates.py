@@ -44,7 +44,8 @@ def test_distinct_callers_are_within_five_percent_at_every_level(spark, busy_des
     groups = defaultdict(list)
     for caller, queue, start in calls:
         month = f"{start:%Y-%m}"
-        for key in (("queue_month", queue, month), ("queue", queue, "ALL"), ("month", "ALL", month), ("all", "ALL", "ALL")):
+        totals = [("queue", queue, "ALL"), ("month", "ALL", month), ("all", "ALL", "ALL")]
+        for key in [("queue_month", queue, month), *totals]:
             groups[key].append(caller)
     estimates = {row[:3]: row[3:] for row in rows_of(approx_distinct_callers(spark, data_dir))}
     assert estimates == {key: (len(rows), pytest.approx(len(set(rows)), rel=0.05)) for key, rows in groups.items()}
@@ -74,8 +75,10 @@ def test_estimated_quantiles_are_close_in_rank(spark, tmp_path):
 
 
 def test_the_ridge_fit_agrees_with_least_squares_over_every_enrolment(spark, messy_dir):
-    master = rows_of(run_sql(plain_sql("enrolment_master"), messy_dir), "qtd_chamadas", "fase_curso", "bolsa_aluno", "sit_fin")
-    terms = ["CALOURO", "FORMANDO", "FORMADO", "100%BOLSISTA", "FIES", "PEP", "Inadimplente", "Parcialmente inadimplente"]
+    columns = ["qtd_chamadas", "fase_curso", "bolsa_aluno", "sit_fin"]
+    master = rows_of(run_sql(plain_sql("enrolment_master"), messy_dir), *columns)
+    terms = ["CALOURO", "FORMANDO", "FORMADO", "100%BOLSISTA", "FIES", "PEP"]
+    terms += ["Inadimplente", "Parcialmente inadimplente"]
     design = np.array([[1, *(term in row for term in terms)] for row in master])
     response = np.concatenate([np.log1p([row[0] for row in master]), np.zeros(8)])
     coefficients = np.linalg.lstsq(np.vstack([design, np.eye(9)[1:]]), response)[0]
@@ -89,7 +92,8 @@ def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:
 
 
 @pytest.mark.parametrize(
-    ("job", "name", "label"), [(reenrolment_model, "reenrolment", "rematriculado"), (arrears_risk_model, "arrears_risk", "is_behind")]
+    ("job", "name", "label"),
+    [(reenrolment_model, "reenrolment", "rematriculado"), (arrears_risk_model, "arrears_risk", "is_behind")],
 )
 def test_a_model_beats_its_baseline_on_held_out_students(spark, test_data, tmp_path, job, name, label):
     job(spark, str(test_data / "sf0.1"), output_dir=str(tmp_path))
@@ -120,7 +124,8 @@ def test_held_out_labels_change_no_score(spark, messy_dir, tmp_path, job):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_forecast_beats_the_same_weekday_mean(spark, test_data, tmp_path, scale):
-    daily = run_sql("SELECT queue_name, started_at::DATE, count(DISTINCT call_id) FROM chamadas GROUP BY ALL", test_data / scale)
+    per_day = "SELECT queue_name, started_at::DATE, count(DISTINCT call_id) FROM chamadas GROUP BY ALL"
+    daily = run_sql(per_day, test_data / scale)
     counts = Counter({(queue, day): n for queue, day, n in rows_of(daily)})
     last_weeks = [date(2020, 7, 4) - timedelta(days=days) for days in range(1, 29)]
     forecast = rows_of(call_volume_forecast(spark, str(test_data / scale), output_dir=str(tmp_path)))
@@ -130,13 +135,16 @@ def test_the_forecast_beats_the_same_weekday_mean(spark, test_data, tmp_path, sc
     for queue, day, actual, expected in forecast:
         assert actual == counts[queue, day] and expected >= 0
         baseline = sum(counts[queue, past] for past in last_weeks if past.weekday() == day.weekday()) / 4
-        total, error, baseline_error = total + actual, error + abs(expected - actual), baseline_error + abs(baseline - actual)
+        total += actual
+        error += abs(expected - actual)
+        baseline_error += abs(baseline - actual)
     assert error < baseline_error
     assert_rows(Table(spark, f"{tmp_path}/call_forecast_quality").read(), [(total, error, baseline_error)])
 
 
 def test_calls_from_the_cutoff_on_change_no_forecast(spark, messy_dir, tmp_path):
-    calls = [call for call in messy_extracts()["chamadas"] if (call["started_at"] or datetime.max) < datetime(2020, 7, 20)]
+    calls = messy_extracts()["chamadas"]
+    calls = [call for call in calls if call["started_at"] and call["started_at"] < datetime(2020, 7, 20)]
     with_later, without = (
         call_volume_forecast(spark, data_dir, cutoff=date(2020, 7, 20)).drop("actual_calls")
         for data_dir in (messy_dir, write_extracts(tmp_path, chamadas=calls))

@@ -75,7 +75,8 @@ CASES = {
     "financial_status": (
         financial_status,
         "a long, b long",
-        [(2, 2, "Adimplente"), (0, 2, "Inadimplente"), (1, 2, "Parcialmente inadimplente"), (0, 0, "Parcialmente inadimplente")],
+        [(2, 2, "Adimplente"), (0, 2, "Inadimplente")]
+        + [(1, 2, "Parcialmente inadimplente"), (0, 0, "Parcialmente inadimplente")],
     ),
     "scholarship_class": (
         scholarship_class,

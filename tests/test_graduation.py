@@ -5,7 +5,13 @@ from datetime import date
 import pytest
 
 from quadrangle.catalog import expand_sql, plain_sql
-from quadrangle.plans.graduation.registry import RUN_DATE, registry_load, registry_release, registry_upsert, working_registry
+from quadrangle.plans.graduation.registry import (
+    RUN_DATE,
+    registry_load,
+    registry_release,
+    registry_upsert,
+    working_registry,
+)
 from quadrangle.plans.graduation.sync import (
     TooManyDeletionsError,
     graduation_sync,
@@ -26,14 +32,16 @@ from tests.support import (
     write_extracts,
 )
 
-REMOTE_AFTER_PURGE = "-- uses: remote_orphan_purge\nSELECT * EXCLUDE (is_deleted) FROM remote_orphan_purge WHERE NOT is_deleted"
+REMOTE_AFTER_PURGE = """-- uses: remote_orphan_purge
+    SELECT * EXCLUDE (is_deleted) FROM remote_orphan_purge WHERE NOT is_deleted"""
 
 
 @pytest.fixture
 def small_office(tmp_path):
     """Student 1 is registered, 2 and 3 are new, and 4 has no secretary. The remote service knows 1, 2 and strangers."""
     candidates = [
-        {"ra": f"R{n}", "mat_sn": f"M{n}", "cpf": f"C{n}", "sistema": "EAD", "secretarioacademico": "S" if n < 4 else None}
+        {"ra": f"R{n}", "mat_sn": f"M{n}", "cpf": f"C{n}", "sistema": "EAD"}
+        | {"secretarioacademico": "S" if n < 4 else None}
         for n in (1, 2, 3, 4)
     ]
     records = [("M1", "C1", ""), ("M2", "C2", "2020-07-01"), ("M4", "C4", ""), ("M8", "C8", ""), ("M9", "C1", None)]
@@ -63,10 +71,16 @@ def test_sync_by_hand(spark, small_office):
     )
 
 
+def test_a_record_without_a_date_releases_nobody_when_sound_proof_is_required(spark, small_office):
+    changes = graduation_sync(spark, small_office, sound_proof_only=True)
+    assert rows_of(changes.where("change_type = 'release'"), "ra") == [("R2",)]
+
+
 def test_a_sync_stopped_at_every_step_ends_like_an_unbroken_one(spark, messy_dir, tmp_path):
     folder = str(tmp_path)
-    stops = [("deletado_sn", "replace"), ("ata_liberada_pda", "replace"), ("cadastradas", "append"), ("cadastradas", "upsert")]
-    for table, kind in [*stops, ("colacao", "upsert")]:
+    while_saving = [("deletado_sn", "replace"), ("ata_liberada_pda", "replace")]
+    while_applying = [("cadastradas", "append"), ("colacao", "upsert"), ("cadastradas", "upsert")]
+    for table, kind in while_saving + while_applying:
         with stopped_before_writing(table, kind):
             graduation_sync(spark, messy_dir, output_dir=folder)
 
@@ -104,7 +118,9 @@ def test_the_purge_saves_its_audit_copy_first_and_reaches_a_live_service(spark,
     service.mkdir()
 
     def purge():
-        return remote_orphan_purge(spark, small_office, delete_record=lambda key: (service / key).touch(), output_dir=folder)
+        return remote_orphan_purge(
+            spark, small_office, delete_record=lambda key: (service / key).touch(), output_dir=folder
+        )
 
     with stopped_before_writing("colacao", "upsert"):
         purge()
@@ -123,7 +139,11 @@ def test_upload_lists_of_other_days_stay(spark, small_office, tmp_path):
 
 @pytest.mark.parametrize(
     ("job", "changed"),
-    [(registry_load, "is_new"), (registry_release, "NOT ativo <=> ativo_before"), (registry_upsert, "change_type <> 'unchanged'")],
+    [
+        (registry_load, "is_new"),
+        (registry_release, "NOT ativo <=> ativo_before"),
+        (registry_upsert, "change_type <> 'unchanged'"),
+    ],
 )
 def test_a_second_run_changes_nothing_in_the_registry(spark, messy_dir, tmp_path, job, changed):
     assert not job(spark, messy_dir, output_dir=str(tmp_path)).where(changed).isEmpty()

@@ -7,7 +7,7 @@ import pytest
 from quadrangle.catalog import all_jobs, plain_sql, sql_files
 from tests.support import SPREAD_OUT, assert_same_table, run_sql, write_extracts
 
-JOBS = all_jobs()
+JOBS = {name: job for name, job in all_jobs().items() if "connections" not in job.__annotations__}
 STATED = [name for name in JOBS if name in sql_files()]
 
 
@@ -27,7 +27,8 @@ def runs(request, spark, test_data, messy_dir, tmp_path_factory):
     cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
     selected = [case["name"] for case in cases if case["runs"] == request.param]
     with ThreadPoolExecutor(5) as pool:
-        yield data_dir, {name: pool.submit(lambda job: job(session, data_dir).toArrow(), JOBS[name]) for name in selected}
+        results = {name: pool.submit(lambda job: job(session, data_dir).toArrow(), JOBS[name]) for name in selected}
+        yield data_dir, results
         pool.shutdown(cancel_futures=True)
 
 

@@ -29,8 +29,8 @@ def office(tmp_path_factory):
 
     def add_record(number, cpf, created_on, owner):
         sys_id = f"id{len(records)}"
-        fields = {"u_ra": number, "u_cpf": cpf, "u_data_colacao_digital": "", "sys_created_on": f"{created_on} 10:00:00"}
-        records.append({"sys_id": sys_id, **fields})
+        fields = {"u_ra": number, "u_cpf": cpf, "sys_created_on": f"{created_on} 10:00:00"}
+        records.append({"sys_id": sys_id, "u_data_colacao_digital": "", **fields})
         truth[sys_id] = owner
 
     for n in range(1200):
@@ -38,7 +38,13 @@ def office(tmp_path_factory):
         cpf = "99999999999" if n % 12 == 0 else digits(11)
         candidates.append({"ra": f"R{n}", "mat_sn": number, "cpf": cpf, "dataimportacao": listed_on})
         as_typed = draw.choices(
-            [(number, cpf), (number[1:] + " ", f"{cpf[:9]}-{cpf[9:]}"), (mistype(draw, number), cpf), (number, mistype(draw, cpf)), (number, None)],
+            [
+                (number, cpf),
+                (number[1:] + " ", f"{cpf[:9]}-{cpf[9:]}"),
+                (mistype(draw, number), cpf),
+                (number, mistype(draw, cpf)),
+                (number, None),
+            ],
             [70, 10, 12, 5, 3],
         )[0]
         add_record(*as_typed, listed_on + timedelta(days=draw.randrange(6)), f"R{n}")
@@ -46,7 +52,8 @@ def office(tmp_path_factory):
             add_record(digits(12), cpf, listed_on - timedelta(days=draw.randrange(30, 400)), None)
             add_record(digits(12), digits(11), listed_on, None)
     add_record(None, "", "never", None)
-    return write_extracts(tmp_path_factory.mktemp("office"), pres_201=candidates, ead_192=candidates[:99], colacao=records), truth
+    extracts = {"pres_201": candidates, "ead_192": candidates[:99], "colacao": records}
+    return write_extracts(tmp_path_factory.mktemp("office"), **extracts), truth
 
 
 def test_mistyped_records_are_linked_and_strangers_are_not(spark, office):

@@ -32,7 +32,9 @@ def readings():
     return [(n, draw.choice([None, "hot", "hot", "hot", "a", "b", f"own{n}"]), draw.choice(values)) for n in range(300)]
 
 
-def test_sliced_window_agrees_with_a_plain_window(spark, readings):
+@pytest.mark.parametrize("n_slices", ["1", "4", "40"])
+def test_sliced_window_agrees_with_a_plain_window(spark, readings, configure, n_slices):
+    configure({"spark.sql.shuffle.partitions": n_slices})
     rows = table_of(spark, "id int, k string, v double", readings).withColumn("v", F.col("v").try_cast("long"))
     value, group = F.col("v"), Window.partitionBy("k").orderBy("id")
     expected = rows.withColumns(
@@ -66,7 +68,8 @@ def test_a_shared_lead_or_a_repeat_removes_the_whole_key(spark):
     rows = table_of(
         spark,
         "k string, v int",
-        [("tied", 3), ("tied", 3), ("tied", 1), ("led", 3), ("led", 2), ("led", 2), ("alone", 1), ("void", None), (None, 9)],
+        [("tied", 3), ("tied", 3), ("tied", 1), ("led", 3), ("led", 2), ("led", 2)]
+        + [("alone", 1), ("void", None), (None, 9)],
     )
     assert_rows(keep_sole_top(rows, ["k"], F.col("v")), [("led", 3), ("alone", 1)])
     assert_rows(keep_singleton_keys(rows, ["k"]), [("alone", 1), ("void", None)])
@@ -89,7 +92,8 @@ def test_grouped_measures_give_exact_quantiles_and_drop_null_keys(spark, reading
 
 
 def test_describe_skips_missing_values_and_keeps_empty_columns(spark):
-    rows = table_of(spark, "a int, b double, c long, t string", [(1, 5.0, None, "x"), (2, math.nan, None, "y"), (6, None, None, "z")])
+    values = [(1, 5.0, None, "x"), (2, math.nan, None, "y"), (6, None, None, "z")]
+    rows = table_of(spark, "a int, b double, c long, t string", values)
     assert_rows(
         describe_numeric(rows),
         [
@@ -101,13 +105,15 @@ def test_describe_skips_missing_values_and_keeps_empty_columns(spark):
 
 
 def test_stacking_previewing_and_counting(spark):
-    stacked = union_all([table_of(spark, "a int, b string", [(2, "x"), (None, "y")]), table_of(spark, "a int", [(2,), (1,)])])
+    wide, narrow = table_of(spark, "a int, b string", [(2, "x"), (None, "y")]), table_of(spark, "a int", [(2,), (1,)])
+    stacked = union_all([wide, narrow])
     assert_rows(head_rows(stacked, 3, ["a", "b"]), [(1, 1, None), (2, 2, "x"), (3, 2, None)])
     assert_rows(distinct_count(stacked, "a", "n"), [(3,)])
 
 
 def test_flattening_with_a_schema_names_columns_by_their_path(spark):
-    records = table_of(spark, "n int, record string", [(1, '{"id":"a","campus":{"place":{"uf":"SP"}}}'), (2, '{"campus":"","id":"b"}')])
+    texts = [(1, '{"id":"a","campus":{"place":{"uf":"SP"}}}'), (2, '{"campus":"","id":"b"}')]
+    records = table_of(spark, "n int, record string", texts)
     flat = flatten_json(records, "record", declare(id=TEXT, campus=declare(place=declare(uf=TEXT))))
     assert flat.columns == ["n", "id", "campus.place.uf"]
     assert_rows(flat, [(1, "a", "SP"), (2, "b", None)])
@@ -119,6 +125,11 @@ def test_flattening_without_a_schema_finds_leaves_at_any_depth(spark):
     assert_rows(leaves, [("a.b.c.d", "é"), ("x.y", '[1,"é"]'), ("none", None), ("twice", "{}")])
 
 
+def test_half_a_surrogate_pair_does_not_stop_flattening(spark):
+    leaves = explode_leaves(table_of(spark, "record string", [('{"a":"\\ud83d\\ude00 \\ud83d"}',)]), "record")
+    assert_rows(leaves, [("a", "😀 ?")])
+
+
 def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
     draw = random.Random(2)
     edges = [(n, n + 1) for n in range(3000)] + [(10_000, n) for n in range(10_001, 12_000)]
@@ -152,7 +163,8 @@ def test_near_texts_finds_every_pair_however_often_buckets_are_divided(spark, ma
     def letters(most: int) -> str:
         return "".join(draw.choices("ABÇ😀", k=draw.randint(0, most)))
 
-    texts = {(draw.randrange(2), letters(7)) for _ in range(120)} | {(0, f"{letters(2)}SILVA{letters(3)}") for _ in range(80)}
+    texts = {(draw.randrange(2), letters(7)) for _ in range(120)}
+    texts |= {(0, f"{letters(2)}SILVA{letters(3)}") for _ in range(80)}
     expected = [
         (block, a, b, distance)
         for (block, a), (other, b) in combinations(sorted(texts), 2)

@@ -30,8 +30,9 @@ pytestmark = pytest.mark.usefixtures("spread_out")
 def enrolments(spark):
     """One large campus with a very frequent caller, a few small ones, and one with a single student."""
     draw = random.Random(4)
+    campuses = ["large"] * 5 + ["a", "b", "c"]
     rows = [
-        (n, 101, draw.choice(["large"] * 5 + ["a", "b", "c"]), draw.choice("PQR"), draw.choice("XY"), int(draw.expovariate(0.1)))
+        (n, 101, draw.choice(campuses), draw.choice("PQR"), draw.choice("XY"), int(draw.expovariate(0.1)))
         for n in range(400)
     ]
     rows += [(400, 101, "large", "P", "X", 900), (401, 101, "single", "P", "X", 5), (402, 101, "a", "S", "X", 10**6)]
@@ -64,7 +65,8 @@ def test_the_even_split_is_even_in_each_campus_and_stratum(enrolments, consultan
 
 def test_the_even_split_depends_on_the_seed_and_not_on_the_layout(enrolments):
     first = rows_of(split_evenly(enrolments, 3, seed=1))
-    assert first == rows_of(split_evenly(enrolments.repartition(5), 3, seed=1)) != rows_of(split_evenly(enrolments, 3, seed=2))
+    assert first == rows_of(split_evenly(enrolments.repartition(5), 3, seed=1))
+    assert first != rows_of(split_evenly(enrolments, 3, seed=2))
 
 
 def test_balanced_loads_cannot_be_improved_by_a_swap(enrolments):
@@ -111,7 +113,8 @@ def test_neither_id_nor_number_of_courses_changes_the_chance_of_being_sampled(sp
 
 
 def test_raking_agrees_with_adjusting_every_enrolment_in_turn(spark, messy_dir):
-    master = rows_of(run_sql(plain_sql("enrolment_master"), messy_dir), "unidade_mkt", "fase_curso", "bolsa_aluno", "sit_fin")
+    columns = ["unidade_mkt", "fase_curso", "bolsa_aluno", "sit_fin"]
+    master = rows_of(run_sql(plain_sql("enrolment_master"), messy_dir), *columns)
     rows = [(*row[:3], row[3] or "Sem cobrança") for row in master if row[0] is not None]
     sizes, weights = Counter(row[0] for row in rows), [1.0] * len(rows)
     for trait in [1, 2, 3] * 20:

@@ -40,7 +40,10 @@ def test_every_record_is_read_once_whatever_the_total(spark, total):
 
 
 def test_overlapping_pages_give_each_record_once(spark):
-    service = service_of(records(12), lambda rows, offset, limit: json.dumps({"result": rows[offset : offset + limit + 2]}))
+    def two_too_many(rows, offset, limit):
+        return json.dumps({"result": rows[offset : offset + limit + 2]})
+
+    service = service_of(records(12), two_too_many)
     assert paged_rest_scan(spark, service, RECORD, page_size=5).count() == 12
 
 
@@ -118,7 +121,8 @@ def test_bad_pages_and_records_are_quarantined_with_their_reason(spark, tmp_path
         {"page_id": number, "fetch_id": 1, "fetched_at": datetime(2020, 8, 1), "http_status": status, "body": body}
         for number, (status, body) in enumerate(responses)
     ]
-    ingested = remote_page_ingest(spark, write_extracts(tmp_path / "in", colacao_paginas=pages), output_dir=f"{tmp_path}/out")
+    data_dir = write_extracts(tmp_path / "in", colacao_paginas=pages)
+    ingested = remote_page_ingest(spark, data_dir, output_dir=f"{tmp_path}/out")
     assert_rows(ingested.select("sys_id", "u_ra"), [("a", "2")])
     assert_rows(
         Table(spark, f"{tmp_path}/out/remote_quarantine").read().select("page_id", "reason", "content"),

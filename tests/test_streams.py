@@ -1,6 +1,7 @@
 """Streams give the same result however their rows are batched, ordered and interrupted."""
 
 import random
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,6 @@ from quadrangle.streaming.episodes import stream_call_episodes
 from quadrangle.streaming.graduation import stream_candidate_registration, stream_registry_release
 from tests.messy import messy_extracts
 from tests.support import as_table, assert_rows, assert_same_table, rows_of, run_sql, stopped_before_writing
-from datetime import datetime
 
 # Each stream with the extracts that it follows and the table that it writes last in a batch.
 STREAMS = {
@@ -91,4 +91,5 @@ def test_streamed_releases_change_only_ativo(spark, messy_dir, tmp_path):
     released = """-- uses: stream_registry_release
         SELECT * REPLACE (CASE WHEN ra IN (SELECT ra FROM stream_registry_release) THEN 1 ELSE ativo END AS ativo)
         FROM cadastradas"""
-    assert_same_table(working_registry(spark, messy_dir, str(tmp_path)).read(), run_sql(expand_sql(released), messy_dir))
+    expected = run_sql(expand_sql(released), messy_dir)
+    assert_same_table(working_registry(spark, messy_dir, str(tmp_path)).read(), expected)

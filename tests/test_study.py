@@ -47,7 +47,7 @@ def small_study(tmp_path):
         tmp_path / "in",
         alunos=named(
             "alucod alucpf_weon iunicodempresa etapa_turma espduracao",
-            [(1, "01", 1, 2, 10), (2, None, 1, 9, 8), (3, "03", 9, 5, 10), (4, "", 1, 1, 10), (None, "01", None, 1, 10)],
+            [(1, "01", 1, 2, 10), (2, None, 1, 9, 8), (3, "03", 9, 5, 10), (4, "", 1, 1, 8), (None, "01", None, 1, 8)],
         ),
         chamadas=[{"contact_identifier": caller} for caller in ("01", "01", "01", "1", "", None)],
         convenio=named(
@@ -67,13 +67,14 @@ def small_study(tmp_path):
         ),
         unidades=[{"iunicodempresa": 1, "unidade_mkt": "Centro"}, {"unidade_mkt": "Sem código"}],
         engajamento=[
-            {"alucod": student, "cod_curso": "101", "presencial_ead": "Presencial", "aluno_ativo": 1} for student in (1, 2, 2)
+            {"alucod": student, "cod_curso": "101", "presencial_ead": "Presencial", "aluno_ativo": 1}
+            for student in (1, 2, 2)
         ],
     )
 
 
 def test_consolidation_by_hand(spark, small_study):
-    columns = ["alucod", "qtd_chamadas", "percentual_bolsa", "ticket_medio", "unidade_mkt", "aluno_ativo", "bolsa_aluno"]
+    columns = "alucod qtd_chamadas percentual_bolsa ticket_medio unidade_mkt aluno_ativo bolsa_aluno".split()
     assert_rows(
         student_consolidation(spark, small_study).select(columns),
         [
@@ -99,7 +100,8 @@ def test_campus_profile_by_hand(spark, small_study):
 
 def test_a_semester_and_a_due_month_can_be_chosen(spark, small_study):
     students = student_consolidation(spark, small_study, semester="2019.2", due_month=6)
-    assert_rows(students.where("alucod = 1").select("percentual_bolsa", "ticket_medio", "bolsa_aluno"), [(30.0, 900.0, "PEP")])
+    first = students.where("alucod = 1").select("percentual_bolsa", "ticket_medio", "bolsa_aluno")
+    assert_rows(first, [(30.0, 900.0, "PEP")])
 
 
 @pytest.mark.parametrize(("student", "n_rows"), [(1, 1), (2, 0), (99, 0)])
@@ -109,6 +111,10 @@ def test_looking_up_one_student(spark, small_study, student, n_rows):
     assert f"EqualTo(alucod,{student})" in final_plan(found)
 
 
+def test_a_null_id_finds_nobody(spark, small_study):
+    assert engagement_student_lookup(spark, small_study, student=None).isEmpty()
+
+
 def test_the_study_stops_on_a_missing_column(spark, small_study):
     drop_column(small_study, "convenio", "menmes")
     with pytest.raises(MissingColumnsError, match="convenio.parquet lacks the column.s. menmes"):
@@ -134,7 +140,8 @@ def test_every_join_of_consolidation_splits_a_hot_enrolment(spark, test_data, co
     configure(SPLIT_SMALL_SKEW)
     inputs = StudyInputs.read(spark, str(test_data / "sf0.01"))
     [busiest] = inputs.enrolments.dropna().where(F.col("alucpf_weon") != "").take(1)
-    copies = spark.range(60_000, numPartitions=8).withColumns({name: F.lit(value) for name, value in busiest.asDict().items()})
+    same_values = {name: F.lit(value) for name, value in busiest.asDict().items()}
+    copies = spark.range(60_000, numPartitions=8).withColumns(same_values)
     enrolments = inputs.enrolments.unionByName(copies.withColumn("etapa_turma", F.xxhash64("id")).drop("id"))
     plan = final_plan(consolidate_students(inputs._replace(enrolments=enrolments)))
     assert plan.count("skew=true") == plan.count("LeftOuter") == 4
