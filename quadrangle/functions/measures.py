@@ -19,7 +19,8 @@ def group_kpis(student: str, ticket: str, calls: str) -> dict[str, Column]:
     return {
         "qtd_alunos": F.count(student),
         "ticket_medio": F.avg(ticket),
-        "cr_unidade": float_ratio(sum_or_zero(calls), F.count(student)),
+        # Every enrolment that shares a placeholder id carries all its calls, which can overflow a whole number.
+        "cr_unidade": float_ratio(sum_or_zero(F.col(calls).cast("double")), F.count(student)),
     }
 
 

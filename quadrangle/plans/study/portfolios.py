@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from quadrangle.catalog import job
 from quadrangle.functions.draws import assign_consultant
+from quadrangle.operators.joins import matched
 from quadrangle.plans.study.consolidation import consolidate_students
 from quadrangle.plans.study.inputs import CONSULTANTS, DUE_MONTH, PILOT_CAMPUSES, SEED, StudyInputs
-from quadrangle.plans.study.profiles import CAMPUS, profile, students_to_profile
+from quadrangle.plans.study.profiles import CAMPUS, profile
 from quadrangle.sources.reports import report_export
 from quadrangle.sources.schemas import ENROLMENT
 
@@ -30,6 +31,13 @@ def select_target_units(rows: DataFrame, pilot_campuses: Sequence[str]) -> DataF
     return rows.where(in_pilot(pilot_campuses)).withColumn("flag_unidade_alvo", F.lit(1))
 
 
+def _pilot_inputs(spark: SparkSession, data_dir: str, pilot_campuses: Sequence[str]) -> StudyInputs:
+    """The study's inputs with only the pilot's enrolments, so that no others go through the joins."""
+    inputs = StudyInputs.read(spark, data_dir)
+    campuses = inputs.campuses.where(in_pilot(pilot_campuses))
+    return inputs._replace(enrolments=matched(inputs.enrolments, campuses, ["iunicodempresa"], null_safe=True))
+
+
 def draw_portfolios(students: DataFrame, pilot_campuses: Sequence[str], consultants: int, seed: int) -> DataFrame:
     """The pilot's students, each enrolment with a randomly drawn consultant (``consultor``)."""
     pilot_students = select_target_units(students, pilot_campuses)
@@ -41,7 +49,8 @@ def pilot_campus_profile(
     spark: SparkSession, data_dir: str, *, due_month: int = DUE_MONTH, pilot_campuses: Sequence[str] = PILOT_CAMPUSES
 ) -> DataFrame:
     """Profile the pilot campuses as a whole, as the yardstick for their portfolios."""
-    return select_target_units(profile(students_to_profile(spark, data_dir, due_month), CAMPUS), pilot_campuses)
+    students = consolidate_students(_pilot_inputs(spark, data_dir, pilot_campuses), due_month, with_engagement=False)
+    return select_target_units(profile(students, CAMPUS), pilot_campuses)
 
 
 @job
@@ -57,7 +66,7 @@ def pilot_student_assignment(
     file_format: str = "parquet",
 ) -> DataFrame:
     """Report the students of the pilot campuses, each with a consultant drawn at random."""
-    students = consolidate_students(StudyInputs.read(spark, data_dir), due_month)
+    students = consolidate_students(_pilot_inputs(spark, data_dir, pilot_campuses), due_month)
     assigned = draw_portfolios(students, pilot_campuses, consultants, seed)
     return report_export(assigned, output_dir, PILOT_STUDENTS_REPORT, file_format=file_format)
 
@@ -75,5 +84,6 @@ def consultant_portfolio_profile(
     file_format: str = "parquet",
 ) -> DataFrame:
     """Report the campus measures for each consultant's portfolio, to show whether the draw came out even."""
-    assigned = draw_portfolios(students_to_profile(spark, data_dir, due_month), pilot_campuses, consultants, seed)
+    students = consolidate_students(_pilot_inputs(spark, data_dir, pilot_campuses), due_month, with_engagement=False)
+    assigned = draw_portfolios(students, pilot_campuses, consultants, seed)
     return report_export(profile(assigned, PORTFOLIO), output_dir, PORTFOLIO_REPORT, PORTFOLIO, file_format)

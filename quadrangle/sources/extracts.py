@@ -53,7 +53,7 @@ def read_extracts(
 
 
 def stream_extract(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """The same extract as a stream of the files that arrive in it."""
+    """An extract that grows by new Parquet files, as a stream of those files."""
     reader = spark.readStream.schema(EXTRACTS[name]).option("maxFilesPerTrigger", files_per_batch)
     # Given as a pattern, the path may be a single file as well as a folder, and need not exist yet.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

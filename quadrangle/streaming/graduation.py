@@ -45,7 +45,7 @@ def stream_candidate_registration(
     ledger = Table(spark, f"{folder}/candidates", CANDIDATES)
 
     def save_batch(batch: DataFrame, label: str) -> None:
-        new = admit(ledger, new_registrations(batch, known), label, CANDIDATES.names)
+        new = admit(ledger, new_registrations(batch, known), label, CANDIDATES.names, "dataimportacao")
         registry.append(recode_courses(new).select(*REGISTRY.names), f"candidate_registration-{label}")
 
     extracts = (stream_extract(spark, data_dir, name, files_per_batch) for name in CANDIDATE_EXTRACTS)

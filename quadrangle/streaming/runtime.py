@@ -53,7 +53,7 @@ def time_span(rows: DataFrame, column: str, margin: timedelta = timedelta(0)) ->
     return (first - interval(margin), last + interval(margin)) if margin else (first, last)
 
 
-def admit(ledger: Table, rows: DataFrame, label: str, key: Sequence[str], time: str | None = None) -> DataFrame:
+def admit(ledger: Table, rows: DataFrame, label: str, key: Sequence[str], time: str) -> DataFrame:
     """Append to a ledger one copy of each row whose key it does not hold yet, and return those rows.
 
     The ledger takes the place of a state store that could never forget anything, and copies are merged before
@@ -62,6 +62,6 @@ def admit(ledger: Table, rows: DataFrame, label: str, key: Sequence[str], time:
     """
     fresh = rows.select(*ledger.schema.names).distinct()
     if ledger.exists():
-        seen = ledger.read().where(F.col(time).between(*time_span(rows, time))) if time else ledger.read()
+        seen = ledger.read().where(F.col(time).between(*time_span(rows, time)) | F.col(time).isNull())
         fresh = lookup(fresh, seen.select(*key), key, "left_anti", null_safe=True)
     return ledger.append(fresh.hint("rebalance", *ledger.partition_by) if ledger.partition_by else fresh, label)

@@ -33,12 +33,6 @@ SPLIT_SMALL_SKEW = SPREAD_OUT | {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
 }
 
-REGISTRY_AFTER_SYNC = """-- uses: registry_load, graduation_sync
-    SELECT * EXCLUDE (is_new) REPLACE (
-        CASE WHEN ra IN (SELECT ra FROM graduation_sync WHERE change_type = 'release') THEN 1 ELSE ativo END AS ativo
-    )
-    FROM registry_load"""
-
 
 class Stop(Exception):
     """Stands for a crash of the job."""

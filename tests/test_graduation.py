@@ -22,7 +22,6 @@ from quadrangle.plans.graduation.sync import (
 from quadrangle.sources.extracts import MissingColumnsError
 from quadrangle.sources.reports import read_dated_snapshots
 from tests.support import (
-    REGISTRY_AFTER_SYNC,
     assert_rows,
     assert_same_table,
     drop_column,
@@ -88,13 +87,13 @@ def test_a_sync_stopped_at_every_step_ends_like_an_unbroken_one(spark, messy_dir
     assert_same_table(changes, run_sql(plain_sql("graduation_sync"), messy_dir))
     assert changes.select("change_type").distinct().count() == 4
     registry, remote = working_registry(spark, messy_dir, folder), working_remote(spark, messy_dir, folder, RUN_DATE)
-    assert_same_table(registry.read(), run_sql(expand_sql(REGISTRY_AFTER_SYNC), messy_dir))
+    assert_same_table(registry.read(), run_sql(plain_sql("registry_after_sync"), messy_dir))
     assert_same_table(remote.read(), run_sql(expand_sql(REMOTE_AFTER_PURGE), messy_dir))
     assert read_dated_snapshots(spark, folder, "base_colacao").count() == run_sql("FROM colacao", messy_dir).num_rows
 
     second = graduation_sync(spark, messy_dir, output_dir=folder)
     assert_same_table(second, changes.where("change_type = 'release'"))
-    assert_same_table(registry.read(), run_sql(expand_sql(REGISTRY_AFTER_SYNC), messy_dir))
+    assert_same_table(registry.read(), run_sql(plain_sql("registry_after_sync"), messy_dir))
     assert read_dated_snapshots(spark, folder, "importar_sn").isEmpty()
 
 
