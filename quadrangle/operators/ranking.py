@@ -16,7 +16,7 @@ from quadrangle.operators.rows import all_present
 def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, name: str) -> DataFrame:
     """The first ``n`` rows of each key, numbered from 1 in the column ``name``.
 
-    Spark cuts each key down to ``n`` rows per task before the shuffle, so a hot key costs no more than others.
+    For ``n`` up to 1000, Spark cuts each key down in every task before the shuffle, so a hot key costs nothing extra.
     """
     return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col(name) <= n)
 

@@ -17,8 +17,8 @@ from quadrangle.sources.reports import report_export
 # One student in this many is held out from training. All are scored.
 TEST_EVERY = 5
 RIDGE_PENALTY = 1e-4
-# Sums are added in the order in which tasks finish, so digits beyond these could differ between runs.
-SCORE_DECIMALS = 9
+# Training adds up in the order in which tasks finish. Without its last digits, the same data gives the same scores.
+WEIGHT_DECIMALS = 6
 
 
 def split_by_student() -> Column:
@@ -37,9 +37,10 @@ def train(examples: DataFrame, label: str, features: Sequence[Column], path: str
 
 def score(examples: DataFrame, features: Sequence[Column], path: str) -> DataFrame:
     """The examples with the saved model's predicted chance of a yes as ``score``."""
-    vectors = examples.withColumn("features", array_to_vector(F.array(*features)))
-    predicted = GeneralizedLinearRegressionModel.load(path).transform(vectors)
-    return predicted.select(*examples.columns, F.round("prediction", SCORE_DECIMALS).alias("score"))
+    model = GeneralizedLinearRegressionModel.load(path)
+    intercept, *weights = (round(float(weight), WEIGHT_DECIMALS) for weight in (model.intercept, *model.coefficients))
+    log_odds = sum((weight * feature for weight, feature in zip(weights, features, strict=True)), F.lit(intercept))
+    return examples.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
 def judge(examples: DataFrame, label: str, scores: Sequence[str]) -> DataFrame:

@@ -39,6 +39,7 @@ UPSERTS_BEFORE_COMPACTION = 32
 
 _WRITE = "table_write"
 _DELETED = "row_deleted"
+_COMPACTED = "compacted"
 
 
 class _Write(NamedTuple):
@@ -81,9 +82,17 @@ class Table:
         return [write.label for write in self._finished()]
 
     def folders(self) -> list[str]:
-        """The subfolders that hold the current rows. The others may expire under the storage's retention rules."""
+        """The subfolders that hold the current rows."""
         return [f"{self.path}/{write.folder}" for write in self._current()]
 
+    def superseded(self) -> list[str]:
+        """The subfolders that neither a read nor a restart needs any more, for whoever manages the storage."""
+        writes, current = self._finished(), self._current()
+        # Until a write follows a compaction, a restart may still ask for the write before it.
+        if not writes or writes[-1].label == _COMPACTED:
+            return []
+        return [f"{self.path}/{write.folder}" for write in writes[: -len(current)]]
+
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or those from ``before`` the write with that label.
 
@@ -151,7 +160,7 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the current rows into one subfolder, to keep reads fast after many small writes."""
-        self.replace(self.read(), "compacted")
+        self.replace(self.read(), _COMPACTED)
 
     def _finished(self) -> list[_Write]:
         markers = find_paths(self.spark, f"{self.path}/{_WRITE}=*/_SUCCESS")

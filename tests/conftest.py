@@ -21,6 +21,11 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": f"{scratch}/warehouse",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.maxMetadataStringLength": "1000",
+            # Checksum files would double the number of tiny files that the tests write.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+            # Without this every stream gets a class loader of its own, and compiles the same code again.
+            "spark.sql.artifact.isolation.enabled": "false",
             # A zone with daylight saving in the study period exposes any result that depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -18,7 +18,7 @@ from quadrangle.plans.models.arrears_risk import arrears_risk_model
 from quadrangle.plans.models.reenrolment import reenrolment_model
 from quadrangle.sources.tables import Table
 from tests.messy import messy_extracts
-from tests.support import assert_rows, rows_of, run_sql, write_extracts
+from tests.support import assert_rows, assert_same_table, rows_of, run_sql, write_extracts
 
 
 @pytest.fixture(scope="module")
@@ -108,6 +108,13 @@ def test_a_model_beats_its_baseline_on_held_out_students(spark, test_data, tmp_p
     assert_rows(reported, [("score", float(ours)), ("baseline", float(baseline))])
 
 
+@pytest.mark.parametrize(
+    ("job", "examples"), [(reenrolment_model, "reenrolment_examples"), (arrears_risk_model, "arrears_risk_examples")]
+)
+def test_every_example_is_labelled_split_and_scored(spark, messy_dir, job, examples):
+    assert_same_table(job(spark, messy_dir).where("score >= 0").drop("score"), run_sql(plain_sql(examples), messy_dir))
+
+
 @pytest.mark.parametrize("job", [reenrolment_model, arrears_risk_model])
 def test_held_out_labels_change_no_score(spark, messy_dir, tmp_path, job):
     extracts = messy_extracts()
@@ -150,3 +157,11 @@ def test_calls_from_the_cutoff_on_change_no_forecast(spark, messy_dir, tmp_path)
         for data_dir in (messy_dir, write_extracts(tmp_path, chamadas=calls))
     )
     assert_rows(with_later, rows_of(without))
+
+
+def test_one_outage_day_does_not_distort_the_forecast(spark, tmp_path):
+    days = [datetime(2020, 3, 1) + timedelta(days=n) for n in range(125)]
+    starts = days * 20 + [datetime(2020, 3, 10)] * 2000 + [datetime(2010, 1, 1)]
+    calls = [{"call_id": number, "queue_name": "portal", "started_at": start} for number, start in enumerate(starts)]
+    forecast = rows_of(call_volume_forecast(spark, write_extracts(tmp_path, chamadas=calls)), "forecast_calls")
+    assert all(15 < expected < 30 for (expected,) in forecast)
