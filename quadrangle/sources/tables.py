@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from quadrangle.operators.joins import lookup
-from quadrangle.sources.folders import find_paths
+from quadrangle.sources.folders import find_paths, leave_marker
 from quadrangle.sources.schemas import TEXT, declare
 
 # The CSV options keep null apart from '', and keep spaces, quotes and line breaks in text.
@@ -40,6 +40,7 @@ UPSERTS_BEFORE_COMPACTION = 32
 _WRITE = "table_write"
 _DELETED = "row_deleted"
 _COMPACTED = "compacted"
+_KEY_MARKER = "_key."
 
 
 class _Write(NamedTuple):
@@ -62,8 +63,8 @@ class Table:
     """A saved table. Each way of writing returns the written rows as read back from the files.
 
     A write may carry a label, such as the name of a run or of a stream's batch, by which a restarted job finds
-    the work it has already done. ``key`` is needed only for :meth:`upsert`. Written columns beyond a declared
-    ``schema`` stay in the files as an audit trail, but are not part of the table.
+    the work it has already done. Only a writer that upserts has to name the ``key``. Written columns beyond a
+    declared ``schema`` stay in the files as an audit trail, but are not part of the table.
     """
 
     spark: SparkSession
@@ -103,7 +104,7 @@ class Table:
             raise FileNotFoundError(f"no complete table at {self.path}")
         if not writes:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        schema = self._schema_of(writes[0])
+        schema = self._schema_of(writes)
         upserts = [write for write in writes if write.kind == "upsert"]
         if not upserts:
             return self._scan(writes, schema)
@@ -111,15 +112,16 @@ class Table:
         tracked = declare(*schema, **{_WRITE: TEXT, _DELETED: BooleanType()})
         rows = self._scan(writes, tracked).where(F.col(_DELETED).isNull())
         if len(writes) > 1:
-            latest = self._scan(upserts, tracked).groupBy(*self.key).agg(F.max(_WRITE).alias("_latest"))
+            key = self._saved_key()
+            latest = self._scan(upserts, tracked).groupBy(*key).agg(F.max(_WRITE).alias("_latest"))
             is_current = F.col("_latest").isNull() | (F.col(_WRITE) >= F.col("_latest"))
-            rows = lookup(rows, latest, self.key, null_safe=True).where(is_current)
+            rows = lookup(rows, latest, key, null_safe=True).where(is_current)
         return rows.select(*schema.names)
 
     def written(self, label: str) -> DataFrame:
         """The rows of the latest write with this label."""
         write = {write.label: write for write in self._finished()}[label]
-        return self._scan([write], self._schema_of(write))
+        return self._scan([write], self._schema_of([write]))
 
     def replace(self, rows: DataFrame, label: str = "rows") -> DataFrame:
         """Make these rows the whole table."""
@@ -144,8 +146,9 @@ class Table:
 
         Only the changes are written. Reads combine them with the older rows until the next compaction.
         """
-        if not self.key:
-            raise ValueError(f"the table at {self.path} has no key to upsert by")
+        if not self.key or self._saved_key() != list(self.key):
+            raise ValueError(f"upserts into {self.path} need a key, and always the same one")
+        leave_marker(self.spark, f"{self.path}/{_KEY_MARKER}{'.'.join(self.key)}")
         if sum(write.kind == "upsert" for write in self._current()) >= UPSERTS_BEFORE_COMPACTION:
             self.compact()
         if deleting is None:
@@ -171,16 +174,20 @@ class Table:
         start = max((place for place, write in enumerate(writes) if write.kind == "replace"), default=0)
         return writes[start:]
 
-    def _schema_of(self, write: _Write) -> StructType:
+    def _saved_key(self) -> list[str]:
+        markers = find_paths(self.spark, f"{self.path}/{_KEY_MARKER}*")
+        return markers[0].rpartition(f"/{_KEY_MARKER}")[2].split(".") if markers else list(self.key)
+
+    def _schema_of(self, writes: Sequence[_Write]) -> StructType:
         if self.schema is None:
-            reader = self.spark.read.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
-            self.schema = reader.load(f"{self.path}/{write.folder}").drop(_DELETED).schema
+            self.schema = self._scan(writes).drop(_WRITE, _DELETED).schema
         return self.schema
 
-    def _scan(self, writes: Sequence[_Write], schema: StructType) -> DataFrame:
-        reader = self.spark.read.format(self.file_format).schema(schema)
-        reader = reader.options(basePath=self.path, **FORMAT_OPTIONS[self.file_format])
-        return reader.load([f"{self.path}/{write.folder}" for write in writes]).select(*schema.names)
+    def _scan(self, writes: Sequence[_Write], schema: StructType | None = None) -> DataFrame:
+        folders = [f"{self.path}/{write.folder}" for write in writes]
+        options = {"basePath": self.path, **FORMAT_OPTIONS[self.file_format]}
+        rows = self.spark.read.load(folders, self.file_format, schema, **options)
+        return rows if schema is None else rows.select(*schema.names)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
         if not re.fullmatch(r"[\w.-]+", label):
