@@ -1,4 +1,4 @@
-"""Keeping a saved enrolment master current by reading only the calls and billing lines that arrived since."""
+"""Keeping a saved enrolment master current by applying only the calls and billing lines that arrived since."""
 
 from __future__ import annotations
 
@@ -61,7 +61,7 @@ class IncrementalMaster:
         side_by_side(
             self.spark,
             [
-                lambda: self.totals.create(lambda: funding_totals(billing, self.due_month), label),
+                lambda: self.totals.create(lambda: self._totals_of(billing, None, before), label),
                 lambda: self.master.create(lambda: build_master(early, self.due_month, self.semester), label),
             ],
         )
@@ -76,18 +76,23 @@ class IncrementalMaster:
             return _differences(old, old.limit(0))
 
         self._advance_totals(billing, before)
-        billed = _loaded(billing, since, before).where(F.col("mes_venc") == self.due_month)
-        funding = main_funding(assess_fundings(matched(self.totals.read(), billed, ENROLMENT)))
+        totals = self.totals.read()
+        billed = totals.where(F.col("read_before") > local_time(since))
+        funding = main_funding(assess_fundings(matched(totals, billed, ENROLMENT)))
         changed = _touched_rows(old, count_calls(_loaded(calls, since, before)), funding)
         return _differences(old, self.master.upsert(changed, before.strftime(_LABEL)))
 
+    def _totals_of(self, billing: DataFrame, since: datetime | None, before: datetime) -> DataFrame:
+        totals = funding_totals(_loaded(billing, since, before), self.due_month)
+        return totals.withColumn("read_before", local_time(before))
+
     def _advance_totals(self, billing: DataFrame, before: datetime) -> None:
         since = _read_up_to(self.totals)
         if since < before:
-            added = funding_totals(_loaded(billing, since, before), self.due_month)
-            parts = self.totals.read().join(added, FUNDING, "left_semi").unionByName(added)
-            sums = parts.groupBy(*FUNDING).agg(*(F.sum(name).alias(name) for name in FUNDING_TOTALS))
-            self.totals.upsert(sums, before.strftime(_LABEL))
+            saved = self.totals.read().select(*FUNDING, F.struct(*FUNDING_TOTALS).alias("saved"))
+            sums = {name: F.col(name) + F.coalesce(f"saved.{name}", F.lit(0)) for name in FUNDING_TOTALS}
+            added = self._totals_of(billing, since, before).join(saved, FUNDING, "left")
+            self.totals.upsert(added.withColumns(sums).drop("saved"), before.strftime(_LABEL))
 
 
 def _touched_rows(master: DataFrame, new_calls: DataFrame, new_funding: DataFrame) -> DataFrame:

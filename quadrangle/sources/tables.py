@@ -112,10 +112,11 @@ class Table:
         tracked = declare(*schema, **{_WRITE: TEXT, _DELETED: BooleanType()})
         rows = self._scan(writes, tracked).where(F.col(_DELETED).isNull())
         if len(writes) > 1:
-            key = self._saved_key()
-            latest = self._scan(upserts, tracked).groupBy(*key).agg(F.max(_WRITE).alias("_latest"))
+            # Joining on a struct keeps a caller's next join on the key apart from this one, so both can be split.
+            key = F.struct(*self._saved_key()).alias("_key")
+            latest = self._scan(upserts, tracked).groupBy(key).agg(F.max(_WRITE).alias("_latest"))
             is_current = F.col("_latest").isNull() | (F.col(_WRITE) >= F.col("_latest"))
-            rows = lookup(rows, latest, key, null_safe=True).where(is_current)
+            rows = lookup(rows.select("*", key), latest, ["_key"]).where(is_current)
         return rows.select(*schema.names)
 
     def written(self, label: str) -> DataFrame:

@@ -19,8 +19,9 @@ from quadrangle.session import materialize, output_folder, side_by_side
 from quadrangle.sources.extracts import read_extract, stream_extract
 from quadrangle.sources.schemas import BIGINT, ENROLMENT, LOCAL_TIME, declare
 from quadrangle.sources.tables import Table
-from quadrangle.streaming.calls import admit_calls, timed_calls
-from quadrangle.streaming.runtime import FILES_PER_BATCH, admit, run_stream, time_span
+from quadrangle.streaming.calls import call_ledger, timed_calls
+from quadrangle.streaming.ledger import Ledger, time_span
+from quadrangle.streaming.runtime import FILES_PER_BATCH, run_stream
 
 # A notice is the arrival of one or more unpaid lines for an enrolment.
 NOTICES = declare(alucod=BIGINT, espcod=BIGINT, notice_at=LOCAL_TIME)
@@ -91,22 +92,20 @@ def stream_calls_after_arrears(
     unpaid = instalments(stream_extract(spark, data_dir, "sit_financeira", files_per_batch)).where(F.col("unpaid") == 1)
     notices = unpaid.select(*ENROLMENT, F.col("loaded_at").alias("notice_at"))
     calls = timed_calls(spark, data_dir, files_per_batch).drop("duration_s")
-    notice_ledger = Table(spark, f"{folder}/notices", NOTICES)
-    call_ledger = Table(spark, f"{folder}/calls", calls.schema)
+    all_notices = Ledger(spark, f"{folder}/notices", NOTICES, NOTICES.names, ["notice_at"])
+    all_calls = call_ledger(f"{folder}/calls", calls, "started_at")
     follow_ups = Table(spark, f"{folder}/follow_ups", FOLLOW_UPS)
 
     def save_batch(batch: DataFrame, label: str) -> None:
         new_notices, new_calls = side_by_side(
             spark,
             [
-                lambda: admit(notice_ledger, batch.dropna(subset="notice_at"), label, NOTICES.names, "notice_at"),
-                lambda: admit_calls(call_ledger, batch.dropna(subset="started_at"), label),
+                lambda: all_notices.admit(batch.dropna(subset="notice_at"), label),
+                lambda: all_calls.admit(batch.dropna(subset="started_at"), label),
             ],
         )
-        near_calls = call_ledger.read().where(F.col("started_at").between(*time_span(new_notices, "notice_at", within)))
-        old_notices = notice_ledger.read(before=label).where(
-            F.col("notice_at").between(*time_span(new_calls, "started_at", within))
-        )
+        near_calls = all_calls.within("started_at", time_span(new_notices, "notice_at", within))
+        old_notices = all_notices.within("notice_at", time_span(new_calls, "started_at", within), before=label)
         sides = ((new_notices, near_calls), (old_notices, new_calls))
         follow_ups.append(union_all(calls_after_notices(*side, callers, within) for side in sides), label)
 

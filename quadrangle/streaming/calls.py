@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,8 @@ from quadrangle.session import materialize, output_folder, side_by_side
 from quadrangle.sources.extracts import read_extract, stream_extract
 from quadrangle.sources.schemas import BIGINT, DATE, DOUBLE, declare
 from quadrangle.sources.tables import Table
-from quadrangle.streaming.runtime import FILES_PER_BATCH, admit, run_stream, time_span
+from quadrangle.streaming.ledger import Ledger, time_span
+from quadrangle.streaming.runtime import FILES_PER_BATCH, run_stream
 
 LATE_AFTER = timedelta(hours=24)
 CAMPUS_DAYS = declare(iunicodempresa=BIGINT, call_day=DATE, n_calls=BIGINT, n_callers=BIGINT, calls_per_student=DOUBLE)
@@ -28,9 +30,9 @@ def timed_calls(spark: SparkSession, data_dir: str, files_per_batch: int) -> Dat
     return calls.where(F.col("started_at").isNotNull()).drop("queue_name", "note")
 
 
-def admit_calls(ledger: Table, calls: DataFrame, label: str) -> DataFrame:
-    """Add the calls not seen before to a ledger, and return them."""
-    return admit(ledger, calls, label, ["call_id"], "loaded_at")
+def call_ledger(path: str, calls: DataFrame, *times: str, partition_by: Sequence[str] = ()) -> Ledger:
+    """A ledger for calls with the columns of the given stream, which can also be searched by ``times``."""
+    return Ledger(calls.sparkSession, path, calls.schema, ["call_id"], ["loaded_at", *times], partition_by)
 
 
 @job
@@ -53,18 +55,12 @@ def stream_call_landing(
         .withColumn("is_late", F.col("loaded_at") > started + interval(LATE_AFTER))
         .withColumn("reason", fault)
     )
-    landed = Table(spark, f"{folder}/calls", calls.drop("reason").schema, partition_by=["call_day"])
-    quarantine = Table(spark, f"{folder}/quarantine", calls.drop("call_day", "is_late").schema)
+    landed = call_ledger(f"{folder}/calls", calls.drop("reason"), partition_by=["call_day"])
+    quarantine = call_ledger(f"{folder}/quarantine", calls.drop("call_day", "is_late"))
 
     def save_batch(batch: DataFrame, label: str) -> None:
-        sound = F.col("reason").isNull()
-        side_by_side(
-            spark,
-            [
-                lambda: admit_calls(landed, batch.where(sound), label),
-                lambda: admit_calls(quarantine, batch.where(~sound), label),
-            ],
-        )
+        sound, faulty = batch.where(F.col("reason").isNull()), batch.where(F.col("reason").isNotNull())
+        side_by_side(spark, [lambda: landed.admit(sound, label), lambda: quarantine.admit(faulty, label)])
 
     run_stream(calls, folder, save_batch, every)
     return landed.read().drop("loaded_at")
@@ -122,12 +118,12 @@ def stream_campus_daily_calls(
     calls = timed_calls(spark, data_dir, files_per_batch).select(
         "call_id", "contact_identifier", F.col("started_at").cast("date").alias("call_day"), "loaded_at"
     )
-    ledger = Table(spark, f"{folder}/calls", calls.schema)
+    ledger = call_ledger(f"{folder}/calls", calls, "call_day")
     days = Table(spark, f"{folder}/days", CAMPUS_DAYS, key=["iunicodempresa", "call_day"])
 
     def save_batch(batch: DataFrame, label: str) -> None:
-        new = admit_calls(ledger, batch, label)
-        earlier = ledger.read(before=label).where(F.col("call_day").between(*time_span(new, "call_day")))
+        new = ledger.admit(batch, label)
+        earlier = ledger.within("call_day", time_span(new, "call_day"), before=label)
         touched = matched(earlier, new, ["call_day"]).unionByName(new)
         caller_days = touched.groupBy("contact_identifier", "call_day").count()
         counts = grouped_measures(

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from quadrangle.catalog import job
 from quadrangle.functions.dates import interval, period_of
-from quadrangle.functions.numeric import flag
 from quadrangle.operators.joins import matched
 from quadrangle.session import output_folder
 from quadrangle.sources.schemas import BIGINT, LOCAL_TIME, TEXT, declare
 from quadrangle.sources.tables import Table
-from quadrangle.streaming.calls import admit_calls, timed_calls
-from quadrangle.streaming.runtime import FILES_PER_BATCH, run_stream, time_span
+from quadrangle.streaming.calls import call_ledger, timed_calls
+from quadrangle.streaming.ledger import clock, time_span, with_clocks
+from quadrangle.streaming.runtime import FILES_PER_BATCH, run_stream
 
 CALLER = "contact_identifier"
 EPISODES = declare(
@@ -28,26 +28,34 @@ EPISODES = declare(
 )
 
 
-def _combine(episodes: DataFrame, together: Column) -> DataFrame:
+def _combine(pieces: DataFrame, together: Column) -> DataFrame:
     return (
-        episodes.withColumn("together", together)
+        pieces.withColumn("together", together)
         .groupBy(CALLER, "together")
-        .agg(F.min("first_call_at"), F.max("last_call_at"), F.sum("n_calls"), F.sum("talk_seconds"))
+        .agg(
+            F.min("first_call_at").alias("first_call_at"),
+            F.max("last_call_at").alias("last_call_at"),
+            F.sum("n_calls").alias("n_calls"),
+            F.sum("talk_seconds").alias("talk_seconds"),
+            F.bool_or("is_new").alias("is_new"),
+        )
         .drop("together")
-        .toDF(*EPISODES.names)
     )
 
 
-def extend_episodes(episodes: DataFrame, calls: DataFrame, gap: timedelta) -> DataFrame:
-    """The episodes that result from adding calls to existing episodes. A call between two may join them."""
-    talk = F.greatest("duration_s", F.lit(0))
+def extend_episodes(episodes: DataFrame, calls: DataFrame, gap: timedelta) -> tuple[DataFrame, DataFrame]:
+    """The episodes that new calls create or change, and the existing episodes that are swallowed by those."""
+    talk, is_new = F.greatest("duration_s", F.lit(0)), F.col("is_new")
     singles = calls.select(CALLER, "started_at", "started_at", F.lit(1), talk).toDF(*EPISODES.names)
-    pieces = _combine(singles, period_of(F.col("first_call_at"), gap)).unionByName(episodes)
+    periods = _combine(singles.withColumn("is_new", F.lit(True)), period_of(F.col("first_call_at"), gap))
 
     in_order = Window.partitionBy(CALLER).orderBy("first_call_at")
     reached = F.max("last_call_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = pieces.withColumn("opens", flag(F.col("first_call_at") > reached + interval(gap)))
-    return _combine(opening, F.sum("opens").over(in_order))
+    pieces = periods.unionByName(episodes.withColumn("is_new", F.lit(False))).withColumn(
+        "opens", reached.isNull() | (F.col("first_call_at") > reached + interval(gap))
+    )
+    changed = _combine(pieces, F.count_if("opens").over(in_order)).where(is_new).drop("is_new")
+    return changed, pieces.where(~is_new & ~F.col("opens"))
 
 
 @job
@@ -66,17 +74,18 @@ def stream_call_episodes(
         raise ValueError(f"the gap between episodes must be positive, not {gap_hours} hours")
     folder = f"{output_folder(spark, output_dir)}/call_episodes/gap-{gap_hours:g}-hours"
     calls = timed_calls(spark, data_dir, files_per_batch)
-    ledger = Table(spark, f"{folder}/calls", calls.schema)
-    episodes = Table(spark, f"{folder}/episodes", EPISODES, key=[CALLER, "first_call_at"])
+    ledger = call_ledger(f"{folder}/calls", calls)
+    ended = clock("last_call_at")
+    episodes = Table(spark, f"{folder}/episodes", declare(*EPISODES, **{ended: BIGINT}), key=[CALLER, "first_call_at"])
 
     def save_batch(batch: DataFrame, label: str) -> None:
         if label in episodes.labels():
             return
-        new = admit_calls(ledger, batch, label)
-        earliest, latest = time_span(new, "started_at", margin=gap)
-        within_reach = episodes.read().where((F.col("last_call_at") >= earliest) & (F.col("first_call_at") <= latest))
-        affected = matched(within_reach, new, [CALLER])
-        episodes.upsert(extend_episodes(affected, new, gap), label, deleting=affected)
+        new = ledger.admit(batch, label)
+        earliest, _ = time_span(new, "started_at", margin=gap)
+        within_reach = episodes.read().where(F.col(ended) >= earliest).drop(ended)
+        changed, swallowed = extend_episodes(matched(within_reach, new, [CALLER]), new, gap)
+        episodes.upsert(with_clocks(changed, "last_call_at"), label, deleting=swallowed if episodes.exists() else None)
 
     run_stream(calls, folder, save_batch, every)
-    return episodes.read()
+    return episodes.read().drop(ended)

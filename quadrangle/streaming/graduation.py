@@ -17,7 +17,8 @@ from quadrangle.session import materialize, output_folder
 from quadrangle.sources.extracts import stream_extract
 from quadrangle.sources.schemas import BIGINT, CANDIDATE_EXTRACTS, CANDIDATES, LOCAL_TIME, REGISTRY, TEXT, declare
 from quadrangle.sources.tables import Table
-from quadrangle.streaming.runtime import FILES_PER_BATCH, admit, run_stream
+from quadrangle.streaming.ledger import Ledger
+from quadrangle.streaming.runtime import FILES_PER_BATCH, run_stream
 
 # When a remote record was first seen to show a ceremony under a taxpayer id.
 EVIDENCE = declare(cpf=TEXT, sys_id=TEXT, seen_at=LOCAL_TIME)
@@ -42,10 +43,10 @@ def stream_candidate_registration(
     folder = f"{output}/candidate_registration"
     registry = working_registry(spark, data_dir, output)
     known = Table(spark, f"{folder}/numbers_at_start").create(lambda: registry.read().select("ra")).read()
-    ledger = Table(spark, f"{folder}/candidates", CANDIDATES)
+    ledger = Ledger(spark, f"{folder}/candidates", CANDIDATES, CANDIDATES.names, ["dataimportacao"])
 
     def save_batch(batch: DataFrame, label: str) -> None:
-        new = admit(ledger, new_registrations(batch, known), label, CANDIDATES.names, "dataimportacao")
+        new = ledger.admit(new_registrations(batch, known), label)
         registry.append(recode_courses(new).select(*REGISTRY.names), f"candidate_registration-{label}")
 
     extracts = (stream_extract(spark, data_dir, name, files_per_batch) for name in CANDIDATE_EXTRACTS)

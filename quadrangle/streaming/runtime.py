@@ -1,16 +1,10 @@
-"""Running a stream into saved tables, and recognising rows that it has seen before."""
+"""Running a stream into saved tables."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from datetime import timedelta
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from quadrangle.functions.dates import interval
-from quadrangle.operators.joins import lookup
-from quadrangle.sources.tables import Table
+from pyspark.sql import DataFrame
 
 FILES_PER_BATCH = 1000
 
@@ -44,24 +38,3 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def time_span(rows: DataFrame, column: str, margin: timedelta = timedelta(0)) -> tuple[Column, Column]:
-    """The least and greatest time in a column, widened by a margin, as constants by which a scan can skip files."""
-    ends = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    first, last = (F.lit(end).cast(rows.schema[column].dataType) for end in ends)
-    return (first - interval(margin), last + interval(margin)) if margin else (first, last)
-
-
-def admit(ledger: Table, rows: DataFrame, label: str, key: Sequence[str], time: str) -> DataFrame:
-    """Append to a ledger one copy of each row whose key it does not hold yet, and return those rows.
-
-    The ledger takes the place of a state store that could never forget anything, and copies are merged before
-    they are shuffled. Copies agree in every column, so only the ledger's rows from the same span of ``time`` are
-    read. When a batch is replayed, the rows that it admitted the first time are returned.
-    """
-    fresh = rows.select(*ledger.schema.names).distinct()
-    if ledger.exists():
-        seen = ledger.read().where(F.col(time).between(*time_span(rows, time)) | F.col(time).isNull())
-        fresh = lookup(fresh, seen.select(*key), key, "left_anti", null_safe=True)
-    return ledger.append(fresh.hint("rebalance", *ledger.partition_by) if ledger.partition_by else fresh, label)

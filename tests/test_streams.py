@@ -1,6 +1,8 @@
 """Streams give the same result however their rows are batched, ordered and interrupted."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -9,11 +11,12 @@ import pytest
 from quadrangle.catalog import all_jobs, expand_sql, plain_sql
 from quadrangle.plans.graduation.registry import working_registry
 from quadrangle.sources.tables import Table
-from quadrangle.streaming.calls import stream_call_landing
+from quadrangle.streaming.calls import stream_call_landing, stream_calls_per_contact
 from quadrangle.streaming.episodes import stream_call_episodes
 from quadrangle.streaming.graduation import stream_candidate_registration, stream_registry_release
+from quadrangle.streaming.ledger import Ledger, time_span
 from tests.messy import messy_extracts
-from tests.support import as_table, assert_rows, assert_same_table, rows_of, run_sql, stopped_before_writing
+from tests.support import as_table, assert_rows, assert_same_table, rows_of, run_sql, stopped_before_writing, table_of
 
 # Each stream with the extracts that it follows and the table that it writes last in a batch.
 STREAMS = {
@@ -29,10 +32,11 @@ STREAMS = {
 
 
 def deliver(data_dir, name, rows):
-    """Add one file to an extract."""
+    """Add one file to an extract. It is hidden from Spark until it is complete."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(as_table(name, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(as_table(name, rows), folder / ".arriving")
+    (folder / ".arriving").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -65,6 +69,19 @@ def test_every_call_is_either_landed_under_its_day_or_quarantined(spark, messy_d
     assert_same_table(landed.select("call_id").union(quarantine.select("call_id")), all_calls)
 
 
+def test_a_ledger_reads_only_the_files_of_the_span_asked_for(spark, tmp_path):
+    def calls(day):
+        return table_of(spark, "id int, at timestamp_ntz", [(100 * day + n, datetime(2020, 1, day)) for n in range(9)])
+
+    ledger = Ledger(spark, str(tmp_path), calls(1).schema, ["id"], ["at"])
+    admitted = [ledger.admit(calls(day), f"batch-{number}").count() for number, day in enumerate([1, 2, 3, 2])]
+    assert admitted == [9, 9, 9, 0]
+    second_day = ledger.within("at", time_span(calls(2), "at"))
+    assert_same_table(second_day, calls(2))
+    scan = second_day._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 9
+
+
 def test_a_late_call_joins_two_episodes(spark, tmp_path):
     def call(day, arrival):
         times = {"started_at": datetime(2020, 1, day, 9), "loaded_at": arrival}
@@ -80,6 +97,25 @@ def test_a_late_call_joins_two_episodes(spark, tmp_path):
     assert_rows(run(), [("a", datetime(2020, 1, 1, 9), datetime(2020, 1, 3, 9), 3, 30)])
 
 
+def test_a_standing_stream_takes_in_files_until_it_is_stopped(spark, tmp_path):
+    callers = Table(spark, f"{tmp_path}/out/calls_per_contact/callers")
+    with ThreadPoolExecutor(1) as pool:
+        options = {"every": "200 milliseconds", "output_dir": f"{tmp_path}/out"}
+        running = pool.submit(stream_calls_per_contact, spark, f"{tmp_path}/in", **options)
+        try:
+            for n_files in (1, 2):
+                deliver(tmp_path / "in", "chamadas", [{"contact_identifier": "a"}])
+                deadline = time.monotonic() + 120
+                while len(callers.labels()) < n_files:
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(callers.read(), "qtd_chamadas") == [(2,)]
+    assert "RocksDB" in (tmp_path / "out/calls_per_contact/checkpoint/offsets/0").read_text()
+
+
 def test_streamed_candidates_reach_the_registry(spark, messy_dir, tmp_path):
     stream_candidate_registration(spark, messy_dir, output_dir=str(tmp_path))
     loaded = run_sql(expand_sql("-- uses: registry_load\nSELECT * EXCLUDE (is_new) FROM registry_load"), messy_dir)
