@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from quadrangle.catalog import job
 from quadrangle.functions.dates import local_time
 from quadrangle.functions.students import funding_class
 from quadrangle.operators.joins import lookup, matched
-from quadrangle.operators.rows import all_of, union_all
+from quadrangle.operators.rows import all_of
 from quadrangle.plans.enrolments.master import FUNDING_COLUMNS, MASTER_COLUMNS, build_master, main_funding
 from quadrangle.plans.study.inputs import DUE_MONTH, SEMESTER, StudyInputs
 from quadrangle.plans.study.summaries import FUNDING, FUNDING_TOTALS, assess_fundings, count_calls, funding_totals
@@ -22,30 +22,41 @@ from quadrangle.sources.tables import Table
 
 FIRST_CUTOFF = datetime(2020, 7, 20)
 
-_LABEL = "before-%Y%m%dT%H%M%S.%f"
+_TIME_FORMAT = "%Y%m%dT%H%M%S.%f"
 _REPORTED = {"qtd_chamadas": "calls", "sit_fin": "sit_fin", "bolsa_aluno": "bolsa_aluno"}
 
 
-def _loaded(rows: DataFrame, since: datetime | None, before: datetime) -> DataFrame:
-    rows = rows.where(F.col("loaded_at") < local_time(before))
-    return rows.where(F.col("loaded_at") >= local_time(since)) if since else rows
+class _Progress(NamedTuple):
+    """For each feed, the load time before which all its rows have been read."""
 
+    calls: datetime
+    billing: datetime
+
+    @property
+    def label(self) -> str:
+        return "-".join(["before", *(time.strftime(_TIME_FORMAT) for time in self)])
+
+    @classmethod
+    def of(cls, table: Table) -> _Progress:
+        _, *times = [label for label in table.labels() if label.startswith("before-")][-1].split("-")
+        return cls(*(datetime.strptime(time, _TIME_FORMAT) for time in times))
 
-def _just_after_newest(feeds: Sequence[DataFrame], since: datetime) -> datetime:
-    unread = union_all(feed.select("loaded_at") for feed in feeds).where(F.col("loaded_at") >= local_time(since))
-    newest = unread.agg(F.max("loaded_at")).first()[0]
-    return newest + timedelta(microseconds=1) if newest else since
 
+def _loaded(feed: DataFrame, since: datetime | None, before: datetime | None) -> DataFrame:
+    feed = feed.where(F.col("loaded_at") >= local_time(since)) if since else feed
+    return feed.where(F.col("loaded_at") < local_time(before)) if before else feed
 
-def _read_up_to(table: Table) -> datetime:
-    return max(datetime.strptime(label, _LABEL) for label in table.labels() if label.startswith("before-"))
+
+def _just_after_newest(feed: DataFrame, since: datetime) -> datetime:
+    newest = _loaded(feed, since, None).agg(F.max("loaded_at")).first()[0]
+    return newest + timedelta(microseconds=1) if newest else since
 
 
 class IncrementalMaster:
     """A saved master, and beside it the billing totals from which each enrolment's main funding is chosen.
 
-    Every write to either table is labelled with the load time up to which it has read. The rows and that mark
-    are thus committed together, and a restart counts nothing twice.
+    Every write to either table is labelled with how far it has read. The rows and that mark are thus committed
+    together, and a restart counts nothing twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str, due_month: int = DUE_MONTH, semester: str = SEMESTER):
@@ -57,7 +68,7 @@ class IncrementalMaster:
     def start(self, inputs: StudyInputs, before: datetime) -> None:
         """Save the first state, from the rows loaded before a given time, unless one is saved already."""
         calls, billing = (_loaded(feed, None, before) for feed in (inputs.calls, inputs.billing))
-        early, label = inputs._replace(calls=calls, billing=billing), before.strftime(_LABEL)
+        early, label = inputs._replace(calls=calls, billing=billing), _Progress(before, before).label
         side_by_side(
             self.spark,
             [
@@ -68,31 +79,29 @@ class IncrementalMaster:
 
     def advance(self, calls: DataFrame, billing: DataFrame, before: datetime | None = None) -> DataFrame:
         """Take in the unread rows, or those loaded before a given time, and report the enrolments they changed."""
-        old = self.master.read()
-        since = _read_up_to(self.master)
+        old, done = self.master.read(), _Progress.of(self.master)
         # After a stop between the two writes the totals are ahead, and the master has to catch up with them.
-        before = max(before or _just_after_newest([calls, billing], since), _read_up_to(self.totals))
-        if before <= since:
+        begun = zip((calls, billing), _Progress.of(self.totals))
+        goal = _Progress(*(max(since, before or _just_after_newest(feed, since)) for feed, since in begun))
+        if goal == done:
             return _differences(old, old.limit(0))
 
-        self._advance_totals(billing, before)
-        totals = self.totals.read()
-        billed = totals.where(F.col("read_before") > local_time(since))
+        totals = self._advance_totals(billing, goal)
+        billed = totals.where(F.col("read_before") > local_time(done.billing))
         funding = main_funding(assess_fundings(matched(totals, billed, ENROLMENT)))
-        changed = _touched_rows(old, count_calls(_loaded(calls, since, before)), funding)
-        return _differences(old, self.master.upsert(changed, before.strftime(_LABEL)))
+        changed = _touched_rows(old, count_calls(_loaded(calls, done.calls, goal.calls)), funding)
+        return _differences(old, self.master.upsert(changed, goal.label))
 
     def _totals_of(self, billing: DataFrame, since: datetime | None, before: datetime) -> DataFrame:
         totals = funding_totals(_loaded(billing, since, before), self.due_month)
         return totals.withColumn("read_before", local_time(before))
 
-    def _advance_totals(self, billing: DataFrame, before: datetime) -> None:
-        since = _read_up_to(self.totals)
-        if since < before:
-            saved = self.totals.read().select(*FUNDING, F.struct(*FUNDING_TOTALS).alias("saved"))
-            sums = {name: F.col(name) + F.coalesce(f"saved.{name}", F.lit(0)) for name in FUNDING_TOTALS}
-            added = self._totals_of(billing, since, before).join(saved, FUNDING, "left")
-            self.totals.upsert(added.withColumns(sums).drop("saved"), before.strftime(_LABEL))
+    def _advance_totals(self, billing: DataFrame, goal: _Progress) -> DataFrame:
+        added = self._totals_of(billing, _Progress.of(self.totals).billing, goal.billing)
+        saved = self.totals.read().select(*FUNDING, F.struct(*FUNDING_TOTALS).alias("saved"))
+        sums = {name: F.col(name) + F.coalesce(f"saved.{name}", F.lit(0)) for name in FUNDING_TOTALS}
+        self.totals.upsert(added.join(saved, FUNDING, "left").withColumns(sums).drop("saved"), goal.label)
+        return self.totals.read()
 
 
 def _touched_rows(master: DataFrame, new_calls: DataFrame, new_funding: DataFrame) -> DataFrame:
@@ -134,8 +143,8 @@ def enrolment_master_refresh(
     """Apply newly loaded calls and billing lines to the saved master, and list the enrolments that changed.
 
     The first run starts by saving the master as it stood at ``first_cutoff``. Each run then reads up to
-    ``cutoff``, or to the newest row. A load time is read only once, so while loads are still under way, give a
-    ``cutoff`` up to which both feeds are complete.
+    ``cutoff``, or to each feed's newest row. A load time is read only once, so while a load is still under way,
+    give a ``cutoff`` before it.
     """
     inputs = StudyInputs.read(spark, data_dir)
     saved = IncrementalMaster(spark, output_folder(spark, output_dir), due_month, semester)

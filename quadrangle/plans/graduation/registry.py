@@ -87,7 +87,7 @@ def registry_load(
     candidates = conform_candidates(candidate_rows(spark, data_dir, extracts))
     registry = working_registry(spark, data_dir, folder)
     with restartable_run(spark, folder, "registry_load", data_dir, *extracts) as run:
-        inserted = registry.append(new_registrations(candidates, registry.read()).select(*REGISTRY.names), run)
+        inserted = registry.append(new_registrations(candidates, registry.read()).select(*REGISTRY.names), run.label)
     return flag_matched(registry.read(), inserted, ["ra"], "is_new", null_safe=True)
 
 

@@ -55,7 +55,7 @@ def campus_study_run(
     folder = output_folder(spark, output_dir)
     with restartable_run(spark, folder, "campus_study", data_dir, due_month) as run:
         students = Table(spark, f"{folder}/{CONSOLIDATED_TABLE}").stage(
-            run, lambda: consolidate_students(StudyInputs.read(spark, data_dir), due_month)
+            run.label, lambda: consolidate_students(StudyInputs.read(spark, data_dir), due_month)
         )
         assigned = draw_portfolios(students, pilot_campuses, consultants, seed)
         reports = {

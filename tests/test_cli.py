@@ -2,6 +2,7 @@
 
 import inspect
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -17,6 +18,11 @@ def test_every_job_says_what_it_does_and_takes_its_options_by_name():
         assert inspect.getfullargspec(job).args == ["spark", "data_dir"]
 
 
+def test_every_job_is_in_the_documentation():
+    listing = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in listing] == []
+
+
 def test_flags_are_parsed_by_the_types_of_the_options():
     flags = "--run-date 2021-02-03 --max-deletions 5 --extracts a b --sound-proof-only"
     options = build_parser().parse_args(["graduation_sync", "in", *flags.split()])

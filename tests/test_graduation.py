@@ -112,6 +112,14 @@ def test_a_sync_that_would_delete_too_much_changes_nothing(spark, small_office,
     assert working_remote(spark, small_office, folder, RUN_DATE).read().count() == 5
 
 
+def test_a_sync_stopped_before_it_had_saved_everything_sees_corrected_extracts(spark, small_office, tmp_path):
+    with stopped_before_writing("importar_sn"):
+        graduation_sync(spark, small_office, output_dir=f"{tmp_path}/out")
+    write_extracts(tmp_path / "in", ead_192=[{"ra": "R7", "secretarioacademico": "S"}])
+    changes = graduation_sync(spark, small_office, output_dir=f"{tmp_path}/out")
+    assert rows_of(changes.where("change_type = 'insert'"), "ra") == [("R7",)]
+
+
 def test_the_purge_saves_its_audit_copy_first_and_reaches_a_live_service(spark, small_office, tmp_path):
     folder, service = f"{tmp_path}/out", tmp_path / "deleted"
     service.mkdir()

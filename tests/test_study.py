@@ -147,6 +147,14 @@ def test_every_join_of_consolidation_splits_a_hot_enrolment(spark, test_data, co
     assert plan.count("skew=true") == plan.count("LeftOuter") == 4
 
 
+def test_a_feed_that_is_delivered_later_than_the_other_loses_no_rows(spark, messy_dir, tmp_path):
+    without_calls = write_extracts(tmp_path / "in", **messy_extracts() | {"chamadas": []})
+    for data_dir in (without_calls, messy_dir):
+        enrolment_master_refresh(spark, data_dir, first_cutoff=datetime(2020, 1, 1), output_dir=f"{tmp_path}/out")
+    saved = IncrementalMaster(spark, f"{tmp_path}/out").master.read()
+    assert_same_table(saved, run_sql(plain_sql("enrolment_master"), messy_dir))
+
+
 def test_refreshing_in_steps_with_a_stop_gives_the_full_master(spark, messy_dir, tmp_path):
     def refresh(cutoff=None):
         return enrolment_master_refresh(
