@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from quadrangle.catalog import job
 from quadrangle.functions.billing import valid_instalment
 from quadrangle.functions.numeric import comparable, nan_to_null, sum_or_zero
-from quadrangle.operators.grouping import Quantile, grouped_measures
+from quadrangle.operators.grouping import Quantile, cumulate, grouped_measures, histogram, quantile
+from quadrangle.operators.joins import lookup
 from quadrangle.operators.ranking import average_rank
+from quadrangle.plans.billing.arrears import instalments
 from quadrangle.plans.study.inputs import DUE_MONTH
 from quadrangle.plans.study.summaries import FUNDING, summarise_billing
 from quadrangle.session import materialize
@@ -63,10 +65,26 @@ def approx_billing_quantiles(spark: SparkSession, data_dir: str, *, rank_error:
 
 @job
 def course_fee_ranking(spark: SparkSession, data_dir: str, *, due_month: int = DUE_MONTH) -> DataFrame:
-    """Rank every mean fee within its course, highest first, so that mistyped amounts show at either end.
+    """Rank every mean fee within its course, highest first, to show who pays most and least for the same studies.
 
     Equal fees share their mean place, so a fee that half the course pays ranks in the middle of that half.
     """
     fees = summarise_billing(read_extract(spark, data_dir, "sit_financeira"), due_month)
     fees = materialize(fees.select(*FUNDING, "ticket_medio"))
     return average_rank(fees, ["espcod"], comparable(F.col("ticket_medio")), "fee_rank")
+
+
+@job
+def billing_amount_outliers(spark: SparkSession, data_dir: str, *, factor: float = 20) -> DataFrame:
+    """List valid lines of many times the median for their course and kind, as when a decimal point was lost.
+
+    One such line can decide an enrolment's leading funding and lift a small campus's mean fee.
+    """
+    peers = ["espcod", "base"]
+    lines = instalments(read_extract(spark, data_dir, "sit_financeira")).where(F.col("billed_amount") > 0)
+    cumulated = cumulate(histogram(lines, peers, F.col("billed_amount")), peers)
+    medians = grouped_measures(cumulated, peers, usual_amount=quantile(0.5))
+    # Saved, the medians have a known size, so the lines need no shuffle when Spark finds that it is small.
+    compared = lookup(lines, materialize(medians), peers, "inner")
+    outliers = compared.where(F.col("billed_amount") >= factor * F.col("usual_amount"))
+    return outliers.select("alucod", *peers, "mes_venc", "valor_mens", "usual_amount")

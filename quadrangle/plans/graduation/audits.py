@@ -121,3 +121,22 @@ def remote_upload_backlog(spark: SparkSession, data_dir: str, *, run_date: date
     return lookup(waiting, registrations, ["ra"], "inner").select(
         *numbers, "registered_on", F.datediff(F.lit(run_date), "registered_on").alias("days_waiting"), "cpf_in_remote"
     )
+
+
+@job
+def registry_stale_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the unreleased registrations of students who are no longer candidates.
+
+    The sync deletes such students from the remote service but never from the registry. ``cpf_still_listed`` hints
+    that the student is a candidate under another number.
+    """
+    candidates = candidate_rows(spark, data_dir)
+    unlisted = unmatched(read_extract(spark, data_dir, "cadastradas"), candidates, ["ra"])
+    entries = grouped_measures(
+        flag_matched(unlisted, candidates.where(is_filled(F.col("cpf"))), ["cpf"], "cpf_still_listed"),
+        ["ra"],
+        registered_on=F.min("dataimportacao"),
+        cpf_still_listed=F.bool_or("cpf_still_listed"),
+        n_released=F.count_if(F.col("ativo") == 1),
+    )
+    return entries.where(F.col("n_released") == 0).drop("n_released")

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrangle.catalog import job
+from quadrangle.functions.billing import PAID_UP
 from quadrangle.functions.measures import CATEGORIES, SHARES
 from quadrangle.functions.numeric import COMPARED_DECIMALS, flag
+from quadrangle.operators.grouping import grouped_measures
 from quadrangle.operators.joins import lookup
 from quadrangle.operators.sliced import SlicedWindow, max_before, min_after, with_position
 from quadrangle.plans.enrolments.master import enrolments_with_campus
@@ -89,3 +91,42 @@ def pilot_matched_controls(
 ) -> DataFrame:
     """Give each pilot enrolment a control at another campus: same course, phase and funding, and the nearest fee."""
     return match_controls(enrolments_with_campus(spark, data_dir, due_month, semester), in_pilot(pilot_campuses))
+
+
+@job
+def pilot_control_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    pilot_campuses: Sequence[str] = PILOT_CAMPUSES,
+    due_month: int = DUE_MONTH,
+    semester: str = SEMESTER,
+) -> DataFrame:
+    """Compare each pilot campus's enrolments with their controls on calls, fee, engagement and being paid up.
+
+    The difference is given in standard deviations. Before the pilot, more than about 0.1 means a poor control group.
+    """
+    enrolments = materialize(enrolments_with_campus(spark, data_dir, due_month, semester))
+    measures = {
+        "calls": F.col("qtd_chamadas"),
+        "fee": F.col("ticket_medio"),
+        "engagement": F.col("engajamento_academico"),
+        "paid_up": F.col("sit_fin") == PAID_UP,
+    }
+    values = enrolments.select(*ENROLMENT, F.array(*(measure.cast("double") for measure in measures.values())))
+    control = ["control_alucod", "espcod"]
+    pairs = match_controls(enrolments, in_pilot(pilot_campuses)).join(values.toDF(*ENROLMENT, "pilot"), ENROLMENT)
+    compared = (
+        lookup(pairs, values.toDF(*control, "control"), control, "inner")
+        .withColumn("measure", F.lit(list(measures)))
+        .select(*CAMPUS, F.inline(F.arrays_zip("measure", "pilot", "control")))
+    )
+    deviation = F.sqrt((F.var_samp("pilot") + F.var_samp("control")) / 2)
+    return grouped_measures(
+        compared.dropna(),
+        [*CAMPUS, "measure"],
+        n_pairs=F.count("*"),
+        pilot_mean=F.avg("pilot"),
+        control_mean=F.avg("control"),
+        standardised_difference=F.try_divide(F.avg("pilot") - F.avg("control"), deviation),
+    )
