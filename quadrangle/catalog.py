@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 Job = Callable[..., DataFrame]
 
 _PACKAGE_FOLDER = Path(__file__).parent
+_JOB_PACKAGES = ("plans", "streaming")
 _JOBS: dict[str, Job] = {}
 
 
@@ -24,9 +25,10 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the library, by name."""
-    for module in pkgutil.walk_packages([str(_PACKAGE_FOLDER)], f"{__package__}."):
-        importlib.import_module(module.name)
+    """Every back-office job, by name."""
+    for package in _JOB_PACKAGES:
+        for module in pkgutil.walk_packages([str(_PACKAGE_FOLDER / package)], f"{__package__}.{package}."):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))
 
 

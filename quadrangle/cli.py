@@ -10,7 +10,7 @@ from datetime import date, datetime
 from types import UnionType
 from typing import get_args
 
-from quadrangle.catalog import all_jobs
+from quadrangle.catalog import Job, all_jobs
 from quadrangle.session import build_session
 from quadrangle.sources.connections import Connections
 
@@ -36,11 +36,11 @@ def _add_flag(command: argparse.ArgumentParser, option: inspect.Parameter) -> No
         command.add_argument("--" + option.name.replace("_", "-"), **presence, **_FLAGS[kind])
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A parser whose help is taken from the jobs' signatures and docstrings."""
     parser = argparse.ArgumentParser(prog="quadrangle", description="Run one job on a folder of extracts.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -51,9 +51,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job that the arguments name, and save its result or show its first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, result_path = options.pop("job"), options.pop("save_result")
     result = job(build_session(job.__name__), **options)
     if result_path:

@@ -18,6 +18,15 @@ from quadrangle.operators.joins import lookup
 from quadrangle.session import materialize
 
 
+def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Given each node's lowest connected node, the same after adding edges from ``a`` to ``b``. Overwrites ``root``."""
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _merge_share(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Map each node in one task's edges to the node with the lowest priority that those edges connect it to."""
     share = [batch for batch in batches if len(batch)]
@@ -27,13 +36,7 @@ def _merge_share(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     ends = np.concatenate([edges["a"], edges["b"]])
     priorities = np.concatenate([edges["priority_a"], edges["priority_b"]])
     nodes = pd.Index(pd.unique(ends[np.lexsort((ends, priorities))]))
-    a, b = np.split(nodes.get_indexer(ends), 2)
-
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
+    root = merge_roots(np.arange(len(nodes)), *np.split(nodes.get_indexer(ends), 2))
     yield pd.DataFrame({"node": nodes, "root": nodes[root]})
 
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -61,17 +63,44 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir.rstrip("/") if output_dir else new_folder(spark, "output")
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new subfolder of the shared folder, which is removed when the application ends."""
+    path = new_folder(spark, purpose)
+    file_system, own_folder = locate(spark, path)
+    file_system.mkdirs(own_folder)
+    file_system.deleteOnExit(own_folder)
+    return path
+
+
+def _copy_into(folder: str, df: DataFrame) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and return a scan of that copy.
 
     Unlike a cache, the copy survives the loss of executors, and Spark plans later joins from its real size. It
     goes into a new subfolder of its own, which is removed when the application ends.
     """
-    path = new_folder(df.sparkSession, "stage")
-    df.write.parquet(path)
-    file_system, own_folder = locate(df.sparkSession, path)
-    file_system.deleteOnExit(own_folder)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _copy_into(temporary_folder(df.sparkSession, "stage"), df)
+
+
+@contextmanager
+def short_lived_copies(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A form of :func:`materialize` whose copies are removed on leaving the context, for jobs that never end."""
+    path = new_folder(spark, "stage")
+    try:
+        yield partial(_copy_into, path)
+    finally:
+        file_system, own_folder = locate(spark, path)
+        file_system.delete(own_folder, True)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has before adaptive execution merges any."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
