@@ -12,17 +12,18 @@ that both have few rows per key are better served by ``DataFrame.join``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrangle.operators.rows import all_of, all_present, union_all
+from quadrangle.session import materialize, shuffle_partitions
 
 Keys = Sequence[str] | Mapping[str, str]
 
-_MAX_SALTED_KEYS = 10_000
-_MAX_SHARDS = 4096
+_TILE = ["_key", "_left", "_right"]
 
 
 def _key_names(on: Keys) -> dict[str, str]:
@@ -66,37 +67,57 @@ def flag_matched(left: DataFrame, right: DataFrame, on: Keys, name: str, *, null
     return lookup(left, found, list(on), null_safe=null_safe).withColumn(name, F.col(name).isNotNull())
 
 
+def _grids(left: DataFrame, right: DataFrame, tile_pairs: int) -> DataFrame:
+    """The keys with more than ``tile_pairs`` pairs, and into how many shards each side is cut for square tiles."""
+    sizes = left.groupBy("_key").agg(F.count("*").cast("double").alias("ours"))
+    sizes = sizes.join(right.groupBy("_key").agg(F.count("*").alias("theirs")), "_key")
+    tiles = F.ceil(F.col("ours") * F.col("theirs") / tile_pairs)
+    left_shards = F.least(tiles, F.ceil(F.col("ours") / math.sqrt(tile_pairs)))
+    return sizes.where(tiles > 1).select("_key", left_shards.alias("_left"), F.ceil(tiles / left_shards).alias("_right"))
+
+
+def _tiled(side: DataFrame, grids: DataFrame, own: str, across: str, partitions: int) -> DataFrame:
+    """One side's rows of the large keys, each dealt to a shard ``own`` and sent to every tile ``across`` from it.
+
+    Exact copies would all draw the same shard, so they travel as counts, which are divided among the shards.
+    """
+    counted = lookup(side, grids, ["_key"], "inner").groupBy(*side.columns, own, across).agg(F.count("*").alias("_n"))
+    parts = F.least("_n", own)
+    dealt = counted.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).select(
+        *side.columns,
+        F.pmod(F.hash(*side.columns) + F.col("_part"), own).alias(own),
+        F.explode(F.sequence(F.lit(0), F.col(across) - 1)).alias(across),
+        F.floor((F.col("_n") + F.col("_part")) / parts).cast("int").alias("_n"),
+    )
+    spread = dealt.repartition(partitions, *_TILE)
+    return spread.withColumn("_n", F.explode(F.array_repeat(F.lit(0), "_n"))).drop("_n")
+
+
 def pair_join(
-    left: DataFrame, right: DataFrame, on: Keys, *, null_safe: bool = False, shard_rows: int = 1000
+    left: DataFrame, right: DataFrame, on: Keys, *, null_safe: bool = False, tile_pairs: int = 250_000
 ) -> DataFrame:
     """An inner join for keys that may repeat on both sides.
 
-    Such a key can give a huge result from an input too small for adaptive execution to notice. So the left
-    rows of a frequent key are salted into shards of about ``shard_rows``, and its right rows go to each shard.
-    The broadcast list of salted keys has a fixed greatest length; any other key joins as a single shard.
+    Such a key can give a huge result from an input too small for adaptive execution to notice. So the pairs of every
+    large key are cut into a grid of tiles of about ``tile_pairs``. The tiles go to a fixed number of partitions, which
+    Spark neither merges again nor replaces by a broadcast. The other keys are joined as they are.
     """
-    names = _key_names(on)
-    frequent = F.broadcast(
-        left.groupBy(F.xxhash64(*names).alias("_key"))
-        .agg(F.least(F.ceil(F.count("*") / shard_rows), F.lit(_MAX_SHARDS)).alias("_shards"))
-        .where(F.col("_shards") > 1)
-        .orderBy(F.desc("_shards"), "_key")
-        .limit(_MAX_SALTED_KEYS)
-    )
-    shards = F.coalesce("_shards", F.lit(1))
-    salt = F.when(shards > 1, F.pmod(F.xxhash64(*left.columns), shards)).otherwise(0)
-    right_key = F.xxhash64(*(F.col(theirs).cast(left.schema[ours].dataType) for ours, theirs in names.items()))
-    salted = (
-        left.withColumn("_key", F.xxhash64(*names))
-        .join(frequent, "_key", "left")
-        .select(*left.columns, salt.alias("_shard"))
-    )
-    copied = (
-        right.withColumn("_key", right_key)
-        .join(frequent, "_key", "left")
-        .select(*right.columns, F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard"))
-    )
-    return lookup(salted, copied, names | {"_shard": "_shard"}, "inner", null_safe=null_safe).drop("_shard")
+    names, spark = _key_names(on), left.sparkSession
+    if not null_safe:
+        left, right = left.where(all_present(names)), right.where(all_present(names.values()))
+    # Structs are equal where their nulls are, and their fields must have one type on both sides.
+    key_type = left.select(*names).union(right.select(*names.values())).schema.toNullable()
+    shared = [ours for ours, theirs in names.items() if ours == theirs]
+    left = left.withColumn("_key", F.struct(*names).cast(key_type))
+    right = right.withColumn("_key", F.struct(*names.values()).cast(key_type)).drop(*shared)
+
+    grids = materialize(_grids(left, right, tile_pairs))
+    if grids.isEmpty():
+        return left.join(right, "_key").drop("_key")
+    partitions = max(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)
+    ours, theirs = _tiled(left, grids, "_left", "_right", partitions), _tiled(right, grids, "_right", "_left", partitions)
+    small_left, small_right = (lookup(side, grids, ["_key"], "left_anti") for side in (left, right))
+    return small_left.join(small_right, "_key").drop("_key").unionByName(ours.join(theirs, _TILE).drop(*_TILE))
 
 
 def indicator_join(
