@@ -70,8 +70,9 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[n
     spaced = np.zeros(len(words) + width * (len(word_counts) + 1), np.uint64)
     spaced[ragged_range(starts, word_counts)] = words
 
-    shingles = spaced[:-width]
-    for step in range(1, width):
+    # Read from the last word back, the zeros after a short text leave no trace, so its hash suits any width.
+    shingles = spaced[width - 1 : -1]
+    for step in reversed(range(width - 1)):
         shingles = shingles * 0x9E3779B97F4A7C15 + spaced[step : step - width]
     counts = np.maximum(word_counts - width + 1, word_counts > 0)
     return mix(shingles[ragged_range(starts, counts)]), bounds_of(counts)
