@@ -6,8 +6,8 @@ form a *segment*, and segments go to shards by anchor. Each shard's suffixes are
 neighbours that share ``min_length`` bytes are the repeats.
 
 Segments are counted by their hashes before any text moves, so that a shard holds each distinct segment once, and none
-whose anchor has no other. An anchor with more than a shard's worth of them is split, by cutting its segments again
-with longer anchors. So no task's work depends on how often a passage recurs.
+that has nothing to be compared with. An anchor with more than a shard's worth of them is split, by cutting its
+segments again with longer anchors. So no task's work depends on how often a passage recurs.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from quadrangle.operators.rows import union_all
 from quadrangle.session import temporary_folder
 
 _WINDOWS_AT_ONCE = 1 << 15
-_SEGMENTS = "document struct<high long, low long>, start int, end int, anchor long, digest long"
+_SEGMENTS = "document struct<high long, low long>, start int, end int, anchor long, digest long, periodic boolean"
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _VARIANT = ["anchor", "digest"]
 
@@ -63,11 +63,17 @@ def _segment_bounds(text: bytes, min_length: int, anchor_length: int) -> Iterato
                 yield offset + start, offset + min(start + reach, stop) + min_length - 1, anchor
 
 
+def _describe(segment: bytes, min_length: int) -> tuple[int, bool]:
+    """A segment's digest, and whether two of its windows may be equal: then the bytes that all share occur earlier."""
+    last_window = len(segment) - min_length
+    return xxhash.xxh3_64_intdigest(segment) - (1 << 63), segment.find(segment[last_window:min_length]) < last_window
+
+
 def _cut_segments(min_length: int, anchor_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    columns = np.dtype([("row", "i4"), ("start", "i4"), ("end", "i4"), ("anchor", "i8"), ("digest", "i8")])
+    columns = np.dtype({"names": ["row", "start", "end", "anchor", "digest", "periodic"], "formats": list("iiiqq?")})
     for batch in batches:
         rows = (
-            (row, start, end, anchor, xxhash.xxh3_64_intdigest(text[start:end]) - (1 << 63))
+            (row, start, end, anchor, *_describe(text[start:end], min_length))
             for row, text in enumerate(value.as_py() for value in batch["text"])
             for start, end, anchor in _segment_bounds(text, min_length, anchor_length)
         )
@@ -158,11 +164,11 @@ class _ShardSorter:
 def _repeated_spans(texts: DataFrame, anchor_lengths: Sequence[int], sorter: _ShardSorter) -> DataFrame:
     """Rows of ``document``, ``start`` and ``end``, which together cover exactly the repeated windows of the texts."""
     segments = stage(texts.mapInArrow(partial(_cut_segments, sorter.min_length, anchor_lengths[0]), _SEGMENTS))
-    # An anchor as long as a window leaves nothing to vary.
-    varied = ((F.min("digest") != F.max("digest")) & F.lit(len(anchor_lengths) > 1)).alias("varied")
+    # Once an anchor is as long as a window, so is every segment, and only copies are left to find.
     keys = ["anchor"] if len(anchor_lengths) > 1 else _VARIANT
-    recurring = segments.groupBy(*keys).agg(varied, F.count("*").alias("count")).where("count > 1").drop("count")
-    segments = stage(lookup(segments, recurring, keys, "inner"))
+    varied = ((F.min("digest") != F.max("digest")) | F.bool_or("periodic")).alias("varied")
+    recurring = segments.groupBy(*keys).agg(varied, F.count("*").alias("count")).where("varied OR count > 1")
+    segments = stage(lookup(segments.drop("periodic"), recurring.drop("count"), keys, "inner"))
     copied = segments.where("NOT varied").select("document", "start", "end")
     if (segments := segments.where("varied")).isEmpty():
         return copied
