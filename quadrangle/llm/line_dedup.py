@@ -113,7 +113,8 @@ class LineIndex:
             location = run.folder.replace("\\", "\\\\").replace("'", "\\'")
             layout = f"CLUSTERED BY (line_hash) SORTED BY (line_hash) INTO {run.buckets} BUCKETS"
             self.spark.sql(f"CREATE TABLE {name} ({_RUN_COLUMNS}) USING parquet {layout} LOCATION '{location}'")
-            return self.spark.table(name)
+            # Only with columns that no longer name their table does Spark see that a union of runs is still bucketed.
+            return self.spark.table(name).toDF("line_hash", "documents", "keeper")
 
     def _write(self, entries: DataFrame, first: int, end: int, buckets: int) -> Run:
         run = Run(first, end, buckets, f"{self.path}/run-{first}-{end}-{buckets}-{uuid.uuid4().hex}")
