@@ -21,9 +21,11 @@ from quadrangle.plans.study.inputs import CONSULTANTS, DUE_MONTH, PILOT_CAMPUSES
 from quadrangle.plans.study.portfolios import PILOT_STUDENTS_REPORT, PORTFOLIO, PORTFOLIO_REPORT, draw_portfolios
 from quadrangle.plans.study.profiles import CAMPUS, CAMPUS_REPORT, profile
 from quadrangle.session import output_folder, side_by_side
+from quadrangle.sources.folders import exists, leave_marker
 from quadrangle.sources.reports import report_export
 from quadrangle.sources.runs import restartable_run
-from quadrangle.sources.tables import Table
+
+STUDY_REPORTS = (CONSOLIDATED_TABLE, CAMPUS_REPORT, PILOT_STUDENTS_REPORT, PORTFOLIO_REPORT, GRADUATED_REPORT)
 
 
 def _control_totals(name: str, saved: DataFrame) -> DataFrame:
@@ -54,9 +56,13 @@ def campus_study_run(
     """
     folder = output_folder(spark, output_dir)
     with restartable_run(spark, folder, "campus_study", data_dir, due_month) as run:
-        students = Table(spark, f"{folder}/{CONSOLIDATED_TABLE}").stage(
-            run.label, lambda: consolidate_students(StudyInputs.read(spark, data_dir), due_month)
-        )
+        consolidated = f"{folder}/{CONSOLIDATED_TABLE}"
+        if exists(spark, f"{consolidated}/_{run.label}"):
+            students = spark.read.parquet(consolidated)
+        else:
+            students = consolidate_students(StudyInputs.read(spark, data_dir), due_month)
+            students = report_export(students, folder, CONSOLIDATED_TABLE)
+            leave_marker(spark, f"{consolidated}/_{run.label}")
         assigned = draw_portfolios(students, pilot_campuses, consultants, seed)
         reports = {
             CAMPUS_REPORT: (profile(students, CAMPUS), CAMPUS),

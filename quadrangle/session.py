@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import partial
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +17,8 @@ from quadrangle.sources.folders import locate
 
 Result = TypeVar("Result")
 
+_STEP_FOLDER: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -64,7 +66,9 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def temporary_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new subfolder of the shared folder, which is removed when the application ends."""
+    """An unused path in the shared folder, which is removed when the application or the enclosing step ends."""
+    if step_folder := _STEP_FOLDER.get():
+        return f"{step_folder}/{purpose}-{uuid.uuid4().hex}"
     path = new_folder(spark, purpose)
     file_system, own_folder = locate(spark, path)
     file_system.mkdirs(own_folder)
@@ -72,32 +76,29 @@ def temporary_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def _copy_into(folder: str, df: DataFrame) -> DataFrame:
-    path = f"{folder}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder and return a scan of that copy.
-
-    Unlike a cache, the copy survives the loss of executors, and Spark plans later joins from its real size. It
-    goes into a new subfolder of its own, which is removed when the application ends.
-    """
-    return _copy_into(temporary_folder(df.sparkSession, "stage"), df)
-
-
 @contextmanager
-def short_lived_copies(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A form of :func:`materialize` whose copies are removed on leaving the context, for jobs that never end."""
-    path = new_folder(spark, "stage")
+def short_step(spark: SparkSession) -> Iterator[None]:
+    """Remove the temporary folders made within as soon as the context ends, for jobs that never do."""
+    path = new_folder(spark, "step")
+    outer = _STEP_FOLDER.set(path)
     try:
-        yield partial(_copy_into, path)
+        yield
     finally:
+        _STEP_FOLDER.reset(outer)
         file_system, own_folder = locate(spark, path)
         file_system.delete(own_folder, True)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a temporary folder and return a scan of that copy.
+
+    Unlike a cache, the copy survives the loss of executors, and Spark plans later joins from its real size.
+    """
+    path = f"{temporary_folder(df.sparkSession, 'stage')}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle has before adaptive execution merges any."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -106,5 +107,5 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions together, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]

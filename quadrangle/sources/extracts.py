@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quadrangle.session import side_by_side
+from quadrangle.sources.folders import exists
 from quadrangle.sources.schemas import EXTRACTS
-from quadrangle.sources.tables import Table
+from quadrangle.sources.tables import WRITES_FOLDER, Table
 
 
 class MissingColumnsError(ValueError):
@@ -53,7 +54,16 @@ def read_extracts(
 
 
 def stream_extract(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """An extract that grows by new Parquet files, as a stream of those files."""
+    """An extract that grows by new Parquet files or by appends to a saved table, as a stream of those files.
+
+    The stream does not start if the files that are already there lack a column, or if rows of the table were replaced.
+    """
+    path = extract_path(data_dir, name)
+    saved, reader = Table(spark, path), spark.read.schema(EXTRACTS[name])
+    if not saved.has_only_grown():
+        raise ValueError(f"a stream cannot follow {path}, because some of its rows have been replaced")
+    if saved.exists() or (exists(spark, path) and reader.parquet(path).inputFiles()):
+        read_extract(spark, data_dir, name)
     reader = spark.readStream.schema(EXTRACTS[name]).option("maxFilesPerTrigger", files_per_batch)
     # Given as a pattern, the path may be a single file as well as a folder, and need not exist yet.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet,{name}.parquet/{WRITES_FOLDER}/*}}")

@@ -22,3 +22,17 @@ def leave_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless one is there."""
     file_system, hadoop_path = locate(spark, path)
     file_system.createNewFile(hadoop_path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new path, at which there must be nothing yet."""
+    (file_system, old), (_, new) = locate(spark, source), locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")

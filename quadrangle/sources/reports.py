@@ -1,7 +1,8 @@
-"""Reports, and audit copies kept per run date."""
+"""Reports at fixed paths, and audit copies kept per run date."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -10,19 +11,42 @@ from pyspark.sql import functions as F
 
 from quadrangle.functions.dates import date_stamp
 from quadrangle.session import output_folder
-from quadrangle.sources.folders import find_paths
-from quadrangle.sources.tables import FORMAT_OPTIONS, Table
+from quadrangle.sources.folders import exists, find_paths, move
+from quadrangle.sources.tables import Table
+
+# The CSV options keep null apart from '', and keep spaces, quotes and line breaks in text.
+FORMAT_OPTIONS = {
+    "parquet": {},
+    "csv": {
+        "header": "true",
+        "nullValue": r"\N",
+        "escape": '"',
+        "multiLine": "true",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    },
+}
 
 
 def report_export(
     rows: DataFrame, output_dir: str | None, name: str, order_by: Sequence[str] = (), file_format: str = "parquet"
 ) -> DataFrame:
-    """Save a report as Parquet or as CSV with a header, in place of an earlier one, and return it as read back."""
+    """Publish a report as the plain Parquet or CSV folder ``name``, and return it as read back.
+
+    It is written aside and then takes the place of the earlier publication, which is kept under ``_earlier``. Where
+    folders are renamed at once, any tool thus reads one whole publication or, after a stop in between, finds none.
+    """
     if file_format not in FORMAT_OPTIONS:
         raise ValueError(f"unknown report format {file_format!r}; choose from {', '.join(FORMAT_OPTIONS)}")
-    spark = rows.sparkSession
-    report = Table(spark, f"{output_folder(spark, output_dir)}/{name}", file_format=file_format)
-    return report.replace(rows.orderBy(*order_by) if order_by else rows)
+    spark, options = rows.sparkSession, FORMAT_OPTIONS[file_format]
+    folder, version = output_folder(spark, output_dir), f"{name}-{uuid.uuid4().hex}"
+    draft, path = f"{folder}/_drafts/{version}", f"{folder}/{name}"
+    (rows.orderBy(*order_by) if order_by else rows).write.save(draft, file_format, **options)
+    if exists(spark, path):
+        move(spark, path, f"{folder}/_earlier/{version}")
+    move(spark, draft, path)
+    return spark.read.load(path, file_format, rows.schema, **options)
 
 
 def dated_snapshot(spark: SparkSession, output_dir: str, name: str, run_date: date) -> Table:
@@ -31,12 +55,10 @@ def dated_snapshot(spark: SparkSession, output_dir: str, name: str, run_date: da
 
 
 def read_dated_snapshots(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """The audit copies of all days, led by ``run_date`` and ``snapshot_name``. Filters on the date skip folders."""
+    """The audit copies of all days, led by ``run_date`` and ``snapshot_name``. Filters on the date skip files."""
     root = f"{output_dir}/{name}"
     folders = [folder for day in find_paths(spark, f"{root}/run_date=*") for folder in Table(spark, day).folders()]
     if not folders:
         raise FileNotFoundError(f"no complete copy under {root}")
-    columns = spark.read.parquet(folders[-1]).columns
-    day = F.col("run_date").cast("date")
-    copies = spark.read.option("basePath", root).parquet(*folders)
-    return copies.select(day.alias("run_date"), date_stamp(name, day).alias("snapshot_name"), *columns)
+    day = F.substring_index(F.substring_index("_metadata.file_path", "run_date=", -1), "/", 1).cast("date")
+    return spark.read.parquet(*folders).select(day.alias("run_date"), date_stamp(name, day).alias("snapshot_name"), "*")

@@ -1,16 +1,16 @@
-"""Saved tables that change all at once or not at all, on plain Parquet or CSV files.
+"""Saved tables that change all at once or not at all, on plain Parquet files.
 
 Every write is an ordinary Spark write into a new numbered subfolder, and counts once Spark has put its
 ``_SUCCESS`` marker there. A stopped write is therefore never seen, a DataFrame keeps showing the table as it
-was when it was read, and nothing is renamed or deleted, which also suits object stores. A table has one writer
-at a time.
+was when it was read, and nothing is renamed or deleted, which also suits object stores. The subfolders are hidden
+from a plain read of the path, which would mix old rows with current ones. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -22,20 +22,8 @@ from quadrangle.operators.joins import lookup
 from quadrangle.sources.folders import find_paths, leave_marker
 from quadrangle.sources.schemas import TEXT, declare
 
-# The CSV options keep null apart from '', and keep spaces, quotes and line breaks in text.
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "csv": {
-        "header": "true",
-        "nullValue": r"\N",
-        "escape": '"',
-        "multiLine": "true",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    },
-}
 UPSERTS_BEFORE_COMPACTION = 32
+WRITES_FOLDER = "_writes"
 
 _WRITE = "table_write"
 _DELETED = "row_deleted"
@@ -55,7 +43,7 @@ class _Write(NamedTuple):
 
     @property
     def folder(self) -> str:
-        return f"{_WRITE}={self.number:09d}-{self.kind}-{self.label}"
+        return f"{WRITES_FOLDER}/{_WRITE}={self.number:09d}-{self.kind}-{self.label}"
 
 
 @dataclass
@@ -71,8 +59,17 @@ class Table:
     path: str
     schema: StructType | None = None
     key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
-    file_format: str = "parquet"
+    _held: list[_Write] | None = field(default=None, init=False, repr=False)
+    _last_begun: int = field(default=0, init=False, repr=False)
+
+    def hold(self) -> Table:
+        """List the writes once and remember them from then on, for a job that is the only writer while it runs."""
+        self._held, self._last_begun = self._finished(), self._find_last_begun()
+        return self
+
+    def has_only_grown(self) -> bool:
+        """Whether every write after the first has been an append, so that all its files hold current rows."""
+        return all(write.kind == "append" for write in self._finished()[1:])
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -134,10 +131,6 @@ class Table:
             self.replace(first_rows(), label)
         return self
 
-    def stage(self, label: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """A restart point: the saved rows if the latest write has this label, or else newly built and saved ones."""
-        return self.read() if self.labels()[-1:] == [label] else self.replace(build(), label)
-
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add rows, unless a write with this label has already finished."""
         return self.written(label) if label in self.labels() else self._write(rows, "append", label)
@@ -167,9 +160,15 @@ class Table:
         self.replace(self.read(), _COMPACTED)
 
     def _finished(self) -> list[_Write]:
-        markers = find_paths(self.spark, f"{self.path}/{_WRITE}=*/_SUCCESS")
+        if self._held is not None:
+            return self._held
+        markers = find_paths(self.spark, f"{self.path}/{WRITES_FOLDER}/*/_SUCCESS")
         return [_Write.of(marker.split("/")[-2]) for marker in markers]
 
+    def _find_last_begun(self) -> int:
+        begun = find_paths(self.spark, f"{self.path}/{WRITES_FOLDER}/{_WRITE}=*")
+        return _Write.of(begun[-1].split("/")[-1]).number if begun else 0
+
     def _current(self, before: str | None = None) -> list[_Write]:
         writes = list(takewhile(lambda write: write.label != before, self._finished()))
         start = max((place for place, write in enumerate(writes) if write.kind == "replace"), default=0)
@@ -186,19 +185,19 @@ class Table:
 
     def _scan(self, writes: Sequence[_Write], schema: StructType | None = None) -> DataFrame:
         folders = [f"{self.path}/{write.folder}" for write in writes]
-        options = {"basePath": self.path, **FORMAT_OPTIONS[self.file_format]}
-        rows = self.spark.read.load(folders, self.file_format, schema, **options)
+        rows = self.spark.read.load(folders, "parquet", schema, basePath=f"{self.path}/{WRITES_FOLDER}")
         return rows if schema is None else rows.select(*schema.names)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
         if not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-', unlike {label!r}")
         # Stopped writes keep their numbers, so that no folder is ever written twice.
-        begun = [_Write.of(path.split("/")[-1]) for path in find_paths(self.spark, f"{self.path}/{_WRITE}=*")]
-        write = _Write(begun[-1].number + 1 if begun else 1, kind, label)
-        writer = rows.write.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(f"{self.path}/{write.folder}", partitionBy=list(self.partition_by) or None)
+        self._last_begun = (self._find_last_begun() if self._held is None else self._last_begun) + 1
+        write = _Write(self._last_begun, kind, label)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{write.folder}")
+        if self._held is not None:
+            self._held.append(write)
         if self.schema is None:
             self.schema = rows.drop(_DELETED).schema
         return self._scan([write], rows.schema)

@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quadrangle.sources import reports
+from quadrangle.sources.folders import leave_marker
 from quadrangle.sources.schemas import EXTRACTS
 from quadrangle.sources.tables import Table
+from quadrangle.streaming import ledger
 
 # Settings under which small inputs behave like large ones: they stay in several partitions and are not broadcast.
 SPREAD_OUT = {
@@ -40,16 +43,28 @@ class Stop(Exception):
 
 @contextmanager
 def stopped_before_writing(table_name: str, kind: str | None = None) -> Iterator[None]:
-    """Make the job in this context crash when it comes to a write to the named table."""
-    write = Table._write
+    """Make the job in this context crash when it comes to a write to the named table, or to publishing that report."""
+    write, move = Table._write, reports.move
 
     def write_or_stop(table, rows, write_kind, label):
         if table_name in table.path.split("/") and kind in (None, write_kind):
             raise Stop("stopped on purpose")
         return write(table, rows, write_kind, label)
 
+    def move_or_stop(spark, source, target):
+        if target.endswith(f"/{table_name}"):
+            raise Stop("stopped on purpose")
+        move(spark, source, target)
+
+    def mark_or_stop(spark, path):
+        if table_name in path.split("/"):
+            raise Stop("stopped on purpose")
+        leave_marker(spark, path)
+
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Table, "_write", write_or_stop)
+        patch.setattr(reports, "move", move_or_stop)
+        patch.setattr(ledger, "leave_marker", mark_or_stop)
         with pytest.raises((Stop, StreamingQueryException), match="stopped on purpose"):
             yield
 
@@ -80,6 +95,14 @@ def write_extracts(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def deliver(data_dir: Path, name: str, rows: list[dict]) -> None:
+    """Add one file to an extract. It is hidden from Spark until it is complete."""
+    folder = data_dir / f"{name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(as_table(name, rows), folder / ".arriving")
+    (folder / ".arriving").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
+
+
 def drop_column(data_dir: str, name: str, column: str) -> None:
     """Rewrite an extract without one of its columns."""
     path = f"{data_dir}/{name}.parquet"

@@ -8,7 +8,6 @@ import pytest
 
 from quadrangle.catalog import all_jobs
 from quadrangle.cli import build_parser, main
-from quadrangle.sources.tables import Table
 from tests.support import assert_same_table, rows_of
 
 
@@ -48,4 +47,4 @@ def test_a_job_runs_with_its_flags(spark, messy_dir, tmp_path):
     main(["consultant_portfolio_profile", messy_dir, *flags.split()])
     result = spark.read.parquet(f"{tmp_path}/result")
     assert rows_of(result, "unidade_mkt", "consultor") == [("Norte", 1)]
-    assert_same_table(Table(spark, f"{tmp_path}/out/carteira").read(), result)
+    assert_same_table(spark.read.parquet(f"{tmp_path}/out/carteira"), result)
