@@ -20,7 +20,7 @@ from quadrangle.sources.extracts import read_extract, stream_extract
 from quadrangle.sources.schemas import BIGINT, ENROLMENT, LOCAL_TIME, declare
 from quadrangle.sources.tables import Table
 from quadrangle.streaming.calls import call_ledger, timed_calls
-from quadrangle.streaming.ledger import Ledger, time_span
+from quadrangle.streaming.ledger import Ledger, days_of
 from quadrangle.streaming.runtime import FILES_PER_BATCH, run_stream
 
 # A notice is the arrival of one or more unpaid lines for an enrolment.
@@ -48,7 +48,7 @@ def stream_billing_status(
         unpaid_amount=F.sum("unpaid_amount"),
         sit_fin=financial_status(F.sum("paid"), F.sum("valid")),
     )
-    saved = Table(spark, f"{folder}/statuses", statuses.schema, key=key)
+    saved = Table(spark, f"{folder}/statuses", statuses.schema, key=key).hold()
     run_stream(statuses, folder, saved.upsert, every)
     return saved.read()
 
@@ -80,7 +80,7 @@ def stream_calls_after_arrears(
     """Join the billing and call feeds as they arrive, to show when a student calls soon after an unpaid bill.
 
     Either side may come first, however late. A stream-to-stream join would have to hold both feeds in its state
-    for ever, so each goes to a ledger instead, and a batch reads back only the span of time that it can match.
+    for ever, so each goes to a ledger instead, and a batch reads back only the days that it can match.
     """
     if within_days < 1:
         raise ValueError(f"calls must be awaited for at least a day, not for {within_days}")
@@ -92,9 +92,9 @@ def stream_calls_after_arrears(
     unpaid = instalments(stream_extract(spark, data_dir, "sit_financeira", files_per_batch)).where(F.col("unpaid") == 1)
     notices = unpaid.select(*ENROLMENT, F.col("loaded_at").alias("notice_at"))
     calls = timed_calls(spark, data_dir, files_per_batch).drop("duration_s")
-    all_notices = Ledger(spark, f"{folder}/notices", NOTICES, NOTICES.names, ["notice_at"])
+    all_notices = Ledger(spark, f"{folder}/notices", NOTICES, NOTICES.names, "notice_at")
     all_calls = call_ledger(f"{folder}/calls", calls, "started_at")
-    follow_ups = Table(spark, f"{folder}/follow_ups", FOLLOW_UPS)
+    follow_ups = Table(spark, f"{folder}/follow_ups", FOLLOW_UPS).hold()
 
     def save_batch(batch: DataFrame, label: str) -> None:
         new_notices, new_calls = side_by_side(
@@ -104,8 +104,8 @@ def stream_calls_after_arrears(
                 lambda: all_calls.admit(batch.dropna(subset="started_at"), label),
             ],
         )
-        near_calls = all_calls.within("started_at", time_span(new_notices, "notice_at", within))
-        old_notices = all_notices.within("notice_at", time_span(new_calls, "started_at", within), before=label)
+        near_calls = all_calls.on(days_of(new_notices, "notice_at", range(within_days + 1)))
+        old_notices = all_notices.on(days_of(new_calls, "started_at", range(-within_days, 1)), without=label)
         sides = ((new_notices, near_calls), (old_notices, new_calls))
         follow_ups.append(union_all(calls_after_notices(*side, callers, within) for side in sides), label)
 

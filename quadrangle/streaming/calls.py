@@ -12,12 +12,13 @@ from quadrangle.catalog import job
 from quadrangle.functions.dates import interval
 from quadrangle.operators.grouping import grouped_measures
 from quadrangle.operators.joins import lookup, matched
+from quadrangle.operators.rows import union_all
 from quadrangle.plans.study.summaries import identified_calls
 from quadrangle.session import materialize, output_folder, side_by_side
 from quadrangle.sources.extracts import read_extract, stream_extract
 from quadrangle.sources.schemas import BIGINT, DATE, DOUBLE, declare
 from quadrangle.sources.tables import Table
-from quadrangle.streaming.ledger import Ledger, time_span
+from quadrangle.streaming.ledger import Ledger
 from quadrangle.streaming.runtime import FILES_PER_BATCH, run_stream
 
 LATE_AFTER = timedelta(hours=24)
@@ -30,9 +31,9 @@ def timed_calls(spark: SparkSession, data_dir: str, files_per_batch: int) -> Dat
     return calls.where(F.col("started_at").isNotNull()).drop("queue_name", "note")
 
 
-def call_ledger(path: str, calls: DataFrame, *times: str, partition_by: Sequence[str] = ()) -> Ledger:
-    """A ledger for calls with the columns of the given stream, which can also be searched by ``times``."""
-    return Ledger(calls.sparkSession, path, calls.schema, ["call_id"], ["loaded_at", *times], partition_by)
+def call_ledger(path: str, calls: DataFrame, filed_by: str = "loaded_at") -> Ledger:
+    """A ledger for calls with the columns of the given stream."""
+    return Ledger(calls.sparkSession, path, calls.schema, ["call_id"], filed_by, arrival="loaded_at")
 
 
 @job
@@ -55,7 +56,7 @@ def stream_call_landing(
         .withColumn("is_late", F.col("loaded_at") > started + interval(LATE_AFTER))
         .withColumn("reason", fault)
     )
-    landed = call_ledger(f"{folder}/calls", calls.drop("reason"), partition_by=["call_day"])
+    landed = call_ledger(f"{folder}/calls", calls.drop("reason"), "call_day")
     quarantine = call_ledger(f"{folder}/quarantine", calls.drop("call_day", "is_late"))
 
     def save_batch(batch: DataFrame, label: str) -> None:
@@ -87,7 +88,7 @@ def stream_calls_per_contact(
         first_call_at=F.min("started_at"),
         last_call_at=F.max("started_at"),
     )
-    saved = Table(spark, f"{folder}/callers", callers.schema, key=["contact_identifier"])
+    saved = Table(spark, f"{folder}/callers", callers.schema, key=["contact_identifier"]).hold()
     run_stream(callers, folder, saved.upsert, every)
     return saved.read()
 
@@ -99,6 +100,11 @@ def _caller_campuses(enrolments: DataFrame) -> DataFrame:
     return lookup(callers, sizes, ["iunicodempresa"])
 
 
+def _add_up(counts: DataFrame, key: Sequence[str]) -> DataFrame:
+    sums = {name: F.sum(name) for name in ("n_calls", "n_callers")}
+    return grouped_measures(counts, key, **sums, n_students=F.max("n_students"))
+
+
 @job
 def stream_campus_daily_calls(
     spark: SparkSession,
@@ -110,30 +116,28 @@ def stream_campus_daily_calls(
 ) -> DataFrame:
     """Keep each campus's daily calls, callers and calls per student current.
 
-    Distinct callers do not add up across batches, so the days that a batch touches are counted again from a
-    ledger of the calls.
+    A batch adds its new calls, and its callers who are new for their day, to the saved totals. A ledger of each
+    tells which are new, so a late call never makes its day be counted again.
     """
     folder = f"{output_folder(spark, output_dir)}/campus_daily_calls"
     campuses = materialize(_caller_campuses(read_extract(spark, data_dir, "alunos")))
     calls = timed_calls(spark, data_dir, files_per_batch).select(
         "call_id", "contact_identifier", F.col("started_at").cast("date").alias("call_day"), "loaded_at"
     )
-    ledger = call_ledger(f"{folder}/calls", calls, "call_day")
-    days = Table(spark, f"{folder}/days", CAMPUS_DAYS, key=["iunicodempresa", "call_day"])
+    caller_day = ["contact_identifier", "call_day"]
+    seen_calls = call_ledger(f"{folder}/calls", calls)
+    seen_callers = Ledger(spark, f"{folder}/callers", calls.select(*caller_day).schema, caller_day, "call_day")
+    days = Table(spark, f"{folder}/days", CAMPUS_DAYS, key=["iunicodempresa", "call_day"]).hold()
 
     def save_batch(batch: DataFrame, label: str) -> None:
-        new = ledger.admit(batch, label)
-        earlier = ledger.within("call_day", time_span(new, "call_day"), before=label)
-        touched = matched(earlier, new, ["call_day"]).unionByName(new)
-        caller_days = touched.groupBy("contact_identifier", "call_day").count()
-        counts = grouped_measures(
-            lookup(caller_days, campuses, ["contact_identifier"], "inner"),
-            days.key,
-            n_calls=F.sum("count"),
-            n_callers=F.count("*"),
-            calls_per_student=F.try_divide(F.sum("count"), F.max("n_students")),
-        )
-        days.upsert(counts, label)
+        if label in days.labels():
+            return
+        new_calls = seen_calls.admit(batch, label)
+        new_callers = seen_callers.admit(new_calls, label).withColumn("n_callers", F.lit(1))
+        added = union_all([new_calls.groupBy(*caller_day).agg(F.count("*").alias("n_calls")), new_callers])
+        added = materialize(_add_up(lookup(added, campuses, ["contact_identifier"], "inner"), days.key))
+        totals = _add_up(union_all([added, matched(days.read(), added, days.key)]), days.key)
+        days.upsert(totals.withColumn("calls_per_student", F.try_divide("n_calls", "n_students")), label)
 
     run_stream(calls, folder, save_batch, every)
     return days.read()

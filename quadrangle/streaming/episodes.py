@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadrangle.catalog import job
-from quadrangle.functions.dates import interval, period_of
+from quadrangle.functions.dates import interval, micros, period_of
 from quadrangle.operators.joins import matched
 from quadrangle.session import output_folder
 from quadrangle.sources.schemas import BIGINT, LOCAL_TIME, TEXT, declare
 from quadrangle.sources.tables import Table
 from quadrangle.streaming.calls import call_ledger, timed_calls
-from quadrangle.streaming.ledger import clock, time_span, with_clocks
+from quadrangle.streaming.ledger import clock
 from quadrangle.streaming.runtime import FILES_PER_BATCH, run_stream
 
 CALLER = "contact_identifier"
@@ -75,17 +75,17 @@ def stream_call_episodes(
     folder = f"{output_folder(spark, output_dir)}/call_episodes/gap-{gap_hours:g}-hours"
     calls = timed_calls(spark, data_dir, files_per_batch)
     ledger = call_ledger(f"{folder}/calls", calls)
-    ended = clock("last_call_at")
-    episodes = Table(spark, f"{folder}/episodes", declare(*EPISODES, **{ended: BIGINT}), key=[CALLER, "first_call_at"])
+    episodes = Table(spark, f"{folder}/episodes", declare(*EPISODES, ended=BIGINT), key=[CALLER, "first_call_at"]).hold()
 
     def save_batch(batch: DataFrame, label: str) -> None:
         if label in episodes.labels():
             return
         new = ledger.admit(batch, label)
-        earliest, _ = time_span(new, "started_at", margin=gap)
-        within_reach = episodes.read().where(F.col(ended) >= earliest).drop(ended)
+        earliest = new.agg(F.min(clock("started_at")) - micros(gap)).first()[0]
+        within_reach = episodes.read().where(F.col("ended") >= earliest).drop("ended")
         changed, swallowed = extend_episodes(matched(within_reach, new, [CALLER]), new, gap)
-        episodes.upsert(with_clocks(changed, "last_call_at"), label, deleting=swallowed if episodes.exists() else None)
+        changed = changed.withColumn("ended", clock("last_call_at"))
+        episodes.upsert(changed, label, deleting=swallowed if episodes.exists() else None)
 
     run_stream(calls, folder, save_batch, every)
-    return episodes.read().drop(ended)
+    return episodes.read().drop("ended")

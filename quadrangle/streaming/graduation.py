@@ -41,9 +41,9 @@ def stream_candidate_registration(
     """
     output = output_folder(spark, output_dir)
     folder = f"{output}/candidate_registration"
-    registry = working_registry(spark, data_dir, output)
+    registry = working_registry(spark, data_dir, output).hold()
     known = Table(spark, f"{folder}/numbers_at_start").create(lambda: registry.read().select("ra")).read()
-    ledger = Ledger(spark, f"{folder}/candidates", CANDIDATES, CANDIDATES.names, ["dataimportacao"])
+    ledger = Ledger(spark, f"{folder}/candidates", CANDIDATES, CANDIDATES.names, "dataimportacao")
 
     def save_batch(batch: DataFrame, label: str) -> None:
         new = ledger.admit(new_registrations(batch, known), label)
@@ -95,9 +95,9 @@ def stream_registry_release(
     """
     output = output_folder(spark, output_dir)
     folder = f"{output}/registry_release"
-    registry = working_registry(spark, data_dir, output)
-    evidence = Table(spark, f"{folder}/evidence", EVIDENCE, key=["cpf", "sys_id"])
-    releases = Table(spark, f"{folder}/releases", RELEASES, key=["ra"])
+    registry = working_registry(spark, data_dir, output).hold()
+    evidence = Table(spark, f"{folder}/evidence", EVIDENCE, key=["cpf", "sys_id"]).hold()
+    releases = Table(spark, f"{folder}/releases", RELEASES, key=["ra"]).hold()
 
     def save_batch(batch: DataFrame, label: str) -> None:
         sightings = materialize(batch)

@@ -1,51 +1,61 @@
-"""Remembering every row that a stream has brought, at a cost per batch that does not grow with them.
+"""Remembering every row that a stream has brought, at a cost per batch that does not grow with the history.
 
-Without a watermark, Spark's state store could never forget a row. A ledger keeps the rows in a saved table
-instead, and a batch reads back only those from the span of time that it can match.
+Without a watermark, Spark's state store could never forget a row. A ledger keeps the rows in Parquet instead, in a
+folder per day, and a batch lists and reads only the days that it can match.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import timedelta
+import uuid
+from collections.abc import Iterable, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quadrangle.functions.dates import epoch_micros, micros
+from quadrangle.functions.dates import epoch_micros
 from quadrangle.operators.joins import lookup
+from quadrangle.sources.folders import exists, find_paths, leave_marker
 from quadrangle.sources.schemas import BIGINT, LOCAL_TIME, declare
-from quadrangle.sources.tables import Table
 
-Span = tuple[int, int]
+Days = Iterable[date | str | None]
 
+_NO_DAY = "unknown"
 
-def clock(time: str) -> str:
-    """The name of the column that repeats a time as a number. Spark can skip files by that, but not by a local time."""
-    return f"{time}_micros"
 
-
-def _as_number(time: str) -> Column:
+def clock(time: str) -> Column:
+    """A date or local time as a number. Spark can skip parts of files by that, but not by a local time."""
     return epoch_micros(F.col(time).cast(LOCAL_TIME))
 
 
-def with_clocks(rows: DataFrame, *times: str) -> DataFrame:
-    """Add the :func:`clock` column of each date or local time."""
-    return rows.withColumns({clock(time): _as_number(time) for time in times})
+def days_of(rows: DataFrame, time: str, offsets: Iterable[int] = (0,)) -> set[date | None]:
+    """The days on which a time falls, each moved by all the offsets. The calendar bounds how many are collected."""
+    days = [day for (day,) in rows.select(F.col(time).cast("date")).distinct().collect()]
+    return {day and day + timedelta(days=offset) for offset in offsets for day in days}
+
+
+def _folders(spark: SparkSession, path: str, days: Days, only: str, without: str | None) -> list[str]:
+    def counts(folder: str) -> bool:
+        label, _, attempt = folder.rpartition("/batch=")[2].rpartition(".")
+        return label != without and exists(spark, f"{path}/_batches/{label}/{attempt}")
+
+    patterns = (f"{path}/_days/day={day or _NO_DAY}/batch={only}.*" for day in days)
+    return [folder for pattern in patterns for folder in find_paths(spark, pattern) if counts(folder)]
 
 
-def time_span(rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -> Span:
-    """The least and greatest clock reading of a time, widened by a margin. Without any, the span holds nothing."""
-    ends = rows.agg(F.min(time).alias("first"), F.max(time).alias("last"))
-    first, last = ends.select(*map(_as_number, ends.columns)).first()
-    return (1, 0) if first is None else (first - micros(margin), last + micros(margin))
+def read_ledger(spark: SparkSession, path: str, days: Iterable[date] | None = None) -> DataFrame:
+    """The rows that a stream has landed at a path: those of some days, or all."""
+    if not (folders := _folders(spark, path, ["*"] if days is None else days, "*", None)):
+        raise FileNotFoundError(f"no such rows at {path}")
+    return spark.read.parquet(*folders).drop("arrival")
 
 
 class Ledger:
-    """One copy of each row seen so far. Rows with the same ``key`` must be equal in every column.
+    """One copy of each row seen so far, filed under the day of ``filed_by``. Rows with one ``key`` must be equal.
 
-    It can be searched by each of ``times``. Copies are looked for by the first, so that should follow arrival.
+    Within a day, copies are looked for by ``arrival``, so a late row is compared with little of the day it belongs to.
+    Each attempt at a batch writes folders of its own, which count once a marker names that attempt.
     """
 
     def __init__(
@@ -54,29 +64,37 @@ class Ledger:
         path: str,
         schema: StructType,
         key: Sequence[str],
-        times: Sequence[str],
-        partition_by: Sequence[str] = (),
+        filed_by: str,
+        arrival: str | None = None,
     ):
-        self.columns, self.key, self.times = schema.names, key, times
-        saved_schema = declare(*schema, **{clock(time): BIGINT for time in times})
-        self.table = Table(spark, path, saved_schema, partition_by=partition_by)
+        self.spark, self.path, self.schema = spark, path, schema
+        self.key, self.filed_by, self.arrival = key, filed_by, arrival or filed_by
 
     def read(self) -> DataFrame:
         """All the rows."""
-        return self.table.read().select(*self.columns)
+        return self._scan(["*"]).drop("arrival")
 
-    def within(self, time: str, span: Span, before: str | None = None) -> DataFrame:
-        """The rows whose time is in a span or unknown, leaving out the batches from the label ``before`` on."""
-        reading = F.col(clock(time))
-        return self.table.read(before).where(reading.between(*span) | reading.isNull()).select(*self.columns)
+    def on(self, days: Iterable[date | None], without: str | None = None) -> DataFrame:
+        """The rows of some days, leaving out the batch with the label ``without``."""
+        return self._scan(days, without=without).drop("arrival")
 
     def admit(self, batch: DataFrame, label: str) -> DataFrame:
         """Add the rows not seen before, and return them. A replayed batch gets those it brought the first time."""
-        fresh, arrival = batch.select(*self.columns).distinct(), self.times[0]
-        if self.table.exists():
-            seen = self.within(arrival, time_span(batch, arrival)).select(*self.key)
-            fresh = lookup(fresh, seen, self.key, "left_anti", null_safe=True)
-        if self.table.partition_by:
-            # This gives each partition few files, yet shares a very large one among several tasks.
-            fresh = fresh.hint("rebalance", *self.table.partition_by)
-        return self.table.append(with_clocks(fresh, *self.times), label).select(*self.columns)
+        day = F.coalesce(F.col(self.filed_by).cast("date").cast("string"), F.lit(_NO_DAY))
+        rows = batch.select(*self.schema.names, clock(self.arrival).alias("arrival"))
+        days, first, last = rows.agg(F.collect_set(day), F.min("arrival"), F.max("arrival")).first()
+        if find_paths(self.spark, f"{self.path}/_batches/{label}/*"):
+            return self._scan(days, only=label).drop("arrival")
+
+        seen = self._scan(days).where(F.col("arrival").between(first, last) | F.col("arrival").isNull())
+        fresh, attempt = lookup(rows.distinct(), seen, self.key, "left_anti", null_safe=True), uuid.uuid4().hex
+        # This gives each day few files, yet shares a very large one among several tasks.
+        filed = fresh.withColumn("day", day).hint("rebalance", "day").withColumn("batch", F.lit(f"{label}.{attempt}"))
+        filed.write.parquet(f"{self.path}/_days", "append", ["day", "batch"])
+        leave_marker(self.spark, f"{self.path}/_batches/{label}/{attempt}")
+        return self._scan(days, only=label).drop("arrival")
+
+    def _scan(self, days: Days, only: str = "*", without: str | None = None) -> DataFrame:
+        folders = _folders(self.spark, self.path, days, only, without)
+        rows = self.spark.read.schema(declare(*self.schema, arrival=BIGINT)).parquet(*folders)
+        return rows if folders else rows.limit(0)

@@ -6,6 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from quadrangle.session import short_step
+
 FILES_PER_BATCH = 1000
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -19,12 +21,15 @@ def run_stream(
 
     The stream reads what has arrived and ends, or, given ``every`` (such as ``"5 minutes"``), keeps running.
     Unless the session chooses otherwise, aggregation state is kept in RocksDB, so that it may outgrow memory.
+    A batch's intermediate results are removed when it ends.
     """
-    writer = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, number: save_batch(batch, f"batch-{number}"))
-        .option("checkpointLocation", f"{folder}/checkpoint")
-    )
+
+    def save(batch: DataFrame, number: int) -> None:
+        with short_step(stream.sparkSession):
+            save_batch(batch, f"batch-{number}")
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(save)
+    writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     settings = stream.sparkSession.conf
     chosen = settings.get(_STATE_STORE, None)

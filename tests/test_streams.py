@@ -3,20 +3,37 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import date, datetime
+from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from quadrangle.catalog import all_jobs, expand_sql, plain_sql
 from quadrangle.plans.graduation.registry import working_registry
+from quadrangle.sources import tables
+from quadrangle.sources.extracts import MissingColumnsError
+from quadrangle.sources.folders import find_paths
+from quadrangle.sources.schemas import CALLS
 from quadrangle.sources.tables import Table
-from quadrangle.streaming.calls import stream_call_landing, stream_calls_per_contact
+from quadrangle.streaming import ledger
+from quadrangle.streaming.billing import stream_billing_status
+from quadrangle.streaming.calls import stream_call_landing, stream_calls_per_contact, stream_campus_daily_calls
 from quadrangle.streaming.episodes import stream_call_episodes
 from quadrangle.streaming.graduation import stream_candidate_registration, stream_registry_release
-from quadrangle.streaming.ledger import Ledger, time_span
+from quadrangle.streaming.ledger import Ledger, days_of, read_ledger
 from tests.messy import messy_extracts
-from tests.support import as_table, assert_rows, assert_same_table, rows_of, run_sql, stopped_before_writing, table_of
+from tests.support import (
+    as_table,
+    assert_rows,
+    assert_same_table,
+    deliver,
+    drop_column,
+    rows_of,
+    run_sql,
+    stopped_before_writing,
+    table_of,
+    write_extracts,
+)
 
 # Each stream with the extracts that it follows and the table that it writes last in a batch.
 STREAMS = {
@@ -31,14 +48,6 @@ STREAMS = {
 }
 
 
-def deliver(data_dir, name, rows):
-    """Add one file to an extract. It is hidden from Spark until it is complete."""
-    folder = data_dir / f"{name}.parquet"
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(as_table(name, rows), folder / ".arriving")
-    (folder / ".arriving").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
-
-
 @pytest.mark.parametrize("name", STREAMS)
 def test_batches_order_and_restarts_do_not_change_the_result(spark, messy_dir, tmp_path, name):
     feeds, last_table = STREAMS[name]
@@ -62,24 +71,86 @@ def test_batches_order_and_restarts_do_not_change_the_result(spark, messy_dir, t
 
 def test_every_call_is_either_landed_under_its_day_or_quarantined(spark, messy_dir, tmp_path):
     landed = stream_call_landing(spark, messy_dir, output_dir=str(tmp_path))
-    quarantine = Table(spark, f"{tmp_path}/call_landing/quarantine").read()
-    assert all("/call_day=2020-" in path for path in landed.inputFiles())
+    quarantine = read_ledger(spark, f"{tmp_path}/call_landing/quarantine")
+    assert all("/day=2020-" in path for path in landed.inputFiles())
     assert set(rows_of(quarantine, "reason")) == {("missing_start",), ("negative_duration",)}
     all_calls = run_sql("SELECT DISTINCT call_id FROM chamadas", messy_dir)
     assert_same_table(landed.select("call_id").union(quarantine.select("call_id")), all_calls)
 
 
-def test_a_ledger_reads_only_the_files_of_the_span_asked_for(spark, tmp_path):
+def test_a_ledger_opens_only_the_files_of_the_days_asked_for(spark, tmp_path):
     def calls(day):
-        return table_of(spark, "id int, at timestamp_ntz", [(100 * day + n, datetime(2020, 1, day)) for n in range(9)])
+        return table_of(spark, "id int, at timestamp_ntz", [(n, day and datetime(2020, 1, day)) for n in range(9)])
 
-    ledger = Ledger(spark, str(tmp_path), calls(1).schema, ["id"], ["at"])
-    admitted = [ledger.admit(calls(day), f"batch-{number}").count() for number, day in enumerate([1, 2, 3, 2])]
-    assert admitted == [9, 9, 9, 0]
-    second_day = ledger.within("at", time_span(calls(2), "at"))
+    seen = Ledger(spark, str(tmp_path), calls(1).schema, ["id", "at"], "at")
+    admitted = [seen.admit(calls(day), f"batch-{n}").count() for n, day in enumerate([1, 2, None, 3, 2, None])]
+    assert admitted == [9, 9, 9, 9, 0, 0]
+    second_day = seen.on(days_of(calls(2), "at"))
     assert_same_table(second_day, calls(2))
-    scan = second_day._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() == 9
+    assert len(second_day.inputFiles()) == 1
+
+
+def test_a_batch_lists_no_more_as_the_history_grows_and_a_late_call_recounts_no_day(spark, tmp_path, monkeypatch):
+    listed, admit = [], Ledger.admit
+
+    def find_and_count(spark, pattern):
+        paths = find_paths(spark, pattern)
+        listed[-1:] = [count + len(paths) for count in listed[-1:]]
+        return paths
+
+    def start_counting(self, batch, label):
+        listed.extend([0] if self.path.endswith("/calls") else [])
+        return admit(self, batch, label)
+
+    def call(call_id, caller, day, loaded_on):
+        times = {"started_at": datetime(2020, 1, day), "loaded_at": datetime(2020, 1, loaded_on)}
+        return {"call_id": call_id, "contact_identifier": caller, **times}
+
+    def run():
+        return stream_campus_daily_calls(spark, f"{tmp_path}/in", files_per_batch=1, output_dir=f"{tmp_path}/out")
+
+    for module in (ledger, tables):
+        monkeypatch.setattr(module, "find_paths", find_and_count)
+    monkeypatch.setattr(Ledger, "admit", start_counting)
+    deliver(tmp_path / "in", "alunos", [{"alucod": ord(cpf), "alucpf_weon": cpf, "iunicodempresa": 1} for cpf in "ab"])
+    for day in range(1, 9):
+        deliver(tmp_path / "in", "chamadas", [call(day, "a", day, day)])
+    run()
+    # The first batches find no saved totals yet, and the last count includes the reading of the result.
+    assert len(listed) == 8 and len(set(listed[2:-1])) == 1
+
+    for path in (tmp_path / "out/campus_daily_calls/calls").rglob("*.parquet"):
+        path.write_text("made unreadable on purpose")
+    deliver(tmp_path / "in", "chamadas", [call(20, "a", 1, 20), call(21, "b", 1, 20)])
+    assert_rows(run().where("n_calls > 1"), [(1, date(2020, 1, 1), 3, 2, 1.5)])
+
+
+def test_a_batch_leaves_no_intermediate_folder_behind(spark, messy_dir, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    stream_registry_release(spark, messy_dir, output_dir=str(tmp_path))
+    assert set(shared.glob("*/*")) == before
+
+
+def test_a_stream_reads_each_landed_load_once_and_refuses_a_replaced_extract(spark, tmp_path):
+    def run():
+        return stream_calls_per_contact(spark, f"{tmp_path}/in", output_dir=f"{tmp_path}/out")
+
+    extract = Table(spark, f"{tmp_path}/in/chamadas.parquet")
+    calls = spark.createDataFrame(as_table("chamadas", [{"contact_identifier": "a"}]), CALLS)
+    extract.replace(calls)
+    assert rows_of(run(), "qtd_chamadas") == [(1,)]
+    extract.append(calls, "second")
+    assert rows_of(run(), "qtd_chamadas") == [(2,)]
+    extract.replace(calls)
+    with pytest.raises(ValueError, match="replaced"):
+        run()
+
+
+def test_a_stream_stops_on_a_missing_column(spark, tmp_path):
+    drop_column(write_extracts(tmp_path), "sit_financeira", "tempo_pagamento")
+    with pytest.raises(MissingColumnsError, match="tempo_pagamento"):
+        stream_billing_status(spark, str(tmp_path))
 
 
 def test_a_late_call_joins_two_episodes(spark, tmp_path):
