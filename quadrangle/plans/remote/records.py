@@ -12,6 +12,8 @@ from quadrangle.functions.dates import parse_date, parse_timestamp, year_month
 from quadrangle.operators.grouping import Quantile, grouped_measures
 from quadrangle.sources.extracts import read_extract
 
+FIRST_CREATION = datetime(2020, 1, 1)
+
 
 def created_after(records: DataFrame, since: datetime) -> DataFrame:
     """The records created strictly after a local time, with that time typed as ``created_at``.
@@ -24,7 +26,7 @@ def created_after(records: DataFrame, since: datetime) -> DataFrame:
 
 
 @job
-def remote_created_after(spark: SparkSession, data_dir: str, *, since: datetime = datetime(2020, 1, 1)) -> DataFrame:
+def remote_created_after(spark: SparkSession, data_dir: str, *, since: datetime = FIRST_CREATION) -> DataFrame:
     """Read only the remote records created after the last extract."""
     return created_after(read_extract(spark, data_dir, "colacao"), since)
 
