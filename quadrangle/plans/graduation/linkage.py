@@ -3,169 +3,164 @@
 A record and a candidate are compared on registration number, taxpayer id, and whether the record was created
 just after the candidate was listed. How much each kind of agreement is worth is learnt from the data, without
 labels, by expectation-maximisation on the Fellegi-Sunter model.
+
+The model is fitted to the exact number of pairs with each pattern of agreements. Candidates who share an identifier
+are counted, not paired, so an identifier that thousands share costs a record one row per listing day.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
+from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrangle.catalog import job
 from quadrangle.functions.dates import parse_timestamp
-from quadrangle.functions.text import clean_cpf
-from quadrangle.operators.joins import flag_matched, lookup, matched
+from quadrangle.operators.joins import lookup
 from quadrangle.operators.rows import union_all
 from quadrangle.plans.graduation.candidates import candidate_rows
 from quadrangle.plans.graduation.changes import orphan_records
-from quadrangle.session import materialize
+from quadrangle.session import materialize, side_by_side
 from quadrangle.sources.extracts import read_extract
 
 # A candidate's record is normally created within this many days of the listing.
 UPLOAD_DAYS = 7
 LINK_FROM = 0.9
 REVIEW_FROM = 0.1
+LINKED, REVIEW, UNLINKED = "linked", "review", "unlinked"
 
 LEVELS = ("same", "near", "different")
 # First guesses at how often each level occurs among true links and among chance pairs. They also act as a prior.
 FIRST_GUESSES = {
-    "number_agreement": ((0.90, 0.08, 0.02), (0.05, 0.25, 0.70)),
-    "cpf_agreement": ((0.90, 0.08, 0.02), (0.60, 0.01, 0.39)),
+    "number_agreement": ((0.90, 0.08, 0.02), (0.001, 0.009, 0.99)),
+    "cpf_agreement": ((0.90, 0.08, 0.02), (0.001, 0.009, 0.99)),
     "timing_agreement": ((0.95, 0.00, 0.05), (0.10, 0.00, 0.90)),
 }
 PRIOR_PAIRS = 20
 ITERATIONS = 200
 
-
-def _clean_number(text: Column) -> Column:
-    """A registration number without punctuation, spaces or leading zeros."""
-    return F.nullif(F.upper(F.regexp_replace(text, r"\A[\W0]+|\W", "")), F.lit(""))
+Pattern = tuple[str, str, str]
 
 
-def _slips(identifier: Column) -> Column:
-    """An identifier and its forms with one character left out. Two that differ by one slip of the hand share one."""
-    places = F.sequence(F.lit(1), F.length(identifier) + 1)
-    return F.transform(places, lambda place: F.overlay(identifier, F.lit(""), place, 1))
+def _clean(identifier: Column) -> Column:
+    """An identifier without punctuation, spaces or leading zeros; null if it has no digit but zeros."""
+    return F.when(identifier.rlike("[1-9]"), F.upper(F.regexp_replace(identifier, r"\A[\W0]+|\W", "")))
 
 
-def _agreement(ours: Column, theirs: Column) -> Column:
-    near = F.arrays_overlap(_slips(ours), _slips(theirs))
-    return F.when(ours == theirs, "same").when(near, "near").when(ours != theirs, "different").otherwise("missing")
+def _with_slips(rows: DataFrame, field: str) -> DataFrame:
+    """Each value with itself and its forms with one character left out. Two that are one slip apart share a form."""
+    places = F.sequence(F.lit(1), F.length(field) + 1)
+    forms = F.transform(places, lambda place: F.xxhash64(F.overlay(field, F.lit(""), place, 1)))
+    return rows.select(field).dropna().distinct().withColumn("form", F.explode(F.array_distinct(forms)))
 
 
-def _by_identifier(rows: DataFrame, name: str) -> DataFrame:
-    """Each row as a struct, once under each identifier that it has (``block``), with its ``other`` identifier."""
-    entries = (
-        F.struct(F.concat(F.lit(f"{own}:"), own).alias("block"), F.col(other).alias("other"))
-        for own, other in (("number", "cpf"), ("cpf", "number"))
-    )
-    return rows.select(F.struct("*").alias(name), F.inline(F.array(*entries))).where(F.col("block").isNotNull())
+def _close_values(records: DataFrame, listed: DataFrame, field: str) -> DataFrame:
+    """Each value that a record gives for an identifier, with the candidates' values that are the same or near."""
+    given = f"given_{field}"
+    pairs = _with_slips(records, given).join(_with_slips(listed, field), "form").select(given, field).distinct()
+    return pairs.withColumn(f"{field}_agreement", F.when(F.col(given) == F.col(field), "same").otherwise("near"))
 
 
-def _narrowed(entries: DataFrame, listing_days: Column) -> DataFrame:
-    """Entries copied into one narrower block for each way of also agreeing, or not, on the other identifier and day."""
-    other = F.col("other")
-    forms = F.when(other.isNotNull(), F.array_append(_slips(other), F.concat(F.lit("="), other))).otherwise(F.array())
-    return (
-        entries.withColumn("form", F.explode(F.array_append(forms, "any")))
-        .withColumn("day", F.explode(F.array_compact(F.array_append(listing_days.cast("array<string>"), "any"))))
-        .withColumn("block", F.concat_ws("|", "block", "form", "day"))
-    )
+def tally_agreements(listed: DataFrame, records: DataFrame) -> DataFrame:
+    """Per record and pattern with a close identifier: the number of such candidates, and the ``first`` and ``last``.
 
-
-def compare_pairs(candidates: DataFrame, remote: DataFrame, crowd: int = 32) -> DataFrame:
-    """The agreements of each record with the candidates that share its cleaned number or taxpayer id.
-
-    Where more than ``crowd`` candidates share an identifier, a record is not paired with them all. Candidates
-    that agree with it in the same ways score the same, so the first and last of each such set stand for it:
-    enough to find the best candidate exactly, and to tell whether it has an equal.
+    Candidates who are close on one identifier are first counted as differing on the other. Those who are close on
+    both are then taken off those counts again. They may still stand as first or last there, but never matter as such,
+    because their own pattern is the better one.
     """
-    listed = candidates.select(
-        "ra",
-        "mat_sn",
-        _clean_number(F.col("mat_sn")).alias("number"),
-        clean_cpf(F.col("cpf")).alias("cpf"),
-        "dataimportacao",
-    ).distinct()
-    created = remote.select(
-        "sys_id",
-        _clean_number(F.col("u_ra")).alias("number"),
-        clean_cpf(F.col("u_cpf")).alias("cpf"),
-        parse_timestamp(F.col("sys_created_on")).cast("date").alias("created_on"),
-    )
-    listed, records = _by_identifier(listed, "candidate"), _by_identifier(created, "record")
-    crowded_blocks = listed.groupBy("block").count().where(F.col("count") > crowd)
-    listed = materialize(flag_matched(listed, crowded_blocks, ["block"], "crowded"))
-
-    pairs = [lookup(records, listed.where(~F.col("crowded")).drop("other"), ["block"], "inner")]
-    listed_on, created_on = F.col("candidate.dataimportacao"), F.col("record.created_on")
-    if not (crowds := listed.where(F.col("crowded"))).isEmpty():
-        ends = F.array_distinct(F.array(F.min("candidate"), F.max("candidate")))
-        delegates = _narrowed(crowds, F.array(listed_on)).groupBy("block").agg(ends.alias("ends"))
-        fitting_days = F.array(*(F.date_sub(created_on, lag) for lag in range(UPLOAD_DAYS + 1)))
-        seekers = _narrowed(matched(records, crowds, ["block"]), fitting_days)
-        pairs.append(lookup(seekers, delegates, ["block"], "inner").withColumn("candidate", F.explode("ends")))
-
-    on_time = F.datediff(created_on, listed_on).between(0, UPLOAD_DAYS)
-    return (
-        union_all(part.select("record", "candidate") for part in pairs)
-        .select(
-            "record.sys_id",
-            "candidate.ra",
-            "candidate.mat_sn",
-            _agreement(F.col("record.number"), F.col("candidate.number")).alias("number_agreement"),
-            _agreement(F.col("record.cpf"), F.col("candidate.cpf")).alias("cpf_agreement"),
-            F.when(on_time, "same").when(~on_time, "different").otherwise("missing").alias("timing_agreement"),
-        )
-        .distinct()
-    )
-
-
-def link_chances(patterns: Sequence[Row]) -> list[float]:
-    """For each pattern of agreements, with its ``count`` of pairs, the chance that such a pair is a true link."""
-    counts = np.array([row["count"] for row in patterns], dtype=float)
-    shows = np.array([[[row[field] == level for level in LEVELS] for field in FIRST_GUESSES] for row in patterns])
-    shows = shows.reshape(len(patterns), len(FIRST_GUESSES), len(LEVELS))
-    prior = np.array(list(FIRST_GUESSES.values())).swapaxes(0, 1)
-    # Pairs that agree on both identifiers are taken as true links, which anchors what the two classes mean.
-    certain = np.array([row.number_agreement == row.cpf_agreement == "same" for row in patterns], dtype=bool)
+    number, cpf = fields = ("number", "cpf")
+    spark, who = listed.sparkSession, F.struct("ra", "mat_sn")
+    found = side_by_side(spark, [lambda name=name: materialize(_close_values(records, listed, name)) for name in fields])
+    close = dict(zip(fields, found))
+
+    def tally(*blocked: str) -> DataFrame:
+        keys = [name if name in blocked else F.col(name).isNotNull().alias(f"has_{name}") for name in fields]
+        groups = listed.groupBy(*keys, "listed_on").agg(F.count("*"), F.min(who), F.max(who))
+        seekers = records
+        for name in blocked:
+            seekers = lookup(seekers, close[name], [f"given_{name}"], "inner")
+        pairs = lookup(seekers, groups.toDF(*groups.columns[:3], "n", "first", "last"), blocked, "inner")
+        for name in set(fields) - set(blocked):
+            both_have = F.col(f"has_{name}") & F.col(f"given_{name}").isNotNull()
+            pairs = pairs.withColumn(f"{name}_agreement", F.when(both_have, "different").otherwise("missing"))
+        on_time = F.datediff("created_on", "listed_on").between(0, UPLOAD_DAYS)
+        timing = F.when(on_time, "same").when(~on_time, "different").otherwise("missing")
+        return pairs.withColumn("timing_agreement", timing).select("record", *FIRST_GUESSES, "n", "first", "last")
+
+    on_both = materialize(tally(number, cpf))
+    taken_off = on_both.drop("first", "last").withColumn("n", -F.col("n"))
+    corrections = (taken_off.withColumn(f"{name}_agreement", F.lit("different")) for name in fields)
+    tallies = union_all([on_both, tally(number), tally(cpf), *corrections]).groupBy("record", *FIRST_GUESSES)
+    return tallies.agg(F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last")).where("n > 0")
+
+
+def link_chances(pairs: Mapping[Pattern, int], n_records: int, n_candidates: int) -> dict[Pattern, float]:
+    """The chance that a pair is a true link, for every pattern, given the number of ``pairs`` with a close identifier."""
+    patterns = list(product((*LEVELS, "missing"), repeat=len(FIRST_GUESSES)))
+    counts = np.array([pairs.get(pattern, 0) for pattern in patterns], dtype=float)
+    shows = np.array([[[shown == level for level in LEVELS] for shown in pattern] for pattern in patterns])
+    # Pairs that agree on both identifiers are taken as true links, and those close on neither as chance pairs.
+    certain = np.array([pattern[:2] == ("same", "same") for pattern in patterns])
+    strangers = patterns.index(("different", "different", "missing"))
+    counts[strangers] = n_records * n_candidates - counts.sum()
 
     # Indexed by class (true link, chance pair), field and level.
-    rates, class_sizes = prior, np.ones(2)
+    rates = prior = np.array(list(FIRST_GUESSES.values())).swapaxes(0, 1)
+    prior_odds = 1 / max(n_candidates, 1)
     for _ in range(ITERATIONS):
-        likelihood = class_sizes * np.where(shows[:, None], rates, 1).prod(axis=(2, 3))
-        chances = likelihood / likelihood.sum(axis=1, keepdims=True)
-        chances[certain] = 1, 0
-        tallies = np.einsum("p,pc,pfl->cfl", counts, chances, shows) + PRIOR_PAIRS * prior
-        rates, class_sizes = tallies / tallies.sum(axis=2, keepdims=True), counts @ chances + PRIOR_PAIRS
-    return chances[:, 0].tolist()
-
-
-def link_records(candidates: DataFrame, remote: DataFrame, crowd: int = 32) -> DataFrame:
-    """Each remote record with its likeliest candidate and a decision: ``linked``, ``review`` or ``unlinked``."""
-    pairs = materialize(compare_pairs(candidates, remote, crowd))
-    # Three fields of at most four levels make at most 64 patterns, however many pairs there are.
-    patterns = sorted(pairs.groupBy(*FIRST_GUESSES).count().collect())
-    names = F.lit(["/".join(row[field] for field in FIRST_GUESSES) for row in patterns]).cast("array<string>")
-    chances = F.map_from_arrays(names, F.lit(link_chances(patterns)).cast("array<double>"))
-    chance, who = chances[F.concat_ws("/", *FIRST_GUESSES)], F.struct("ra", "mat_sn").alias("who")
-
-    best = pairs.groupBy("sys_id").agg(
-        F.min(F.struct(-chance, who, *FIRST_GUESSES)).alias("first"),
-        F.max(F.struct(chance.alias("chance"), who)).alias("last"),
+        ratios = np.divide(rates[0], rates[1], out=np.zeros_like(rates[0]), where=rates[1] > 0)
+        # Closer agreement never counts for less.
+        weights = np.maximum.accumulate(ratios[:, ::-1], axis=1)[:, ::-1]
+        odds = prior_odds * np.where(shows, weights, 1).prod(axis=(1, 2))
+        is_link = np.where(certain, 1, odds / (1 + odds))
+        is_link[strangers] = 0
+        classes = counts * np.stack([is_link, 1 - is_link])
+        tallies = np.einsum("cp,pfl->cfl", classes, shows) + PRIOR_PAIRS * prior
+        rates, prior_odds = tallies / tallies.sum(axis=2, keepdims=True), np.divide(*classes.sum(axis=1) + 1)
+    return dict(zip(patterns, is_link.tolist()))
+
+
+def link_records(candidates: DataFrame, remote: DataFrame, key: str = "sys_id") -> DataFrame:
+    """Each remote record with its likeliest candidate and a decision: ``linked``, ``review`` or ``unlinked``.
+
+    A record is sent to review if its link is doubtful or has an equal, and also, however unlikely the link, if one
+    identifier is close and the other cannot contradict it. Without ``sys_created_on`` the timing counts as missing.
+    """
+    created = parse_timestamp(F.col("sys_created_on")) if "sys_created_on" in remote.columns else F.lit(None)
+    records = remote.select(key, _clean(F.col("u_ra")), _clean(F.col("u_cpf")), created.cast("date"))
+    records = records.toDF("record", "given_number", "given_cpf", "created_on")
+    listed = candidates.select("ra", "mat_sn", _clean(F.col("mat_sn")), _clean(F.col("cpf")), "dataimportacao")
+    listed = listed.toDF("ra", "mat_sn", "number", "cpf", "listed_on").distinct()
+    listed, records = side_by_side(remote.sparkSession, [lambda: materialize(listed), lambda: materialize(records)])
+
+    tallies = materialize(tally_agreements(listed, records))
+    # Three fields of four levels make at most 64 patterns, however many pairs there are.
+    pairs = {tuple(pattern): n for *pattern, n in tallies.groupBy(*FIRST_GUESSES).sum("n").collect()}
+    chances = link_chances(pairs, records.count(), listed.count())
+    by_name = F.map_from_arrays(F.lit(["/".join(pattern) for pattern in chances]), F.lit(list(chances.values())))
+    chance = by_name[F.concat_ws("/", *FIRST_GUESSES)]
+
+    conflicts = F.lit("different").isin(F.col("number_agreement"), F.col("cpf_agreement"))
+    tallies = tallies.withColumns({"chance": chance, "conflicts": conflicts})
+    best = tallies.groupBy(F.col("record").alias(key)).agg(
+        F.min(F.struct(-F.col("chance"), "conflicts", "first", *FIRST_GUESSES)).alias("low"),
+        F.max(F.struct("chance", ~F.col("conflicts"), "last")).alias("high"),
+        F.bool_and("conflicts").alias("contradicted"),
     )
-    probability, unrivalled = F.col("last.chance"), F.col("first.who") == F.col("last.who")
-    decision = F.when((probability >= LINK_FROM) & unrivalled, "linked").when(probability >= REVIEW_FROM, "review")
-    return remote.join(best, "sys_id", "left").select(
-        "sys_id",
+    probability, unrivalled = F.col("high.chance"), F.col("low.first") == F.col("high.last")
+    doubtful = (probability >= REVIEW_FROM) | ~F.col("contradicted")
+    decision = F.when((probability >= LINK_FROM) & unrivalled, LINKED).when(doubtful, REVIEW).otherwise(UNLINKED)
+    return remote.join(best, key, "left").select(
+        key,
         "u_ra",
         "u_cpf",
-        "first.who.*",
-        *(f"first.{field}" for field in FIRST_GUESSES),
+        "low.first.*",
+        *(f"low.{field}" for field in FIRST_GUESSES),
         F.coalesce(probability, F.lit(0.0)).alias("match_probability"),
-        decision.otherwise("unlinked").alias("decision"),
+        decision.alias("decision"),
     )
 
 
@@ -177,6 +172,12 @@ def graduate_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     candidates, remote = candidate_rows(spark, data_dir), read_extract(spark, data_dir, "colacao")
     orphans = orphan_records(candidates, remote).select("sys_id", F.lit(True).alias("orphan"))
-    spared = F.col("orphan").isNotNull() & (F.col("decision") != "unlinked")
+    spared = F.col("orphan").isNotNull() & (F.col("decision") != UNLINKED)
     links = link_records(candidates, remote).join(orphans, "sys_id", "left")
     return links.withColumn("spare_from_purge", spared).drop("orphan")
+
+
+@job
+def typed_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link each ceremony record that a campus office typed in by hand to its likeliest candidate."""
+    return link_records(candidate_rows(spark, data_dir), read_extract(spark, data_dir, "colacao_digitada"), "entry_id")

@@ -120,6 +120,7 @@ EXTRACTS = {
     "cadastradas": REGISTRY,
     "colacao": REMOTE_RECORDS,
     "colacao_paginas": REMOTE_PAGES,
+    "colacao_digitada": declare(entry_id=BIGINT, u_cpf=TEXT, u_ra=TEXT, u_data_colacao_digital=TEXT),
 }
 STUDY_EXTRACTS = ("alunos", "chamadas", "convenio", "sit_financeira", "unidades", "engajamento")
 CANDIDATE_EXTRACTS = ("pres_201", "ead_192", "ead_201")

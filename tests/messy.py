@@ -133,7 +133,7 @@ def _pages(draw: _Draws) -> list[dict]:
 
 
 def messy_extracts(seed: int = 1) -> dict[str, list[dict]]:
-    """The rows of all twelve extracts. Most columns have one value that fills about a third of the rows."""
+    """The rows of all the extracts. Most columns have one value that fills about a third of the rows."""
     draw = _Draws(seed)
     flag, score = [None, 2, 0, 1], [None, math.nan, -0.0, 0.0, 12.5, 99.0, 50.0]
     candidates = _candidates(draw)
@@ -212,4 +212,5 @@ def messy_extracts(seed: int = 1) -> dict[str, list[dict]]:
     return {name: draw.with_copies(rows) for name, rows in tables.items()} | {
         "colacao": [record | {"sys_id": f"id{number}"} for number, record in enumerate(records)],
         "colacao_paginas": _pages(draw),
+        "colacao_digitada": [record | {"entry_id": number} for number, record in enumerate(records)],
     }

@@ -1,13 +1,13 @@
 """Record linkage against known truth. All ids are made up, and some are corrupted on purpose."""
 
 import random
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import pytest
 
-from quadrangle.plans.graduation.candidates import candidate_rows
-from quadrangle.plans.graduation.linkage import compare_pairs, graduate_record_linkage
-from quadrangle.sources.extracts import read_extract
+from quadrangle.plans.graduation.linkage import graduate_record_linkage, link_chances, typed_record_linkage
+from quadrangle.plans.graduation.purge import remote_orphan_purge
 from tests.support import rows_of, write_extracts
 
 
@@ -44,8 +44,10 @@ def office(tmp_path_factory):
                 (mistype(draw, number), cpf),
                 (number, mistype(draw, cpf)),
                 (number, None),
+                (mistype(draw, number), mistype(draw, cpf)),
+                (mistype(draw, number), None),
             ],
-            [70, 10, 12, 5, 3],
+            [62, 10, 12, 5, 3, 4, 4],
         )[0]
         add_record(*as_typed, listed_on + timedelta(days=draw.randrange(6)), f"R{n}")
         if n % 10 == 0:
@@ -68,15 +70,50 @@ def test_mistyped_records_are_linked_and_strangers_are_not(spark, office):
     assert len(spared) > 200 and sum(truth[sys_id] is None for sys_id in spared) < 0.02 * len(spared)
 
 
-def test_crowded_identifiers_lose_no_best_candidate(spark, messy_dir, spread_out):
-    candidates, remote = candidate_rows(spark, messy_dir), read_extract(spark, messy_dir, "colacao")
-    worth = {"same": 5, "near": 2, "missing": 0, "different": 0}
-
-    def best_and_whether_tied(crowd):
-        scores = {}
-        for sys_id, ra, mat_sn, *agreements in rows_of(compare_pairs(candidates, remote, crowd)):
-            score = sum(weight * worth[level] for weight, level in zip((11, 7, 3), agreements))
-            scores.setdefault(sys_id, {}).setdefault(score, set()).add((ra, mat_sn))
-        return {sys_id: (max(found), len(found[max(found)]) > 1) for sys_id, found in scores.items()}
-
-    assert best_and_whether_tied(crowd=1) == best_and_whether_tied(crowd=10_000)
+def test_the_purge_can_spare_every_mistyped_record(spark, office):
+    data_dir, truth = office
+    deleted = rows_of(remote_orphan_purge(spark, data_dir, spare_mistyped=True).where("is_deleted"), "sys_id")
+    assert len(deleted) > 230 and all(truth[sys_id] is None for (sys_id,) in deleted)
+
+
+def test_counting_crowded_identifiers_gives_the_result_of_comparing_all_pairs(spark, tmp_path, spread_out):
+    draw = random.Random(4)
+
+    def identifier():
+        return draw.choices([None, "1111", "".join(draw.choices("123", k=4))], [1, 2, 3])[0]
+
+    def person():
+        return identifier(), identifier(), draw.choice([None, *(date(2020, 1, day) for day in (1, 5, 20))])
+
+    def agreement(ours, theirs):
+        if not (ours and theirs):
+            return "missing"
+        forms = [{text[:at] + text[at + 1 :] for at in range(len(text) + 1)} for text in (ours, theirs)]
+        return "same" if ours == theirs else "near" if forms[0] & forms[1] else "different"
+
+    listed, created, patterns = [person() for _ in range(90)], [person() for _ in range(70)], defaultdict(dict)
+    for sys_id, (*given, created_on) in enumerate(created):
+        for ra, (*own, listed_on) in enumerate(listed):
+            timing = "same" if created_on and listed_on and 0 <= (created_on - listed_on).days <= 7 else "different"
+            if {"same", "near"} & set(pattern := tuple(map(agreement, given, own))):
+                patterns[str(sys_id)][str(ra)] = (*pattern, timing if created_on and listed_on else "missing")
+    chances = link_chances(Counter(pattern for own in patterns.values() for pattern in own.values()), 70, 90)
+
+    data_dir = write_extracts(
+        tmp_path,
+        pres_201=[{"ra": str(n), "mat_sn": a, "cpf": b, "dataimportacao": day} for n, (a, b, day) in enumerate(listed)],
+        colacao=[
+            {"sys_id": str(n), "u_ra": a, "u_cpf": b, "sys_created_on": f"{day} 10:00:00"}
+            for n, (a, b, day) in enumerate(created)
+        ],
+    )
+    for link in graduate_record_linkage(spark, data_dir).collect():
+        scores = {ra: chances[pattern] for ra, pattern in patterns[link.sys_id].items()} or {None: 0.0}
+        assert link.match_probability == max(scores.values()) == scores[link.ra]
+
+
+def test_most_typed_records_find_a_candidate_whose_identifiers_they_resemble(spark, test_data):
+    links = typed_record_linkage(spark, str(test_data / "sf0.01")).collect()
+    linked = [link for link in links if link.decision == "linked"]
+    assert 0.65 < len(linked) / len(links) < 0.85
+    assert all(link.decision != "unlinked" for link in links if link.number_agreement == link.cpf_agreement == "near")
