@@ -50,6 +50,23 @@ def release(registry: Table, numbers: DataFrame) -> DataFrame:
     return registry.upsert(affected.withColumn("ativo_before", F.col("ativo")).withColumn("ativo", F.lit(1)))
 
 
+def _stored_registry(spark: SparkSession, database: Database, table: str) -> DataFrame:
+    return jdbc_scan(spark, database, f"SELECT ra, cpf, ativo, codigoaluno FROM {table}", split_by="codigoaluno")
+
+
+def commit_inserts(candidates: DataFrame, database: Database, table: str = REGISTRY_TABLE) -> int:
+    """Insert the candidates that a registry in a SQL database lacks, with one commit. Returns their number."""
+    new = new_registrations(candidates, _stored_registry(candidates.sparkSession, database, table))
+    return jdbc_append(new.select(*REGISTRY.names), database, table)
+
+
+def commit_releases(remote: DataFrame, database: Database, table: str = REGISTRY_TABLE) -> int:
+    """Release the students with a ceremony in a registry in a SQL database, with one commit. Returns the rows set."""
+    rows = materialize(_stored_registry(remote.sparkSession, database, table))
+    releases = awaiting_release(rows, released_numbers(rows, remote)).select("ra", F.lit(1).alias("ativo"))
+    return jdbc_update(releases, database, table, ["ra"])
+
+
 def commit_to_database(
     candidates: DataFrame, remote: DataFrame, database: Database, table: str = REGISTRY_TABLE
 ) -> tuple[int, int]:
@@ -58,15 +75,7 @@ def commit_to_database(
     Returns the numbers of rows inserted and updated. Each step works from the table as it then stands, so a
     student can be inserted and released in one run, and a retry repeats nothing.
     """
-
-    def registry() -> DataFrame:
-        query = f"SELECT ra, cpf, ativo, codigoaluno FROM {table}"
-        return jdbc_scan(candidates.sparkSession, database, query, split_by="codigoaluno")
-
-    n_inserted = jdbc_append(new_registrations(candidates, registry()).select(*REGISTRY.names), database, table)
-    rows = materialize(registry())
-    releases = awaiting_release(rows, released_numbers(rows, remote)).select("ra", F.lit(1).alias("ativo"))
-    return n_inserted, jdbc_update(releases, database, table, ["ra"])
+    return commit_inserts(candidates, database, table), commit_releases(remote, database, table)
 
 
 def _latest_versions(rows: DataFrame) -> DataFrame:

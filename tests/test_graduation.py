@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from quadrangle.catalog import expand_sql, plain_sql
+from quadrangle.plans.graduation.purge import remote_orphan_purge, remote_purge_restore
 from quadrangle.plans.graduation.registry import (
     RUN_DATE,
     registry_load,
@@ -12,13 +13,7 @@ from quadrangle.plans.graduation.registry import (
     registry_upsert,
     working_registry,
 )
-from quadrangle.plans.graduation.sync import (
-    TooManyDeletionsError,
-    graduation_sync,
-    remote_orphan_purge,
-    remote_upload_list,
-    working_remote,
-)
+from quadrangle.plans.graduation.sync import TooManyDeletionsError, graduation_sync, remote_upload_list, working_remote
 from quadrangle.sources.extracts import MissingColumnsError
 from quadrangle.sources.reports import read_dated_snapshots
 from tests.support import (
@@ -134,7 +129,31 @@ def test_the_purge_saves_its_audit_copy_first_and_reaches_a_live_service(spark,
     assert rows_of(read_dated_snapshots(spark, folder, "deletado_sn"), "sys_id") == [("idM8",)]
     assert rows_of(purge().where("is_deleted"), "sys_id") == [("idM8",)]
     assert [path.name for path in service.iterdir()] == ["idM8"]
-    assert rows_of(purge(), "is_deleted") == [(False,)] * 4
+
+
+def test_a_second_purge_of_the_day_deletes_nothing_and_keeps_the_audit_copy(spark, messy_dir, tmp_path):
+    expected, folder = run_sql(plain_sql("remote_orphan_purge"), messy_dir), f"{tmp_path}/out"
+    remote_orphan_purge(spark, messy_dir, output_dir=folder)
+    again = remote_orphan_purge(spark, messy_dir, delete_record=lambda key: (tmp_path / key).touch(), output_dir=folder)
+    assert_same_table(again, expected)
+    assert [path.name for path in tmp_path.iterdir()] == ["out"]
+    audited = rows_of(read_dated_snapshots(spark, folder, "deletado_sn"), "sys_id")
+    assert audited == rows_of(again.where("is_deleted"), "sys_id") != []
+
+
+def test_a_restore_needs_only_the_audit_copies_and_restores_nothing_twice(spark, tmp_path):
+    records = [{"sys_id": f"id{number}", "u_ra": number, "u_data_colacao_digital": ""} for number in ("1", "2", None, "3")]
+    extracts = {"pres_201": [{"mat_sn": "1"}], "ead_201": [{"mat_sn": "2"}, {"mat_sn": "2"}, {"mat_sn": None}]}
+    data_dir, folder = write_extracts(tmp_path / "in", colacao=records, **extracts), f"{tmp_path}/out"
+    remote_orphan_purge(spark, data_dir, extracts=["pres_201"], output_dir=folder)
+    write_extracts(tmp_path / "in", **extracts)
+    with stopped_before_writing("colacao"):
+        remote_purge_restore(spark, data_dir, output_dir=folder)
+    for _ in range(2):
+        states = remote_purge_restore(spark, data_dir, output_dir=folder).select("u_ra", "record_state")
+        assert_rows(states, [("1", "kept"), ("2", "restored"), (None, "restored"), ("3", "deleted")])
+    assert_rows(read_dated_snapshots(spark, folder, "restaurado_sn").select("u_ra"), [("2",), (None,)])
+    assert read_dated_snapshots(spark, folder, "deletado_sn").count() == 3
 
 
 def test_upload_lists_of_other_days_stay(spark, small_office, tmp_path):
