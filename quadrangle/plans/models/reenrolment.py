@@ -2,27 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrangle.catalog import job
 from quadrangle.functions.numeric import flag, is_finite
+from quadrangle.operators.joins import lookup
 from quadrangle.plans.models.scoring import fit_and_score, split_by_student
 from quadrangle.plans.study.summaries import ENGAGEMENT_SCORES, clean_engagement
+from quadrangle.session import materialize, output_folder
 from quadrangle.sources.extracts import read_extract
+from quadrangle.sources.reports import report_export
 from quadrangle.sources.schemas import ENROLMENT
 
 LABEL = "rematriculado"
 FLAGS = ("aluno_ativo", "historico_academico_192", "confirmou_horario", "acesso_ava")
-# Kinds of offer that get a weight of their own; any others share one.
-OFFER_KINDS = ("Regular", "Semipresencial", "Online", "Intensivo", "Modular")
+# A kind of offer is judged as if it also had this many enrolments at the overall rate, so rare kinds count little.
+PRIOR_ENROLMENTS = 20
+
+
+def offer_effects(training: DataFrame) -> DataFrame:
+    """For each kind of offer, null included, how far its log-odds of re-enrolling lie from the overall ones.
+
+    As one feature that is joined on, this works for any number of kinds.
+    """
+    overall = training.agg((F.sum(LABEL) + 1) / (F.count("*") + 2)).scalar()
+    kinds = training.groupBy("tipo_oferta").agg(F.sum(LABEL).alias("n_yes"), F.count("*").alias("n"))
+    rate = (F.col("n_yes") + PRIOR_ENROLMENTS * overall) / (F.col("n") + PRIOR_ENROLMENTS)
+    return kinds.select("tipo_oferta", F.log(rate / (1 - rate) * (1 - overall) / overall).alias("offer_effect"))
 
 
-def engagement_features(offer_kinds: Sequence[str] = OFFER_KINDS) -> list[Column]:
+def engagement_features() -> list[Column]:
     """The kind of offer, the flags and the scores. A missing value is a feature of its own, so no row is lost."""
-    features = [flag(F.col("tipo_oferta") == kind) for kind in offer_kinds]
+    features = [F.zeroifnull("offer_effect")]
     for name in FLAGS:
         features += [flag(F.col(name) == 1), flag(F.col(name).isNull())]
     for name in ENGAGEMENT_SCORES:
@@ -32,9 +44,7 @@ def engagement_features(offer_kinds: Sequence[str] = OFFER_KINDS) -> list[Column
 
 
 @job
-def reenrolment_model(
-    spark: SparkSession, data_dir: str, *, offer_kinds: Sequence[str] = OFFER_KINDS, output_dir: str | None = None
-) -> DataFrame:
+def reenrolment_model(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Score every on-campus enrolment with its chance of re-enrolling, so that consultants can call those at risk."""
     examples = clean_engagement(read_extract(spark, data_dir, "engajamento")).withColumns(
         {
@@ -42,5 +52,8 @@ def reenrolment_model(
             "baseline": F.col("engajamento_academico"),
         }
     )
-    scored = fit_and_score(examples, "reenrolment", LABEL, engagement_features(offer_kinds), output_dir)
+    folder, examples = output_folder(spark, output_dir), materialize(examples)
+    effects = report_export(offer_effects(examples.where("split_name = 'train'")), folder, "reenrolment_offer_effects")
+    examples = lookup(examples, effects, ["tipo_oferta"], null_safe=True)
+    scored = fit_and_score(examples, "reenrolment", LABEL, engagement_features(), folder)
     return scored.select(*ENROLMENT, "split_name", LABEL, "score")

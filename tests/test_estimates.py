@@ -16,7 +16,6 @@ from quadrangle.plans.calls.sketches import approx_distinct_callers, approx_heav
 from quadrangle.plans.enrolments.contact_rates import contact_rate_drivers
 from quadrangle.plans.models.arrears_risk import arrears_risk_model
 from quadrangle.plans.models.reenrolment import reenrolment_model
-from quadrangle.sources.tables import Table
 from tests.messy import messy_extracts
 from tests.support import assert_rows, assert_same_table, rows_of, run_sql, write_extracts
 
@@ -97,14 +96,14 @@ def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:
 )
 def test_a_model_beats_its_baseline_on_held_out_students(spark, test_data, tmp_path, job, name, label):
     job(spark, str(test_data / "sf0.1"), output_dir=str(tmp_path))
-    scored = Table(spark, f"{tmp_path}/{name}_scores").read().toArrow().to_pandas()
+    scored = spark.read.parquet(f"{tmp_path}/{name}_scores").toArrow().to_pandas()
     assert scored["score"].between(0, 1).all()
     train, test = (scored[scored["split_name"] == split] for split in ("train", "test"))
     ours = area_under_curve(test["score"], test[label])
     baseline = area_under_curve(test["baseline"].fillna(train["baseline"].mean()), test[label])
     assert ours > baseline
     assert abs(test["score"].mean() - test[label].mean()) < 0.05
-    reported = Table(spark, f"{tmp_path}/{name}_quality").read().select("method", "auc")
+    reported = spark.read.parquet(f"{tmp_path}/{name}_quality").select("method", "auc")
     assert_rows(reported, [("score", float(ours)), ("baseline", float(baseline))])
 
 
@@ -146,7 +145,7 @@ def test_the_forecast_beats_the_same_weekday_mean(spark, test_data, tmp_path, sc
         error += abs(expected - actual)
         baseline_error += abs(baseline - actual)
     assert error < baseline_error
-    assert_rows(Table(spark, f"{tmp_path}/call_forecast_quality").read(), [(total, error, baseline_error)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/call_forecast_quality"), [(total, error, baseline_error)])
 
 
 def test_calls_from_the_cutoff_on_change_no_forecast(spark, messy_dir, tmp_path):
@@ -165,3 +164,10 @@ def test_one_outage_day_does_not_distort_the_forecast(spark, tmp_path):
     calls = [{"call_id": number, "queue_name": "portal", "started_at": start} for number, start in enumerate(starts)]
     forecast = rows_of(call_volume_forecast(spark, write_extracts(tmp_path, chamadas=calls)), "forecast_calls")
     assert all(15 < expected < 30 for (expected,) in forecast)
+
+
+def test_kinds_of_offer_are_learnt_from_the_training_rows(spark, tmp_path):
+    enrolment = {"cod_curso": "101", "presencial_ead": "Presencial"}
+    rows = [enrolment | {"alucod": n, "tipo_oferta": f"kind {n % 7}", "rematriculado": n % 7 % 2} for n in range(700)]
+    scored = reenrolment_model(spark, write_extracts(tmp_path, engajamento=rows))
+    assert all(round(score) == label for score, label in rows_of(scored, "score", "rematriculado"))
