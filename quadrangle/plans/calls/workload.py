@@ -4,25 +4,24 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadrangle.catalog import job
-from quadrangle.functions.dates import interval, year_month
+from quadrangle.functions.dates import interval, micros, period_of, year_month
 from quadrangle.functions.numeric import comparable
 from quadrangle.functions.text import clean_cpf
 from quadrangle.operators.grouping import grouped_measures
 from quadrangle.operators.joins import lookup
 from quadrangle.operators.ranking import first_per_key
 from quadrangle.operators.rows import evaluated_once
-from quadrangle.operators.sliced import SlicedWindow, min_after
 from quadrangle.sources.extracts import read_extract, read_extracts
 
 
 def personal_calls(calls: DataFrame, *columns: str) -> DataFrame:
-    """Each call with a start once, by cleaned taxpayer id (``cpf``). Placeholders and desk extensions have none."""
+    """The calls with a start, by cleaned taxpayer id (``cpf``). Placeholders and desk extensions have none."""
     cpf = evaluated_once(clean_cpf(F.col("contact_identifier"))).alias("cpf")
-    return calls.select("call_id", "started_at", *columns, cpf).dropna(subset=["cpf", "started_at"]).distinct()
+    return calls.select("call_id", "started_at", *columns, cpf).dropna(subset=["cpf", "started_at"])
 
 
 @job
@@ -37,6 +36,7 @@ def consultant_staffing_plan(spark: SparkSession, data_dir: str, *, monthly_talk
     shares = lookup(studies_at, grouped_measures(studies_at, ["cpf"], share=1 / F.count("*")), ["cpf"])
     talk = (
         personal_calls(calls.where(F.col("duration_s") > 0), "duration_s")
+        .distinct()
         .groupBy("cpf", F.trunc(F.col("started_at").cast("date"), "month").alias("month"))
         .agg(F.sum("duration_s").alias("seconds"))
     )
@@ -52,11 +52,19 @@ def consultant_staffing_plan(spark: SparkSession, data_dir: str, *, monthly_talk
 
 @job
 def repeat_call_rate(spark: SparkSession, data_dir: str, *, within_days: int = 7) -> DataFrame:
-    """Show, per queue and month, how often the same person had to call again soon after a call."""
+    """Show, per queue and month, how often the same person had to call again soon after a call.
+
+    Time is cut into periods of that length, so a repeat is the next call of the same period or the first of the next.
+    """
+    within, order, own_period = timedelta(days=within_days), ["started_at", "call_id"], ["cpf", "period"]
     calls = personal_calls(read_extract(spark, data_dir, "chamadas"), "queue_name")
-    order = ["started_at", "call_id"]
-    followed = SlicedWindow(["cpf"], order).apply(calls, following=min_after(F.struct(*order, "queue_name")))
-    repeated = F.col("following.started_at") < F.col("started_at") + interval(timedelta(days=within_days))
+    calls = calls.withColumn("period", period_of(F.col("started_at"), within)).repartition(*own_period).distinct()
+    call = F.struct(*order, "queue_name")
+    openers = calls.groupBy(*own_period).agg(F.min(call).alias("opener"))
+    calls = calls.join(openers.withColumn("period", F.col("period") - micros(within)), own_period, "left")
+    next_call = F.lead(call).over(Window.partitionBy(*own_period).orderBy(*order))
+    followed = calls.withColumn("following", F.coalesce(next_call, "opener"))
+    repeated = F.col("following.started_at") < F.col("started_at") + interval(within)
     return grouped_measures(
         followed.withColumn("call_month", year_month(F.col("started_at"))),
         ["queue_name", "call_month"],

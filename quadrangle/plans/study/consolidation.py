@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quadrangle.catalog import job
 from quadrangle.functions.students import COURSE_PHASES, course_phase, funding_class
-from quadrangle.functions.text import key_to_string, not_blank
+from quadrangle.functions.text import key_from_string, key_to_string, not_blank
 from quadrangle.operators.joins import lookup
 from quadrangle.plans.study.inputs import DUE_MONTH, StudyInputs
 from quadrangle.plans.study.summaries import (
@@ -44,17 +44,18 @@ def consolidate_students(
     """
     grants = inputs.grants if semester is None else inputs.grants.where(F.col("semestre_bolsa") == semester)
     funding = sole_leading_funding(summarise_billing(inputs.billing, due_month))
-    # Spark will not split a hot key for two joins in a row on it, so these two summaries meet each other first.
-    finances = summarise_grants(grants).join(funding, ENROLMENT, "full")
+    # The summaries per enrolment meet each other first, so that the student rows are shuffled once for all of them.
+    summaries, measures = summarise_grants(grants).join(funding, ENROLMENT, "full"), []
+    if with_engagement:
+        engagement = clean_engagement(inputs.engagement.withColumn("cod_curso", key_from_string(F.col("cod_curso"))))
+        summaries, measures = summaries.join(engagement, ENROLMENT, "full"), engagement.drop(*ENROLMENT).columns
 
     students = inputs.enrolments.where(not_blank(F.col("alucpf_weon")))
     students = lookup(students, count_calls(inputs.calls), {"alucpf_weon": "contact_identifier"})
-    students = lookup(students, finances, ENROLMENT)
+    students = lookup(students, summaries, ENROLMENT)
     students = lookup(students, inputs.campuses, ["iunicodempresa"], null_safe=True)
-    students = students.withColumn("espcod", key_to_string(F.col("espcod")))
-    if with_engagement:
-        students = lookup(students, clean_engagement(inputs.engagement), ENROLMENT)
-    return classify(students)
+    students = students.select(*students.drop(*measures).columns, *measures)
+    return classify(students.withColumn("espcod", key_to_string(F.col("espcod"))))
 
 
 def past_course_end(students: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from quadrangle.operators.joins import matched
 from quadrangle.plans.study.consolidation import consolidate_students
 from quadrangle.plans.study.inputs import CONSULTANTS, DUE_MONTH, PILOT_CAMPUSES, SEED, StudyInputs
 from quadrangle.plans.study.profiles import CAMPUS, profile
+from quadrangle.session import materialize
 from quadrangle.sources.reports import report_export
 from quadrangle.sources.schemas import ENROLMENT
 
@@ -32,10 +33,16 @@ def select_target_units(rows: DataFrame, pilot_campuses: Sequence[str]) -> DataF
 
 
 def _pilot_inputs(spark: SparkSession, data_dir: str, pilot_campuses: Sequence[str]) -> StudyInputs:
-    """The study's inputs with only the pilot's enrolments, so that no others go through the joins."""
+    """The study's inputs with only the rows of the pilot's enrolments, so that no others are summed up or joined."""
     inputs = StudyInputs.read(spark, data_dir)
     campuses = inputs.campuses.where(in_pilot(pilot_campuses))
-    return inputs._replace(enrolments=matched(inputs.enrolments, campuses, ["iunicodempresa"], null_safe=True))
+    # From a saved copy Spark knows how few they are, and can filter the large sources while it scans them.
+    pilot = materialize(matched(inputs.enrolments, campuses, ["iunicodempresa"], null_safe=True))
+    return inputs._replace(
+        enrolments=pilot,
+        calls=matched(inputs.calls, pilot, {"contact_identifier": "alucpf_weon"}),
+        **{name: matched(getattr(inputs, name), pilot, ["alucod"]) for name in ("grants", "billing", "engagement")},
+    )
 
 
 def draw_portfolios(students: DataFrame, pilot_campuses: Sequence[str], consultants: int, seed: int) -> DataFrame:
