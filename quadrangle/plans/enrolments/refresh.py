@@ -1,9 +1,13 @@
-"""Keeping a saved enrolment master current by applying only the calls and billing lines that arrived since."""
+"""Keeping a saved enrolment master current by applying only the calls and billing lines that arrived since.
+
+Progress is kept per file, so a load may arrive in any number of parts, and a file that has been read to its end is
+never opened again. If a file that was read has changed or gone, the feed was delivered anew, and all is recounted.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
-from typing import NamedTuple
+from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,97 +15,108 @@ from pyspark.sql import functions as F
 from quadrangle.catalog import job
 from quadrangle.functions.dates import local_time
 from quadrangle.functions.students import funding_class
-from quadrangle.operators.joins import lookup, matched
-from quadrangle.operators.rows import all_of
+from quadrangle.operators.joins import lookup, matched, unmatched
+from quadrangle.operators.rows import all_of, union_all
 from quadrangle.plans.enrolments.master import FUNDING_COLUMNS, MASTER_COLUMNS, build_master, main_funding
 from quadrangle.plans.study.inputs import DUE_MONTH, SEMESTER, StudyInputs
 from quadrangle.plans.study.summaries import FUNDING, FUNDING_TOTALS, assess_fundings, count_calls, funding_totals
-from quadrangle.session import output_folder, side_by_side
-from quadrangle.sources.schemas import ENROLMENT
+from quadrangle.session import output_folder
+from quadrangle.sources.extracts import conform
+from quadrangle.sources.schemas import BIGINT, ENROLMENT, LOCAL_TIME, TEXT, declare
 from quadrangle.sources.tables import Table
 
 FIRST_CUTOFF = datetime(2020, 7, 20)
+FEEDS = ("calls", "billing")
+# A step reads each file's rows loaded from ``since`` up to ``before``. No row is newer than ``newest``, if known.
+READING_PLAN = declare(feed=TEXT, path=TEXT, length=BIGINT, newest=LOCAL_TIME, since=LOCAL_TIME, before=LOCAL_TIME)
 
-_TIME_FORMAT = "%Y%m%dT%H%M%S.%f"
+_EARLIEST, _LATEST = datetime(1600, 1, 1), datetime(9000, 1, 1)
+_RECOUNT = "recount"
 _REPORTED = {"qtd_chamadas": "calls", "sit_fin": "sit_fin", "bolsa_aluno": "bolsa_aluno"}
+_FILE = ["feed", "path", "length"]
 
 
-class _Progress(NamedTuple):
-    """For each feed, the load time before which all its rows have been read."""
-
-    calls: datetime
-    billing: datetime
-
-    @property
-    def label(self) -> str:
-        return "-".join(["before", *(time.strftime(_TIME_FORMAT) for time in self)])
+def _files_of(inputs: StudyInputs) -> DataFrame:
+    """The files of both feeds with their sizes. None is opened."""
+    reader = inputs.calls.sparkSession.read.format("binaryFile")
+    listings = {feed: reader.load(list(map(unquote, getattr(inputs, feed).inputFiles()))) for feed in FEEDS}
+    return union_all(listings[feed].select(F.lit(feed), "_metadata.file_path", "length").toDF(*_FILE) for feed in FEEDS)
 
-    @classmethod
-    def of(cls, table: Table) -> _Progress:
-        _, *times = [label for label in table.labels() if label.startswith("before-")][-1].split("-")
-        return cls(*(datetime.strptime(time, _TIME_FORMAT) for time in times))
 
+def _read_files(feed: DataFrame, paths: list[str]) -> DataFrame:
+    return conform(feed.sparkSession.read.parquet(*map(unquote, paths)), feed.schema, paths[0])
 
-def _loaded(feed: DataFrame, since: datetime | None, before: datetime | None) -> DataFrame:
-    feed = feed.where(F.col("loaded_at") >= local_time(since)) if since else feed
-    return feed.where(F.col("loaded_at") < local_time(before)) if before else feed
 
-
-def _just_after_newest(feed: DataFrame, since: datetime) -> datetime:
-    newest = _loaded(feed, since, None).agg(F.max("loaded_at")).first()[0]
-    return newest + timedelta(microseconds=1) if newest else since
+def _planned_rows(inputs: StudyInputs, plan: DataFrame) -> StudyInputs:
+    """The inputs with only those rows of the feeds that a plan has yet to read."""
+    unread = plan.where("since < before AND (newest IS NULL OR since <= newest)")
+    parts = {feed: [getattr(inputs, feed).limit(0)] for feed in FEEDS}
+    for feed, since, before, paths in unread.groupBy("feed", "since", "before").agg(F.collect_list("path")).collect():
+        in_span = (F.col("loaded_at") >= local_time(since)) & (F.col("loaded_at") < local_time(before))
+        parts[feed].append(_read_files(getattr(inputs, feed), paths).where(in_span))
+    return inputs._replace(**{feed: union_all(own) for feed, own in parts.items()})
 
 
 class IncrementalMaster:
     """A saved master, and beside it the billing totals from which each enrolment's main funding is chosen.
 
-    Every write to either table is labelled with how far it has read. The rows and that mark are thus committed
-    together, and a restart counts nothing twice.
+    Each step first saves the plan of what it will read, and then labels its writes to both tables with its name. A
+    restart finishes the last plan, skipping the tables that already have it, and so counts nothing twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str, due_month: int = DUE_MONTH, semester: str = SEMESTER):
         self.spark, self.due_month, self.semester = spark, due_month, semester
         state = f"{folder}/incremental_master/{semester}-month-{due_month}"
+        self.plans = Table(spark, f"{state}/reading_plans", READING_PLAN)
         self.master = Table(spark, f"{state}/enrolments", key=ENROLMENT)
         self.totals = Table(spark, f"{state}/funding_totals", key=FUNDING)
 
     def start(self, inputs: StudyInputs, before: datetime) -> None:
         """Save the first state, from the rows loaded before a given time, unless one is saved already."""
-        calls, billing = (_loaded(feed, None, before) for feed in (inputs.calls, inputs.billing))
-        early, label = inputs._replace(calls=calls, billing=billing), _Progress(before, before).label
-        side_by_side(
-            self.spark,
-            [
-                lambda: self.totals.create(lambda: self._totals_of(billing, None, before), label),
-                lambda: self.master.create(lambda: build_master(early, self.due_month, self.semester), label),
-            ],
-        )
-
-    def advance(self, calls: DataFrame, billing: DataFrame, before: datetime | None = None) -> DataFrame:
+        if not self.master.exists():
+            self._plan(inputs, before, recount=True)
+            self._carry_out(inputs)
+
+    def advance(self, inputs: StudyInputs, before: datetime | None = None) -> DataFrame:
         """Take in the unread rows, or those loaded before a given time, and report the enrolments they changed."""
-        old, done = self.master.read(), _Progress.of(self.master)
-        # After a stop between the two writes the totals are ahead, and the master has to catch up with them.
-        begun = zip((calls, billing), _Progress.of(self.totals))
-        goal = _Progress(*(max(since, before or _just_after_newest(feed, since)) for feed, since in begun))
-        if goal == done:
-            return _differences(old, old.limit(0))
-
-        totals = self._advance_totals(billing, goal)
-        billed = totals.where(F.col("read_before") > local_time(done.billing))
-        funding = main_funding(assess_fundings(matched(totals, billed, ENROLMENT)))
-        changed = _touched_rows(old, count_calls(_loaded(calls, done.calls, goal.calls)), funding)
-        return _differences(old, self.master.upsert(changed, goal.label))
-
-    def _totals_of(self, billing: DataFrame, since: datetime | None, before: datetime) -> DataFrame:
-        totals = funding_totals(_loaded(billing, since, before), self.due_month)
-        return totals.withColumn("read_before", local_time(before))
-
-    def _advance_totals(self, billing: DataFrame, goal: _Progress) -> DataFrame:
-        added = self._totals_of(billing, _Progress.of(self.totals).billing, goal.billing)
-        saved = self.totals.read().select(*FUNDING, F.struct(*FUNDING_TOTALS).alias("saved"))
-        sums = {name: F.col(name) + F.coalesce(f"saved.{name}", F.lit(0)) for name in FUNDING_TOTALS}
-        self.totals.upsert(added.join(saved, FUNDING, "left").withColumns(sums).drop("saved"), goal.label)
-        return self.totals.read()
+        old = self.master.read()
+        recount = not unmatched(self.plans.read(), _files_of(inputs), _FILE).isEmpty()
+        if not recount:
+            self._carry_out(inputs)
+        self._plan(inputs, before, recount)
+        self._carry_out(inputs)
+        return _differences(old, self.master.read())
+
+    def _plan(self, inputs: StudyInputs, before: datetime | None, recount: bool) -> None:
+        done = self.plans.read().limit(0) if recount else self.plans.read()
+        files = _files_of(inputs).join(done, _FILE, "left")
+        # Files that a cutoff leaves open are dated once, so that they are not opened again after their last row.
+        if before and (undated := [unquote(path) for (path,) in files.where("before IS NULL").select("path").collect()]):
+            times = self.spark.read.parquet(*undated).select("_metadata.file_path", F.col("loaded_at").cast(LOCAL_TIME))
+            dated = times.groupBy("file_path").agg(F.max("loaded_at")).toDF("path", "found")
+            files = files.join(dated, "path", "left").withColumn("newest", F.coalesce("newest", "found"))
+        since = F.coalesce("before", local_time(_EARLIEST))
+        plan = files.withColumns({"since": since, "before": F.greatest(since, local_time(before or _LATEST))})
+        label = f"{_RECOUNT if recount else 'update'}-{len(self.plans.labels())}"
+        self.plans.replace(plan.select(*READING_PLAN.names), label)
+
+    def _carry_out(self, inputs: StudyInputs) -> None:
+        label = self.plans.labels()[-1]
+        if label in self.master.labels():
+            return
+        new = _planned_rows(inputs, self.plans.read())
+        added = funding_totals(new.billing, self.due_month)
+        if label.startswith(_RECOUNT):
+            self.totals.replace(added, label)
+            self.master.replace(build_master(new, self.due_month, self.semester), label)
+            return
+
+        if label not in self.totals.labels():
+            saved = self.totals.read().select(*FUNDING, F.struct(*FUNDING_TOTALS).alias("saved"))
+            sums = {name: F.col(name) + F.zeroifnull(f"saved.{name}") for name in FUNDING_TOTALS}
+            self.totals.upsert(added.join(saved, FUNDING, "left").withColumns(sums).drop("saved"), label)
+        funding = main_funding(assess_fundings(matched(self.totals.read(), self.totals.written(label), ENROLMENT)))
+        self.master.upsert(_touched_rows(self.master.read(), count_calls(new.calls), funding), label)
 
 
 def _touched_rows(master: DataFrame, new_calls: DataFrame, new_funding: DataFrame) -> DataFrame:
@@ -143,10 +158,9 @@ def enrolment_master_refresh(
     """Apply newly loaded calls and billing lines to the saved master, and list the enrolments that changed.
 
     The first run starts by saving the master as it stood at ``first_cutoff``. Each run then reads up to
-    ``cutoff``, or to each feed's newest row. A load time is read only once, so while a load is still under way,
-    give a ``cutoff`` before it.
+    ``cutoff``, or all that has arrived, whatever its load time.
     """
     inputs = StudyInputs.read(spark, data_dir)
     saved = IncrementalMaster(spark, output_folder(spark, output_dir), due_month, semester)
     saved.start(inputs, first_cutoff)
-    return saved.advance(inputs.calls, inputs.billing, cutoff)
+    return saved.advance(inputs, cutoff)

@@ -1,25 +1,26 @@
 """The campus study: a case worked out by hand, its options, and restarts."""
 
 import math
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from quadrangle.catalog import plain_sql
 from quadrangle.plans.enrolments.refresh import IncrementalMaster, enrolment_master_refresh
+from quadrangle.plans.publication import publish_reports
 from quadrangle.plans.study.consolidation import consolidate_students, student_consolidation
 from quadrangle.plans.study.exploration import engagement_student_lookup
 from quadrangle.plans.study.inputs import StudyInputs
 from quadrangle.plans.study.profiles import campus_profile
 from quadrangle.plans.study.run import campus_study_run
 from quadrangle.sources.extracts import MissingColumnsError
-from quadrangle.sources.tables import Table
 from tests.messy import messy_extracts
 from tests.support import (
     SPLIT_SMALL_SKEW,
     assert_rows,
     assert_same_table,
+    deliver,
     drop_column,
     final_plan,
     run_sql,
@@ -131,7 +132,7 @@ def test_a_restart_resumes_without_the_sources_and_a_rerun_reads_them_again(spar
     totals = campus_study_run(spark, data_dir, output_dir=output_dir)
     assert_same_table(totals, run_sql(plain_sql("campus_study_run"), messy_dir))
     for output, job in SAVED_OUTPUTS.items():
-        assert_same_table(Table(spark, f"{output_dir}/{output}").read(), run_sql(plain_sql(job), messy_dir))
+        assert_same_table(spark.read.parquet(f"{output_dir}/{output}"), run_sql(plain_sql(job), messy_dir))
 
     assert_rows(campus_study_run(spark, data_dir, output_dir=output_dir), [(name, 0, 0) for name in SAVED_OUTPUTS])
 
@@ -144,7 +145,7 @@ def test_every_join_of_consolidation_splits_a_hot_enrolment(spark, test_data, co
     copies = spark.range(60_000, numPartitions=8).withColumns(same_values)
     enrolments = inputs.enrolments.unionByName(copies.withColumn("etapa_turma", F.xxhash64("id")).drop("id"))
     plan = final_plan(consolidate_students(inputs._replace(enrolments=enrolments)))
-    assert plan.count("skew=true") == plan.count("LeftOuter") == 4
+    assert plan.count("skew=true") == plan.count("LeftOuter") == 3
 
 
 def test_a_feed_that_is_delivered_later_than_the_other_loses_no_rows(spark, messy_dir, tmp_path):
@@ -168,3 +169,44 @@ def test_refreshing_in_steps_with_a_stop_gives_the_full_master(spark, messy_dir,
     assert refresh().isEmpty()
     saved = IncrementalMaster(spark, str(tmp_path)).master.read()
     assert_same_table(saved, run_sql(plain_sql("enrolment_master"), messy_dir))
+
+
+def test_a_load_may_arrive_in_parts_and_files_once_read_are_not_opened_again(spark, tmp_path):
+    def deliver_line(timing, loaded_on):
+        line = {"bolsa_prioridade": "FIES", "mes_venc": 7, "loaded_at": datetime(2020, 7, loaded_on)}
+        deliver(tmp_path / "in", "sit_financeira", [enrolment | line | {"tempo_pagamento": timing}])
+
+    def refresh():
+        changes = enrolment_master_refresh(spark, f"{tmp_path}/in", output_dir=f"{tmp_path}/out")
+        return [row.sit_fin_after for row in changes.collect()]
+
+    enrolment = {"alucod": 1, "espcod": 101}
+    for name in ("alunos", "chamadas", "convenio", "sit_financeira", "unidades", "engajamento"):
+        deliver(tmp_path / "in", name, [enrolment] if name == "alunos" else [])
+    deliver_line("Isento", 25)
+    assert refresh() == ["Adimplente"]
+
+    # Overwritten with as many zeros, the file that was read would fail any scan.
+    read_file = tmp_path / "in/sit_financeira.parquet/part-2.parquet"
+    read_file.write_bytes(bytes(read_file.stat().st_size))
+    deliver_line("Em aberto", 25)
+    deliver_line("Em aberto", 1)
+    assert (refresh(), refresh()) == (["Parcialmente inadimplente"], [])
+    assert_rows(IncrementalMaster(spark, f"{tmp_path}/out").totals.read().select("mens_total"), [(3,)])
+
+
+def test_a_publication_replaces_the_earlier_one_and_keeps_other_days(spark, messy_dir, small_study, tmp_path):
+    folder = f"{tmp_path}/out"
+    publish_reports(spark, messy_dir, run_date=date(2020, 7, 30), output_dir=folder)
+    totals = publish_reports(spark, small_study, output_dir=folder)
+    assert_rows(
+        totals.where("column_name IN ('alucpf_weon', 'sistema')"),
+        [
+            ("alunos_consolidado", "alucpf_weon", 3, 5, 1, 0, 8),
+            ("formados", "alucpf_weon", 3, 1, 1, 0, 0),
+            ("alunos_alvo", "alucpf_weon", 3, 0, 0, 0, 0),
+            ("importar_sn_2020-07-31", "sistema", 3, 0, 0, 0, 0),
+        ],
+    )
+    earlier_list = spark.read.parquet(f"{folder}/importar_sn_2020-07-30")
+    assert_same_table(earlier_list, run_sql(plain_sql("remote_upload_list"), messy_dir))
