@@ -73,7 +73,8 @@ def _grids(left: DataFrame, right: DataFrame, tile_pairs: int) -> DataFrame:
     sizes = sizes.join(right.groupBy("_key").agg(F.count("*").alias("theirs")), "_key")
     tiles = F.ceil(F.col("ours") * F.col("theirs") / tile_pairs)
     left_shards = F.least(tiles, F.ceil(F.col("ours") / math.sqrt(tile_pairs)))
-    return sizes.where(tiles > 1).select("_key", left_shards.alias("_left"), F.ceil(tiles / left_shards).alias("_right"))
+    right_shards = F.ceil(tiles / left_shards)
+    return sizes.where(tiles > 1).select("_key", left_shards.alias("_left"), right_shards.alias("_right"))
 
 
 def _tiled(side: DataFrame, grids: DataFrame, own: str, across: str, partitions: int) -> DataFrame:
@@ -115,7 +116,8 @@ def pair_join(
     if grids.isEmpty():
         return left.join(right, "_key").drop("_key")
     partitions = max(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)
-    ours, theirs = _tiled(left, grids, "_left", "_right", partitions), _tiled(right, grids, "_right", "_left", partitions)
+    ours = _tiled(left, grids, "_left", "_right", partitions)
+    theirs = _tiled(right, grids, "_right", "_left", partitions)
     small_left, small_right = (lookup(side, grids, ["_key"], "left_anti") for side in (left, right))
     return small_left.join(small_right, "_key").drop("_key").unionByName(ours.join(theirs, _TILE).drop(*_TILE))
 

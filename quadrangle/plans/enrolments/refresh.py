@@ -91,7 +91,7 @@ class IncrementalMaster:
         done = self.plans.read().limit(0) if recount else self.plans.read()
         files = _files_of(inputs).join(done, _FILE, "left")
         # Files that a cutoff leaves open are dated once, so that they are not opened again after their last row.
-        if before and (undated := [unquote(path) for (path,) in files.where("before IS NULL").select("path").collect()]):
+        if before and (undated := [unquote(file.path) for file in files.where("before IS NULL").collect()]):
             times = self.spark.read.parquet(*undated).select("_metadata.file_path", F.col("loaded_at").cast(LOCAL_TIME))
             dated = times.groupBy("file_path").agg(F.max("loaded_at")).toDF("path", "found")
             files = files.join(dated, "path", "left").withColumn("newest", F.coalesce("newest", "found"))

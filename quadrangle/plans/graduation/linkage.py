@@ -72,9 +72,8 @@ def tally_agreements(listed: DataFrame, records: DataFrame) -> DataFrame:
     because their own pattern is the better one.
     """
     number, cpf = fields = ("number", "cpf")
-    spark, who = listed.sparkSession, F.struct("ra", "mat_sn")
-    found = side_by_side(spark, [lambda name=name: materialize(_close_values(records, listed, name)) for name in fields])
-    close = dict(zip(fields, found))
+    close = {name: materialize(_close_values(records, listed, name)) for name in fields}
+    who = F.struct("ra", "mat_sn")
 
     def tally(*blocked: str) -> DataFrame:
         keys = [name if name in blocked else F.col(name).isNotNull().alias(f"has_{name}") for name in fields]
@@ -98,7 +97,7 @@ def tally_agreements(listed: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def link_chances(pairs: Mapping[Pattern, int], n_records: int, n_candidates: int) -> dict[Pattern, float]:
-    """The chance that a pair is a true link, for every pattern, given the number of ``pairs`` with a close identifier."""
+    """Each pattern's chance of being a true link, given the numbers of ``pairs`` with a close identifier."""
     patterns = list(product((*LEVELS, "missing"), repeat=len(FIRST_GUESSES)))
     counts = np.array([pairs.get(pattern, 0) for pattern in patterns], dtype=float)
     shows = np.array([[[shown == level for level in LEVELS] for shown in pattern] for pattern in patterns])

@@ -11,7 +11,6 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,12 +90,9 @@ class Table:
             return []
         return [f"{self.path}/{write.folder}" for write in writes[: -len(current)]]
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or those from ``before`` the write with that label.
-
-        A table with a declared schema is empty until it is first written; any other does not exist until then.
-        """
-        writes = self._current(before)
+    def read(self) -> DataFrame:
+        """The current rows. Until it is written, a table with a declared schema is empty, and any other is missing."""
+        writes = self._current()
         if not writes and self.schema is None:
             raise FileNotFoundError(f"no complete table at {self.path}")
         if not writes:
@@ -169,8 +165,8 @@ class Table:
         begun = find_paths(self.spark, f"{self.path}/{WRITES_FOLDER}/{_WRITE}=*")
         return _Write.of(begun[-1].split("/")[-1]).number if begun else 0
 
-    def _current(self, before: str | None = None) -> list[_Write]:
-        writes = list(takewhile(lambda write: write.label != before, self._finished()))
+    def _current(self) -> list[_Write]:
+        writes = self._finished()
         start = max((place for place, write in enumerate(writes) if write.kind == "replace"), default=0)
         return writes[start:]
 

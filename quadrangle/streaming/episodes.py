@@ -75,7 +75,8 @@ def stream_call_episodes(
     folder = f"{output_folder(spark, output_dir)}/call_episodes/gap-{gap_hours:g}-hours"
     calls = timed_calls(spark, data_dir, files_per_batch)
     ledger = call_ledger(f"{folder}/calls", calls)
-    episodes = Table(spark, f"{folder}/episodes", declare(*EPISODES, ended=BIGINT), key=[CALLER, "first_call_at"]).hold()
+    saved_schema = declare(*EPISODES, ended=BIGINT)
+    episodes = Table(spark, f"{folder}/episodes", saved_schema, key=[CALLER, "first_call_at"]).hold()
 
     def save_batch(batch: DataFrame, label: str) -> None:
         if label in episodes.labels():

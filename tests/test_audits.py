@@ -20,6 +20,10 @@ def rows(columns, *values, **constants):
     return [constants | dict(zip(columns.split(), row, strict=True)) for row in values]
 
 
+def on_campus(columns, *values):
+    return rows(columns, *values, cod_curso="101", presencial_ead="Presencial")
+
+
 def calls(*callers):
     return [{"contact_identifier": caller} for caller in callers]
 
@@ -37,11 +41,14 @@ def pages(*polls):
 NETWORK = {
     "alunos": rows(
         "alucod alucpf_weon iunicodempresa etapa_turma",
-        *[(1, "a", 1, 1), (2, "b", 1, 1), (3, "c", 2, 1), (4, "d", 2, 1), (5, "e", 2, 5), (6, "a", 3, 11), (7, "g", 9, 5)],
+        *[(1, "a", 1, 1), (2, "b", 1, 1), (3, "c", 2, 1), (4, "d", 2, 1), (5, "e", 2, 5)],
+        *[(6, "a", 3, 11), (7, "g", 9, 5)],
         espcod=101,
         espduracao=10,
     ),
-    "unidades": rows("iunicodempresa unidade_mkt marca uf", (1, "P", "X", "SP"), (2, "Q", "X", None), (3, "R", None, "SP")),
+    "unidades": rows(
+        "iunicodempresa unidade_mkt marca uf", (1, "P", "X", "SP"), (2, "Q", "X", None), (3, "R", None, "SP")
+    ),
     "chamadas": calls("a", "a", "a", "a", "c", "c", "", None),
     "sit_financeira": rows(
         "alucod valor_mens tempo_pagamento",
@@ -54,8 +61,9 @@ NETWORK = {
 
 
 def test_a_null_brand_or_state_is_a_group_of_its_own(run):
+    rollup = run("network_profile_rollup", NETWORK)
     assert_rows(
-        run("network_profile_rollup", NETWORK).select("level_name", "marca", "uf", "qtd_alunos", "cr_unidade", "perc_ina"),
+        rollup.select("level_name", "marca", "uf", "qtd_alunos", "cr_unidade", "perc_ina"),
         [
             ("state", "X", "SP", 2, 2.0, 0.5),
             ("state", "X", None, 3, 2 / 3, 1.0),
@@ -90,7 +98,11 @@ def test_campuses_are_ranked_by_their_distance_from_the_network_and_then_by_name
 def test_pilot_students_are_compared_with_their_nearest_controls(run):
     assert_rows(
         run("pilot_control_comparison", NETWORK, pilot_campuses=["P"]),
-        [("P", "calls", 2, 2.0, 1.0, 1 / math.sqrt(5)), ("P", "fee", 2, 200.0, 200.0, 0.0), ("P", "paid_up", 2, 0.5, 1.0, -1.0)],
+        [
+            ("P", "calls", 2, 2.0, 1.0, 1 / math.sqrt(5)),
+            ("P", "fee", 2, 200.0, 200.0, 0.0),
+            ("P", "paid_up", 2, 0.5, 1.0, -1.0),
+        ],
     )
 
 
@@ -116,7 +128,7 @@ def test_the_pilots_effect_is_its_change_less_that_of_its_controls(run):
 def test_pairs_that_share_a_control_count_together_in_the_standard_error(run):
     extracts = NETWORK | {
         "sit_financeira": [line | {"mes_venc": 4} for line in NETWORK["sit_financeira"][:3]],
-        "engajamento": rows("alucod rematriculado", (1, 1), (2, 0), (3, 0), cod_curso="101", presencial_ead="Presencial"),
+        "engajamento": on_campus("alucod rematriculado", (1, 1), (2, 0), (3, 0)),
     }
     estimates = run("pilot_effect_estimate", extracts, pilot_campuses=["P"])
     assert_rows(estimates.where("outcome_name = 'reenrolment'"), [("reenrolment", 2, 0.0, 0.5, 0.0, 0.0, 0.5, 0.0)])
@@ -127,7 +139,7 @@ def test_each_cleaning_rule_reports_what_it_drops(run):
     extracts = NETWORK | {
         "alunos": [*NETWORK["alunos"], {"alucpf_weon": ""}],
         "sit_financeira": [*NETWORK["sit_financeira"], tied, unfunded, unfunded | {"mes_venc": 6}],
-        "engajamento": rows("alucod cod_curso", (1, "101"), (2, "101"), (2, "101"), (3, None), presencial_ead="Presencial"),
+        "engajamento": on_campus("alucod cod_curso", (1, "101"), (2, "101"), (2, "101"), (3, None)),
     }
     assert_rows(
         run("consolidation_loss_audit", extracts),
@@ -148,7 +160,12 @@ def test_a_column_profile_takes_nan_as_null_and_both_zeros_as_one(run):
     profile = run("source_column_profile", {"convenio": grants})
     assert_rows(
         profile.where("column_name IN ('semestre_bolsa', 'cmepercentual', 'menmes', 'uf')").drop("table_name"),
-        [("semestre_bolsa", 5, 1, 3, 3, 2), ("cmepercentual", 5, 2, 0, 2, 2), ("menmes", 5, 5, 0, 0, 0), ("uf", *[0] * 5)],
+        [
+            ("semestre_bolsa", 5, 1, 3, 3, 2),
+            ("cmepercentual", 5, 2, 0, 2, 2),
+            ("menmes", 5, 5, 0, 0, 0),
+            ("uf", 0, 0, 0, 0, 0),
+        ],
     )
 
 
@@ -188,7 +205,8 @@ def test_scholarship_changes(run):
 
 def test_arrears_count_at_an_enrolments_smallest_campus_and_add_up_by_month(run):
     lines = [(1, 1, "SIM", None, 10.0), (1, 1, None, "Isento", 30.0), (1, 3, "SIM", "Pago mês", 5.0)]
-    lines += [(1, 3, "SIM", None, math.nan), (1, 3, "NÃO", None, 99.0), (1, None, "SIM", None, 99.0), (2, 1, "SIM", None, 99.0)]
+    lines += [(1, 3, "SIM", None, math.nan), (1, 3, "NÃO", None, 99.0)]
+    lines += [(1, None, "SIM", None, 99.0), (2, 1, "SIM", None, 99.0)]
     extracts = {
         "alunos": rows("alucod iunicodempresa", (1, 8), (1, 4), (2, None), espcod=101),
         "sit_financeira": rows("alucod mes_venc caixa tempo_pagamento valor_mens", *lines, espcod=101),
@@ -207,20 +225,19 @@ def test_calls_are_recovered_once_however_many_students_share_the_id(run):
 
 def test_top_callers_tie_by_identifier_and_share_in_all_calls(run):
     callers = [f"{number:02}" for number in range(12)]
-    extracts = {
-        "alunos": rows("iunicodempresa alucpf_weon", *[(1, cpf) for cpf in [*callers, "11", ""]], (2, "11"), (None, "11")),
-        "chamadas": calls(*callers, "11", ""),
-    }
+    enrolled = [*((1, cpf) for cpf in [*callers, "11", ""]), (2, "11"), (None, "11")]
+    extracts = {"alunos": rows("iunicodempresa alucpf_weon", *enrolled), "chamadas": calls(*callers, "11", "")}
     tied = [(1, rank, caller, 1, 1 / 13) for rank, caller in enumerate(callers[:9], 2)]
     assert_rows(run("top_callers_per_campus", extracts), [(1, 1, "11", 2, 2 / 13), *tied, (2, 1, "11", 2, 1.0)])
 
 
 def test_a_graduate_passes_each_stage_of_the_funnel_in_turn(run):
     numbers = [("1", "a"), ("2", None), ("3", "c"), ("4", "d"), ("5", "e"), ("5", "e"), (None, "e")]
+    records = [("a", "x"), (None, "x"), ("c", None), ("d", " "), ("e", ""), ("e", "x")]
     extracts = {
         "pres_201": rows("ra mat_sn", *numbers, codempresa=7, sistema="PRES"),
         "cadastradas": rows("ra ativo", ("2", 1), ("3", 1), ("4", None), ("5", 0), ("5", 1)),
-        "colacao": rows("u_ra u_data_colacao_digital", ("a", "x"), (None, "x"), ("c", None), ("d", " "), ("e", ""), ("e", "x")),
+        "colacao": rows("u_ra u_data_colacao_digital", *records),
     }
     assert_rows(run("graduation_funnel_by_campus", extracts), [(7, "PRES", 5, 4, 3, 2, 1)])
 
@@ -229,16 +246,18 @@ def test_only_new_candidates_without_any_secretary_are_blocked_and_quarantined(s
     march, june = date(2020, 3, 1), date(2020, 6, 1)
     listed = [("1", 7, None, june), ("1", 7, None, june), ("2", 7, "", march), (None, 7, None, march)]
     listed += [("3", None, None, None), ("4", 8, "S", june)]
-    extracts = {"ead_192": rows("ra codempresa secretarioacademico datacolacao", *listed), "cadastradas": [{"ra": None}]}
-    assert_rows(run("missing_secretary_report", extracts, output_dir=str(tmp_path)), [(7, 2, 1, june), (None, 1, 1, None)])
+    candidates = rows("ra codempresa secretarioacademico datacolacao", *listed)
+    report = run("missing_secretary_report", {"ead_192": candidates, "cadastradas": [{}]}, output_dir=str(tmp_path))
+    assert_rows(report, [(7, 2, 1, june), (None, 1, 1, None)])
     assert_rows(spark.read.parquet(f"{tmp_path}/blocked_candidates").select("ra"), [("1",), ("3",)])
 
 
 def test_the_backlog_holds_registered_candidates_whom_the_service_lacks(run):
     listed = [("1", "a", "x"), ("1", "a", "y"), ("2", "b", ""), ("3", "c", None), ("4", "d", "y"), ("1", None, "y")]
+    registered = [("1", date(2020, 8, 9)), ("1", date(2020, 8, 2)), ("2", None), ("3", None)]
     extracts = {
         "pres_201": rows("ra mat_sn cpf", *listed),
-        "cadastradas": rows("ra dataimportacao", ("1", date(2020, 8, 9)), ("1", date(2020, 8, 2)), ("2", None), ("3", None)),
+        "cadastradas": rows("ra dataimportacao", *registered),
         "colacao": rows("u_ra u_cpf", ("c", "y"), ("b ", "")),
     }
     backlog = run("remote_upload_backlog", extracts)
@@ -273,7 +292,8 @@ def test_lead_times_need_a_real_date_on_or_after_creation(run):
 
 def test_a_date_that_returns_starts_a_new_version(run):
     shown = [(1, ""), (2, None), (3, ""), (4, "x"), (4, "")]
-    polls = [(-n, day, 200, 1, [{"sys_id": "a", "u_data_colacao_digital": text}]) for n, (day, text) in enumerate(shown)]
+    records = [(day, {"sys_id": "a", "u_data_colacao_digital": text}) for day, text in shown]
+    polls = [(-n, day, 200, 1, [record]) for n, (day, record) in enumerate(records)]
     first, fourth = datetime(2020, 8, 1), datetime(2020, 8, 4)
     assert_rows(
         run("remote_record_history", pages(*polls)),

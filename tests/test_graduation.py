@@ -142,7 +142,7 @@ def test_a_second_purge_of_the_day_deletes_nothing_and_keeps_the_audit_copy(spar
 
 
 def test_a_restore_needs_only_the_audit_copies_and_restores_nothing_twice(spark, tmp_path):
-    records = [{"sys_id": f"id{number}", "u_ra": number, "u_data_colacao_digital": ""} for number in ("1", "2", None, "3")]
+    records = [{"sys_id": f"id{ra}", "u_ra": ra, "u_data_colacao_digital": ""} for ra in ("1", "2", None, "3")]
     extracts = {"pres_201": [{"mat_sn": "1"}], "ead_201": [{"mat_sn": "2"}, {"mat_sn": "2"}, {"mat_sn": None}]}
     data_dir, folder = write_extracts(tmp_path / "in", colacao=records, **extracts), f"{tmp_path}/out"
     remote_orphan_purge(spark, data_dir, extracts=["pres_201"], output_dir=folder)

@@ -129,7 +129,8 @@ def test_a_poll_whose_identifier_is_not_text_is_refused_whole(spark, tmp_path):
         '{"result":[]}',
     )
     checked = remote_display_check(spark, data_dir, required=["u_ra"], output_dir=str(tmp_path))
-    assert_rows(checked, [(0, "u_ra", 2, 1, 0, 0, True), (0, "campus", 0, 2, 1, 0, False), (1, "u_ra", 0, 1, 1, 1, False)])
+    expected = [(0, "u_ra", 2, 1, 0, 0, True), (0, "campus", 0, 2, 1, 0, False), (1, "u_ra", 0, 1, 1, 1, False)]
+    assert_rows(checked, expected)
     assert_rows(spark.read.parquet(f"{tmp_path}/refused_polls").select("page_id", "fields"), [(1, ["u_ra"])])
 
 
