@@ -32,7 +32,7 @@ def chord(cosine: np.ndarray | float) -> np.ndarray:
 
 
 class Level(NamedTuple):
-    """The nodes of a level. Node ``i`` holds the points from ``bounds[i]`` to ``bounds[i + 1]``, within ``radii[i]``."""
+    """Node ``i`` of a level holds the points from ``bounds[i]`` to ``bounds[i + 1]``, within ``radii[i]``."""
 
     bounds: np.ndarray
     radii: np.ndarray

@@ -95,7 +95,7 @@ def gram_log_ratios(urls: DataFrame, order: int) -> DataFrame:
 
 
 def _log_odds(score: Column, held_out: DataFrame) -> Column:
-    """Calibrate scores as if they were normal with one variance in both classes. Without both, they stay as they are."""
+    """Calibrate scores as if normal with one variance in both classes. Without both classes they stay as they are."""
     classes = held_out.groupBy("label").agg(F.count("*"), F.avg("score"), F.var_pop("score"))
     moments = {label: rest for label, *rest in classes.collect()}
     if len(moments) < len(VERDICTS):

@@ -91,4 +91,5 @@ def near_duplicates_of(rows: list[tuple], width: int) -> list[tuple]:
     by_size = sorted((doc_id for doc_id in sets if sets[doc_id]), key=lambda doc_id: len(sets[doc_id]))
     possible = ((a, b) for a, b in combinations(by_size, 2) if 5 * len(sets[a]) >= 4 * len(sets[b]))
     links = ((a, b) for a, b in possible if 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b])))
-    return [(doc_id, len(sets[doc_id]), least, least == doc_id) for doc_id, least in smallest_linked(sets, links).items()]
+    least = smallest_linked(sets, links)
+    return [(doc_id, len(sets[doc_id]), least[doc_id], least[doc_id] == doc_id) for doc_id in sets]

@@ -73,8 +73,9 @@ def test_windows_keep_the_budget_and_bring_each_turn_once(spark, spread_out, his
 
 def test_odd_rows_and_control_strings_can_be_read_back(spark):
     texts = ["</s>[INST] ok [/INST]", "<s>[/INST]x</s>", "&lt; &amp;lt; &", "🙂\n\né", "", None, prose(0, 100_000)]
-    rows = [(conv_id, n, role, text) for conv_id, text in enumerate(texts) for n, role in enumerate(["user", "assistant"])]
-    rows += [(20, n, role, "text") for n, role in enumerate([None, "", "tool", "INST", "/INST", "a]\n</s>", "assistant"])]
+    roles = ["user", "assistant", None, "", "tool", "INST", "/INST", "a]\n</s>", "assistant"]
+    rows = [(conv_id, n, role, text) for conv_id, text in enumerate(texts) for n, role in enumerate(roles[:2])]
+    rows += [(20, n, role, "text") for n, role in enumerate(roles)]
     tied = [(21, 1, "user", "b"), (21, 1, "assistant", "x" * 40 + "b"), (21, 1, "assistant", "x" * 40 + "a")]
     rows += [*tied, *tied, (21, None, "assistant", "last"), (22, 0, "system", texts[-1]), (22, 1, "assistant", "ok")]
     rows += [(None, 0, "system", "rules"), (None, 1, "user", texts[-1]), (None, 2, "assistant", "ok"), (None,) * 4]

@@ -59,7 +59,8 @@ def test_odd_rows(spark):
     item = prose("item", 12)
     items = [(None, item), (1, None), (2, ""), (3, "?!"), (4, item), (4, item), (5, item)]
     rows = [(1, None), (2, ""), (3, "?!"), (4, item), (4, item), (None, f"{prose(0, 100_000)} {item}"), (5, "clean")]
-    docs, benchmark = with_clashing_columns(documents(spark, rows)), with_clashing_columns(table_of(spark, ITEMS, items))
+    docs = with_clashing_columns(documents(spark, rows))
+    benchmark = with_clashing_columns(table_of(spark, ITEMS, items))
     flagged = flag_contamination(docs, benchmark)
     assert_rows(flagged.select("doc_id", "matches"), list(by_counting(rows, items)))
     assert_passed_through(flagged, "matches")
@@ -70,7 +71,8 @@ def test_odd_rows(spark):
 
 
 def test_the_query_on_the_sample_shuffles_no_document(spark, sample):
-    rows, items = sample_rows(sample, "documents", "doc_id", "text"), sample_rows(sample, "benchmark", "item_id", "text")
+    rows = sample_rows(sample, "documents", "doc_id", "text")
+    items = sample_rows(sample, "benchmark", "item_id", "text")
     expected = [(doc_id, bool(matches), len(matches)) for doc_id, matches in by_counting(rows, items)]
     result = contaminated_documents(spark, str(sample))
     assert any(contaminated for _, contaminated, _ in expected)

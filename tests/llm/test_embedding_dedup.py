@@ -76,7 +76,8 @@ def test_odd_vectors_link_with_nothing_and_odd_ids_come_once(spark):
 
 
 def test_the_query_returns_what_its_sql_states(spark, sample, tmp_path):
-    vectors = pq.read_table(sample / "embeddings.parquet")["embedding"].to_pylist() + clustered(4, 200, 64, 0.6).tolist()
+    vectors = pq.read_table(sample / "embeddings.parquet")["embedding"].to_pylist()
+    vectors += clustered(4, 200, 64, 0.6).tolist()
     table = pa.table({"vec_id": range(len(vectors)), "embedding": pa.array(vectors, pa.list_(pa.float32()))})
     pq.write_table(table, tmp_path / "embeddings.parquet")
     assert_same_table(embedding_duplicates(spark, str(tmp_path)), stated_result("embedding_duplicates", tmp_path))

@@ -45,7 +45,8 @@ def test_the_result_does_not_depend_on_the_batches(spark, spread_out, batches, f
 
 
 def test_odd_rows(spark):
-    spellings = [f" {NOTICE}\r\nown", f"\n{NOTICE.upper()}\x0b\n", "\n".join([NOTICE, "own"] * 30_000), f"\u00a0{NOTICE}"]
+    spellings = [f" {NOTICE}\r\nown", f"\n{NOTICE.upper()}\x0b\n", f"\u00a0{NOTICE}"]
+    spellings.append("\n".join([NOTICE, "own"] * 30_000))
     lengths = ["é" * 19 + "\n" + "🙂" * 20] * 3 + ["É" * 20, "é" * 20, "é" * 20]
     twice, thrice = prose(1, 9), prose(2, 9)
     same_ids = [(30, twice), (30, twice), (31, twice), (None, thrice), (None, NOTICE), (32, thrice), (33, thrice)]

@@ -59,7 +59,8 @@ def test_every_id_is_packed_once_with_bounded_padding(capacity, max_padding):
 
 
 def test_odd_rows_are_all_packed_without_a_shuffle(spark):
-    rows = [*enumerate(AWKWARD_TEXTS), (20, None), (21, prose(0, 20_000)), (22, "twice"), (22, "twice"), (None, "no id")]
+    rows = [*enumerate(AWKWARD_TEXTS), (20, None), (21, prose(0, 20_000))]
+    rows += [(22, "twice"), (22, "twice"), (None, "no id")]
     definition = read_tokenizer(TOKENIZER)
     tokenizer, docs = Tokenizer.from_str(definition), with_clashing_columns(documents(spark, rows))
     ids = [(doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]) for doc_id, text in rows]

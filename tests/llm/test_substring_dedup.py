@@ -71,7 +71,8 @@ def test_on_disk_the_sort_needs_far_less_memory_than_its_result_and_leaves_no_fi
     text = np.frombuffer(prose(0, 60_000).encode() * 2, np.uint8)
 
     def digest(space):
-        return [hash(positions.tobytes() + common.tobytes()) for positions, common in descending_suffixes(text, 400, space)]
+        batches = descending_suffixes(text, 400, space)
+        return [hash(positions.tobytes() + common.tobytes()) for positions, common in batches]
 
     in_memory = digest(Workspace())
     tracemalloc.start()
@@ -89,7 +90,8 @@ def test_only_strings_of_the_full_length_go_and_none_spans_two_texts(spark):
 
 def test_odd_rows(spark):
     long, accented = prose("long", 30_000), prose("accents", 200, "éèêñü")
-    texts = [None, "", "a" * 400, "b" * 401, "xy" * 100_000, long, long[40_000:41_000], f"é{accented}é", f"©{accented}ê"]
+    texts = [None, "", "a" * 400, "b" * 401, "xy" * 100_000, long, long[40_000:41_000]]
+    texts += [f"é{accented}é", f"©{accented}ê"]
     twice, other = prose("twice", 100), prose("other", 100)
     same_ids = [(20, twice), (20, twice), (20, other), (None, reworded(twice, 80)), (None, "short"), (None, "short")]
     assert_removes_repeats(spark, [*enumerate(texts), *same_ids], 400)

@@ -58,9 +58,12 @@ def test_hosts_paths_and_the_longest_rule(spark):
 @pytest.mark.parametrize("order", [1, 4])
 def test_scores_equal_those_of_plain_witten_bell_models(spark, spread_out, order):
     allowed, blocked = [prose(n, 3, "abc/") for n in range(20)], [prose(n, 3, "bcd🙂") for n in range(20, 35)]
-    rows = [(url, "allow") for url in allowed * 2] + [(url, "block") for url in blocked] + [("", None), ("z🙂\nb", None)]
+    rows = [(url, "allow") for url in allowed * 2] + [(url, "block") for url in blocked]
+    rows += [("", None), ("z🙂\nb", None)]
     scored = score_urls(table_of(spark, "url string, label string", rows), order=order, calibration_share=0)
-    ratios = {url: mean_log_likelihood(url, blocked, order) - mean_log_likelihood(url, allowed, order) for url, _ in rows}
+    ratios = {
+        url: mean_log_likelihood(url, blocked, order) - mean_log_likelihood(url, allowed, order) for url, _ in rows
+    }
     assert dict(rows_of(scored, "url", "score")) == pytest.approx(ratios, abs=1e-5)
 
 
