@@ -53,15 +53,23 @@ def _contract(edges: DataFrame, pass_no: int) -> DataFrame:
     return materialize(roots.withColumn("component", F.min("root").over(Window.partitionBy("node"))))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """One row per ``node`` of a two-column edge list, with a ``component`` that is one of its component's nodes."""
-    passes = [_contract(edges.toDF("a", "b").dropna(), 0)]
-    while not (unmerged := passes[-1].where(F.col("root") != F.col("component"))).isEmpty():
-        links = unmerged.select(F.col("root").alias("a"), F.col("component").alias("b")).distinct()
-        passes.append(_contract(links, len(passes)))
+def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
+    """One row per ``node`` of a two-column edge list, with the smallest node that it reaches as ``component``.
+
+    The graph is contracted until no more than ``edges_per_task`` edges are left, which one task then merges.
+    """
+    edges, passes = materialize(edges.toDF("a", "b").dropna()), []
+    while edges.count() > edges_per_task:
+        passes.append(_contract(edges, len(passes)))
+        unmerged = passes[-1].where(F.col("root") != F.col("component"))
+        edges = materialize(unmerged.select(F.col("root").alias("a"), F.col("component").alias("b")).distinct())
+    rest = edges.coalesce(1).withColumns({f"priority_{end}": F.col(end) for end in ("a", "b")})
+    labels = materialize(rest.mapInPandas(_merge_share, "node long, root long").toDF("node", "component"))
+    if not passes:
+        return labels
 
-    labels = passes.pop().select("node", "component").distinct()
     for earlier in reversed(passes):
         merged = lookup(earlier.select("node", "component").distinct(), labels.toDF("component", "into"), ["component"])
         labels = merged.select("node", F.coalesce("into", "component").alias("component"))
-    return labels
+    labels = materialize(labels.toDF("node", "root"))
+    return lookup(labels, labels.groupBy("root").agg(F.min("node").alias("component")), ["root"], "inner").drop("root")

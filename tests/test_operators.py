@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quadrangle.operators.clustering import k_means
 from quadrangle.operators.components import connected_components
-from quadrangle.operators.flatten import explode_leaves, flatten_json
+from quadrangle.operators.flatten import all_leaves, declared_leaves, leaf_paths, result_items
 from quadrangle.operators.grouping import Quantile, describe_numeric, distinct_count, grouped_measures
 from quadrangle.operators.ranking import average_rank, first_per_key, keep_singleton_keys, keep_sole_top
 from quadrangle.operators.rows import head_rows, union_all
@@ -111,26 +111,25 @@ def test_stacking_previewing_and_counting(spark):
     assert_rows(distinct_count(stacked, "a", "n"), [(3,)])
 
 
-def test_flattening_with_a_schema_names_columns_by_their_path(spark):
-    texts = [(1, '{"id":"a","campus":{"place":{"uf":"SP"}}}'), (2, '{"campus":"","id":"b"}')]
-    records = table_of(spark, "n int, record string", texts)
-    flat = flatten_json(records, "record", declare(id=TEXT, campus=declare(place=declare(uf=TEXT))))
-    assert flat.columns == ["n", "id", "campus.place.uf"]
-    assert_rows(flat, [(1, "a", "SP"), (2, "b", None)])
+def test_flattening_with_a_schema_follows_its_paths():
+    records = result_items('{"result":[{"id":"a","campus":{"place":{"uf":"SP"}}},{"campus":"","id":"b"}]}')
+    paths = list(leaf_paths(declare(id=TEXT, campus=declare(place=declare(uf=TEXT)))))
+    assert paths == [("id",), ("campus", "place", "uf")]
+    assert [tuple(declared_leaves(record, paths)) for record in records] == [("a", "SP"), ("b", None)]
 
 
-def test_flattening_without_a_schema_finds_leaves_at_any_depth(spark):
-    record = r'{"a":{"b":{"c":{"d":"é"}}},"x":{"y":1},"x.y":[1, "é"],"empty":{},"none":null,"twice":1,"twice":"{}"}'
-    leaves = explode_leaves(table_of(spark, "record string", [(record,), ("{}",), (None,)]), "record")
-    assert_rows(leaves, [("a.b.c.d", "é"), ("x.y", '[1,"é"]'), ("none", None), ("twice", "{}")])
+def test_flattening_without_a_schema_finds_leaves_at_any_depth():
+    text = r'{"a":{"b":{"c":{"d":"é"}}},"x":{"y":1},"x.y":[1, "é"],"empty":{},"none":null,"twice":1,"twice":"{}"}'
+    [record] = result_items(f'{{"result":[{text}]}}')
+    assert dict(all_leaves(record)) == {"a.b.c.d": "é", "x.y": '[1,"é"]', "none": None, "twice": "{}"}
 
 
-def test_half_a_surrogate_pair_does_not_stop_flattening(spark):
-    leaves = explode_leaves(table_of(spark, "record string", [('{"a":"\\ud83d\\ude00 \\ud83d"}',)]), "record")
-    assert_rows(leaves, [("a", "😀 ?")])
+def test_half_a_surrogate_pair_does_not_stop_flattening():
+    assert result_items(r'{"result":["\ud83d\ude00 \ud83d \\ud83d"]}') == [r"😀 ? \ud83d"]
 
 
-def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
+@pytest.mark.parametrize("edges_per_task", [50, 100_000])
+def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, spread_out, edges_per_task):
     draw = random.Random(2)
     edges = [(n, n + 1) for n in range(3000)] + [(10_000, n) for n in range(10_001, 12_000)]
     edges += [(draw.randrange(-900, -1), draw.randrange(-900, -1)) for _ in range(500)] + [(2**62, 2**62)]
@@ -141,10 +140,9 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
             large |= small
             members.update(dict.fromkeys(small, large))
 
-    labels = rows_of(connected_components(table_of(spark, "a long, b long", [*edges, (None, 5)])))
-    assert sorted(node for node, _ in labels) == sorted(members)
-    assert all(component in members[node] for node, component in labels)
-    assert len({component for _, component in labels}) == len({id(group) for group in members.values()})
+    labels = connected_components(table_of(spark, "a long, b long", [*edges, (None, 5)]), edges_per_task)
+    smallest = {id(group): min(group) for group in {id(group): group for group in members.values()}.values()}
+    assert_rows(labels, [(node, smallest[id(group)]) for node, group in members.items()])
 
 
 def edit_distance(first: str, second: str) -> int:
