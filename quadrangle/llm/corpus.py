@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quadrangle.operators.components import connected_components
-from quadrangle.operators.joins import lookup
 from quadrangle.session import materialize
 from quadrangle.sources.extracts import read_extract
 
@@ -67,10 +65,3 @@ def unwrap(wrapped: DataFrame, **added: Column) -> DataFrame:
     """
     columns = {name.lower(): F.col("row")[name].alias(name) for name in wrapped.schema["row"].dataType.names}
     return wrapped.select(*(columns | {name: value.alias(name) for name, value in added.items()}).values())
-
-
-def smallest_reachable(links: DataFrame) -> DataFrame:
-    """For each ``node`` of a two-column list of links, the smallest node that it reaches, as ``component_id``."""
-    nodes = stage(connected_components(links))
-    smallest = nodes.groupBy("component").agg(F.min("node").alias("component_id"))
-    return lookup(nodes, smallest, ["component"], "inner").select("node", "component_id")

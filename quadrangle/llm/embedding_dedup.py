@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrangle.llm.corpus import smallest_reachable, stage
+from quadrangle.llm.corpus import stage
 from quadrangle.llm.cover_tree import MARGIN, CoverTree, arrange, chord, linked_ranges
-from quadrangle.operators.components import merge_roots
+from quadrangle.operators.components import connected_components, merge_roots
 from quadrangle.operators.joins import lookup
 from quadrangle.session import shuffle_partitions
 
@@ -141,8 +141,8 @@ def embedding_components(embeddings: DataFrame, *, threshold: float = 0.9, block
     found = stage(found)
 
     counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-    components = smallest_reachable(found.where("vec_id != root").select("vec_id", "root")).toDF("vec_id", "smallest")
-    component = F.coalesce("smallest", "vec_id")
+    components = connected_components(found.where("vec_id != root").select("vec_id", "root")).toDF("vec_id", "least")
+    component = F.coalesce("least", "vec_id")
     return lookup(lookup(vectors.select("vec_id"), counts, ["vec_id"]), components, ["vec_id"]).select(
         "vec_id",
         F.zeroifnull("n_links").alias("n_links"),

@@ -24,8 +24,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrangle.llm.corpus import smallest_reachable, stage, utf8
+from quadrangle.llm.corpus import stage, utf8
 from quadrangle.llm.shingles import SPLIT_AT_SPACE, bounds_of, min_hashes, mix, shingle_sets, text_groups
+from quadrangle.operators.components import connected_components
 from quadrangle.operators.joins import lookup, matched, pair_join
 
 _CHUNK_VALUES = 8
@@ -64,11 +65,15 @@ class HammingIndex:
 
     def distance(self, first: str, second: str) -> Column:
         """The number of places in which two signatures differ, that is, of non-zero bytes in their exclusive or."""
-        differences = (f"({first}[{chunk}] ^ {second}[{chunk}])" for chunk in range(self.chunks))
-        # Folding each byte onto its low four bits leaves room for a carry that marks it as non-zero.
-        nibbles, carries = f"{0x0F0F0F0F0F0F0F0F}L", f"{0x1010101010101010}L"
-        counts = (f"bit_count(((({x} | {x} >>> 4) & {nibbles}) + {nibbles}) & {carries})" for x in differences)
-        return F.expr(" + ".join(counts))
+
+        def differing(ours: Column, theirs: Column) -> Column:
+            bits = ours.bitwiseXOR(theirs)
+            # Folding each byte onto its low four bits leaves room for a carry that marks it as non-zero.
+            folded = bits.bitwiseOR(F.shiftrightunsigned(bits, 4)).bitwiseAND(0x0F0F0F0F0F0F0F0F)
+            return F.bit_count((folded + 0x0F0F0F0F0F0F0F0F).bitwiseAND(0x1010101010101010))
+
+        # Written out chunk by chunk, this would make a join's generated code too long for the JVM to compile.
+        return F.aggregate(F.zip_with(first, second, differing), F.lit(0), lambda total, count: total + count)
 
 
 def _sketch_texts(texts: list[bytes], shingle_words: int, index: HammingIndex) -> pa.StructArray:
@@ -117,11 +122,11 @@ class _Linker:
         expected = self.index.length * (1 - self.threshold)
         furthest = max(self.index.guaranteed_distance, math.ceil(expected + 6 * math.sqrt(expected * self.threshold)))
         close = self.index.distance(f"{first}.signature", f"{second}.signature") <= furthest
-        return close & self._is_similar(sizes[0] + sizes[1], unshared)
+        return self._is_similar(sizes[0] + sizes[1], unshared) & close
 
     def confirm(self, pairs: DataFrame) -> DataFrame:
-        """The distinct pairs of ``node`` and ``other`` whose full sets are similar enough."""
-        pairs, shingle_words = stage(pairs.select("node", "other").distinct()), self.shingle_words
+        """The pairs of ``node`` and ``other`` whose full sets are similar enough."""
+        pairs, shingle_words = stage(pairs), self.shingle_words
         if pairs.isEmpty():
             return pairs
 
@@ -135,11 +140,11 @@ class _Linker:
             return pa.array(sizes, pa.struct({"total": pa.int64(), "unshared": pa.int64()}))
 
         involved = pairs.select(F.explode(F.array("node", "other")).alias("doc_id"))
-        texts = stage(matched(self.texts, involved, ["doc_id"]).distinct())
+        texts = stage(self.texts.join(involved.distinct(), "doc_id", "left_semi").distinct())
         both = lookup(pairs, texts.toDF("node", "text"), ["node"], "inner")
         both = lookup(both, texts.toDF("other", "other_text"), ["other"], "inner")
         compared = both.select("node", "other", compare.asNondeterministic()("text", "other_text").alias("sizes"))
-        return stage(compared.where(self._is_similar(F.col("sizes.total"), F.col("sizes.unshared"))).drop("sizes"))
+        return compared.where(self._is_similar(F.col("sizes.total"), F.col("sizes.unshared"))).drop("sizes")
 
     def _is_similar(self, total: Column, unshared: Column) -> Column:
         """Whether intersection over union reaches the threshold, given both sizes together and their difference set."""
@@ -151,27 +156,27 @@ def _shared_buckets(nodes: DataFrame, index: HammingIndex) -> DataFrame:
     """Every ``bucket`` with each ``node`` in it but the smallest, which is given as ``other``, and its ``size``."""
     entries = nodes.select("node", F.explode(index.buckets("sketch.signature")).alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("size")).where("size > 1")
-    return lookup(entries, stage(shared), ["bucket"], "inner").where("node != other")
+    return lookup(entries, shared, ["bucket"], "inner").where("node != other")
 
 
 def _pairs_with_smallest(members: DataFrame, nodes: DataFrame, linker: _Linker) -> DataFrame:
-    pairs = lookup(members.select("node", "other").distinct(), nodes, ["node"], "inner")
+    pairs = members.select("node", "other").repartition("node").distinct().join(nodes, "node")
     pairs = lookup(pairs, nodes.toDF("other", "other_sketch"), ["other"], "inner")
-    return pairs.where(linker.may_link("sketch", "other_sketch"))
+    return pairs.where(linker.may_link("sketch", "other_sketch")).select("node", "other")
 
 
 def _pairs_still_apart(members: DataFrame, nodes: DataFrame, components: DataFrame, linker: _Linker) -> DataFrame:
     """Bucket mates in different components. One of the two lies outside the component that dominates the bucket."""
-    members = lookup(members.where("size > 2"), components, ["node"])
-    members = members.select("bucket", "node", F.coalesce("component_id", "node").alias("part"))
+    members = members.where("size > 2").join(components, "node", "left")
+    members = members.select("bucket", "node", F.coalesce("component", "node").alias("part"))
     parts = members.groupBy("bucket", "part").count().groupBy("bucket")
     divided = parts.agg(F.max(F.struct("count", "part"))["part"].alias("main"), F.count("*").alias("parts"))
     members = lookup(members, divided.where("parts > 1").drop("parts"), ["bucket"], "inner")
-    members = stage(lookup(members, nodes, ["node"], "inner"))
+    members = stage(members.join(nodes, "node"))
 
     others = members.select("bucket", "node", "part", "sketch").toDF("bucket", "other", "other_part", "other_sketch")
-    pairs = pair_join(members.where("part != main"), others, ["bucket"])
-    return pairs.where("other_part = main OR other_part > part").where(linker.may_link("sketch", "other_sketch"))
+    pairs = pair_join(members.where("part != main"), others, ["bucket"]).where("other_part = main OR other_part > part")
+    return pairs.where(linker.may_link("sketch", "other_sketch")).select("node", "other").distinct()
 
 
 def near_duplicate_components(
@@ -200,10 +205,9 @@ def near_duplicate_components(
 
     nodes = classes.select("node", "sketch")
     members = stage(_shared_buckets(nodes, index))
-    components = stage(smallest_reachable(linker.confirm(_pairs_with_smallest(members, nodes, linker)).union(copies)))
+    components = connected_components(linker.confirm(_pairs_with_smallest(members, nodes, linker)).union(copies))
     further_links = linker.confirm(_pairs_still_apart(members, nodes, components, linker))
-    if not further_links.isEmpty():
-        components = smallest_reachable(components.union(further_links))
+    components = connected_components(components.union(further_links))
 
     labelled = lookup(sketches.select("doc_id", "n_shingles"), components.toDF("doc_id", "component_id"), ["doc_id"])
     labelled = labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
