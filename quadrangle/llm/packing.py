@@ -33,7 +33,7 @@ _SEQUENCES = (
     "sequence_id long, token_ids binary, "
     "pieces array<struct<doc_id long, start long, length long, doc_tokens long, offset long>>"
 )
-_TEXT_BYTES_AT_ONCE = 1 << 21
+_TEXT_BYTES_AT_ONCE = 1 << 22
 _TOKENS_PER_BATCH = 1 << 20
 
 

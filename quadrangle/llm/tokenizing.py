@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -35,28 +34,31 @@ def _ignores_spacing(tokenizer: Tokenizer) -> bool:
     return _encode(tokenizer, _PROBE) == [token for word in _PROBE.split() for token in _encode(tokenizer, word)]
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> Iterator[bytes]:
-    """The packed ids of each word. Many words go into one call, which costs far less than a call for each."""
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        joined = _WORD_BREAK.encode().join([*words[start : start + _WORDS_PER_CALL], b""])
-        ids = np.array(_encode(tokenizer, joined.decode(errors="replace")), ID_TYPE)
-        ends = (np.flatnonzero(ids == tokenizer.token_to_id(_WORD_BREAK)) * ID_TYPE.itemsize).tolist()
-        packed, starts = ids.tobytes(), [0, *(end + ID_TYPE.itemsize for end in ends)]
-        yield from (packed[first:end] for first, end in zip(starts, ends))
+class _WordEncoder:
+    """Encodes each distinct word once, and puts texts together from the remembered ids with Arrow's kernels."""
 
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        tokenizer.add_special_tokens([AddedToken(_WORD_BREAK, normalized=False)])
+        self._tokenizer, self._word_break = tokenizer, tokenizer.token_to_id(_WORD_BREAK)
+        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.uint32()))
 
-def _encode_by_word(tokenizer: Tokenizer, known: dict[bytes, bytes], texts: list[bytes]) -> list[np.ndarray]:
-    if len(known) > _REMEMBERED_WORDS:
-        known.clear()
-    split = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).view(pa.large_string()))
-    words = split.flatten().view(pa.large_binary()).dictionary_encode()
-    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-    unknown = [word for word in distinct if word not in known]
-    known.update(zip(unknown, _encode_words(tokenizer, unknown), strict=True))
+    def __call__(self, texts: list[bytes]) -> list[np.ndarray]:
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).view(pa.large_string()))
+        # Words are numbered as they first occur, so the known ones keep their numbers and the frequent ones come early.
+        known = self._words[:_REMEMBERED_WORDS]
+        numbered = pa.concat_arrays([known, split.flatten().view(pa.large_binary())]).dictionary_encode()
+        self._words, starts = numbered.dictionary, range(len(known), len(numbered.dictionary), _WORDS_PER_CALL)
+        new_ids = (self._encode_words(self._words[start : start + _WORDS_PER_CALL]) for start in starts)
+        self._ids = pa.concat_arrays([self._ids[: len(known)], *new_ids])
 
-    word_ids = pa.array([known[word] for word in distinct], pa.large_binary()).take(words.indices)
-    packed = pc.binary_join(pa.ListArray.from_arrays(split.offsets, word_ids), pa.scalar(b"", pa.large_binary()))
-    return [np.frombuffer(ids, ID_TYPE) for ids in packed.to_pylist()]
+        ids = self._ids.take(numbered.indices[len(known) :])
+        return np.split(ids.flatten().to_numpy(), ids.offsets.take(split.offsets[1:-1]).to_numpy())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        joined = _WORD_BREAK.encode().join([b"", *words.to_numpy(zero_copy_only=False), b""])
+        ids = np.array(_encode(self._tokenizer, joined.decode(errors="replace")), ID_TYPE)
+        breaks = np.flatnonzero(ids == self._word_break)
+        return pa.LargeListArray.from_arrays(breaks - np.arange(len(words) + 1), ids[ids != self._word_break])
 
 
 def text_encoder(definition: str) -> Callable[[list[bytes]], list[np.ndarray]]:
@@ -70,7 +72,6 @@ def text_encoder(definition: str) -> Callable[[list[bytes]], list[np.ndarray]]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if not _ignores_spacing(tokenizer):
-        return lambda texts: [np.array(_encode(tokenizer, text.decode(errors="replace")), ID_TYPE) for text in texts]
-    tokenizer.add_special_tokens([AddedToken(_WORD_BREAK, normalized=False)])
-    return partial(_encode_by_word, tokenizer, {})
+    if _ignores_spacing(tokenizer):
+        return _WordEncoder(tokenizer)
+    return lambda texts: [np.array(_encode(tokenizer, text.decode(errors="replace")), ID_TYPE) for text in texts]
