@@ -55,9 +55,7 @@ class ExternalQueue:
         """Add items, given in ascending order of their keys."""
         near = keys.searchsorted(self._front_below)
         if near:
-            places = self._keys.searchsorted(keys[:near], "right")
-            self._keys = np.insert(self._keys, places, keys[:near])
-            self._values = np.insert(self._values, places, values[:near])
+            self._merge_into_front(keys[:near], values[:near])
         if near < len(keys):
             self._new.append((keys[near:], values[near:]))
             self._new_count += len(keys) - near
@@ -74,6 +72,15 @@ class ExternalQueue:
         """Remove the first ``count`` of the items that were peeked at."""
         self._keys, self._values = self._keys[count:], self._values[count:]
 
+    def _merge_into_front(self, keys: np.ndarray, values: np.ndarray) -> None:
+        places = self._keys.searchsorted(keys, "right") + np.arange(len(keys))
+        is_old = np.ones(len(self._keys) + len(keys), bool)
+        is_old[places] = False
+        merged = np.empty((2, len(is_old)), np.int64)
+        for row, old, new in zip(merged, (self._keys, self._values), (keys, values)):
+            row[is_old], row[places] = old, new
+        self._keys, self._values = merged
+
     def _spill(self) -> None:
         keys, values = map(np.concatenate, zip(*self._new))
         order, run = stable_order(keys), slice(self._stored, self._stored + len(keys))

@@ -5,7 +5,8 @@ A suffix is *large* or *small* as it sorts after or before the next one, and a s
 descending sweep each small one. The valleys are sorted by naming the stretches between them and recursing on the
 names (Nong, Zhang and Chan, 2009). As in Bingmann, Fischer and Osipov, "Inducing Suffix and LCP Arrays in External
 Memory" (2013), a sweep is an external priority queue whose tuples hold a suffix's first symbol, its position and the
-prefix that it shares with its neighbour. Unlike there, preceding symbols are read from the mapped text.
+prefix that it shares with its neighbour. Also as there, the recursion ends in memory once the names fit. Unlike
+there, a suffix's preceding symbol is read from the mapped text.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from quadrangle.llm.external_queue import ExternalQueue, Workspace, stable_order
 
 _COMMON_BITS = 14
 MAX_COMMON = (1 << _COMMON_BITS) - 1
+# Up to this many bytes of names, two ranks and a position fit into one 64-bit sort key.
+_MAX_IN_MEMORY = 1 << 23
 
 # Positions of suffixes, and how many symbols each shares with the suffix before it in the same order.
 Suffixes = tuple[np.ndarray, np.ndarray]
@@ -30,6 +33,23 @@ def _after(first: int, values: np.ndarray) -> np.ndarray:
     return np.concatenate(([first], values[:-1]))
 
 
+def _sort_in_memory(text: np.ndarray, limit: int) -> Suffixes:
+    """The suffixes of a short text of names in descending order, by doubling the length on which they are ranked."""
+    # Rank 0 stands for what lies beyond the end.
+    ranks, order = [np.append(text + 1, 0).astype(np.int32)], stable_order(text)
+    while ranks[-1][order[-1]] < len(text):
+        keys, span = ranks[-1][:-1] * np.int64(len(text) + 1), 1 << (len(ranks) - 1)
+        keys[:-span] += ranks[-1][span:-1]
+        order = stable_order(keys)
+        ranks.append(np.zeros_like(ranks[-1]))
+        ranks[-1][order] = np.cumsum(np.diff(keys[order], prepend=0) > 0)
+
+    common, previous = np.zeros(len(text), np.int64), _after(len(text), order)
+    for power in reversed(range(len(ranks) - 1)):
+        common += (ranks[power][order + common] == ranks[power][previous + common]) << power
+    return order[::-1], np.minimum(_after(0, common[::-1]), limit)
+
+
 class _PrefixMinima:
     """Two suffixes that are induced in turn with one symbol share that symbol, and then the least of the common
     prefixes that the sweep met between the suffixes that induced them. This keeps those minima."""
@@ -61,6 +81,7 @@ class _Level:
     text: np.ndarray
     alphabet: int
     space: Workspace
+    depth: int = 0
 
     @property
     def batch(self) -> int:
@@ -69,6 +90,9 @@ class _Level:
 
     def suffixes(self, limit: int) -> Iterator[Suffixes]:
         """All suffixes in descending order."""
+        # Names of names are nearly all rare, so they would leave a queue only a few at a time.
+        if self.depth > 1 and self.text.nbytes <= min(self.space.resident_bytes, _MAX_IN_MEMORY):
+            return iter([_sort_in_memory(self.text, limit)])
         return ((positions, common) for positions, common, _ in self._induce(self._sorted_valleys(limit), limit))
 
     def _batches(self, length: int) -> list[slice]:
@@ -115,7 +139,7 @@ class _Level:
                 comparable = lengths * (lengths == _after(last_length, lengths))
                 ranks = named + np.cumsum(self._compare(starts, _after(last_start, starts), comparable) < lengths)
                 names[own], named, last_start, last_length = ranks, ranks[-1], starts[-1], lengths[-1]
-        return _Level(np.subtract(named, names, out=names), int(named), self.space)
+        return _Level(np.subtract(named, names, out=names), int(named), self.space, self.depth + 1)
 
     def _sorted_valleys(self, limit: int) -> Iterator[Suffixes]:
         """The valleys in ascending order. Shared names are shared text, so only what follows them is compared."""

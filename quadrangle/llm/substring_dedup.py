@@ -53,14 +53,14 @@ def _chain_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 def _segment_bounds(text: bytes, min_length: int, anchor_length: int) -> Iterator[tuple[int, int, int]]:
     """The start, end and anchor of each segment. Every window is in exactly one, and no segment is long."""
-    reach = min_length - anchor_length + 1
+    reach, most_windows = min_length - anchor_length + 1, 8 * (min_length - anchor_length) + 1
     for offset in range(0, len(text) - min_length + 1, _WINDOWS_AT_ONCE):
         block = np.frombuffer(text[offset : offset + _WINDOWS_AT_ONCE + min_length - 1], np.uint8).astype(np.uint64)
         anchors = _slide(_slide(block, anchor_length, _chain_hashes).view(np.int64), reach, np.minimum)
         cuts = [0, *(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist(), len(anchors)]
         for first, stop, anchor in zip(cuts, cuts[1:], anchors[cuts[:-1]].tolist()):
-            for start in range(first, stop, reach):
-                yield offset + start, offset + min(start + reach, stop) + min_length - 1, anchor
+            for start in range(first, stop, most_windows):
+                yield offset + start, offset + min(start + most_windows, stop) + min_length - 1, anchor
 
 
 def _describe(segment: bytes, min_length: int) -> tuple[int, bool]:
