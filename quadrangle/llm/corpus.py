@@ -17,6 +17,7 @@ TABLES = {
     "conversations": "conv_id long, turn long, role string, text string",
 }
 
+_BITMAP_WORD_BITS = 20
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -65,3 +66,14 @@ def unwrap(wrapped: DataFrame, **added: Column) -> DataFrame:
     """
     columns = {name.lower(): F.col("row")[name].alias(name) for name in wrapped.schema["row"].dataType.names}
     return wrapped.select(*(columns | {name: value.alias(name) for name, value in added.items()}).values())
+
+
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is among ``ids``.
+
+    Most others are dropped during the scan, by a broadcast bitmap of the ids' hashes that has a fixed greatest size.
+    """
+    word, bit = F.expr(f"xxhash64(doc_id) >>> {64 - _BITMAP_WORD_BITS}"), F.expr("1L << int(xxhash64(doc_id) & 63)")
+    bitmap = F.broadcast(ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    possible = docs.join(bitmap, (word == bitmap.word) & (bitmap.bits.bitwiseAND(bit) != 0), "left_semi")
+    return possible.join(ids.distinct(), "doc_id", "left_semi")

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrangle.llm.corpus import stage, utf8
+from quadrangle.llm.corpus import stage, utf8, with_ids
 from quadrangle.llm.shingles import SPLIT_AT_SPACE, bounds_of, min_hashes, mix, shingle_sets, text_groups
 from quadrangle.operators.components import connected_components
 from quadrangle.operators.joins import lookup, matched, pair_join
@@ -140,7 +140,7 @@ class _Linker:
             return pa.array(sizes, pa.struct({"total": pa.int64(), "unshared": pa.int64()}))
 
         involved = pairs.select(F.explode(F.array("node", "other")).alias("doc_id"))
-        texts = stage(self.texts.join(involved.distinct(), "doc_id", "left_semi").distinct())
+        texts = stage(with_ids(self.texts, involved).distinct())
         both = lookup(pairs, texts.toDF("node", "text"), ["node"], "inner")
         both = lookup(both, texts.toDF("other", "other_text"), ["other"], "inner")
         compared = both.select("node", "other", compare.asNondeterministic()("text", "other_text").alias("sizes"))
