@@ -6,7 +6,7 @@ So the items are partitioned by size, in powers of two, and for each partition a
 times as long as its items. Each partition takes as many permutations as its least similarity needs. An item that
 shares a MinHash value with any passage is a candidate, and is then counted exactly against the whole document.
 
-The documents are only scanned. The index of the items is broadcast in blocks of bounded size, with a pass per block.
+The documents are only scanned. The index of the items is broadcast one bounded block at a time, with a pass each.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrangle.llm.corpus import unwrap, utf8
+from quadrangle.llm.corpus import stage, unwrap, utf8
 from quadrangle.llm.shingles import (
     SPLIT_AT_PUNCTUATION,
     as_set,
@@ -93,9 +93,13 @@ class _Partition:
         """Each text and item such that a passage of the text, a column of ``signatures``, shares a value with it."""
         values = signatures[: self.permutations].view(np.int64).ravel()
         places = np.flatnonzero(self._maybe_present[values & _FILTER_MASK])
-        first, end = (np.searchsorted(self._values, values[places], side) for side in ("left", "right"))
-        texts = np.repeat(passage_texts[places % len(passage_texts)], end - first)
-        for pair in as_set(texts * len(self.items) + self._owners[ragged_range(first, end - first)]).tolist():
+        values, texts = values[places], passage_texts[places % len(passage_texts)]
+        first = self._values.searchsorted(values)
+        # A text that repeats a phrase meets the items that share it only once.
+        hits = as_set((texts * len(self._values) + first)[self._values.take(first, mode="clip") == values])
+        texts, first = np.divmod(hits, len(self._values))
+        owners = self._values.searchsorted(self._values[first], "right") - first
+        for pair in as_set(np.repeat(texts, owners) * len(self.items) + self._owners[ragged_range(first, owners)]):
             yield pair // len(self.items), self.items[pair % len(self.items)]
 
 
@@ -185,7 +189,11 @@ def flag_contamination(
         raise ValueError("shingle_words must be positive, threshold in (0, 1] and miss_rate in (0, 1)")
     nothing = F.array().cast("array<struct<item_id long, containment double>>")
     searched = docs.select(F.struct("*").alias("row"), nothing.alias("matches"))
+    in_use = None
     for block in _index_blocks(items, _Search(shingle_words, threshold, miss_rate), block_bytes):
-        found = _matches_in(utf8("row.text"), docs.sparkSession.sparkContext.broadcast(block), threshold)
-        searched = searched.withColumn("matches", F.concat("matches", found))
+        if in_use:
+            searched = stage(searched)
+            in_use.destroy()
+        in_use = docs.sparkSession.sparkContext.broadcast(block)
+        searched = searched.withColumn("matches", F.concat("matches", _matches_in(utf8("row.text"), in_use, threshold)))
     return unwrap(searched, contaminated=F.size("matches") > 0, matches=F.sort_array("matches"))
