@@ -6,7 +6,7 @@ form a *segment*, and segments go to shards by anchor. Each shard's suffixes are
 neighbours that share ``min_length`` bytes are the repeats.
 
 Segments are counted by their hashes before any text moves, so that a shard holds each distinct segment once, and none
-that has nothing to be compared with. An anchor with more than a shard's worth of them is split, by cutting its
+that has nothing to be compared with. An anchor that would fill over half a shard is split, by cutting its
 segments again with longer anchors. So no task's work depends on how often a passage recurs.
 """
 
@@ -181,7 +181,7 @@ def _repeated_spans(texts: DataFrame, anchor_lengths: Sequence[int], sorter: _Sh
     contents = stage(contents.mapInArrow(_copy_segments, "anchor long, digest long, text binary"))
 
     sizes = contents.groupBy("anchor").agg(F.sum(F.length("text")).alias("size"))
-    crowded = stage(sizes.where(F.col("size") > sorter.shard_bytes).select("anchor"))
+    crowded = stage(sizes.where(F.col("size") > sorter.shard_bytes / 2).select("anchor"))
     whole = variants.where("count > 1").selectExpr(*_VARIANT, "0 AS first", "end - start AS stop")
     if not crowded.isEmpty():
         inner = lookup(contents, crowded, ["anchor"], "left_semi")
@@ -196,7 +196,7 @@ def _repeated_spans(texts: DataFrame, anchor_lengths: Sequence[int], sorter: _Sh
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, *, min_length: int = 400, shard_bytes: int = 1 << 22, spill_dir: str | None = None
+    docs: DataFrame, *, min_length: int = 400, shard_bytes: int = 1 << 21, spill_dir: str | None = None
 ) -> DataFrame:
     """Remove each byte of a ``text`` that lies in ``min_length`` bytes which also start somewhere else.
 
