@@ -50,7 +50,8 @@ def estimate_tokens(text: Column) -> Column:
 
 def _opening(role: Column) -> Column:
     known = (F.when(role == name, tag) for name, tag in _ROLE_TAGS.items())
-    return F.concat(F.lit(f"{_TURN_START}["), F.coalesce(*known, F.concat(F.lit(_OTHER_ROLE), escape(role))), F.lit("]"))
+    tag = F.coalesce(*known, F.concat(F.lit(_OTHER_ROLE), escape(role)))
+    return F.concat(F.lit(f"{_TURN_START}["), tag, F.lit("]"))
 
 
 def parse_turns(formatted: Column) -> Column:
@@ -80,6 +81,33 @@ def _measured_turns(turns: DataFrame, count_tokens: Callable[[Column], Column])
     return stage(summed.select("conv_id", "position", "before", "tokens", "role", written.alias("written")))
 
 
+def _window_members(measured: DataFrame, max_tokens: int, history_tokens: int, history_turns: int) -> DataFrame:
+    """The ``position`` of each turn that a window takes, provided that it starts no earlier than ``reach``."""
+    is_system = (F.col("position") == 0) & (F.col("role") == SYSTEM)
+    systems = measured.where(is_system).select("conv_id", F.col("tokens").alias("fixed"))
+    fixed, start = F.zeroifnull("fixed"), F.col("before")
+    end, room = start + F.col("tokens"), max_tokens - fixed
+    stride = F.greatest(room - history_tokens, F.lit(1))
+    # The first window has no history to make room for, so its step is the whole budget.
+    step = F.when(is_system, 0).otherwise(F.ceil(F.greatest(end - max_tokens, F.lit(0)) / stride))
+    # A turn that reaches back so far that the step's other turns might not fit after it stands alone.
+    stands_alone = ~is_system & (start < max_tokens + step * stride - room)
+    spans = lookup(measured, systems, ["conv_id"], null_safe=True).groupBy("conv_id", "fixed", step, stands_alone)
+    spans = spans.agg(
+        F.min("position").alias("first_turn"),
+        F.max("position").alias("last_turn"),
+        F.greatest(F.max(end) - room, F.min(start) - history_tokens).alias("reach"),
+    )
+
+    position, first = F.col("position"), F.col("first_turn")
+    system_turn = F.array_compact(F.array(F.when(fixed > 0, 0)))
+    positions = F.array_union(system_turn, F.sequence(F.greatest(first - history_turns, F.lit(0)), "last_turn"))
+    is_history = (position < first) & ((position > 0) | (fixed == 0))
+    reach = F.when(is_history, F.col("reach")).otherwise(0).alias("reach")
+    members = spans.withColumn("position", F.explode(positions))
+    return members.select(*_WINDOW, position, (position >= first).alias("is_new"), reach)
+
+
 def _assemble(members: DataFrame, max_tokens: int) -> DataFrame:
     """Join the turns of each window, and note where the new assistant texts lie in the result."""
     in_order = Window.partitionBy(*_WINDOW).orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
@@ -115,33 +143,12 @@ def chat_windows(
     cut: one that does not fit beside the system turn gets a window to itself, marked ``over_budget``.
 
     A null text or role is empty, and any role is kept. Turns without a number come last; ties go by role and then
-    text, and a repeated row is another turn. Rows without a ``conv_id`` are one conversation. Other columns are ignored.
+    text, and a repeated row is another turn. Rows without a ``conv_id`` are one conversation. Other columns are
+    ignored, and no rows give no windows.
     """
     if not 0 <= history_tokens < max_tokens or history_turns < 0:
         raise ValueError("history_tokens must be from 0 to below max_tokens, and history_turns at least 0")
     measured = _measured_turns(turns, count_tokens)
-    is_system = (F.col("position") == 0) & (F.col("role") == SYSTEM)
-    systems = measured.where(is_system)
-    placed = lookup(measured, systems.select("conv_id", F.col("tokens").alias("fixed")), ["conv_id"], null_safe=True)
-
-    fixed, start = F.zeroifnull("fixed"), F.col("before")
-    end, room = start + F.col("tokens"), max_tokens - fixed
-    stride = F.greatest(room - history_tokens, F.lit(1))
-    # The first window has no history to make room for, so its step is the whole budget.
-    step = F.when(is_system, 0).otherwise(F.ceil(F.greatest(end - max_tokens, F.lit(0)) / stride))
-    # A turn that reaches back so far that the step's other turns might not fit after it stands alone.
-    stands_alone = ~is_system & (start < max_tokens + step * stride - room)
-    span = Window.partitionBy("conv_id", step, stands_alone)
-    placed = stage(placed.withColumns({"first_turn": F.min("position").over(span), "reach": F.max(end).over(span) - room}))
-
-    member = [*_WINDOW, "position", "tokens", "role", "written"]
-    later = placed.where("position = first_turn AND position > 0")
-    later = later.select(*_WINDOW, F.greatest("reach", start - history_tokens).alias("reach"))
-    wanted = later.withColumn("position", F.explode(F.sequence(F.col("first_turn") - history_turns, "first_turn")))
-    history = lookup(wanted.where("position < first_turn"), measured, ["conv_id", "position"], "inner", null_safe=True)
-    repeated = [
-        lookup(later, systems, ["conv_id"], "inner", null_safe=True),
-        history.where(~is_system & (start >= F.col("reach"))),
-    ]
-    parts = (part.select(*member, F.lit(part is placed).alias("is_new")) for part in [placed, *repeated])
-    return _assemble(union_all(parts), max_tokens)
+    members = _window_members(measured.drop("written"), max_tokens, history_tokens, history_turns)
+    members = lookup(members, measured, ["conv_id", "position"], "inner", null_safe=True)
+    return _assemble(members.where("before >= reach"), max_tokens)
