@@ -81,6 +81,11 @@ def _traverse(threshold: float, subtrees: pa.Table) -> pa.Table:
     return pa.table({"vec_id": ids, "n_links": counts, "root": ids[roots]}).filter(counts > 0)
 
 
+def _block_rows(count: int, most: float, partitions: int) -> int:
+    """A subtree is copied once per partner, so they are as large as still gives each partition a pair of them."""
+    return math.ceil(min(max(count / math.sqrt(2 * partitions), most / 4), most))
+
+
 def _links(vectors: DataFrame, count: int, threshold: float, block_rows: int) -> DataFrame:
     """The results of all traversals among ``count`` vectors of one length."""
     spark, centres = vectors.sparkSession, _cell_centres(vectors, min(math.ceil(count / block_rows), _MAX_CELLS))
@@ -114,11 +119,11 @@ def _links(vectors: DataFrame, count: int, threshold: float, block_rows: int) ->
     return pairs.applyInArrow(lambda rows: _traverse(threshold, rows), _LINKS)
 
 
-def embedding_components(embeddings: DataFrame, *, threshold: float = 0.9, block_bytes: int = 1 << 22) -> DataFrame:
+def embedding_components(embeddings: DataFrame, *, threshold: float = 0.9, block_bytes: int = 1 << 24) -> DataFrame:
     """Link all vectors whose cosine, in double precision, is at least ``threshold``, and return a row per ``vec_id``.
 
     ``n_links`` counts the other vectors linked directly, ``component_id`` is the smallest id reachable by links, and
-    ``kept`` marks that vector. A subtree holds about ``block_bytes`` of vectors, which changes only the cost.
+    ``kept`` marks that vector. A subtree holds up to about ``block_bytes`` of vectors, which changes only the cost.
 
     An ``embedding`` that is null, empty, zero or has a null or non-finite component links with nothing, and vectors of
     different lengths never link. Rows that share an id are one vector, their greatest usable one. Rows without an id
@@ -136,7 +141,7 @@ def embedding_components(embeddings: DataFrame, *, threshold: float = 0.9, block
     usable = vectors.dropna().withColumn("length", F.size("embedding"))
     found = embeddings.sparkSession.range(0).selectExpr("id AS vec_id", "id AS n_links", "id AS root")
     for length, count in usable.groupBy("length").count().collect():
-        block_rows = math.ceil(block_bytes / (8 * length))
+        block_rows = _block_rows(count, block_bytes / (8 * length), shuffle_partitions(embeddings.sparkSession))
         found = found.union(_links(usable.where(F.col("length") == length), count, threshold, block_rows))
     found = stage(found)
 
