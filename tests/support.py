@@ -110,11 +110,10 @@ def drop_column(data_dir: str, name: str, column: str) -> None:
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
-    """The result of a statement in DuckDB, with the extracts as views."""
+    """The result of a statement in DuckDB, with the folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in EXTRACTS:
-            path = Path(data_dir) / f"{name}.parquet"
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(statement).to_arrow_table()
 
 
