@@ -7,14 +7,10 @@ from collections.abc import Iterable
 from itertools import combinations
 from pathlib import Path
 
-import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrangle.catalog import plain_sql
-from quadrangle.llm.corpus import TABLES
 from tests.support import table_of
 
 # Names that the operators use for their own columns, and one that needs quoting.
@@ -56,15 +52,6 @@ def sample_rows(data_dir: Path, table: str, *columns: str) -> list[tuple]:
     return list(zip(*pq.read_table(data_dir / f"{table}.parquet", columns=list(columns)).to_pydict().values()))
 
 
-def stated_result(name: str, data_dir: Path) -> pa.Table:
-    """What the plain SQL of a query gives in DuckDB."""
-    with duckdb.connect() as connection:
-        for table in TABLES:
-            if (path := data_dir / f"{table}.parquet").exists():
-                connection.execute(f"CREATE VIEW {table} AS FROM '{path}'")
-        return connection.sql(plain_sql(name)).to_arrow_table()
-
-
 def lower_ascii(text: str) -> str:
     """A text with A to Z lower-cased."""
     return text.translate(_LOWER_ASCII)

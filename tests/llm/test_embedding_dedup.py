@@ -7,11 +7,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from quadrangle.catalog import plain_sql
 from quadrangle.llm.cover_tree import CoverTree, arrange, chord, linked_ranges
 from quadrangle.llm.embedding_dedup import embedding_components
 from quadrangle.llm.queries import embedding_duplicates
-from tests.llm.support import smallest_linked, stated_result, with_clashing_columns
-from tests.support import assert_rows, assert_same_table, table_of
+from tests.llm.support import smallest_linked, with_clashing_columns
+from tests.support import assert_rows, assert_same_table, run_sql, table_of
 
 COLUMNS = "vec_id long, embedding array<double>"
 
@@ -80,4 +81,5 @@ def test_the_query_returns_what_its_sql_states(spark, sample, tmp_path):
     vectors += clustered(4, 200, 64, 0.6).tolist()
     table = pa.table({"vec_id": range(len(vectors)), "embedding": pa.array(vectors, pa.list_(pa.float32()))})
     pq.write_table(table, tmp_path / "embeddings.parquet")
-    assert_same_table(embedding_duplicates(spark, str(tmp_path)), stated_result("embedding_duplicates", tmp_path))
+    stated = run_sql(plain_sql("embedding_duplicates"), tmp_path)
+    assert_same_table(embedding_duplicates(spark, str(tmp_path)), stated)

@@ -5,17 +5,11 @@ from collections import defaultdict
 
 import pytest
 
+from quadrangle.catalog import plain_sql
 from quadrangle.llm.line_dedup import LineIndex, line_occurrences, remove_common_lines
 from quadrangle.llm.queries import common_lines_removed
-from tests.llm.support import (
-    assert_passed_through,
-    documents,
-    lower_ascii,
-    prose,
-    stated_result,
-    with_clashing_columns,
-)
-from tests.support import assert_rows, assert_same_table, final_plan
+from tests.llm.support import assert_passed_through, documents, lower_ascii, prose, with_clashing_columns
+from tests.support import assert_rows, assert_same_table, final_plan, run_sql
 
 NOTICE = "All rights are reserved here."
 
@@ -76,4 +70,4 @@ def test_a_reopened_index_compacts_by_levels_and_leaves_out_common_lines(spark,
 def test_the_query_is_native_and_returns_what_its_sql_states(spark, sample, assert_native):
     result = common_lines_removed(spark, str(sample))
     assert_native(result)
-    assert_same_table(result, stated_result("common_lines_removed", sample))
+    assert_same_table(result, run_sql(plain_sql("common_lines_removed"), sample))
