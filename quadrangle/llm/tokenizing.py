@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from itertools import pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
+
+from quadrangle.llm.shingles import bounds_of
 
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 1000
-# Made of white space, so that no word contains it.
-_WORD_BREAK = "\n"
+_WORDS_PER_CALL = 500
 _PROBE = " It's  a\tTest,\n\n12 \r\x0b\x0cÉté. "
 
 
@@ -38,11 +40,16 @@ class _WordEncoder:
     """Encodes each distinct word once, and puts texts together from the remembered ids with Arrow's kernels."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        tokenizer.add_special_tokens([AddedToken(_WORD_BREAK, normalized=False)])
-        self._tokenizer, self._word_break = tokenizer, tokenizer.token_to_id(_WORD_BREAK)
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.uint32()))
+        self._tokenizer = tokenizer
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     def __call__(self, texts: list[bytes]) -> list[np.ndarray]:
+        encoded = self._encode_texts(texts)
+        # Spark reuses the worker for later stages, which would otherwise all carry this one's peak of memory.
+        pa.default_memory_pool().release_unused()
+        return encoded
+
+    def _encode_texts(self, texts: list[bytes]) -> list[np.ndarray]:
         split = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).view(pa.large_string()))
         # Words are numbered as they first occur, so the known ones keep their numbers and the frequent ones come early.
         known = self._words[:_REMEMBERED_WORDS]
@@ -51,14 +58,18 @@ class _WordEncoder:
         new_ids = (self._encode_words(self._words[start : start + _WORDS_PER_CALL]) for start in starts)
         self._ids = pa.concat_arrays([self._ids[: len(known)], *new_ids])
 
-        ids = self._ids.take(numbered.indices[len(known) :])
-        return np.split(ids.flatten().to_numpy(), ids.offsets.take(split.offsets[1:-1]).to_numpy())
+        numbers, bounds = numbered.indices[len(known) :], split.offsets.to_pylist()
+        taken = (self._ids.take(numbers[start:end]) for start, end in pairwise(bounds))
+        return [np.frombuffer(ids.buffers()[-1], ID_TYPE, ids.total_values_length // ID_TYPE.itemsize) for ids in taken]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        joined = _WORD_BREAK.encode().join([b"", *words.to_numpy(zero_copy_only=False), b""])
-        ids = np.array(_encode(self._tokenizer, joined.decode(errors="replace")), ID_TYPE)
-        breaks = np.flatnonzero(ids == self._word_break)
-        return pa.LargeListArray.from_arrays(breaks - np.arange(len(words) + 1), ids[ids != self._word_break])
+        """The packed ids of each word. One call for all costs far less than a call for each."""
+        texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        encoded = self._tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        token_starts = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64)
+        bounds = token_starts.searchsorted(bounds_of([len(text) + 1 for text in texts])) * ID_TYPE.itemsize
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(np.array(encoded.ids, ID_TYPE))]
+        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
 
 
 def text_encoder(definition: str) -> Callable[[list[bytes]], list[np.ndarray]]:
