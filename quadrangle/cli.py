@@ -42,7 +42,8 @@ def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentPars
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the extracts")
         command.add_argument("--save-result", metavar="PATH", help="write the result to a new Parquet folder")
