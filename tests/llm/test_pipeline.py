@@ -64,3 +64,10 @@ def test_a_job_runs_from_the_command_line(spark, data_dir):
     arguments = ["contaminated_documents", data_dir, "--save-result", f"{data_dir}/result"]
     main(arguments, {job.__name__: job for job in JOBS})
     assert rows_of(spark.read.parquet(f"{data_dir}/result").where("contaminated"), "doc_id", "items") == [(9, "1")]
+
+
+def test_the_help_lists_every_job(capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main(["--help"], {job.__name__: job for job in JOBS})
+    listing = capsys.readouterr().out
+    assert all(job.__name__ in listing for job in JOBS)
