@@ -28,6 +28,7 @@ from quadrangle.llm.corpus import stage, utf8, with_ids
 from quadrangle.llm.shingles import SPLIT_AT_SPACE, bounds_of, min_hashes, mix, shingle_sets, text_groups
 from quadrangle.operators.components import connected_components
 from quadrangle.operators.joins import lookup, matched, pair_join
+from quadrangle.session import shuffle_partitions
 
 _CHUNK_VALUES = 8
 _PARITY_WORDS = 16
@@ -36,10 +37,13 @@ _SKETCH = "n_shingles long, set_digest binary, signature array<long>, parity arr
 
 @dataclass(frozen=True)
 class HammingIndex:
-    """The shape of the signatures and of their index. The default overlooks one pair in 4,000 at a similarity of
-    exactly 0.8, one in 400,000 at 0.85, and none whose signatures are within ``guaranteed_distance``."""
+    """The shape of the signatures and of their index.
 
-    chunks: int = 12
+    The default overlooks one pair in 70,000 at a similarity of exactly 0.8, one in 30 million at 0.85, and none whose
+    signatures are within ``guaranteed_distance``. A lower threshold needs more ``errors``.
+    """
+
+    chunks: int = 16
     errors: int = 1
 
     @property
@@ -141,7 +145,9 @@ class _Linker:
 
         involved = pairs.select(F.explode(F.array("node", "other")).alias("doc_id"))
         texts = stage(with_ids(self.texts, involved).distinct())
-        both = lookup(pairs, texts.toDF("node", "text"), ["node"], "inner")
+        # The pairs are few bytes but much work, so their number of partitions is not left to their size.
+        pairs = pairs.repartition(shuffle_partitions(pairs.sparkSession), "node")
+        both = pairs.join(texts.toDF("node", "text"), "node")
         both = lookup(both, texts.toDF("other", "other_text"), ["other"], "inner")
         compared = both.select("node", "other", compare.asNondeterministic()("text", "other_text").alias("sizes"))
         return compared.where(self._is_similar(F.col("sizes.total"), F.col("sizes.unshared"))).drop("sizes")
