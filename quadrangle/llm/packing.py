@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from quadrangle.llm.corpus import utf8
 from quadrangle.llm.shingles import text_groups
-from quadrangle.llm.tokenizing import ID_TYPE, text_encoder
+from quadrangle.llm.tokenizing import ID_TYPE, worker_encoder
 
 _SEQUENCES = (
     "sequence_id long, token_ids binary, "
@@ -111,9 +111,9 @@ def pack_documents(
         raise ValueError("capacity must be positive, and max_padding at least 0 and below 1")
     schema = StructType.fromDDL(_SEQUENCES)
     arrow_schema = to_arrow_schema(schema)
+    encode, end = worker_encoder(docs.sparkSession, tokenizer), np.array([end_id], ID_TYPE)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        encode, end = text_encoder(tokenizer), np.array([end_id], ID_TYPE)
         for batch in batches:
             encoded = chain.from_iterable(map(encode, text_groups(batch["text"], _TEXT_BYTES_AT_ONCE)))
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):

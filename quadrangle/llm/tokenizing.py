@@ -11,10 +11,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from quadrangle.llm.shingles import bounds_of
 
+Encoder = Callable[[list[bytes]], list[np.ndarray]]
+
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 500_000
@@ -54,9 +57,9 @@ class _WordEncoder:
         # Words are numbered as they first occur, so the known ones keep their numbers and the frequent ones come early.
         known = self._words[:_REMEMBERED_WORDS]
         numbered = pa.concat_arrays([known, split.flatten().view(pa.large_binary())]).dictionary_encode()
-        self._words, starts = numbered.dictionary, range(len(known), len(numbered.dictionary), _WORDS_PER_CALL)
-        new_ids = (self._encode_words(self._words[start : start + _WORDS_PER_CALL]) for start in starts)
-        self._ids = pa.concat_arrays([self._ids[: len(known)], *new_ids])
+        words, starts = numbered.dictionary, range(len(known), len(numbered.dictionary), _WORDS_PER_CALL)
+        new_ids = (self._encode_words(words[start : start + _WORDS_PER_CALL]) for start in starts)
+        self._words, self._ids = words, pa.concat_arrays([self._ids[: len(known)], *new_ids])
 
         numbers, bounds = numbered.indices[len(known) :], split.offsets.to_pylist()
         taken = (self._ids.take(numbers[start:end]) for start, end in pairwise(bounds))
@@ -72,7 +75,7 @@ class _WordEncoder:
         return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
 
 
-def text_encoder(definition: str) -> Callable[[list[bytes]], list[np.ndarray]]:
+def text_encoder(definition: str) -> Encoder:
     """A function from whole UTF-8 texts to their ids, without added special tokens.
 
     Where spacing does not matter to the tokenizer, each distinct word is encoded only once, which gives the same ids
@@ -86,3 +89,15 @@ def text_encoder(definition: str) -> Callable[[list[bytes]], list[np.ndarray]]:
     if _ignores_spacing(tokenizer):
         return _WordEncoder(tokenizer)
     return lambda texts: [np.array(_encode(tokenizer, text.decode(errors="replace")), ID_TYPE) for text in texts]
+
+
+def worker_encoder(spark: SparkSession, definition: str) -> Encoder:
+    """A :func:`text_encoder` to send to tasks. Each worker builds one, and keeps its known words for its next task."""
+    per_worker = spark.sparkContext.broadcast({"definition": definition})
+
+    def encode(texts: list[bytes]) -> list[np.ndarray]:
+        if "encoder" not in (own := per_worker.value):
+            own["encoder"] = text_encoder(own["definition"])
+        return own["encoder"](texts)
+
+    return encode
