@@ -6,7 +6,7 @@ form a *segment*, and segments go to shards by anchor. Each shard's suffixes are
 neighbours that share ``min_length`` bytes are the repeats.
 
 Segments are counted by their hashes before any text moves, so that a shard holds each distinct segment once, and none
-that has nothing to be compared with. An anchor that would fill over half a shard is split, by cutting its
+that has nothing to be compared with. An anchor that would fill much of a shard is split, by cutting its
 segments again with longer anchors. So no task's work depends on how often a passage recurs.
 """
 
@@ -32,6 +32,7 @@ from quadrangle.operators.rows import union_all
 from quadrangle.session import temporary_folder
 
 _WINDOWS_AT_ONCE = 1 << 15
+_CROWDED_SHARE = 1 / 16
 _SEGMENTS = "document struct<high long, low long>, start int, end int, anchor long, digest long, periodic boolean"
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _VARIANT = ["anchor", "digest"]
@@ -181,17 +182,18 @@ def _repeated_spans(texts: DataFrame, anchor_lengths: Sequence[int], sorter: _Sh
     contents = stage(contents.mapInArrow(_copy_segments, "anchor long, digest long, text binary"))
 
     sizes = contents.groupBy("anchor").agg(F.sum(F.length("text")).alias("size"))
-    crowded = stage(sizes.where(F.col("size") > sorter.shard_bytes / 2).select("anchor"))
-    whole = variants.where("count > 1").selectExpr(*_VARIANT, "0 AS first", "end - start AS stop")
+    crowded = stage(sizes.where(F.col("size") > sorter.shard_bytes * _CROWDED_SHARE).select("anchor"))
+    found = [variants.where("count > 1").selectExpr(*_VARIANT, "0 AS first", "end - start AS stop")]
     if not crowded.isEmpty():
         inner = lookup(contents, crowded, ["anchor"], "left_semi")
         inner = stage(inner.selectExpr("struct(anchor AS high, digest AS low) AS document", "text"))
-        found = _repeated_spans(inner, anchor_lengths[1:], sorter).select("document.*", "start", "end")
-        whole, contents = whole.union(found), lookup(contents, crowded, ["anchor"], "left_anti")
+        spans = _repeated_spans(inner, anchor_lengths[1:], sorter)
+        found.append(spans.select("document.*", "start", "end").toDF(*_VARIANT, "first", "stop"))
+        contents = lookup(contents, crowded, ["anchor"], "left_anti")
     shards = contents.repartition("anchor").sortWithinPartitions(*_VARIANT)
-    found = stage(shards.mapInArrow(sorter.repeats, "anchor long, digest long, first long, stop long").union(whole))
+    found.append(stage(shards.mapInArrow(sorter.repeats, "anchor long, digest long, first long, stop long")))
 
-    placed = lookup(segments, found, _VARIANT, "inner")
+    placed = lookup(segments, union_all(found), _VARIANT, "inner")
     return union_all([copied, placed.selectExpr("document", "int(start + first) AS start", "int(start + stop) AS end")])
 
 
