@@ -160,7 +160,9 @@ class _Linker:
 
 def _shared_buckets(nodes: DataFrame, index: HammingIndex) -> DataFrame:
     """Every ``bucket`` with each ``node`` in it but the smallest, which is given as ``other``, and its ``size``."""
-    entries = nodes.select("node", F.explode(index.buckets("sketch.signature")).alias("bucket"))
+    # A signature grows tenfold as its buckets, so the signatures are spread first.
+    signatures = nodes.select("node", "sketch.signature").repartition(shuffle_partitions(nodes.sparkSession), "node")
+    entries = signatures.select("node", F.explode(index.buckets("signature")).alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("size")).where("size > 1")
     return lookup(entries, shared, ["bucket"], "inner").where("node != other")
 
