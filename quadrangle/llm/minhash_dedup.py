@@ -176,7 +176,7 @@ def _pairs_with_smallest(members: DataFrame, nodes: DataFrame, linker: _Linker)
 def _pairs_still_apart(members: DataFrame, nodes: DataFrame, components: DataFrame, linker: _Linker) -> DataFrame:
     """Bucket mates in different components. One of the two lies outside the component that dominates the bucket."""
     members = members.where("size > 2").join(components, "node", "left")
-    members = members.select("bucket", "node", F.coalesce("component", "node").alias("part"))
+    members = stage(members.select("bucket", "node", F.coalesce("component", "node").alias("part")))
     parts = members.groupBy("bucket", "part").count().groupBy("bucket")
     divided = parts.agg(F.max(F.struct("count", "part"))["part"].alias("main"), F.count("*").alias("parts"))
     members = lookup(members, divided.where("parts > 1").drop("parts"), ["bucket"], "inner")
@@ -184,7 +184,10 @@ def _pairs_still_apart(members: DataFrame, nodes: DataFrame, components: DataFra
 
     others = members.select("bucket", "node", "part", "sketch").toDF("bucket", "other", "other_part", "other_sketch")
     pairs = pair_join(members.where("part != main"), others, ["bucket"]).where("other_part = main OR other_part > part")
-    return pairs.where(linker.may_link("sketch", "other_sketch")).select("node", "other").distinct()
+    # Similar documents share many buckets, and only the least of those reports them.
+    shared = F.array_intersect(*map(linker.index.buckets, ("sketch.signature", "other_sketch.signature")))
+    reported = F.when(linker.may_link("sketch", "other_sketch"), F.col("bucket") == F.array_min(shared))
+    return pairs.where(reported).select("node", "other")
 
 
 def near_duplicate_components(
