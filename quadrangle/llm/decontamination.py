@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrangle.llm.corpus import stage, unwrap, utf8
+from quadrangle.llm.corpus import stage, unwrap, use_small_batches, utf8
 from quadrangle.llm.shingles import (
     SPLIT_AT_PUNCTUATION,
     as_set,
@@ -187,6 +187,7 @@ def flag_contamination(
     """
     if shingle_words < 1 or not 0 < threshold <= 1 or not 0 < miss_rate < 1:
         raise ValueError("shingle_words must be positive, threshold in (0, 1] and miss_rate in (0, 1)")
+    use_small_batches(docs.sparkSession)
     nothing = F.array().cast("array<struct<item_id long, containment double>>")
     searched = docs.select(F.struct("*").alias("row"), nothing.alias("matches"))
     in_use = None

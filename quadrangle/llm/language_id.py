@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrangle.llm.corpus import stage, unwrap, utf8
+from quadrangle.llm.corpus import stage, unwrap, use_small_batches, utf8
 from quadrangle.llm.shingles import bounds_of, text_groups
 
 UNDETERMINED = "und"
@@ -78,6 +78,7 @@ def fit_language_model(labelled: DataFrame, *, smoothing: float = 0.01) -> Langu
     distribution gives the weight ``smoothing`` to the mean of all, so that an n-gram which no language has shown
     favours none. More than ``MAX_LANGUAGES`` labels are refused, which bounds what is collected and sent to tasks.
     """
+    use_small_batches(labelled.sparkSession)
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     by_task = usable.select("lang", utf8("text").alias("text")).mapInArrow(
         _count_ngrams, "lang string, bucket long, count long"
@@ -146,6 +147,7 @@ def identify_languages(
         groups = (_infer_shares(model, group, max_mixed, penalty).tolist() for group in text_groups(texts))
         return pa.array([listed(shares) for group in groups for shares in group], _MIXTURE)
 
+    use_small_batches(docs.sparkSession)
     languages = F.array().cast(mixtures.returnType)
     if model.languages:
         # Marked so that a filter on the result does not make Spark run the inference a second time.

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrangle.llm.corpus import stage, utf8, with_ids
+from quadrangle.llm.corpus import stage, use_small_batches, utf8, with_ids
 from quadrangle.llm.shingles import SPLIT_AT_SPACE, bounds_of, min_hashes, mix, shingle_sets, text_groups
 from quadrangle.operators.components import connected_components
 from quadrangle.operators.joins import lookup, matched, pair_join
@@ -204,6 +204,7 @@ def near_duplicate_components(
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive and threshold in (0, 1]")
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     linker = _Linker(texts, shingle_words, Fraction(threshold).limit_denominator(10**6), index)
 

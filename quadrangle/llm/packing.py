@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quadrangle.llm.corpus import utf8
+from quadrangle.llm.corpus import use_small_batches, utf8
 from quadrangle.llm.shingles import text_groups
 from quadrangle.llm.tokenizing import ID_TYPE, worker_encoder
 
@@ -109,6 +109,7 @@ def pack_documents(
     """
     if capacity < 1 or not 0 <= max_padding < 1:
         raise ValueError("capacity must be positive, and max_padding at least 0 and below 1")
+    use_small_batches(docs.sparkSession)
     schema = StructType.fromDDL(_SEQUENCES)
     arrow_schema = to_arrow_schema(schema)
     encode, end = worker_encoder(docs.sparkSession, tokenizer), np.array([end_id], ID_TYPE)
