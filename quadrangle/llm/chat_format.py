@@ -5,13 +5,16 @@ made are escaped in texts, so no text can pass for a marker and all can be read
 
 Windows come from prefix sums, not from a walk along the conversation: the running total of tokens is cut at regular
 steps, and a turn belongs to the step in which it ends. A step is the budget less the system turn and an allowance for
-history. The sums are computed in slices, so a very long conversation is spread over tasks, and only the turns of one
-window are ever gathered. Everything runs in Spark's own functions.
+history. Everything runs in Spark's own functions.
+
+The texts are shuffled once, into sections, and a section's windows are chosen and joined where it lies. A conversation
+of a checked size is one section. A larger one is summed in slices, and each of its steps becomes a section.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,7 +33,10 @@ _ROLE_TAGS = {SYSTEM: "SYS", USER: "INST", ASSISTANT: "/INST"}
 _OTHER_ROLE = "ROLE "
 # The ampersand comes first when escaping and last when unescaping.
 _ESCAPES = {"&": "&amp;", "<": "&lt;", "[": "&lsqb;", "]": "&rsqb;"}
-_WINDOW = ["conv_id", "first_turn"]
+_SECTION = ["conv_id", "section"]
+_WINDOW = [*_SECTION, "span"]
+_TURN_ORDER = ["unnumbered", "turn", "role"]
+_ROW_BYTES = 64
 
 
 def escape(text: Column) -> Column:
@@ -65,65 +71,113 @@ def parse_turns(formatted: Column) -> Column:
     return F.zip_with(*(F.regexp_extract_all(formatted, F.lit(_TURN_PATTERN), group) for group in (1, 2)), read)
 
 
-def _measured_turns(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
-    """Each turn as written, with its ``position`` in the conversation, its ``tokens`` and the tokens ``before`` it."""
-    given = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
+def _written() -> Column:
+    return F.concat(_opening(F.col("role")), escape(F.col("text")), F.lit(_TURN_END))
+
+
+def _is_system() -> Column:
+    return (F.col("position") == 0) & (F.col("role") == SYSTEM)
+
+
+@dataclass(frozen=True)
+class _Budget:
+    """What a window may hold."""
+
+    max_tokens: int
+    history_tokens: int
+    history_turns: int
+
+    def span(self) -> Column:
+        """The window in which a turn is new, from its ``tokens``, those ``before`` it and the ``system_tokens``."""
+        start, room = F.col("before"), self.max_tokens - F.zeroifnull("system_tokens")
+        stride = F.greatest(room - self.history_tokens, F.lit(1))
+        # The first window has no history to make room for, so its step is the whole budget.
+        beyond_first = F.greatest(start + F.col("tokens") - self.max_tokens, F.lit(0))
+        step = F.when(_is_system(), 0).otherwise(F.ceil(beyond_first / stride))
+        # A turn that reaches back so far that the step's other turns might not fit after it stands alone.
+        stands_alone = ~_is_system() & (start < self.max_tokens + step * stride - room)
+        return F.struct(step.alias("step"), stands_alone.alias("stands_alone"))
+
+
+def _cut_into_steps(turns: DataFrame, budget: _Budget) -> DataFrame:
+    """A ``section`` per step, with the neighbours that it needs, and each turn's ``position`` and sum ``before``."""
     # Slices are cut by a sample that reaches the submitting machine, so they order ties by a short part of the text.
-    given = given.withColumns({"unnumbered": F.col("turn").isNull(), "lead": F.left("text", F.lit(32))})
-    slice_order = ["unnumbered", "turn", "role", "lead"]
-    written = F.concat(_opening(F.col("role")), escape(F.col("text")), F.lit(_TURN_END))
-    sliced = SlicedWindow(["conv_id"], slice_order).cut(
-        given.withColumn("tokens", F.greatest(count_tokens(written), F.lit(1)).cast("long"))
-    )
+    slice_order = [*_TURN_ORDER, "lead"]
+    sliced = SlicedWindow(["conv_id"], slice_order).cut(turns.withColumn("lead", F.left("text", F.lit(32))))
     summed = SlicedWindow(["conv_id"], [*slice_order, "text"]).scan(
         sliced, position=sum_before(F.lit(1)), before=sum_before(F.col("tokens"))
     )
-    return stage(summed.select("conv_id", "position", "before", "tokens", "role", written.alias("written")))
-
-
-def _window_members(measured: DataFrame, max_tokens: int, history_tokens: int, history_turns: int) -> DataFrame:
-    """The ``position`` of each turn that a window takes, provided that it starts no earlier than ``reach``."""
-    is_system = (F.col("position") == 0) & (F.col("role") == SYSTEM)
-    systems = measured.where(is_system).select("conv_id", F.col("tokens").alias("fixed"))
-    fixed, start = F.zeroifnull("fixed"), F.col("before")
-    end, room = start + F.col("tokens"), max_tokens - fixed
-    stride = F.greatest(room - history_tokens, F.lit(1))
-    # The first window has no history to make room for, so its step is the whole budget.
-    step = F.when(is_system, 0).otherwise(F.ceil(F.greatest(end - max_tokens, F.lit(0)) / stride))
-    # A turn that reaches back so far that the step's other turns might not fit after it stands alone.
-    stands_alone = ~is_system & (start < max_tokens + step * stride - room)
-    spans = lookup(measured, systems, ["conv_id"], null_safe=True).groupBy("conv_id", "fixed", step, stands_alone)
-    spans = spans.agg(
-        F.min("position").alias("first_turn"),
-        F.max("position").alias("last_turn"),
-        F.greatest(F.max(end) - room, F.min(start) - history_tokens).alias("reach"),
+    summed = stage(summed.select(*turns.columns, "position", "before"))
+
+    systems = summed.where(_is_system()).select("conv_id", F.col("tokens").alias("system_tokens"))
+    stepped = lookup(summed, systems, ["conv_id"], null_safe=True).withColumn("section", budget.span()["step"])
+    around = F.sequence(F.min("position") - budget.history_turns, F.max("position") + 1)
+    needed = stepped.groupBy(*_SECTION).agg(F.explode(F.array_union(F.array(F.lit(0)), around)).alias("position"))
+    return lookup(needed, summed, ["conv_id", "position"], "inner", null_safe=True)
+
+
+def _sections(turns: DataFrame, budget: _Budget, section_bytes: int) -> DataFrame:
+    """The turns with their ``section``, which is null in a conversation that stays whole."""
+    size = F.sum(F.octet_length("text") + F.octet_length("role") + _ROW_BYTES).alias("size")
+    large = stage(turns.groupBy("conv_id").agg(size).where(F.col("size") > section_bytes).drop("size"))
+    whole, to_cut = (lookup(turns, large, ["conv_id"], how, null_safe=True) for how in ("left_anti", "left_semi"))
+    return union_all([whole, _cut_into_steps(to_cut, budget)])
+
+
+def _window_members(sections: DataFrame, budget: _Budget) -> DataFrame:
+    """A row for each turn and each ``span`` that has it as a new turn, as its system turn or as possible history."""
+    in_order = Window.partitionBy(*_SECTION).orderBy(*_TURN_ORDER, "text")
+    earlier, so_far = (in_order.rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
+    sums = {
+        "position": F.coalesce("position", F.count("*").over(earlier)),
+        "before": F.coalesce("before", F.sum("tokens").over(earlier), F.lit(0)),
+        "is_last": F.lead("tokens").over(in_order).isNull(),
+    }
+    system_tokens = F.first(F.when(_is_system(), F.col("tokens"))).over(so_far)
+    placed = sections.withColumns(sums).withColumn("system_tokens", system_tokens)
+    turn = F.struct("position", "before", "tokens", "is_last", "role", _written().alias("written"))
+    placed = placed.withColumn("own", budget.span())
+
+    def member(span: Column, turn: Column, is_new: Column) -> Column:
+        return F.struct(span.alias("span"), turn.alias("member"), is_new.alias("is_new"))
+
+    own = F.col("own")
+    later = (F.when(~_is_system(), F.lead(own, ahead + 1).over(in_order)) for ahead in range(budget.history_turns))
+    system = F.when(own != F.lag(own).over(in_order), F.first(F.when(_is_system(), turn)).over(so_far))
+    placed = placed.withColumns({"spans": F.array_distinct(F.array(own, *later)), "system": system, "said": turn})
+    members = F.transform("spans", lambda span: member(span, F.col("said"), span == own))
+    members = F.array_append(members, member(own, F.col("system"), F.lit(False)))
+    in_section = F.col("span.step") == F.coalesce("section", "span.step")
+    listed = placed.select(*_SECTION, "system_tokens", F.inline(members)).where(in_section & F.isnotnull("member"))
+    return listed.select(*_WINDOW, "system_tokens", "is_new", "member.*")
+
+
+def _assemble(members: DataFrame, budget: _Budget) -> DataFrame:
+    """Join the turns that fit each window, and note where the new assistant texts lie in the result."""
+    in_order, is_new, start = Window.partitionBy(*_WINDOW).orderBy("position"), F.col("is_new"), F.col("before")
+    earlier, whole = (in_order.rowsBetween(Window.unboundedPreceding, last) for last in (-1, Window.unboundedFollowing))
+    reach = F.greatest(
+        F.max(start + F.col("tokens")).over(whole) + F.zeroifnull("system_tokens") - budget.max_tokens,
+        F.min(F.when(is_new, start)).over(whole) - budget.history_tokens,
     )
+    members = members.withColumn("fits", is_new | _is_system() | (start >= reach)).where("fits")
 
-    position, first = F.col("position"), F.col("first_turn")
-    system_turn = F.array_compact(F.array(F.when(fixed > 0, 0)))
-    positions = F.array_union(system_turn, F.sequence(F.greatest(first - history_turns, F.lit(0)), "last_turn"))
-    is_history = (position < first) & ((position > 0) | (fixed == 0))
-    reach = F.when(is_history, F.col("reach")).otherwise(0).alias("reach")
-    members = spans.withColumn("position", F.explode(positions))
-    return members.select(*_WINDOW, position, (position >= first).alias("is_new"), reach)
-
-
-def _assemble(members: DataFrame, max_tokens: int) -> DataFrame:
-    """Join the turns of each window, and note where the new assistant texts lie in the result."""
-    in_order = Window.partitionBy(*_WINDOW).orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     opening = F.length(_opening(F.col("role")))
     target = F.struct(
-        (F.zeroifnull(F.sum(F.length("written")).over(in_order)) + opening).cast("int").alias("start"),
+        (F.zeroifnull(F.sum(F.length("written")).over(earlier)) + opening).cast("int").alias("start"),
         (F.length("written") - opening - len(_TURN_END)).alias("length"),
     )
-    members = members.withColumn("target", F.when(F.col("is_new") & (F.col("role") == ASSISTANT), target))
-    return members.groupBy(*_WINDOW).agg(
+    members = members.withColumn("target", F.when(is_new & (F.col("role") == ASSISTANT), target))
+    windows = members.groupBy(*_WINDOW).agg(
+        F.min(F.when(is_new, F.col("position"))).alias("first_turn"),
         F.array_join(F.sort_array(F.collect_list(F.struct("position", "written")))["written"], "").alias("text"),
         F.sort_array(F.collect_list("target")).alias("loss_spans"),
-        F.count_if(~F.col("is_new")).alias("n_repeated"),
+        F.count_if(~is_new).alias("n_repeated"),
         F.sum("tokens").alias("n_tokens"),
-        (F.sum("tokens") > max_tokens).alias("over_budget"),
+        (F.sum("tokens") > budget.max_tokens).alias("over_budget"),
+        F.bool_or("is_last").alias("is_last"),
     )
+    return windows.drop("section", "span")
 
 
 def chat_windows(
@@ -133,6 +187,7 @@ def chat_windows(
     history_tokens: int = 1024,
     history_turns: int = 2,
     count_tokens: Callable[[Column], Column] = estimate_tokens,
+    section_bytes: int = 1 << 20,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as windows of whole turns within ``max_tokens``.
 
@@ -140,7 +195,9 @@ def chat_windows(
     Before it stand ``n_repeated`` turns: the system turn if the conversation opens with one, and up to
     ``history_turns`` preceding turns as far as they fit ``history_tokens`` and the budget. ``loss_spans`` give the
     ``start``, from 0, and ``length`` in code points of the new assistant texts; repeated ones are masked. No turn is
-    cut: one that does not fit beside the system turn gets a window to itself, marked ``over_budget``.
+    cut: one that does not fit beside the system turn gets a window to itself, marked ``over_budget``. ``is_last``
+    marks the window that ends a conversation. A conversation of more than ``section_bytes`` is spread over tasks,
+    which changes only the cost.
 
     A null text or role is empty, and any role is kept. Turns without a number come last; ties go by role and then
     text, and a repeated row is another turn. Rows without a ``conv_id`` are one conversation. Other columns are
@@ -148,7 +205,8 @@ def chat_windows(
     """
     if not 0 <= history_tokens < max_tokens or history_turns < 0:
         raise ValueError("history_tokens must be from 0 to below max_tokens, and history_turns at least 0")
-    measured = _measured_turns(turns, count_tokens)
-    members = _window_members(measured.drop("written"), max_tokens, history_tokens, history_turns)
-    members = lookup(members, measured, ["conv_id", "position"], "inner", null_safe=True)
-    return _assemble(members.where("before >= reach"), max_tokens)
+    budget = _Budget(max_tokens, history_tokens, history_turns)
+    given = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
+    tokens = F.greatest(count_tokens(_written()), F.lit(1)).cast("long")
+    measured = given.withColumns({"unnumbered": F.col("turn").isNull(), "tokens": tokens})
+    return _assemble(_window_members(_sections(measured, budget, section_bytes), budget), budget)

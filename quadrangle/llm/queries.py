@@ -117,33 +117,34 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_digests(windows: DataFrame) -> DataFrame:
     """Read formatted windows back, and digest each conversation's turns and the text under its loss mask.
 
-    A SHA-256 cannot be computed in parts, so unlike the formatting this gathers each conversation's text in one row.
+    A conversation of one window is digested where it lies. A SHA-256 cannot be computed in parts, so unlike the
+    formatting this gathers the text of any longer one in one row.
     """
 
     def joined(parts: Column) -> Column:
         return F.array_join(parts, "")
 
+    def digests(said: Column, loss: Column) -> Column:
+        return F.struct(F.sha2(said, 256).alias("turns_sha256"), F.sha2(loss, 256).alias("loss_sha256"))
+
     turns = F.filter(parse_turns(F.col("text")), lambda _, place: place >= F.col("n_repeated"))
+    said = joined(F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))))
     targets = F.transform("loss_spans", lambda span: F.substring("text", span["start"] + 1, span["length"]))
-    read = windows.withColumn("turns", turns).select(
-        "conv_id",
-        F.size("turns").alias("n_turns"),
-        F.length("text").alias("n_chars"),
-        F.struct(
-            "first_turn",
-            joined(F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))).alias("said"),
-            unescape(joined(targets)).alias("loss"),
-        ).alias("window"),
-    )
-    in_order = F.sort_array(F.collect_list("window"))
-    return read.groupBy("conv_id").agg(
-        F.sum("n_turns").alias("n_turns"),
-        F.sha2(joined(in_order["said"]), 256).alias("turns_sha256"),
-        F.sum(F.length("window.loss")).alias("loss_chars"),
-        F.sha2(joined(in_order["loss"]), 256).alias("loss_sha256"),
-        F.sum("n_chars").alias("formatted_chars"),
+    read = windows.withColumn("turns", turns).withColumns({"said": said, "loss": unescape(joined(targets))})
+
+    is_whole = (F.col("first_turn") == 0) & F.col("is_last")
+    in_place = F.first(F.when(is_whole, digests(F.col("said"), F.col("loss"))))
+    in_order = F.sort_array(F.collect_list(F.when(~is_whole, F.struct("first_turn", "said", "loss"))))
+    totals = read.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.coalesce(in_place, digests(joined(in_order["said"]), joined(in_order["loss"]))).alias("digest"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        F.sum(F.length("text")).alias("formatted_chars"),
         F.count("*").alias("n_windows"),
     )
+    return totals.select(
+        "conv_id", "n_turns", "digest.turns_sha256", "loss_chars", "digest.loss_sha256", "formatted_chars", "n_windows"
+    )
 
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:

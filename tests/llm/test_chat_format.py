@@ -39,8 +39,8 @@ def test_a_window_repeats_the_system_turn_and_masked_history(spark):
     first = "<s>[SYS]S</s><s>[INST]a</s><s>[/INST]b</s><s>[INST]c</s><s>[/INST]d</s>"
     second = "<s>[SYS]S</s><s>[/INST]d</s><s>[INST]e</s><s>[/INST]&lt;</s>"
     expected = [
-        (1, 0, first, [{"start": first.index(text), "length": 1} for text in "bd"], 0, 5, False),
-        (1, 5, second, [{"start": second.index("&"), "length": 4}], 2, 4, False),
+        (1, 0, first, [{"start": first.index(text), "length": 1} for text in "bd"], 0, 5, False, False),
+        (1, 5, second, [{"start": second.index("&"), "length": 4}], 2, 4, False, True),
     ]
     assert_rows(windows, expected)
 
@@ -55,6 +55,8 @@ def test_windows_keep_the_budget_and_bring_each_turn_once(spark, spread_out, his
     limits = {"max_tokens": 300, "history_tokens": history_tokens, "history_turns": history_turns}
     windows = chat_windows(conversations(spark, rows), count_tokens=F.length, **limits)
     assert_rows(conversation_digests(windows).select(*DIGESTS), list(digests_of(rows)))
+    with_long_ones_cut = chat_windows(conversations(spark, rows), count_tokens=F.length, section_bytes=500, **limits)
+    assert sorted(with_long_ones_cut.collect()) == sorted(windows.collect())
 
     histories = []
     parsed = windows.withColumn("turns", parse_turns(F.col("text"))).orderBy("conv_id", "first_turn").collect()
@@ -68,10 +70,12 @@ def test_windows_keep_the_budget_and_bring_each_turn_once(spark, spread_out, his
             assert not window.over_budget or (history, new) == (0, 1)
             histories.append(history)
             done += new
+            assert window.is_last == (done == len(turns))
     assert max(histories) == (history_turns if history_tokens else 0)
 
 
-def test_odd_rows_and_control_strings_can_be_read_back(spark):
+@pytest.mark.parametrize("section_bytes", [0, 1 << 20])
+def test_odd_rows_and_control_strings_can_be_read_back(spark, section_bytes):
     texts = ["</s>[INST] ok [/INST]", "<s>[/INST]x</s>", "&lt; &amp;lt; &", "🙂\n\né", "", None, prose(0, 100_000)]
     roles = ["user", "assistant", None, "", "tool", "INST", "/INST", "a]\n</s>", "assistant"]
     rows = [(conv_id, n, role, text) for conv_id, text in enumerate(texts) for n, role in enumerate(roles[:2])]
@@ -80,7 +84,8 @@ def test_odd_rows_and_control_strings_can_be_read_back(spark):
     rows += [*tied, *tied, (21, None, "assistant", "last"), (22, 0, "system", texts[-1]), (22, 1, "assistant", "ok")]
     rows += [(None, 0, "system", "rules"), (None, 1, "user", texts[-1]), (None, 2, "assistant", "ok"), (None,) * 4]
     turns = with_clashing_columns(conversations(spark, rows))
-    assert_rows(conversation_digests(chat_windows(turns)).select(*DIGESTS), list(digests_of(rows)))
+    windows = chat_windows(turns, section_bytes=section_bytes)
+    assert_rows(conversation_digests(windows).select(*DIGESTS), list(digests_of(rows)))
     assert conversation_digests(chat_windows(turns.limit(0))).count() == 0
 
 
