@@ -1,9 +1,10 @@
 """Near-duplicate embeddings: every pair at or above a cosine, by dual traversal of a distributed cover tree.
 
 The top level of the tree divides the sphere into cells, around centres from a sample, and its covering radii are
-measured on all vectors. Below it every block of a cell is a subtree that one task builds. Pairs of cells that the
-radii keep apart are pruned before any shuffle, and each remaining pair of subtrees is traversed by one task. That task
-returns link counts and a spanning forest, never the pairs, so a huge group of copies costs no more than its members.
+measured on all vectors. Below it every block of a cell is a subtree that one task builds and saves in the shared
+folder. Pairs of cells that the radii keep apart are pruned, and each remaining pair of subtrees is traversed by one
+task, to which only their names are shuffled. That task returns link counts and a spanning forest, never the pairs, so
+a huge group of copies costs no more than its members.
 
 The result is exact for any data, but the cost is not: a cover tree prunes well only where the vectors are clustered
 or have a low intrinsic dimension. Evenly scattered vectors of many dimensions cost time quadratic in their number.
@@ -12,6 +13,9 @@ or have a low intrinsic dimension. Evenly scattered vectors of many dimensions c
 from __future__ import annotations
 
 import math
+import uuid
+from collections.abc import Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,18 +24,20 @@ from pyspark.sql import functions as F
 
 from quadrangle.llm.corpus import stage
 from quadrangle.llm.cover_tree import MARGIN, CoverTree, arrange, chord, linked_ranges
+from quadrangle.llm.storage import open_store, task_folder
 from quadrangle.operators.components import connected_components, merge_roots
 from quadrangle.operators.joins import lookup
-from quadrangle.session import shuffle_partitions
+from quadrangle.session import shuffle_partitions, temporary_folder
 
 _MAX_CELLS = 1024
 _SAMPLE_PER_CELL = 16
+_SUBTREES = "cell long, block long, subtree string"
 _LINKS = "vec_id long, n_links long, root long"
 
 
 def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
     """Vectors of one length, scaled to a norm of 1. They are first brought near 1, so that no square overflows."""
-    vectors = embeddings.flatten().to_numpy().reshape(len(embeddings), -1)
+    vectors = np.asarray(embeddings.flatten(), np.float64).reshape(len(embeddings), -1)
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
@@ -47,27 +53,37 @@ def _cell_centres(vectors: DataFrame, cells: int) -> np.ndarray:
     return points[chosen]
 
 
-def _build_subtree(threshold: float, block: pa.Table) -> pa.Table:
+def _build_subtree(threshold: float, folder: str, block: pa.Table) -> pa.Table:
+    """Save a block as a tree. The file has a fresh name, so what a lost task left behind is never read."""
     block = block.sort_by("vec_id")
-    points = _unit_vectors(block["embedding"].combine_chunks())
-    order, depths = arrange(points, threshold)
-    packed = {"ids": block["vec_id"].to_numpy()[order], "points": points[order], "depths": depths}
-    keys = block.select(["cell", "block"]).slice(0, 1).to_pydict()
-    return pa.table(keys | {name: [array.tobytes()] for name, array in packed.items()})
-
-
-def _traverse(threshold: float, subtrees: pa.Table) -> pa.Table:
+    embeddings = block["embedding"].combine_chunks()
+    order, depths = arrange(_unit_vectors(embeddings), threshold)
+    if (single := embeddings.cast(pa.list_(pa.float32()))).cast(embeddings.type).equals(embeddings):
+        embeddings = single
+    tree = pa.table({"vec_id": block["vec_id"].take(order), "embedding": embeddings.take(order), "depth": depths})
+    store, path = open_store(uri := f"{folder}/{uuid.uuid4().hex}.arrow")
+    with store.open_output_stream(path) as sink, pa.ipc.new_stream(sink, tree.schema) as writer:
+        writer.write_table(tree)
+    return block.select(["cell", "block"]).slice(0, 1).append_column("subtree", [[uri]])
+
+
+def _read_subtree(uri: str) -> tuple[np.ndarray, CoverTree]:
+    """The ids of a saved tree's points, and the tree."""
+    store, path = open_store(uri)
+    with store.open_input_stream(path) as source:
+        ids, embeddings, depths = (column.combine_chunks() for column in pa.ipc.open_stream(source).read_all().columns)
+    return ids.to_numpy(), CoverTree(_unit_vectors(embeddings), depths.to_numpy())
+
+
+def _traverse(threshold: float, subtrees: list[tuple[np.ndarray, CoverTree]]) -> pa.Table:
     """For the linked points of two subtrees, or of one with itself: their number of links, and a point they reach."""
-    rows = subtrees.select(["ids", "points", "depths"]).to_pylist()
-    ids = np.concatenate([np.frombuffer(row["ids"], np.int64) for row in rows])
-    depths = [np.frombuffer(row["depths"], np.int8) for row in rows]
-    trees = [CoverTree(np.frombuffer(row["points"]).reshape(len(own), -1), own) for row, own in zip(rows, depths)]
+    ids, trees = np.concatenate([own for own, _ in subtrees]), [tree for _, tree in subtrees]
 
     # Both are kept as differences between neighbours, so that a whole range is marked at its two ends.
     counts, tied_to_previous = np.zeros((2, len(ids) + 1), np.int64)
     roots = np.arange(len(ids))
     for ours, theirs in linked_ranges(trees[0], trees[-1], threshold):
-        theirs = theirs + len(ids) - len(depths[-1])
+        theirs = theirs + len(ids) - len(trees[-1].points)
         for (starts, ends), (other_starts, other_ends) in [(ours, theirs), (theirs, ours)][: len(trees)]:
             np.add.at(counts, starts, other_ends - other_starts)
             np.add.at(counts, ends, other_starts - other_ends)
@@ -81,8 +97,15 @@ def _traverse(threshold: float, subtrees: pa.Table) -> pa.Table:
     return pa.table({"vec_id": ids, "n_links": counts, "root": ids[roots]}).filter(counts > 0)
 
 
+def _traverse_pairs(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    read = lru_cache(maxsize=2)(_read_subtree)
+    for batch in batches:
+        for pair in batch["subtrees"].to_pylist():
+            yield from _traverse(threshold, [read(uri) for uri in pair]).to_batches()
+
+
 def _block_rows(count: int, most: float, partitions: int) -> int:
-    """A subtree is copied once per partner, so they are as large as still gives each partition a pair of them."""
+    """A subtree is read once per partner, so they are as large as still gives each partition a pair of them."""
     return math.ceil(min(max(count / math.sqrt(2 * partitions), most / 4), most))
 
 
@@ -95,7 +118,7 @@ def _links(vectors: DataFrame, count: int, threshold: float, block_rows: int) ->
         cosines = _unit_vectors(embeddings) @ centres.T
         return pa.StructArray.from_arrays([cosines.argmax(axis=1), chord(cosines.max(axis=1))], ["cell", "distance"])
 
-    placed = stage(vectors.withColumn("home", nearest_centre("embedding")).select("vec_id", "embedding", "home.*"))
+    placed = stage(vectors.withColumn("home", nearest_centre("embedding")).select("vec_id", "home.*"))
     cells = placed.groupBy("cell").agg(F.ceil(F.count("*") / block_rows), F.max("distance")).toArrow().sort_by("cell")
     numbers, blocks, radii = (column.to_numpy() for column in cells.columns)
     ends = np.cumsum(blocks)
@@ -106,17 +129,18 @@ def _links(vectors: DataFrame, count: int, threshold: float, block_rows: int) ->
     crown = F.broadcast(spark.createDataFrame(crown))
 
     block = (F.col("first") + F.pmod(F.xxhash64("vec_id"), "blocks")).alias("block")
-    blocked = placed.join(crown, "cell").select("cell", block, "vec_id", "embedding")
-    subtrees = blocked.repartition(shuffle_partitions(spark), "block").groupBy("block")
-    subtrees = subtrees.applyInArrow(
-        lambda rows: _build_subtree(threshold, rows), "cell long, block long, ids binary, points binary, depths binary"
-    )
+    blocked = vectors.join(placed, "vec_id").join(crown, "cell").select("cell", block, "vec_id", "embedding")
+    folder = task_folder(spark, temporary_folder(spark, "subtrees"))
+    by_block = blocked.repartition(shuffle_partitions(spark), "block").groupBy("block")
+    subtrees = stage(by_block.applyInArrow(lambda rows: _build_subtree(threshold, folder, rows), _SUBTREES))
 
     partner = F.explode(F.flatten(F.transform("partners", lambda span: F.sequence(span[0], span[1])))).alias("partner")
-    paired = subtrees.join(crown, "cell").select("block", "ids", "points", "depths", partner)
-    paired = paired.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    pairs = paired.repartition(shuffle_partitions(spark), "low", "high").groupBy("low", "high")
-    return pairs.applyInArrow(lambda rows: _traverse(threshold, rows), _LINKS)
+    paired = subtrees.join(crown, "cell").select("block", "subtree", partner).where("block <= partner")
+    paired = paired.join(subtrees.select("block", "subtree").toDF("partner", "other"), "partner")
+    pairs = paired.select(F.array_distinct(F.array("subtree", "other")).alias("subtrees"))
+    # The pairs are few bytes but much work, so they are dealt out evenly.
+    pairs = pairs.repartition(shuffle_partitions(spark)).sortWithinPartitions("subtrees")
+    return pairs.mapInArrow(partial(_traverse_pairs, threshold), _LINKS)
 
 
 def embedding_components(embeddings: DataFrame, *, threshold: float = 0.9, block_bytes: int = 1 << 24) -> DataFrame:
