@@ -8,7 +8,9 @@ indexed once for every choice of that many places to blank out, and all such pai
 although they lie further apart are considered too. Every link is confirmed on the full shingle sets.
 
 No bucket is expanded into its pairs. Documents with equal sets are reduced to one; each member of a bucket is tried
-against the bucket's smallest; and only members that are still apart after that are tried against the others.
+against the bucket's smallest; and only members that are still apart after that are tried against the others. A
+passage that many documents share leaves many apart. Such a bucket is first thinned out, exactly, by counting the
+shingles that each member has to itself, and those that remain are tried against the one with the fewest.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from quadrangle.llm.corpus import stage, use_small_batches, utf8, with_ids
 from quadrangle.llm.shingles import SPLIT_AT_SPACE, bounds_of, min_hashes, mix, shingle_sets, text_groups
 from quadrangle.operators.components import connected_components
 from quadrangle.operators.joins import lookup, matched, pair_join
+from quadrangle.operators.rows import union_all
 from quadrangle.session import shuffle_partitions
 
 _CHUNK_VALUES = 8
@@ -152,6 +155,21 @@ class _Linker:
         compared = both.select("node", "other", compare.asNondeterministic()("text", "other_text").alias("sizes"))
         return compared.where(self._is_similar(F.col("sizes.total"), F.col("sizes.unshared"))).drop("sizes")
 
+    def shared_shingles(self, parts: DataFrame) -> DataFrame:
+        """For each ``node`` of a ``part``, how many of its shingles are ``shared`` with a node of another, if any."""
+        shingle_words = self.shingle_words
+
+        @F.arrow_udf("array<long>")
+        def shingled(texts: pa.Array) -> pa.Array:
+            sets = (own for group in text_groups(texts) for own in shingle_sets(group, shingle_words, SPLIT_AT_SPACE))
+            return pa.array([own.view(np.int64) for own in sets], pa.list_(pa.int64()))
+
+        texts = stage(with_ids(self.texts, parts.selectExpr("node AS doc_id")).distinct()).toDF("node", "text")
+        shingles = texts.join(parts, "node").select("node", "part", F.explode(shingled("text")).alias("shingle"))
+        holders = shingles.groupBy("shingle").agg((F.min("part") != F.max("part")).alias("several"))
+        shared = lookup(shingles, stage(holders.where("several")), ["shingle"], "left_semi")
+        return shared.groupBy("node").agg(F.count("*").alias("shared"))
+
     def _is_similar(self, total: Column, unshared: Column) -> Column:
         """Whether intersection over union reaches the threshold, given both sizes together and their difference set."""
         reached = (total - unshared) * self.threshold.denominator >= (total + unshared) * self.threshold.numerator
@@ -167,21 +185,41 @@ def _shared_buckets(nodes: DataFrame, index: HammingIndex) -> DataFrame:
     return lookup(entries, shared, ["bucket"], "inner").where("node != other")
 
 
-def _pairs_with_smallest(members: DataFrame, nodes: DataFrame, linker: _Linker) -> DataFrame:
+def _pairs_with_other(members: DataFrame, nodes: DataFrame, linker: _Linker) -> DataFrame:
+    """Each ``node`` with the one ``other`` that its bucket names, if their sketches allow a link."""
     pairs = members.select("node", "other").repartition("node").distinct().join(nodes, "node")
     pairs = lookup(pairs, nodes.toDF("other", "other_sketch"), ["other"], "inner")
     return pairs.where(linker.may_link("sketch", "other_sketch")).select("node", "other")
 
 
-def _pairs_still_apart(members: DataFrame, nodes: DataFrame, components: DataFrame, linker: _Linker) -> DataFrame:
-    """Bucket mates in different components. One of the two lies outside the component that dominates the bucket."""
-    members = members.where("size > 2").join(components, "node", "left")
+def _divided_buckets(members: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of buckets with several components: their ``part``, the ``main`` one, and how many lie ``outside``."""
+    members = members.join(components, "node", "left")
     members = stage(members.select("bucket", "node", F.coalesce("component", "node").alias("part")))
     parts = members.groupBy("bucket", "part").count().groupBy("bucket")
-    divided = parts.agg(F.max(F.struct("count", "part"))["part"].alias("main"), F.count("*").alias("parts"))
-    members = lookup(members, divided.where("parts > 1").drop("parts"), ["bucket"], "inner")
-    members = stage(members.join(nodes, "node"))
+    outside = (F.sum("count") - F.max("count")).alias("outside")
+    divided = parts.agg(F.max(F.struct("count", "part"))["part"].alias("main"), outside).where("outside > 0")
+    return stage(lookup(members, divided, ["bucket"], "inner").join(nodes, "node"))
 
+
+def _thin_out(members: DataFrame, linker: _Linker) -> DataFrame:
+    """The members that can link with another part of their bucket, with its least distinctive member as ``other``.
+
+    An intersection holds only shared shingles, and a union holds one set and all that the other has to itself.
+    """
+    size, threshold = F.col("sketch.n_shingles"), linker.threshold
+    counted = members.join(linker.shared_shingles(stage(members.select("node", "part").distinct())), "node")
+    own = F.greatest(size - F.col("shared"), F.lit(0)).alias("own")
+    counted = stage(counted.select("bucket", "node", "shared", size.alias("size"), own))
+    plainest = counted.groupBy("bucket").agg(F.min(F.struct("own", "node")).alias("plainest"))
+    least_union = F.col("size") + F.col("plainest.own")
+    can_link = F.col("shared") * threshold.denominator >= least_union * threshold.numerator
+    remaining = lookup(counted, plainest, ["bucket"], "inner").where(can_link)
+    return stage(remaining.select("bucket", "node", F.col("plainest.node").alias("other")))
+
+
+def _pairs_still_apart(members: DataFrame, linker: _Linker) -> DataFrame:
+    """Bucket mates in different components. One of the two lies outside the component that dominates the bucket."""
     others = members.select("bucket", "node", "part", "sketch").toDF("bucket", "other", "other_part", "other_sketch")
     pairs = pair_join(members.where("part != main"), others, ["bucket"]).where("other_part = main OR other_part > part")
     # Similar documents share many buckets, and only the least of those reports them.
@@ -191,13 +229,19 @@ def _pairs_still_apart(members: DataFrame, nodes: DataFrame, components: DataFra
 
 
 def near_duplicate_components(
-    docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, index: HammingIndex = HammingIndex()
+    docs: DataFrame,
+    *,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    index: HammingIndex = HammingIndex(),
+    thin_above: int = 256,
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, the smallest id it reaches by links as ``component_id``, and ``kept``.
 
     Words are what ASCII white space separates, with A to Z lower-cased. A whole ``text`` stands for the set of its
     runs of ``shingle_words`` words, compared by 64-bit hashes; fewer words are one shingle. Documents are linked if
     the intersection of their sets is at least the share ``threshold`` of the union. ``kept`` marks the smallest id.
+    A bucket with more than ``thin_above`` members left apart is thinned out, which changes only the cost.
 
     A text that is null or has no word links with nothing. So does a row without an id, which is kept and has a null
     component. Rows that share an id share a component, which any of their texts may extend. Other columns are ignored.
@@ -217,9 +261,15 @@ def near_duplicate_components(
 
     nodes = classes.select("node", "sketch")
     members = stage(_shared_buckets(nodes, index))
-    components = connected_components(linker.confirm(_pairs_with_smallest(members, nodes, linker)).union(copies))
-    further_links = linker.confirm(_pairs_still_apart(members, nodes, components, linker))
-    components = connected_components(components.union(further_links))
+    components = connected_components(linker.confirm(_pairs_with_other(members, nodes, linker)).union(copies))
+    members = _divided_buckets(members.where("size > 2"), nodes, components)
+    is_crowded = F.col("outside") > thin_above
+    if not members.where(is_crowded).isEmpty():
+        remaining = _thin_out(members.where(is_crowded), linker)
+        links = linker.confirm(_pairs_with_other(remaining.where("node != other"), nodes, linker))
+        components = connected_components(components.union(links))
+        members = _divided_buckets(union_all([members.where(~is_crowded), remaining]), nodes, components)
+    components = connected_components(components.union(linker.confirm(_pairs_still_apart(members, linker))))
 
     labelled = lookup(sketches.select("doc_id", "n_shingles"), components.toDF("doc_id", "component_id"), ["doc_id"])
     labelled = labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))

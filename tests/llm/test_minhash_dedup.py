@@ -48,10 +48,24 @@ def test_the_threshold_is_exact_and_links_chain(spark):
     assert_finds_all_groups(spark, texts + [" ".join(chain[start : start + 100]) for start in range(0, 400, 8)])
 
 
-def test_members_that_resemble_each_other_but_not_their_buckets_smallest_are_linked(spark, spread_out):
+@pytest.mark.parametrize("thin_above", [0, 256])
+def test_members_that_resemble_each_other_but_not_their_buckets_smallest_are_linked(spark, spread_out, thin_above):
     # With every place blanked out all documents share one bucket, whose smallest resembles no other.
     texts = [prose("alone", 50), *(reworded(prose(seed, 90), place) for seed in range(6) for place in (10, 50))]
-    assert_finds_all_groups(spark, texts, index=HammingIndex(chunks=1, errors=8))
+    assert_finds_all_groups(spark, texts, index=HammingIndex(chunks=1, errors=8), thin_above=thin_above)
+
+
+def test_a_passage_that_fills_most_of_many_texts_leaves_few_to_compare_in_pairs(spark, monkeypatch):
+    left_apart, pairs_still_apart = [], minhash_dedup._pairs_still_apart
+
+    def count_and_pair(members, linker):
+        left_apart.append(members.where("part != main").select("node").distinct().count())
+        return pairs_still_apart(members, linker)
+
+    monkeypatch.setattr(minhash_dedup, "_pairs_still_apart", count_and_pair)
+    texts = [f"{prose('passage', 103)} {prose(seed, 40 - seed % 38)}" for seed in range(400)]
+    assert_finds_all_groups(spark, texts + [f"{text} more" for text in texts[:5]], thin_above=0)
+    assert left_apart[0] < 10
 
 
 def test_a_large_group_costs_few_comparisons(spark, spread_out, monkeypatch):
@@ -77,11 +91,12 @@ def test_odd_texts(spark):
     assert_finds_all_groups(spark, [])
 
 
-def test_odd_ids_and_extra_columns(spark):
+@pytest.mark.parametrize("options", [{}, {"index": HammingIndex(chunks=1, errors=8), "thin_above": 0}])
+def test_odd_ids_and_extra_columns(spark, options):
     first, second, third = (prose(seed, 30) for seed in range(3))
     rows = [(None, first), (None, first), (1, first), (1, first), (2, first), (2, second), (3, second), (4, third)]
     docs = with_clashing_columns(documents(spark, rows))
-    components = near_duplicate_components(docs)
+    components = near_duplicate_components(docs, **options)
     least = {None: None, 1: 1, 2: 1, 3: 1, 4: 4}
     assert_rows(components, [(doc_id, 26, least[doc_id], least[doc_id] == doc_id) for doc_id, _ in rows])
     staying = drop_near_duplicates(docs, components)
