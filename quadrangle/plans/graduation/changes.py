@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quadrangle.functions.dates import parse_date
 from quadrangle.functions.text import is_filled, not_blank
-from quadrangle.operators.joins import matched, pair_join, unmatched
+from quadrangle.operators.joins import matched, pair_join, shuffled, unmatched
 from quadrangle.operators.rows import union_all
 
 CEREMONY_DATE = "u_data_colacao_digital"
@@ -39,7 +39,8 @@ def pending_uploads(inserted: DataFrame, remote: DataFrame) -> DataFrame:
 
 def orphan_records(candidates: DataFrame, remote: DataFrame) -> DataFrame:
     """The remote records to delete: no ceremony has been held and the student is no longer a candidate."""
-    return unmatched(remote.where(F.col(CEREMONY_DATE) == ""), candidates, {"u_ra": "mat_sn"}, null_safe=True)
+    waiting = remote.where(F.col(CEREMONY_DATE) == "")
+    return unmatched(waiting, shuffled(candidates), {"u_ra": "mat_sn"}, null_safe=True)
 
 
 def held_ceremonies(remote: DataFrame) -> DataFrame:

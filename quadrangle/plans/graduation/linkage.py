@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quadrangle.catalog import job
 from quadrangle.functions.dates import parse_timestamp
-from quadrangle.operators.joins import lookup
+from quadrangle.operators.joins import lookup, shuffled
 from quadrangle.operators.rows import union_all
 from quadrangle.plans.graduation.candidates import candidate_rows
 from quadrangle.plans.graduation.changes import orphan_records
@@ -60,7 +60,7 @@ def _with_slips(rows: DataFrame, field: str) -> DataFrame:
 def _close_values(records: DataFrame, listed: DataFrame, field: str) -> DataFrame:
     """Each value that a record gives for an identifier, with the candidates' values that are the same or near."""
     given = f"given_{field}"
-    pairs = _with_slips(records, given).join(_with_slips(listed, field), "form").select(given, field).distinct()
+    pairs = _with_slips(records, given).join(shuffled(_with_slips(listed, field)), "form").drop("form").distinct()
     return pairs.withColumn(f"{field}_agreement", F.when(F.col(given) == F.col(field), "same").otherwise("near"))
 
 
@@ -80,8 +80,8 @@ def tally_agreements(listed: DataFrame, records: DataFrame) -> DataFrame:
         groups = listed.groupBy(*keys, "listed_on").agg(F.count("*"), F.min(who), F.max(who))
         seekers = records
         for name in blocked:
-            seekers = lookup(seekers, close[name], [f"given_{name}"], "inner")
-        pairs = lookup(seekers, groups.toDF(*groups.columns[:3], "n", "first", "last"), blocked, "inner")
+            seekers = lookup(seekers, shuffled(close[name]), [f"given_{name}"], "inner")
+        pairs = lookup(seekers, shuffled(groups.toDF(*groups.columns[:3], "n", "first", "last")), blocked, "inner")
         for name in set(fields) - set(blocked):
             both_have = F.col(f"has_{name}") & F.col(f"given_{name}").isNotNull()
             pairs = pairs.withColumn(f"{name}_agreement", F.when(both_have, "different").otherwise("missing"))
@@ -152,7 +152,7 @@ def link_records(candidates: DataFrame, remote: DataFrame, key: str = "sys_id")
     probability, unrivalled = F.col("high.chance"), F.col("low.first") == F.col("high.last")
     doubtful = (probability >= REVIEW_FROM) | ~F.col("contradicted")
     decision = F.when((probability >= LINK_FROM) & unrivalled, LINKED).when(doubtful, REVIEW).otherwise(UNLINKED)
-    return remote.join(best, key, "left").select(
+    return remote.join(shuffled(best), key, "left").select(
         key,
         "u_ra",
         "u_cpf",
@@ -172,7 +172,7 @@ def graduate_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     candidates, remote = candidate_rows(spark, data_dir), read_extract(spark, data_dir, "colacao")
     orphans = orphan_records(candidates, remote).select("sys_id", F.lit(True).alias("orphan"))
     spared = F.col("orphan").isNotNull() & (F.col("decision") != UNLINKED)
-    links = link_records(candidates, remote).join(orphans, "sys_id", "left")
+    links = link_records(candidates, remote).join(shuffled(orphans), "sys_id", "left")
     return links.withColumn("spare_from_purge", spared).drop("orphan")
 
 

@@ -1,7 +1,9 @@
 import os
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quadrangle.session import build_session
 from tests.messy import messy_extracts
@@ -67,3 +69,20 @@ def configure(spark):
 def spread_out(configure):
     """Make small inputs behave like large ones."""
     configure(SPREAD_OUT)
+
+
+@pytest.fixture
+def broadcast_joins(monkeypatch):
+    """A function that lists the broadcast joins planned for a result and for all that was written on the way to it."""
+    written, make_writer = [], DataFrameWriter.__init__
+
+    def record(writer, df):
+        written.append(df)
+        make_writer(writer, df)
+
+    def find(result):
+        plans = (df._jdf.queryExecution().executedPlan().toString() for df in (*written, result))
+        return re.findall(r"Broadcast\w+Join.*", "\n".join(plans))
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return find

@@ -117,3 +117,8 @@ def test_most_typed_records_find_a_candidate_whose_identifiers_they_resemble(spa
     linked = [link for link in links if link.decision == "linked"]
     assert 0.65 < len(linked) / len(links) < 0.85
     assert all(link.decision != "unlinked" for link in links if link.number_agreement == link.cpf_agreement == "near")
+
+
+def test_linking_remote_records_broadcasts_nothing_however_small_the_files_look(spark, office, broadcast_joins):
+    data_dir, _ = office
+    assert broadcast_joins(graduate_record_linkage(spark, data_dir)) == []
