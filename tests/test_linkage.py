@@ -122,3 +122,14 @@ def test_most_typed_records_find_a_candidate_whose_identifiers_they_resemble(spa
 def test_linking_remote_records_broadcasts_nothing_however_small_the_files_look(spark, office, broadcast_joins):
     data_dir, _ = office
     assert broadcast_joins(graduate_record_linkage(spark, data_dir)) == []
+
+
+def test_linking_typed_records_broadcasts_nothing_however_small_the_files_look(spark, tmp_path, broadcast_joins):
+    data_dir = write_extracts(
+        tmp_path,
+        pres_201=[{"ra": "R1", "mat_sn": "314159", "cpf": "271828"}],
+        colacao_digitada=[{"entry_id": 1, "u_ra": "314195", "u_cpf": "271828"}],
+    )
+    links = typed_record_linkage(spark, data_dir)
+    assert broadcast_joins(links) == []
+    assert rows_of(links, "entry_id", "ra", "number_agreement", "cpf_agreement") == [(1, "R1", "near", "same")]
