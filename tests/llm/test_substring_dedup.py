@@ -11,12 +11,13 @@ from os.path import commonprefix
 import numpy as np
 import pytest
 
+from quadrangle.llm import substring_dedup
 from quadrangle.llm.external_queue import ExternalQueue, Workspace
 from quadrangle.llm.induced_sort import descending_suffixes
 from quadrangle.llm.queries import repeated_substrings
 from quadrangle.llm.substring_dedup import remove_repeated_substrings
 from tests.llm.support import assert_passed_through, documents, prose, reworded, sample_rows, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, table_of
 
 
 def by_counting_windows(rows, length):
@@ -106,6 +107,28 @@ def test_a_passage_in_many_contexts_gives_one_result_for_any_shard_size(spark, s
     assert_removes_repeats(spark, list(enumerate(texts)), length, shard_bytes=shard_bytes)
 
 
+def test_each_copy_of_a_crowded_segment_gets_one_span_and_not_one_per_window(spark, monkeypatch):
+    sizes, lookup = [], substring_dedup.lookup
+
+    def count_and_look_up(left, right, *keys):
+        joined = lookup(left, right, *keys)
+        if "stop" in right.columns:
+            sizes.append((left.count(), joined.count()))
+        return joined
+
+    monkeypatch.setattr(substring_dedup, "lookup", count_and_look_up)
+    passage = prose("common", 150)
+    texts = [reworded(passage, place) for place in range(0, 150, 3)] + [passage] * 100
+    assert_removes_repeats(spark, list(enumerate(texts)), 400, shard_bytes=5000)
+    assert sizes and all(n_spans <= n_segments for n_segments, n_spans in sizes), sizes
+
+
+def test_runs_of_one_segment_that_do_not_touch_stay_apart(spark):
+    spans = [(1, 2, first, stop) for first, stop in [(0, 10), (3, 14), (9, 19), (20, 30), (25, 41)]]
+    runs = substring_dedup._covered_runs(table_of(spark, "anchor long, digest long, first long, stop long", spans), 10)
+    assert_rows(runs, [(1, 2, 0, 19), (1, 2, 20, 41)])
+
+
 def test_the_query_on_the_sample(spark, test_data):
     rows = sample_rows(test_data / "sf0.001", "documents", "doc_id", "text")
     expected = [
