@@ -82,6 +82,21 @@ def test_a_large_group_costs_few_comparisons(spark, spread_out, monkeypatch):
     assert sum(compared) < 10 * 300
 
 
+def test_near_misses_do_not_bring_a_large_group_back_once_for_each_of_its_buckets(spark, monkeypatch):
+    n_members, pairs_still_apart = [], minhash_dedup._pairs_still_apart
+
+    def count_and_pair(members, linker):
+        n_members.append(members.count())
+        return pairs_still_apart(members, linker)
+
+    monkeypatch.setattr(minhash_dedup, "_pairs_still_apart", count_and_pair)
+    base = prose("base", 200)
+    near_misses = [f"{base} {prose(seed, 55)}" for seed in range(10)]
+    close_to_one = f"{reworded(base, 150)} {prose('ending', 49)}"
+    assert_finds_all_groups(spark, [*(reworded(base, place) for place in range(200)), *near_misses, close_to_one])
+    assert 0 < n_members[0] < 15 * 200
+
+
 def test_odd_texts(spark):
     long = prose("long", 50_000)
     blank = [None, None, "", "", " \t\n"]
