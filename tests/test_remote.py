@@ -8,10 +8,13 @@ from types import SimpleNamespace
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from quadrangle.catalog import plain_sql
+from quadrangle.operators.flatten import page_records
 from quadrangle.plans.remote.archive import archive_remote_table, read_archive
 from quadrangle.plans.remote.incremental import extract_new_records
 from quadrangle.plans.remote.mirror import remote_mirror_upsert
@@ -245,3 +248,11 @@ def test_the_creation_bound_is_strict_and_reaches_the_scan(spark, messy_dir):
     newer = remote_created_after(spark, messy_dir, since=datetime(2020, 3, 8, 2, 30))
     assert "GreaterThan(sys_created_on" in final_plan(newer)
     assert_rows(newer.agg(F.min("created_at")), [(datetime(2020, 3, 9, 10),)])
+
+
+def test_many_small_pages_take_little_more_memory_than_their_records(spark):
+    n_pages, body = 10_000, json.dumps({"result": records(1)})
+    pages = table_of(spark, "body string", [(body,)] * n_pages).repartition(1)
+    held = pages.select(F.explode(page_records(F.col("body"), lambda _: pa.total_allocated_bytes(), LongType())))
+    n_read, growth = held.agg(F.count("col"), F.max("col") - F.min("col")).first()
+    assert n_read == n_pages and growth < 32 * n_pages
