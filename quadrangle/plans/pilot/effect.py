@@ -13,7 +13,7 @@ from quadrangle.operators.joins import lookup
 from quadrangle.operators.rows import literal_table
 from quadrangle.plans.billing.arrears import instalments
 from quadrangle.plans.enrolments.master import enrolments_with_campus
-from quadrangle.plans.pilot.selection import match_controls
+from quadrangle.plans.pilot.selection import CONTROL, match_controls, with_both_sides
 from quadrangle.plans.study.inputs import PILOT_CAMPUSES, SEMESTER
 from quadrangle.plans.study.portfolios import in_pilot
 from quadrangle.plans.study.summaries import clean_engagement
@@ -94,10 +94,8 @@ def pilot_effect_estimate(
     months = [range(first_month, pilot_month), range(pilot_month, last_month + 1)]
     outcomes = materialize(_outcomes(enrolments, *sources, year, months))
 
-    control = ["control_alucod", "espcod"]
-    pairs = match_controls(enrolments, in_pilot(pilot_campuses)).join(outcomes.toDF(*ENROLMENT, *MEANS[:2]), ENROLMENT)
-    pairs = lookup(pairs, outcomes.toDF(*control, *MEANS[2:]), control, "inner")
+    pairs = with_both_sides(match_controls(enrolments, in_pilot(pilot_campuses)), outcomes, MEANS[:2], MEANS[2:])
     by_outcome = F.inline(F.arrays_zip(F.lit(list(OUTCOMES)).alias("outcome_name"), *MEANS))
-    estimates = difference_in_differences(pairs.select(*control, by_outcome), control)
+    estimates = difference_in_differences(pairs.select(*CONTROL, by_outcome), CONTROL)
     names = literal_table(spark, zip(OUTCOMES), "outcome_name string")
     return names.join(estimates, "outcome_name", "left").fillna({"n_pairs": 0})

@@ -12,7 +12,7 @@ from quadrangle.functions.billing import PAID_UP
 from quadrangle.functions.measures import CATEGORIES, SHARES
 from quadrangle.functions.numeric import COMPARED_DECIMALS, flag
 from quadrangle.operators.grouping import grouped_measures
-from quadrangle.operators.joins import lookup
+from quadrangle.operators.joins import lookup, shuffled
 from quadrangle.operators.sliced import SlicedWindow, max_before, min_after, with_position
 from quadrangle.plans.enrolments.master import enrolments_with_campus
 from quadrangle.plans.study.inputs import DUE_MONTH, PILOT_CAMPUSES, SEMESTER
@@ -23,6 +23,7 @@ from quadrangle.sources.schemas import ENROLMENT
 
 # A control has the same course, course phase and funding class as its pilot enrolment.
 STRATUM = ["espcod", "fase_curso", "bolsa_aluno"]
+CONTROL = ["control_alucod", "espcod"]
 
 
 def campus_mixes(spark: SparkSession, data_dir: str, due_month: int) -> DataFrame:
@@ -71,7 +72,7 @@ def match_controls(enrolments: DataFrame, is_pilot: Column) -> DataFrame:
         .apply(fees, below=max_before(F.col("level")), above=min_after(F.col("level")))
         .withColumn("best", F.least(*(with_gap(F.col(side)) for side in ("below", "level", "above"))))
     )
-    return lookup(rows.where(F.col("is_pilot")), nearest, [*STRATUM, "fee"]).select(
+    return lookup(rows.where(F.col("is_pilot")), shuffled(nearest), [*STRATUM, "fee"]).select(
         *ENROLMENT,
         *CAMPUS,
         F.col("best.alucod").alias("control_alucod"),
@@ -80,6 +81,12 @@ def match_controls(enrolments: DataFrame, is_pilot: Column) -> DataFrame:
     )
 
 
+def with_both_sides(matches: DataFrame, values: DataFrame, pilot: Sequence[str], control: Sequence[str]) -> DataFrame:
+    """The matches that have a control, with the ``values`` of both enrolments under the names given for each side."""
+    pairs = matches.join(shuffled(values.toDF(*ENROLMENT, *pilot)), ENROLMENT)
+    return lookup(pairs, shuffled(values.toDF(*CONTROL, *control)), CONTROL, "inner")
+
+
 @job
 def pilot_matched_controls(
     spark: SparkSession,
@@ -114,10 +121,8 @@ def pilot_control_comparison(
         "paid_up": F.col("sit_fin") == PAID_UP,
     }
     values = enrolments.select(*ENROLMENT, F.array(*(measure.cast("double") for measure in measures.values())))
-    control = ["control_alucod", "espcod"]
-    pairs = match_controls(enrolments, in_pilot(pilot_campuses)).join(values.toDF(*ENROLMENT, "pilot"), ENROLMENT)
     compared = (
-        lookup(pairs, values.toDF(*control, "control"), control, "inner")
+        with_both_sides(match_controls(enrolments, in_pilot(pilot_campuses)), values, ["pilot"], ["control"])
         .withColumn("measure", F.lit(list(measures)))
         .select(*CAMPUS, F.inline(F.arrays_zip("measure", "pilot", "control")))
     )

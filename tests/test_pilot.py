@@ -18,7 +18,9 @@ from quadrangle.plans.pilot.balancing import (
     split_evenly,
 )
 from quadrangle.plans.pilot.campus_types import campus_type_clusters
+from quadrangle.plans.pilot.effect import pilot_effect_estimate
 from quadrangle.plans.pilot.sampling import campus_survey_sample
+from quadrangle.plans.pilot.selection import pilot_control_comparison
 from quadrangle.plans.pilot.weighting import campus_raking_weights
 from tests.support import assert_good_clusters, assert_rows, rows_of, run_sql, table_of, write_extracts
 
@@ -137,3 +139,9 @@ def test_campus_types_are_good_clusters_and_their_means_are_saved(spark, test_da
     means = {row[0]: row[2:] for row in rows_of(spark.read.parquet(f"{tmp_path}/campus_types"))}
     for name, campus_type, distance in types:
         assert math.dist(points[name], means[campus_type]) == pytest.approx(distance)
+
+
+@pytest.mark.parametrize("compare", [pilot_control_comparison, pilot_effect_estimate])
+def test_controls_get_their_measures_without_a_broadcast(spark, messy_dir, configure, broadcast_joins, compare):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    assert [join for join in broadcast_joins(compare(spark, messy_dir)) if "control_alucod" in join] == []
