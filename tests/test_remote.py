@@ -256,3 +256,20 @@ def test_many_small_pages_take_little_more_memory_than_their_records(spark):
     held = pages.select(F.explode(page_records(F.col("body"), lambda _: pa.total_allocated_bytes(), LongType())))
     n_read, growth = held.agg(F.count("col"), F.max("col") - F.min("col")).first()
     assert n_read == n_pages and growth < 32 * n_pages
+
+
+def test_the_mirror_hands_large_pages_to_python_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    @F.arrow_udf("string")
+    def in_small_batches(bodies: pa.Array) -> pa.Array:
+        if bodies.nbytes > 10 << 20:
+            raise MemoryError(f"a batch of {bodies.nbytes} bytes")
+        return bodies
+
+    def checked_records(body, *reading):
+        return page_records(in_small_batches(body), *reading)
+
+    monkeypatch.setattr("quadrangle.plans.remote.pages.page_records", checked_records)
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    bodies = (json.dumps({"result": [record | {"u_observacao": "x" * 100_000}]}) for record in records(200))
+    mirror = remote_mirror_upsert(spark, polled(tmp_path, *bodies))
+    assert_rows(mirror.select("sys_id", "u_cpf"), [tuple(record.values()) for record in records(200)])
