stream_calls_after_arrears: stop re-reading feeds and calls

Symptom: The stream read 28.7 million rows to process 5.0 million, because several actions shared frames that were never saved.
Evidence: The stage profile showed four scans of both feeds per batch, three of the call ledger, and the join of notices to enrolments run twice.
Fix: Read each once where possible. An empty ledger skips its search for earlier copies, later batches are saved once for both ledgers, and pairing works from saved notices and only the calls they await.
Effect: at 1 GB of input CPU 1006 -> 700 s, shuffle 3.32 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 2.04 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 3327 -> 2122 s, shuffle 19.96 -> 19.20 GB, spill 0.00 -> 0.00 GB, read 22.87 -> 12.17 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 839 -> 805 MB; with hot keys, at 1 GB of input CPU 781 -> 556 s, shuffle 3.03 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 1.91 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -11,8 +11,8 @@ from quadrangle.catalog import job
 from quadrangle.functions.billing import financial_status, instalment_columns
 from quadrangle.functions.dates import interval, micros, period_of
 from quadrangle.operators.grouping import grouped_measures
-from quadrangle.operators.joins import lookup, pair_join
-from quadrangle.operators.rows import union_all
+from quadrangle.operators.joins import lookup, matched, pair_join, shuffled
+from quadrangle.operators.rows import all_present, union_all
 from quadrangle.plans.billing.arrears import instalments
 from quadrangle.plans.study.summaries import identified_calls
 from quadrangle.session import materialize, output_folder, side_by_side
@@ -57,13 +57,14 @@ def calls_after_notices(notices: DataFrame, calls: DataFrame, callers: DataFrame
     """Each notice with the calls that one of its enrolment's identifiers starts at or soon after it.
 
     Time is cut into periods of the same length, so a notice meets only the calls of its own period and the next.
+    Pairing reads each side more than once, so both are saved first, and of the calls only those that a notice awaits.
     """
     notice_at, started = F.col("notice_at"), F.col("started_at")
-    own_period = period_of(notice_at, within)
-    waiting = lookup(notices, callers, ENROLMENT, "inner").withColumn(
-        "period", F.explode(F.array(own_period, own_period + micros(within)))
-    )
-    pairs = pair_join(calls.withColumn("period", period_of(started, within)), waiting, ["contact_identifier", "period"])
+    period, key = F.col("period"), ["contact_identifier", "period"]
+    addressed = lookup(notices, callers, ENROLMENT, "inner").withColumn("period", period_of(notice_at, within))
+    waiting = shuffled(materialize(addressed).withColumn("period", F.explode(F.array(period, period + micros(within)))))
+    awaited = matched(calls.withColumn("period", period_of(started, within)), waiting, key)
+    pairs = pair_join(materialize(awaited.select(*key, "call_id", "started_at")), waiting, key)
     return pairs.where((started >= notice_at) & (started < notice_at + interval(within))).select(*FOLLOW_UPS.names)
 
 
@@ -97,16 +98,24 @@ def stream_calls_after_arrears(
     follow_ups = Table(spark, f"{folder}/follow_ups", FOLLOW_UPS).hold()
 
     def save_batch(batch: DataFrame, label: str) -> None:
+        if label in follow_ups.labels():
+            return
+        has_history = all_notices.exists()
+        # A ledger with history passes over its rows twice, and every pass over the batch reads both feeds whole.
+        # In a copy, the filters on the ids let each ledger skip the files of the other feed.
+        arrived = materialize(batch) if has_history else batch
         new_notices, new_calls = side_by_side(
             spark,
             [
-                lambda: all_notices.admit(batch.dropna(subset="notice_at"), label),
-                lambda: all_calls.admit(batch.dropna(subset="started_at"), label),
+                lambda: all_notices.admit(arrived.where(all_present(NOTICES.names)), label),
+                lambda: all_calls.admit(arrived.where(all_present(["contact_identifier", "started_at"])), label),
             ],
         )
         near_calls = all_calls.on(days_of(new_notices, "notice_at", range(within_days + 1)))
-        old_notices = all_notices.on(days_of(new_calls, "started_at", range(-within_days, 1)), without=label)
-        sides = ((new_notices, near_calls), (old_notices, new_calls))
+        sides = [(new_notices, near_calls)]
+        if has_history:
+            old_notices = all_notices.on(days_of(new_calls, "started_at", range(-within_days, 1)), without=label)
+            sides.append((old_notices, new_calls))
         follow_ups.append(union_all(calls_after_notices(*side, callers, within) for side in sides), label)
 
     run_stream(union_all([notices, calls]), folder, save_batch, every)

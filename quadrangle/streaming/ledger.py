@@ -70,6 +70,10 @@ class Ledger:
         self.spark, self.path, self.schema = spark, path, schema
         self.key, self.filed_by, self.arrival = key, filed_by, arrival or filed_by
 
+    def exists(self) -> bool:
+        """Whether any batch has been admitted."""
+        return exists(self.spark, f"{self.path}/_batches")
+
     def read(self) -> DataFrame:
         """All the rows."""
         return self._scan(["*"]).drop("arrival")
@@ -82,7 +86,9 @@ class Ledger:
         """Add the rows not seen before, and return them. A replayed batch gets those it brought the first time."""
         day = F.coalesce(F.col(self.filed_by).cast("date").cast("string"), F.lit(_NO_DAY))
         rows = batch.select(*self.schema.names, clock(self.arrival).alias("arrival"))
-        days, first, last = rows.agg(F.collect_set(day), F.min("arrival"), F.max("arrival")).first()
+        # Finding the span takes a pass over the batch, which pays only if there are earlier rows to narrow down.
+        span = rows.agg(F.collect_set(day), F.min("arrival"), F.max("arrival"))
+        days, first, last = span.first() if self.exists() else (["*"], None, None)
         if find_paths(self.spark, f"{self.path}/_batches/{label}/*"):
             return self._scan(days, only=label).drop("arrival")
 

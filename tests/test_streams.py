@@ -3,10 +3,11 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from quadrangle.catalog import all_jobs, expand_sql, plain_sql
 from quadrangle.plans.graduation.registry import working_registry
@@ -15,12 +16,13 @@ from quadrangle.sources.extracts import MissingColumnsError
 from quadrangle.sources.folders import find_paths
 from quadrangle.sources.schemas import CALLS
 from quadrangle.sources.tables import Table
-from quadrangle.streaming import ledger
-from quadrangle.streaming.billing import stream_billing_status
+from quadrangle.streaming import billing, ledger
+from quadrangle.streaming.billing import calls_after_notices, stream_billing_status, stream_calls_after_arrears
 from quadrangle.streaming.calls import stream_call_landing, stream_calls_per_contact, stream_campus_daily_calls
 from quadrangle.streaming.episodes import stream_call_episodes
 from quadrangle.streaming.graduation import stream_candidate_registration, stream_registry_release
 from quadrangle.streaming.ledger import Ledger, days_of, read_ledger
+from quadrangle.streaming.runtime import run_stream
 from tests.messy import messy_extracts
 from tests.support import (
     as_table,
@@ -125,6 +127,66 @@ def test_a_batch_lists_no_more_as_the_history_grows_and_a_late_call_recounts_no_
     assert_rows(run().where("n_calls > 1"), [(1, date(2020, 1, 1), 3, 2, 1.5)])
 
 
+def counting_reads(rows, reads):
+    """The same rows, each of which adds one to the accumulator ``reads`` whenever it is computed."""
+    counted = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    return rows.where(counted())
+
+
+def unpaid_line(student, loaded_at):
+    return {"alucod": student, "espcod": 101, "loaded_at": loaded_at}
+
+
+def timed_call(call_id, caller, started_at):
+    times = {"started_at": started_at, "loaded_at": datetime(2020, 3, 1)}
+    return {"call_id": call_id, "contact_identifier": caller, **times}
+
+
+def test_the_arrears_stream_reads_a_batch_at_most_once_per_ledger(spark, tmp_path, monkeypatch):
+    reads = {f"batch-{n}": spark.sparkContext.accumulator(0) for n in range(2)}
+
+    def run_counting(stream, folder, save_batch, every):
+        run_stream(stream, folder, lambda batch, label: save_batch(counting_reads(batch, reads[label]), label), every)
+
+    monkeypatch.setattr(billing, "run_stream", run_counting)
+    deliver(tmp_path, "alunos", [{"alucod": 1, "espcod": 101, "alucpf_weon": "a"}])
+    for day in (1, 2):
+        deliver(tmp_path, "sit_financeira", [unpaid_line(1, datetime(2020, 1, day))])
+        deliver(tmp_path, "chamadas", [timed_call(day, "a", datetime(2020, 1, 3))])
+    assert stream_calls_after_arrears(spark, str(tmp_path), files_per_batch=1).count() == 4
+    assert [count.value for count in reads.values()] == [4, 2]
+
+
+def test_notices_and_calls_are_read_once_and_paired_without_a_broadcast(spark, broadcast_joins):
+    at, reads = datetime(2020, 1, 1), [spark.sparkContext.accumulator(0) for _ in range(3)]
+    notices = table_of(spark, "alucod long, espcod long, notice_at timestamp_ntz", [(1, 101, at)])
+    calls = table_of(spark, "call_id long, contact_identifier string, started_at timestamp_ntz", [(7, "a", at)])
+    callers = table_of(spark, "alucod long, espcod long, contact_identifier string", [(1, 101, "a")])
+    pairs = calls_after_notices(*map(counting_reads, (notices, calls, callers), reads), timedelta(days=7))
+    assert_rows(pairs, [(1, 101, at, 7, at)])
+    assert [count.value for count in reads] == [1, 1, 1]
+    # Only the lookup of the enrolments is left to Spark's choice.
+    assert all("alucod" in join for join in broadcast_joins(pairs))
+
+
+@pytest.mark.parametrize("late", ["sit_financeira", "chamadas", None])
+def test_nulls_repeats_and_an_empty_first_file_lose_and_repeat_no_follow_up(spark, tmp_path, late):
+    at, week, tick = datetime(2020, 1, 1), timedelta(days=7), timedelta(microseconds=1)
+    holders = [(1, "a"), (1, "a"), (1, "b"), (2, ""), (2, None), (None, "a")]
+    calls = [(1, "a", at), (1, "a", at), (2, "b", at + week - tick), (None, "a", at + tick), (3, "a", at + week)]
+    calls += [(4, "a", at - tick), (5, "a", None), (6, "", at), (7, None, at), (8, "c", at)]
+    feeds = {
+        "sit_financeira": [unpaid_line(*line) for line in [(1, at), (1, at), (1, None), (2, at), (None, at)]],
+        "chamadas": [timed_call(*call) for call in calls],
+    }
+    deliver(tmp_path / "in", "alunos", [{"alucod": n, "espcod": 101, "alucpf_weon": cpf} for n, cpf in holders])
+    for missing in (late, None):
+        for feed, rows in feeds.items():
+            deliver(tmp_path / "in", feed, [] if feed == missing else rows)
+        follow_ups = stream_calls_after_arrears(spark, f"{tmp_path}/in", output_dir=f"{tmp_path}/out")
+    assert_rows(follow_ups, [(1, 101, at, 1, at), (1, 101, at, 2, at + week - tick), (1, 101, at, None, at + tick)])
+
+
 def test_a_batch_leaves_no_intermediate_folder_behind(spark, messy_dir, tmp_path):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("*/*"))
