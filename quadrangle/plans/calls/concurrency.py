peak_concurrent_calls: shuffle the calls once

Symptom: The job shuffled 275 MB for 61 MB of calls.
Evidence: Dropping copies (51 MB), netting instants (69 MB) and sorting minutes (130 MB) each moved all calls while hardly reducing them, and the minute summaries took another 25 MB.
Fix: Partition once by queue and hour, and use one sort both to drop copies and to follow the level. A count first finds hours too crowded for one task; those keep the stepwise reduction.
Effect: at 1 GB of input CPU 505 -> 329 s, shuffle 2.27 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.60 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 671 -> 268 MB; at 6 GB of input CPU 1600 -> 1081 s, shuffle 10.20 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 3.62 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 940 -> 369 MB; with hot keys, at 1 GB of input CPU 461 -> 337 s, shuffle 2.28 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.60 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 705 -> 268 MB.

@@ -5,47 +5,75 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadrangle.catalog import job
 from quadrangle.functions.dates import epoch_micros, interval, micros
+from quadrangle.operators.joins import matched, unmatched
+from quadrangle.operators.rows import union_all
+from quadrangle.session import materialize, shuffle_partitions
 from quadrangle.sources.extracts import read_extract
 
 QUEUE_DAY = ["queue_name", "call_day"]
+# Spark sorts fastest when the first key tells most rows apart.
+QUEUE_HOUR = ["call_day", "hour", "queue_name"]
+# The most rows that one hour of a queue may bring to one task.
+CROWDED_HOUR = 100_000
 
 _SECOND = micros(timedelta(seconds=1))
 _MINUTE = micros(timedelta(minutes=1))
+_HOUR = micros(timedelta(hours=1))
 _DAY = micros(timedelta(days=1))
 
 
-def _changes(calls: DataFrame) -> DataFrame:
-    """The net ``change`` in calls in progress at each ``instant``, in microseconds of the day.
+def _span() -> tuple[Column, Column]:
+    """The instants at which a part begins and ends, in microseconds of its day."""
+    end = F.col("start") + F.col("duration_s").cast("long") * _SECOND
+    return F.greatest("start", F.lit(0)), F.least(end, F.lit(_DAY))
 
-    A call that crosses midnight ends there and begins again, so every day starts from zero.
+
+def _parts(calls: DataFrame) -> DataFrame:
+    """Each call's part of each day, under the ``hour`` in which it begins and, if that differs, the one it ends in.
+
+    A call that crosses midnight ends there and begins again, so every day starts from zero. The call's ``start`` is
+    counted in microseconds from the midnight that opens the part's day.
     """
     started, start, end = F.col("started_at"), F.col("start"), F.col("end")
-    midnight = F.col("days_on") * _DAY
-    begins = F.struct(F.greatest(start - midnight, F.lit(0)).alias("instant"), F.lit(1).alias("change"))
-    ends = F.struct(F.least(end - midnight, F.lit(_DAY)).alias("instant"), F.lit(-1).alias("change"))
     return (
         calls.withColumn("start", F.pmod(epoch_micros(started), F.lit(_DAY)))
         .withColumn("end", start + F.col("duration_s").cast("long") * _SECOND)
         .withColumn("days_on", F.explode(F.sequence(F.lit(0), F.floor((end - 1) / _DAY).cast("int"))))
         .withColumn("call_day", F.date_add(started.cast("date"), "days_on"))
-        .select(*QUEUE_DAY, F.inline(F.array(begins, ends)))
-        .groupBy(*QUEUE_DAY, "instant")
-        .agg(F.sum("change").alias("change"))
+        .withColumn("start", start - F.col("days_on") * _DAY)
+        .withColumn("hour", F.explode(F.array_distinct(F.array(*(F.floor(instant / _HOUR) for instant in _span())))))
+        .select(*QUEUE_HOUR, "call_id", "start", "duration_s")
     )
 
 
+def _changes(parts: DataFrame) -> DataFrame:
+    """The parts with each ``change`` that they make to the calls in progress in their hour, and its ``instant``."""
+    since, till = _span()
+    begins = F.struct(since.alias("instant"), F.lit(1).alias("change"))
+    ends = F.struct(till.alias("instant"), F.lit(-1).alias("change"))
+    return parts.select("*", F.inline(F.array(begins, ends))).where(F.floor(F.col("instant") / _HOUR) == F.col("hour"))
+
+
+def _stretches(changes: DataFrame) -> DataFrame:
+    """Each change as a stretch of time without length."""
+    # The sum of the ends less the sum of the starts is the time spent talking.
+    talk = -F.col("change") * F.col("instant").cast("double")
+    return changes.withColumns({"rise": F.col("change"), "talk": talk})
+
+
 def _join_stretches(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join each key's consecutive stretches of time into one.
 
     A stretch is known by its net ``change``, its highest ``rise`` above its opening level, the first ``instant``
-    of that rise, and the ``talk`` time that it accounts for.
+    of that rise, and the ``talk`` time that it accounts for. At one instant, calls end before others begin.
     """
-    so_far = Window.partitionBy(*keys).orderBy("instant").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_order = Window.partitionBy(*keys).orderBy("instant", "change")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rise = F.sum("change").over(so_far) - F.col("change") + F.col("rise")
     # One number that grows with the rise and falls with the instant aggregates far faster than a struct of both.
     peak, base = F.max("peak"), F.lit(_DAY + 1)
@@ -61,19 +89,40 @@ def _join_stretches(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _ordinary_hours(parts: DataFrame) -> DataFrame:
+    """One stretch per hour. A single shuffle and sort serve both to drop copies and to follow the level."""
+    # A part is sorted as two changes, which Spark would not allow for if it sized the partitions by the bytes sent.
+    gathered = parts.repartition(2 * shuffle_partitions(parts.sparkSession), *QUEUE_HOUR)
+    in_order = Window.partitionBy(*QUEUE_HOUR).orderBy("instant", "change", "call_id", "start", "duration_s")
+    is_first_copy = F.row_number().over(in_order) == F.rank().over(in_order)
+    changes = _changes(gathered).withColumn("is_first_copy", is_first_copy).where("is_first_copy")
+    return _join_stretches(_stretches(changes), QUEUE_HOUR)
+
+
+def _crowded_hours(parts: DataFrame) -> DataFrame:
+    """One stretch per minute. All tasks share in dropping copies and netting each instant before a minute is sorted."""
+    changes = _changes(parts.distinct()).groupBy(*QUEUE_DAY, "instant").agg(F.sum("change").alias("change"))
+    minute = F.floor(F.col("instant") / _MINUTE)
+    return _join_stretches(_stretches(changes).withColumn("minute", minute), [*QUEUE_DAY, "minute"])
+
+
 @job
 def peak_concurrent_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each queue's daily peak of simultaneous calls, when it was first reached, and the day's talk time.
 
-    Instants are joined into minutes and minutes into days, so even the busiest day is spread over many tasks.
+    Instants are joined into hours and hours into days, so even the busiest day is spread over many tasks. An hour
+    with too many calls for one task is reduced in several steps instead.
     """
     calls = read_extract(spark, data_dir, "chamadas").where(F.col("duration_s") > 0)
-    instant, change = F.col("instant"), F.col("change")
-    instants = _changes(calls.select("call_id", "queue_name", "started_at", "duration_s").dropna().distinct())
-    # The sum of the ends less the sum of the starts is the time spent talking.
-    talk = -change * instant.cast("double")
-    stretches = instants.withColumns({"minute": F.floor(instant / _MINUTE), "rise": change, "talk": talk})
-    days = _join_stretches(_join_stretches(stretches, [*QUEUE_DAY, "minute"]), QUEUE_DAY)
+    instant = F.col("instant")
+    parts = _parts(calls.select("call_id", "queue_name", "started_at", "duration_s").dropna())
+    crowded = materialize(parts.groupBy(*QUEUE_HOUR).count().where(F.col("count") > CROWDED_HOUR))
+    if crowded.isEmpty():
+        stretches = _ordinary_hours(parts)
+    else:
+        ordinary = _ordinary_hours(unmatched(parts, crowded, QUEUE_HOUR))
+        stretches = union_all([ordinary, _crowded_hours(matched(parts, crowded, QUEUE_HOUR))])
+    days = _join_stretches(stretches, QUEUE_DAY)
     return days.select(
         *QUEUE_DAY,
         F.col("rise").alias("peak_calls"),

@@ -1,14 +1,17 @@
 """Reports on cases worked out by hand, which a misreading shared by a job and its SQL would fail."""
 
-from datetime import date, datetime
+import random
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from quadrangle.catalog import plain_sql
 from quadrangle.operators.grouping import Quantile
 from quadrangle.plans.billing.amounts import billing_amount_outliers, course_billing_measures
 from quadrangle.plans.billing.arrears import arrears_streaks
 from quadrangle.plans.billing.statuses import arrears_outlook, billing_status_transitions
+from quadrangle.plans.calls import concurrency
 from quadrangle.plans.calls.concurrency import peak_concurrent_calls
 from quadrangle.plans.calls.workload import consultant_staffing_plan, repeat_call_rate
 from quadrangle.plans.enrolments.identity import student_identity_clusters
@@ -16,7 +19,7 @@ from quadrangle.plans.graduation.audits import registry_stale_entries
 from quadrangle.plans.graduation.duplicates import candidate_name_duplicates
 from quadrangle.plans.pilot.selection import match_controls
 from quadrangle.plans.quality.losses import source_match_coverage
-from tests.support import assert_rows, table_of, write_extracts
+from tests.support import assert_rows, assert_same_table, final_plan, run_sql, table_of, write_extracts
 
 
 @pytest.fixture
@@ -79,6 +82,42 @@ def test_calls_that_only_touch_do_not_overlap_and_midnight_splits_a_call(run):
     )
 
 
+def test_peaks_take_one_shuffle_of_the_calls_and_one_of_their_hours(run):
+    calls = rows("call_id started_at duration_s", (1, datetime(2020, 1, 1, 9), 60), queue_name="q")
+    assert final_plan(run(peak_concurrent_calls, {"chamadas": calls})).count("Exchange") == 2
+
+
+def test_peaks_skip_incomplete_calls_and_drop_only_exact_copies(run):
+    nine, midnight, minute = datetime(2020, 1, 1, 9), datetime(2020, 1, 2), timedelta(minutes=1)
+    calls = [(1, "q", nine, 60), (1, "q", nine, 60), (1, "q", nine, 90), (2, "q", nine, 60), (1, "", nine, 60)]
+    calls += [(3, "q", midnight - minute, 120), (3, "q", midnight - 2 * minute, 180)]
+    calls += [(None, "q", nine, 60), (4, None, nine, 60), (5, "q", None, 60), (6, "q", nine, None), (7, "q", nine, -1)]
+    assert_rows(
+        run(peak_concurrent_calls, {"chamadas": rows("call_id queue_name started_at duration_s", *calls)}),
+        [
+            ("", date(2020, 1, 1), 1, nine, 60.0),
+            ("q", date(2020, 1, 1), 3, nine, 60.0 + 90 + 60 + 60 + 120),
+            ("q", date(2020, 1, 2), 2, midnight, 120.0),
+        ],
+    )
+
+
+@pytest.mark.parametrize("limit", [0, 12, 10_000], ids=["all", "some", "none"])
+def test_crowded_hours_are_not_gathered_and_give_the_same_peaks(spark, spread_out, tmp_path, monkeypatch, limit):
+    draw, gathered, ordinary_hours = random.Random(4), [], concurrency._ordinary_hours
+    monkeypatch.setattr(concurrency, "CROWDED_HOUR", limit)
+    monkeypatch.setattr(concurrency, "_ordinary_hours", lambda parts: gathered.append(parts) or ordinary_hours(parts))
+
+    def call(call_id):
+        offset = timedelta(minutes=30 * draw.randrange(144), microseconds=draw.choice([-1, 0, 0, 0, 1]))
+        return call_id, draw.choice("pq"), datetime(1969, 12, 30) + offset, draw.choice([1, 1800, 3600, 5400, 90_000])
+
+    calls = rows("call_id queue_name started_at duration_s", *map(call, range(600)))
+    data_dir = write_extracts(tmp_path, chamadas=calls + calls[:200])
+    assert_same_table(peak_concurrent_calls(spark, data_dir), run_sql(plain_sql("peak_concurrent_calls"), data_dir))
+    assert gathered[0].groupBy(*concurrency.QUEUE_HOUR).count().where(F.col("count") > limit).isEmpty()
+
+
 def test_workload_follows_people_across_spellings_and_ignores_placeholders(run):
     calls = [(1, "7", datetime(2020, 1, 30)), (2, "007 ", datetime(2020, 2, 1)), (3, "7", datetime(2020, 2, 8))]
     calls += [(4, "000", datetime(2020, 2, 1)), (5, "000", datetime(2020, 2, 2))]
