@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadrangle.catalog import job
 from quadrangle.operators.grouping import grouped_measures
-from quadrangle.operators.joins import flag_matched, pair_join
+from quadrangle.operators.joins import flag_matched, matched, pair_join, unmatched
+from quadrangle.operators.rows import union_all
 from quadrangle.operators.similarity import near_texts
 from quadrangle.plans.graduation.candidates import candidate_rows
 from quadrangle.session import materialize
@@ -15,6 +16,9 @@ from quadrangle.sources.extracts import read_extract
 from quadrangle.sources.schemas import CANDIDATES
 
 CLASS = ["codempresa", "codigocurso"]
+DETAILS = sorted(name for name in CANDIDATES.names if name != "ra")
+# The most rows that one registration number may bring to one task.
+CROWDED_NUMBER = 1_000
 
 
 def _varies(column: str) -> Column:
@@ -22,13 +26,38 @@ def _varies(column: str) -> Column:
     return (F.min(column) != F.max(column)) | F.count(column).between(1, F.count("*") - 1)
 
 
+def _compare_versions(rows: DataFrame, n_versions: Column) -> DataFrame:
+    """One row per number, with its count of versions and the columns in which they differ."""
+    differing = F.concat_ws(",", *(F.when(_varies(name), name) for name in DETAILS))
+    return grouped_measures(rows, ["ra"], n_versions=n_versions, differing_columns=differing)
+
+
+def _ordinary_numbers(rows: DataFrame) -> DataFrame:
+    """The numbers that repeat, compared after a single shuffle and sort. Copies of a row share one version."""
+    in_order = Window.partitionBy("ra").orderBy(*DETAILS)
+    n_rows = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    repeated = rows.withColumns({"version": F.dense_rank().over(in_order), "n_rows": n_rows}).where(F.col("n_rows") > 1)
+    return _compare_versions(repeated, F.max("version").cast("long"))
+
+
+def _crowded_numbers(rows: DataFrame) -> DataFrame:
+    """The numbers, compared without gathering their rows. All tasks share in dropping copies and comparing."""
+    return _compare_versions(rows.distinct(), F.count("*"))
+
+
 @job
 def candidate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the registration numbers that come in several versions, and name the columns in which those differ."""
-    differing = F.concat_ws(",", *(F.when(_varies(name), name) for name in sorted(CANDIDATES.names) if name != "ra"))
-    versions = grouped_measures(
-        candidate_rows(spark, data_dir).distinct(), ["ra"], n_versions=F.count("*"), differing_columns=differing
-    )
+    """Find the registration numbers that come in several versions, and name the columns in which those differ.
+
+    The numbers are first counted on their own, to find any, such as a placeholder, with too many rows for one task.
+    """
+    rows = candidate_rows(spark, data_dir)
+    crowded = materialize(grouped_measures(rows, ["ra"], n_rows=F.count("*")).where(F.col("n_rows") > CROWDED_NUMBER))
+    if crowded.isEmpty():
+        versions = _ordinary_numbers(rows)
+    else:
+        ordinary = _ordinary_numbers(unmatched(rows, crowded, ["ra"]))
+        versions = union_all([ordinary, _crowded_numbers(matched(rows, crowded, ["ra"]))])
     registry = read_extract(spark, data_dir, "cadastradas")
     return flag_matched(versions.where(F.col("n_versions") > 1), registry, ["ra"], "is_registered")
 

@@ -2,12 +2,14 @@
 
 import json
 import math
+import re
 from datetime import date, datetime
 
 import pytest
 
 from quadrangle.catalog import all_jobs
-from tests.support import assert_rows, write_extracts
+from quadrangle.plans.graduation import duplicates
+from tests.support import assert_rows, final_plan, rows_of, write_extracts
 
 
 @pytest.fixture
@@ -283,6 +285,39 @@ def test_versions_of_a_number_conflict_only_in_shared_columns(run):
     assert_rows(run("candidate_key_conflicts", extracts), [("1", 2, "cpf,nome", False)])
 
 
+def versioned_candidates():
+    """Number 1 has three versions in five rows, 2 and the blank number have two, and 3 has only copies."""
+    on_site = [("1", "A", "x"), ("1", "A", "x"), ("1", "", "x"), ("2", "x", None), ("3", None, None), ("", "B", "y")]
+    distant = [("1", "A", "x"), ("1", None, "x"), ("2", None, "x"), ("3", None, None), ("", "B ", "y"), ("4", "C", "z")]
+    return {
+        "pres_201": rows("ra nome cpf", *on_site),
+        "ead_201": rows("ra nome cpf", *distant, (None, "D", "z"), (None, "E", "z")),
+        "cadastradas": rows("ra", ("1",), ("1",), (None,)),
+    }
+
+
+CONFLICTS = [("1", 3, "nome", True), ("2", 2, "cpf,nome", False), ("", 2, "nome", False)]
+
+
+def test_copies_are_one_version_and_nulls_and_blanks_are_values(run):
+    assert_rows(run("candidate_key_conflicts", versioned_candidates()), CONFLICTS)
+
+
+def test_versions_are_compared_after_one_shuffle_by_number(run):
+    plan = final_plan(run("candidate_key_conflicts", versioned_candidates()))
+    comparison = plan[plan.index("min(") : plan.index("pres_201")]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", comparison) == ["ra"]
+
+
+@pytest.mark.parametrize(("limit", "ordinary"), [(0, set()), (2, {"", "2", "3", "4"})])
+def test_crowded_numbers_are_not_gathered_and_give_the_same_conflicts(run, spread_out, monkeypatch, limit, ordinary):
+    gathered, compare = [], duplicates._ordinary_numbers
+    monkeypatch.setattr(duplicates, "CROWDED_NUMBER", limit)
+    monkeypatch.setattr(duplicates, "_ordinary_numbers", lambda given: gathered.append(given) or compare(given))
+    assert_rows(run("candidate_key_conflicts", versioned_candidates()), CONFLICTS)
+    assert {ra for (ra,) in rows_of(gathered[0], "ra")} - {None} == ordinary
+
+
 def test_lead_times_need_a_real_date_on_or_after_creation(run):
     shown = ["2020-01-31", "10/02/2020", "2020-03-01", "", None, "2020-01-30", "2020-02-30", " 2020-02-01"]
     created = [("2020-01-31 23:59:59", text) for text in shown] + [("2020-02-01 00:00:00", ""), ("2020-03-01", "")]
