candidate_key_conflicts: shuffle once unless most rows are copies

Symptom: The job shuffled 54 MB for 8 MB of input.
Evidence: Dropping copies moved every wide row (19 MB). Grouping by registration number moved nearly all of them again, with a minimum and maximum per column (33 MB).
Fix: Complete the single shuffle by number that the previous commit began. Extracts that are mostly copies keep the two-shuffle plan, as crowded numbers do, because it drops copies before sending them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 179 -> 171 s, shuffle 0.54 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.07 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 237 -> 203 MB; at 6 GB of input CPU 399 -> 283 s, shuffle 3.27 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.42 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 252 -> 176 MB; with hot keys, at 1 GB of input CPU 206 -> 156 s, shuffle 0.54 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.07 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 237 -> 203 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadrangle.catalog import job
@@ -45,15 +45,25 @@ def _crowded_numbers(rows: DataFrame) -> DataFrame:
     return _compare_versions(rows.distinct(), F.count("*"))
 
 
+def _mostly_copies(rows: DataFrame) -> bool:
+    """Estimate whether over half of the rows are copies. Two shuffles without them then send fewer rows than one."""
+    n_versions = F.approx_count_distinct(F.xxhash64("ra", *DETAILS))
+    return rows.dropna(subset="ra").agg(F.count("*") > 2 * n_versions).first()[0]
+
+
 @job
 def candidate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the registration numbers that come in several versions, and name the columns in which those differ.
 
     The numbers are first counted on their own, to find any, such as a placeholder, with too many rows for one task.
     """
-    rows = candidate_rows(spark, data_dir)
-    crowded = materialize(grouped_measures(rows, ["ra"], n_rows=F.count("*")).where(F.col("n_rows") > CROWDED_NUMBER))
-    if crowded.isEmpty():
+    rows, counted = candidate_rows(spark, data_dir), Observation()
+    sizes = grouped_measures(rows, ["ra"], n_rows=F.count("*")).observe(counted, F.avg("n_rows").alias("mean_rows"))
+    crowded = materialize(sizes.where(F.col("n_rows") > CROWDED_NUMBER))
+    # With two rows per number or fewer, copies cannot be most of them, which spares the scan for the estimate.
+    if (counted.get["mean_rows"] or 0) > 2 and _mostly_copies(rows):
+        versions = _crowded_numbers(rows)
+    elif crowded.isEmpty():
         versions = _ordinary_numbers(rows)
     else:
         ordinary = _ordinary_numbers(unmatched(rows, crowded, ["ra"]))

@@ -318,6 +318,18 @@ def test_crowded_numbers_are_not_gathered_and_give_the_same_conflicts(run, sprea
     assert {ra for (ra,) in rows_of(gathered[0], "ra")} - {None} == ordinary
 
 
+def test_extracts_that_are_mostly_copies_lose_them_before_any_shuffle(run):
+    conflicts = run("candidate_key_conflicts", {name: given * 10 for name, given in versioned_candidates().items()})
+    assert_rows(conflicts, CONFLICTS)
+    plan = final_plan(conflicts)
+    assert "HashAggregate" in plan[: plan.index("pres_201")].rpartition("Exchange")[2]
+
+
+@pytest.mark.parametrize("numbers", [[], [None] * 3, ["1"] * 3], ids=["empty", "unnumbered", "copies"])
+def test_extracts_without_two_versions_of_a_number_have_no_conflicts(run, numbers):
+    assert_rows(run("candidate_key_conflicts", {"pres_201": [{"ra": ra} for ra in numbers]}), [])
+
+
 def test_lead_times_need_a_real_date_on_or_after_creation(run):
     shown = ["2020-01-31", "10/02/2020", "2020-03-01", "", None, "2020-01-30", "2020-02-30", " 2020-02-01"]
     created = [("2020-01-31 23:59:59", text) for text in shown] + [("2020-02-01 00:00:00", ""), ("2020-03-01", "")]
